@@ -1,0 +1,165 @@
+"""The cards, charts and tables of the dashboard."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quaymark.layers.star import Star
+from quaymark.measures import benchmarks, catalog
+from quaymark.measures.selection import Selection
+from quaymark.reports import delivery, executive, markets, orders, products
+from quaymark.sources.warehouse import Warehouse
+
+YEARLY = Selection(("year",))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the headline measures for every combination of the four slicers."""
+    cells = executive.dashboard(Star.from_folder(spark, data_dir))
+    return Warehouse.fresh(spark, "dashboard").store("dashboard", cells)
+
+
+def measures_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 54 measures by year, region and segment. ``catalog.evaluate`` takes other selections."""
+    by = ("year", "order_region", "customer_segment")
+    selection = Selection(by, filters={catalog.STEP: ["Gross Sales"]})
+    return catalog.evaluate(Star.from_folder(spark, data_dir), catalog.MEASURES, selection)
+
+
+def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every base measure over the whole star."""
+    return executive.headlines(Star.from_folder(spark, data_dir))
+
+
+def sales_orders_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's sales and orders against the same month a year earlier."""
+    return executive.sales_and_orders_on_last_year(Star.from_folder(spark, data_dir))
+
+
+def kpi_yoy_badges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year-over-year change of the ten KPI cards."""
+    return executive.yearly_badges(Star.from_folder(spark, data_dir))
+
+
+def sales_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-date and year-to-date sales on every day."""
+    return executive.daily_running_sales(Star.from_folder(spark, data_dir))
+
+
+def sales_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's gross sales and discounts as signed steps."""
+    return executive.waterfall(Star.from_folder(spark, data_dir))
+
+
+def top_category_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's best-selling category and its share."""
+    cards = benchmarks.top_category(Star.from_folder(spark, data_dir), YEARLY)
+    return cards.withColumnRenamed("share_within_group", "share_within_year")
+
+
+def top_segment_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment with most customers in each year and market."""
+    return benchmarks.top_segment(Star.from_folder(spark, data_dir), Selection(("year", "market")))
+
+
+def weakest_region_otif(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's region with the lowest OTIF rate."""
+    return benchmarks.weakest_region(Star.from_folder(spark, data_dir), YEARLY)
+
+
+def velocity_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's velocity of the five fastest categories and of the slowest."""
+    return benchmarks.velocity_cards(Star.from_folder(spark, data_dir), YEARLY)
+
+
+def late_rate_by_date_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly late rate by order date and by shipping date."""
+    return delivery.late_rate_by_date_role(Star.from_folder(spark, data_dir))
+
+
+def otif_trend_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The OTIF rate of every year, quarter and month against the 85% target."""
+    return delivery.otif_trend(Star.from_folder(spark, data_dir))
+
+
+def late_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rates by region and shipping mode, with totals."""
+    return delivery.late_rate_matrix(Star.from_folder(spark, data_dir))
+
+
+def shipping_mode_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order share, margin, discount, delay and reliability of every mode."""
+    return delivery.mode_scorecard(Star.from_folder(spark, data_dir))
+
+
+def promise_window_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mode's late and OTIF rates if it promised up to three days more."""
+    return delivery.promise_windows(Star.from_folder(spark, data_dir), extra_days=[0, 1, 2, 3])
+
+
+def change_impact_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mode in the 90 days before and from 1 July 2018."""
+    return delivery.change_impact(Star.from_folder(spark, data_dir), date(2018, 7, 1))
+
+
+def category_discount_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount against margin for every category."""
+    return products.discount_against_margin(Star.from_folder(spark, data_dir))
+
+
+def category_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories ranked by sales and by velocity."""
+    return products.category_ranking(Star.from_folder(spark, data_dir))
+
+
+def category_velocity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly velocity of the five best-selling categories."""
+    return products.velocity_trend(Star.from_folder(spark, data_dir))
+
+
+def department_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales down the hierarchy of departments and categories."""
+    return products.hierarchy(Star.from_folder(spark, data_dir))
+
+
+def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns and cancellations per year and category, by cause."""
+    return products.return_rates(Star.from_folder(spark, data_dir))
+
+
+def region_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All regions ranked by sales in every year."""
+    return markets.region_ranking(Star.from_folder(spark, data_dir))
+
+
+def region_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions ranked for a delivery review by late rate times orders."""
+    return markets.region_priority(Star.from_folder(spark, data_dir))
+
+
+def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, orders and customers per destination country."""
+    return markets.country_totals(Star.from_folder(spark, data_dir))
+
+
+def segment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer share, sales and late rate per segment."""
+    return markets.segment_breakdown(Star.from_folder(spark, data_dir))
+
+
+def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store monthly sketches per market, and estimate orders and customers of any period."""
+    sketches = markets.monthly_sketches(Star.from_folder(spark, data_dir))
+    stored = Warehouse.fresh(spark, "sketches").store("market_sketches", sketches)
+    return markets.distinct_estimates(stored)
+
+
+def order_drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders behind one selection: corporate customers in the Veldmark market in 2017."""
+    selected = {"year": [2017], "market": ["Veldmark"], "customer_segment": ["Corporate"]}
+    return orders.drill_through(Star.from_folder(spark, data_dir), selected)
+
+
+def order_fulfilment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each order was on time and in full, and if not, why."""
+    return orders.fulfilment_outcomes(Star.from_folder(spark, data_dir))

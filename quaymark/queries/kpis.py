@@ -1,0 +1,94 @@
+"""The KPI views, and the reports and diagnostics on top of the stored star."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quaymark.layers.star import FACT_TABLE, Star
+from quaymark.plans import publish, stages
+from quaymark.reports import crosscheck, delivery, executive, orders, views
+from quaymark.reports.delivery import FIRST_CLASS, SECOND_CLASS
+from quaymark.sources.warehouse import Warehouse, read_table
+
+
+def kpi_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star and its six views, and count the rows behind every name."""
+    publish.publish(spark, data_dir)
+    return publish.checklist(spark)
+
+
+def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late and on-time rates and mean delay by month, market, region and mode."""
+    return views.DELIVERY_PERFORMANCE.over(Star.from_folder(spark, data_dir))
+
+
+def otif_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's orders that were on time and in full."""
+    return views.OTIF.over(Star.from_folder(spark, data_dir))
+
+
+def shipping_cost_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, margin, discount and revenue per unit by month, mode and market."""
+    return views.SHIPPING_COST_EFFICIENCY.over(Star.from_folder(spark, data_dir))
+
+
+def product_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per selling day and sales rank of every category in every month."""
+    return views.PRODUCT_VELOCITY.over(Star.from_folder(spark, data_dir))
+
+
+def regional_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, sales, profit, lead time and late rate by destination and segment."""
+    return views.REGIONAL_PERFORMANCE.over(Star.from_folder(spark, data_dir))
+
+
+def bi_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the star as one flat table of order lines."""
+    lines = views.FLAT_EXPORT.over(Star.from_folder(spark, data_dir))
+    return Warehouse.fresh(spark, "export").store("flat_export", lines)
+
+
+def top_categories_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's five best-selling categories."""
+    return views.top_categories_per_month(Star.from_folder(spark, data_dir))
+
+
+def top_regional_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty best-selling groups of country and segment."""
+    return views.top_regional_sales(Star.from_folder(spark, data_dir))
+
+
+def monthly_executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, customers, leading category and growth in the latest six months."""
+    return executive.monthly_report(Star.from_folder(spark, data_dir))
+
+
+def measure_view_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four dashboard measures against the KPI views, month by month."""
+    return crosscheck.measures_against_views(Star.from_folder(spark, data_dir))
+
+
+def premium_mode_late_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late rate of First and Second Class in every region."""
+    star = Star.from_folder(spark, data_dir)
+    return delivery.late_rate_by_region(star, [FIRST_CLASS, SECOND_CLASS])
+
+
+def shipping_days_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promised against actual shipping days of Second Class."""
+    return delivery.days_distribution(Star.from_folder(spark, data_dir), SECOND_CLASS)
+
+
+def delivery_status_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each delivery status in Second Class."""
+    return delivery.status_share(Star.from_folder(spark, data_dir), SECOND_CLASS)
+
+
+def mode_schedule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promised and actual shipping days of every mode."""
+    return delivery.schedule_summary(Star.from_folder(spark, data_dir))
+
+
+def fact_layout_month_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact in the warehouse's layout and serve March 2017 from that copy."""
+    fact = read_table(spark, data_dir, FACT_TABLE)
+    copy = stages.import_fact(Warehouse.fresh(spark, "layout"), fact)
+    return orders.month_by_day_and_place(Star.from_tables({FACT_TABLE: copy}), 2017, 3)

@@ -1,0 +1,146 @@
+"""Build the warehouse, as a whole or layer by layer."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quaymark.layers import gold, silver
+from quaymark.layers.dimensions import CUSTOMER, GEOGRAPHY, PRODUCT, SHIPPING_MODE, Dimension
+from quaymark.layers.star import Star
+from quaymark.operators.joins import stack
+from quaymark.plans import rebuild, stages
+from quaymark.quality import integrity
+from quaymark.reports.views import OTIF
+from quaymark.session import run_together
+from quaymark.sources import export_archive, schemas
+from quaymark.sources.storage import checkpoint
+from quaymark.sources.warehouse import Warehouse, read_table
+
+
+def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every layer from the archived exports and count the rows of each table."""
+    warehouse = Warehouse.fresh(spark, "rebuild")
+    return rebuild.rebuild(spark, _restore_exports(warehouse, data_dir), warehouse.root)
+
+
+def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a rebuild before its fact is written, resume it, and return the monthly OTIF view."""
+    warehouse = Warehouse.fresh(spark, "resume")
+    source = _restore_exports(warehouse, data_dir)
+    rebuild.run_stages(warehouse, source, until="dimensions")
+    rebuild.rebuild(spark, source, warehouse.root, resume=True)
+    return OTIF.over(Star.from_warehouse(warehouse))
+
+
+def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archived exports, as CSV files, into the all-text bronze table."""
+    warehouse = Warehouse.fresh(spark, "bronze")
+    records = export_archive.archived_records(read_table(spark, data_dir, "export_records"))
+    source, expected = run_together(
+        spark, lambda: _restore_exports(warehouse, data_dir), records.count
+    )
+    stages.load_bronze(warehouse, source, expected)
+    return warehouse.read("orders_raw")
+
+
+def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the silver layer and return its clean lines."""
+    warehouse = Warehouse.fresh(spark, "silver")
+    stages.build_silver(warehouse, read_table(spark, data_dir, "orders_raw"))
+    return warehouse.read("orders_clean")
+
+
+def silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest raw version of every line."""
+    return silver.latest_versions(read_table(spark, data_dir, "orders_raw"))
+
+
+def silver_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids, dates and numbers of every bronze row, typed."""
+    return silver.typed_values(read_table(spark, data_dir, "orders_raw"))
+
+
+def silver_standard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each raw spelling of a label becomes."""
+    return silver.label_spellings(read_table(spark, data_dir, "orders_raw"))
+
+
+def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rows that cannot enter silver and list them with their reason."""
+    warehouse = Warehouse.fresh(spark, "quarantine")
+    raw = read_table(spark, data_dir, "orders_raw")
+    undated = silver.unusable_rows(silver.latest_versions(raw))
+    stored = run_together(
+        spark,
+        lambda: warehouse.store("orders_excluded_no_dates", undated),
+        lambda: warehouse.store("orders_excluded_no_id", silver.rows_without_id(raw)),
+    )
+    typed = ("order_item_id", "order_id", "order_date", "shipping_date", "net_sales")
+    return stack(*stored).select(*schemas.OFFENCE, *typed)
+
+
+def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every bronze row goes on the way to silver."""
+    return silver.row_accounting(read_table(spark, data_dir, "orders_raw"))
+
+
+def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-free calendar that covers every order and shipping date."""
+    return gold.calendar_for(_clean_lines(spark, data_dir)).days(spark)
+
+
+def dim_customer_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One member per customer, described by their latest line."""
+    return _checked_dimension(spark, data_dir, CUSTOMER)
+
+
+def dim_product_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One member per product, described by its lowest-priced line."""
+    return _checked_dimension(spark, data_dir, PRODUCT)
+
+
+def dim_geography_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One member per destination."""
+    return GEOGRAPHY.build(_clean_lines(spark, data_dir))
+
+
+def dim_shipping_mode_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One member per standardised shipping mode."""
+    return SHIPPING_MODE.build(_clean_lines(spark, data_dir))
+
+
+def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and products whose lines disagree on their attributes."""
+    lines = checkpoint(_clean_lines(spark, data_dir).select(*CUSTOMER.attributes, *PRODUCT.attributes))
+    return stack(CUSTOMER.conflicts(lines), PRODUCT.conflicts(lines))
+
+
+def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and validate the star, and return its fact under natural keys."""
+    return Star.from_warehouse(_built_gold(spark, data_dir)).under_natural_keys()
+
+
+def gold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star and return its row parity, revenue parity and missing keys."""
+    return _built_gold(spark, data_dir).read("validation")
+
+
+def _restore_exports(warehouse: Warehouse, data_dir: str) -> str:
+    folder = warehouse.folder("landing")
+    export_archive.restore_files(read_table(warehouse.spark, data_dir, "export_records"), folder)
+    return folder
+
+
+def _clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.clean_lines(read_table(spark, data_dir, "orders_raw"))
+
+
+def _checked_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    warehouse = Warehouse.fresh(spark, dimension.table)
+    members = stages.build_dimension(warehouse, _clean_lines(spark, data_dir), dimension)
+    integrity.require_unique(members, dimension.key, *dimension.natural_key)
+    return members
+
+
+def _built_gold(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.fresh(spark, "gold")
+    stages.build_gold(warehouse, warehouse.store("orders_clean", _clean_lines(spark, data_dir)))
+    return warehouse

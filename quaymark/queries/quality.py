@@ -1,0 +1,90 @@
+"""Data quality of the raw deliveries and of the stored star."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quaymark.layers.star import Star
+from quaymark.plans import stages
+from quaymark.quality import audits, estimates, integrity
+from quaymark.sources.warehouse import Warehouse, read_table, table_path
+
+
+def profile_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the 23 standing checks on bronze and store them as a log."""
+    warehouse = Warehouse.fresh(spark, "profile")
+    stages.log_profile(warehouse, read_table(spark, data_dir, "orders_raw"))
+    return warehouse.read("data_profiling_log").drop("checked_on", "notes")
+
+
+def bronze_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded, rejected and blank records of every export file."""
+    return audits.export_accounting(read_table(spark, data_dir, "export_records"))
+
+
+def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bronze schema, checked against the declared one, with nulls and blanks."""
+    return audits.completeness(spark.read.parquet(table_path(data_dir, "orders_raw")))
+
+
+def duplicate_line_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line ids that bronze holds more than once."""
+    return audits.repeated_keys(read_table(spark, data_dir, "orders_raw"), ["order_item_id"])
+
+
+def duplicate_business_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows that repeat a line, order, customer, date and amount."""
+    return audits.repeated_keys(read_table(spark, data_dir, "orders_raw"), audits.BUSINESS_KEY)
+
+
+def largest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten orders with most lines."""
+    return audits.largest_orders(read_table(spark, data_dir, "orders_raw"))
+
+
+def malformed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misshapen date and number texts with their frequency."""
+    return audits.malformed_values(read_table(spark, data_dir, "orders_raw"))
+
+
+def numeric_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of sales, quantity and price, with the mean and exact median sale."""
+    return audits.numeric_ranges(read_table(spark, data_dir, "orders_raw"))
+
+
+def categorical_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw spellings of the main labels with their frequency."""
+    return audits.categorical_values(read_table(spark, data_dir, "orders_raw"))
+
+
+def shipped_before_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows that ship before they are ordered."""
+    return audits.shipped_before_ordered(read_table(spark, data_dir, "orders_raw"))
+
+
+def risk_label_vs_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's late-risk label against the shipping days."""
+    return audits.risk_label_vs_outcome(read_table(spark, data_dir, "orders_raw"))
+
+
+def delivery_status_vs_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-table of the three signs of lateness."""
+    return audits.lateness_signs(read_table(spark, data_dir, "orders_raw"))
+
+
+def sales_formula_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which price formula explains the reported amounts."""
+    return audits.sales_formulas(read_table(spark, data_dir, "orders_raw"))
+
+
+def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct values of every bronze column."""
+    return estimates.column_cardinality(read_table(spark, data_dir, "orders_raw"))
+
+
+def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and tails of sales, quantity and price."""
+    return estimates.quantiles(read_table(spark, data_dir, "orders_raw"))
+
+
+def star_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the stored star's primary, unique and foreign keys."""
+    return integrity.constraint_violations(Star.from_folder(spark, data_dir))
