@@ -1,0 +1 @@
+SELECT raw.* FROM {{cleaned_bronze}} WHERE is_chosen
