@@ -1,13 +1,16 @@
-"""Row-level rules, written as Spark SQL expressions.
-
-Each helper takes SQL expressions (usually column names) and returns one. A rule in this form serves
-DataFrame jobs, streams and catalog views alike, and runs entirely in the JVM.
-"""
+"""Column expressions for parsing, labels, dates and arithmetic. All of them run in the JVM."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    """A column as it is, or the column with a name."""
+    return F.col(value) if isinstance(value, str) else value
+
 
-def named(**expressions: str) -> list[Column]:
-    """Turn ``name="SQL expression"`` pairs into columns for ``select`` or ``agg``."""
-    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+def named(**columns: ColumnOrName) -> list[Column]:
+    """Turn ``name=column`` pairs into aliased columns for ``select``, ``groupBy`` or ``agg``."""
+    return [as_column(column).alias(name) for name, column in columns.items()]

@@ -1,82 +1,44 @@
-"""Division and rounding that give the same answer on every run and never fail on a zero."""
+"""Division that gives the same answer on every run and never fails on a zero.
 
-from collections import defaultdict
-from itertools import product
+There are two conventions. Dashboard measures are unrounded fractions and show 0 where there is
+nothing to divide by. Reports show two decimals, rounded half away from zero, and null instead.
+"""
+
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quaymark.functions import ColumnOrName, as_column
 
 MONEY_TOTAL = "decimal(22,2)"
 MEAN = "decimal(12,2)"
 SHARE = "decimal(5,2)"
-# The widest operand that ``product_in_cents`` multiplies: ten digits on either side of the point.
-FACTOR = "decimal(20,10)"
 
 
-def ratio(dividend: str, divisor: str) -> str:
-    """The unrounded quotient that dashboard measures use: 0 for a zero or null divisor.
+def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
+    """The unrounded quotient of a measure: 0 for a zero or null divisor.
 
     Stored amounts have at most four decimals. Scaling them to whole numbers before they become
     doubles makes equal fractions give equal doubles, so they tie when ranked.
     """
-    quotient = f"double(({dividend}) * 10000BD) / double(({divisor}) * 10000BD)"
-    return f"IF(({divisor}) <> 0, {quotient}, 0D)"
+    dividend, divisor, scale = as_column(dividend), as_column(divisor), F.lit(Decimal(10_000))
+    quotient = (dividend * scale).cast("double") / (divisor * scale).cast("double")
+    return F.when(divisor != 0, quotient).otherwise(0.0)
 
 
-def growth(current: str, prior: str) -> str:
+def growth(current: ColumnOrName, prior: ColumnOrName) -> Column:
     """The change as a fraction of the prior value. A missing current value counts as 0."""
-    return ratio(f"coalesce({current}, 0) - {prior}", prior)
+    return ratio(F.zeroifnull(current) - as_column(prior), prior)
 
 
-def rounded_quotient(dividend: str, divisor: str, sql_type: str = MONEY_TOTAL) -> str:
-    """The quotient that reports use: two decimals, half away from zero, null for a zero divisor.
-
-    The quotient is cut off after the third decimal, which alone decides the rounding.
-    """
-    return f"CAST((({dividend}) * 1000BD) div nullif({divisor}, 0) * 0.001 AS {sql_type})"
+def rounded_quotient(
+    dividend: ColumnOrName, divisor: ColumnOrName, sql_type: str = MONEY_TOTAL
+) -> Column:
+    """The quotient of a report, worked out in decimals: null for a zero or null divisor."""
+    return F.try_divide(as_column(dividend) * Decimal(1), divisor).try_cast(sql_type)
 
 
-def percentage(part: str, whole: str, sql_type: str = SHARE) -> str:
+def percentage(part: ColumnOrName, whole: ColumnOrName, sql_type: str = SHARE) -> Column:
     """``part`` as a percentage of ``whole``, rounded like every report quotient."""
-    return rounded_quotient(f"({part}) * 100BD", whole, sql_type)
-
-
-def rounded_mean(value: str) -> str:
-    """Aggregate: the mean of the non-null values, rounded like every report quotient."""
-    return rounded_quotient(f"sum({value})", f"count({value})", MEAN)
-
-
-def product_in_cents(price: str, quantity: str, multiplier: str = "1BD") -> str:
-    """The exact product of three ``FACTOR`` columns, rounded to cents.
-
-    The product can have 30 decimals, and Spark would round it early to stay within 38 digits.
-    A whole quantity and a one-digit multiplier, the usual case, fit as they are.
-    """
-    usual = f"abs({quantity}) < 1000000 AND {quantity} = floor({quantity}) AND abs({multiplier}) < 10"
-    base = f"CAST({price} * CAST({quantity} AS decimal(6,0)) AS decimal(26,10))"
-    direct = f"round({base} * CAST({multiplier} AS decimal(11,10)), 2)"
-    return f"IF({usual}, {direct}, {_long_multiplication(price, quantity, multiplier)})"
-
-
-def discounted_in_cents(price: str, quantity: str, discount: str) -> str:
-    """``price * quantity - discount`` for ``FACTOR`` columns, exact and then rounded to cents.
-
-    Decimals beyond the tenth matter only in whether there are any, so one digit stands in for them.
-    """
-    whole_units = f"{price} * CAST({quantity} div 1 AS decimal(10,0)) - {discount}"
-    rest = f"{price} * CAST({quantity} % 1 AS decimal(10,10))"
-    shortened = f"(floor({rest}, 10) + ceil({rest}, 10)) * 0.5"
-    return f"round({whole_units} + IF({quantity} = floor({quantity}), 0, {shortened}), 2)"
-
-
-def _long_multiplication(*factors: str) -> str:
-    """Multiply whole parts and fractions separately and add up from the finest terms.
-
-    Decimals that no coarser term has cannot carry, so cutting them off leaves the cents exact.
-    """
-    wholes = [f"CAST(floor(abs({factor})) AS decimal(11,0))" for factor in factors]
-    fractions = [f"CAST(abs({factor}) % 1 AS decimal(10,10))" for factor in factors]
-    terms = defaultdict(list)
-    for parts in product(*zip(wholes, fractions)):
-        terms[10 * sum(part in fractions for part in parts)].append(" * ".join(parts))
-    at_scale = {scale: " + ".join(alike) for scale, alike in terms.items()}
-    rest = f"{at_scale[10]} + floor({at_scale[20]} + floor({at_scale[30]}, 20), 10)"
-    sign = " * ".join(f"sign({factor})" for factor in factors)
-    return f"CAST({sign} AS decimal(1,0)) * ({at_scale[0]} + round({rest}, 2))"
+    return F.try_divide(as_column(part) * Decimal(100), whole).try_cast(sql_type)

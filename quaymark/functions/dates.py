@@ -1,60 +1,73 @@
 """Date keys (YYYYMMDD) and the calendar that they refer to."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quaymark.functions import ColumnOrName, as_column, named
 
-def date_key(day: str) -> str:
-    """The key of a day."""
-    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
 
+def date_key(day: ColumnOrName) -> Column:
+    """The key of a date column."""
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
-def key_to_date(key: str) -> str:
-    """The day that a key names. A key that names none rolls over instead of failing the job."""
-    months = f"int(({key} div 10000 - 2000) * 12 + {key} div 100 % 100 - 1)"
-    return f"date_add(add_months(DATE'2000-01-01', {months}), {key} % 100 - 1)"
 
+def key_of(day: date) -> int:
+    """The key of a Python date."""
+    return day.year * 10_000 + day.month * 100 + day.day
 
-def month_key(key: str) -> str:
+
+def month_key(key: ColumnOrName) -> Column:
     """The month of a date key, as YYYYMM."""
-    return f"int({key} div 100)"
+    return (as_column(key) / 100).cast("int")
 
 
-def key_of(day: date) -> int:
-    """The key of a Python date."""
-    return day.year * 10000 + day.month * 100 + day.day
+def year_of(key: ColumnOrName) -> Column:
+    """The year of a date key."""
+    return (as_column(key) / 10_000).cast("int")
+
 
+def month_of(key: ColumnOrName) -> Column:
+    """The month of a date key, from 1 to 12."""
+    return month_key(key) % 100
 
-def calendar_attributes(key: str) -> dict[str, str]:
-    """Every column of the calendar dimension, worked out from the key so that no join is needed."""
-    day = key_to_date(key)
-    return {
-        "date_key": key,
-        "full_date": day,
-        "day_of_week": f"weekday({day}) + 1",
-        "day_name": f"date_format({day}, 'EEEE')",
-        "day_of_month": f"{key} % 100",
-        "week_of_year": f"weekofyear({day})",
-        "month_num": f"int({key} div 100 % 100)",
-        "month_name": f"date_format({day}, 'MMMM')",
-        "quarter": f"int(({key} div 100 % 100 + 2) div 3)",
-        "year": f"int({key} div 10000)",
-        "is_weekend": f"weekday({day}) >= 5",
-    }
 
+def key_to_date(key: ColumnOrName) -> Column:
+    """The day that a key names; null for a key such as 20170231 that names none."""
+    day, zero = as_column(key) % 100, F.lit(0)
+    return F.try_make_timestamp_ntz(year_of(key), month_of(key), day, zero, zero, zero).cast("date")
 
-CALENDAR_ATTRIBUTES = tuple(calendar_attributes("date_key"))
+
+# Every column of the calendar dimension follows from the key, so reports need not join it.
+CALENDAR_ATTRIBUTES: dict[str, Callable[[Column], Column]] = {
+    "date_key": lambda key: key,
+    "full_date": key_to_date,
+    "day_of_week": lambda key: F.weekday(key_to_date(key)) + 1,
+    "day_name": lambda key: F.date_format(key_to_date(key), "EEEE"),
+    "day_of_month": lambda key: key % 100,
+    "week_of_year": lambda key: F.weekofyear(key_to_date(key)),
+    "month_num": month_of,
+    "month_name": lambda key: F.date_format(key_to_date(key), "MMMM"),
+    "quarter": lambda key: ((month_of(key) + 2) / 3).cast("int"),
+    "year": year_of,
+    "is_weekend": lambda key: F.weekday(key_to_date(key)) >= 5,
+}
 
 
 @dataclass(frozen=True)
 class Calendar:
-    """A run of whole years without gaps. The default is the period that the warehouse opens with."""
+    """A run of whole years without gaps. The default is the period that a warehouse opens with."""
 
     first_year: int = 2015
     last_year: int = 2018
 
+    @property
+    def years(self) -> range:
+        return range(self.first_year, self.last_year + 1)
+
     @property
     def first_day(self) -> date:
         return date(self.first_year, 1, 1)
@@ -68,37 +81,34 @@ class Calendar:
         years = [self.first_year, self.last_year, *(day.year for day in days if day)]
         return Calendar(min(years), max(years))
 
-    def covers(self, key: str) -> str:
+    def covers(self, key: ColumnOrName) -> Column:
         """Whether a key names a day of this calendar. The range reaches the Parquet scan."""
-        return (
-            f"({key} BETWEEN {key_of(self.first_day)} AND {key_of(self.last_day)}"
-            f" AND {key} % 10000 BETWEEN 101 AND 1231"
-            f" AND ({key} % 100 BETWEEN 1 AND 28 OR day({key_to_date(key)}) = {key} % 100))"
-        )
-
-    def days_sql(self) -> str:
-        """A query for the calendar dimension: one row per day."""
-        day = f"date_add(DATE'{self.first_day}', int(id))"
-        length = (self.last_day - self.first_day).days + 1
-        attributes = calendar_attributes("day_key")
-        columns = ", ".join(f"{sql} AS {name}" for name, sql in attributes.items())
-        keys = f"SELECT {date_key(day)} AS day_key FROM range(0, {length}, 1, 1)"
-        return f"SELECT {columns} FROM ({keys})"
+        key = as_column(key)
+        exists_every_year = (key % 10_000).between(101, 1228) & (key % 100).between(1, 28)
+        in_range = key.between(key_of(self.first_day), key_of(self.last_day))
+        return in_range & (exists_every_year | key_to_date(key).isNotNull())
 
     def days(self, spark: SparkSession) -> DataFrame:
-        """The calendar dimension."""
-        return spark.sql(self.days_sql())
-
-    def each_year(self) -> str:
-        """Generator: repeats a row for every ``year``."""
-        return f"explode(sequence({self.first_year}, {self.last_year})) AS year"
-
-    def each_month(self) -> str:
-        """Generator: repeats a row for every ``year`` and ``month_num``."""
-        months = f"sequence({self.first_year * 12}, {self.last_year * 12 + 11})"
-        month = "named_struct('year', int(m div 12), 'month_num', m % 12 + 1)"
-        return f"inline(transform({months}, m -> {month}))"
+        """The calendar dimension: one row per day."""
+        offsets = spark.range(0, (self.last_day - self.first_day).days + 1, numPartitions=1)
+        day = F.date_add(_new_year(self.first_year), F.col("id").cast("int"))
+        attributes = {name: rule(F.col("key")) for name, rule in CALENDAR_ATTRIBUTES.items()}
+        return offsets.select(date_key(day).alias("key")).select(*named(**attributes))
 
     def months(self, spark: SparkSession) -> DataFrame:
         """One row per ``year`` and ``month_num``."""
-        return spark.sql(f"SELECT {self.each_month()}")
+        return self.in_every_month(spark.range(1, numPartitions=1).select())
+
+    def in_every_year(self, rows: DataFrame) -> DataFrame:
+        """Repeat the rows of a report for every ``year``, so that empty years show."""
+        years = F.sequence(F.lit(self.first_year), F.lit(self.last_year))
+        return rows.withColumn("year", F.explode(years))
+
+    def in_every_month(self, rows: DataFrame) -> DataFrame:
+        """Repeat the rows of a report for every ``year`` and ``month_num``."""
+        months = F.sequence(F.lit(1), F.lit(12))
+        return self.in_every_year(rows).withColumn("month_num", F.explode(months))
+
+
+def _new_year(year: int) -> Column:
+    return F.make_date(F.lit(year), F.lit(1), F.lit(1))

@@ -1,22 +1,28 @@
 """Standardise the spelling of labels."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quaymark.functions import ColumnOrName, as_column
+
 # Any character other than a space that ends a word.
 WORD_BREAK = r"([^\p{L}\p{Nd} ])"
-# Capitalised words with single spaces between them, which is how most labels arrive.
-PLAIN_TITLE = r"\A\p{Lu}\p{Ll}*+(?: \p{Lu}\p{Ll}*+)*+\z"
+# Capitalised ASCII words with single spaces between them, which is how most labels arrive.
+PLAIN_TITLE = r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"
 
 
-def upper_case(text: str) -> str:
+def upper_case(text: ColumnOrName) -> Column:
     """Drop outer spaces and take upper case."""
-    return f"upper(trim({text}))"
+    return F.upper(F.trim(text))
 
 
-def title_case(text: str) -> str:
+def title_case(text: ColumnOrName) -> Column:
     """Drop outer spaces and capitalise every run of letters and digits: ``o'NEIL`` -> ``O'Neil``.
 
     ``initcap`` starts a word only after a space, so a space is put behind every other word break
     and taken out again afterwards.
     """
-    spaced = f"regexp_replace(trim({text}), r'{WORD_BREAK}', '$1 ')"
-    recased = f"regexp_replace(initcap({spaced}), r'{WORD_BREAK} ', '$1')"
-    return f"IF({text} RLIKE r'{PLAIN_TITLE}', {text}, {recased})"
+    text = as_column(text)
+    spaced = F.regexp_replace(F.trim(text), WORD_BREAK, "$1 ")
+    recased = F.regexp_replace(F.initcap(spaced), f"{WORD_BREAK} ", "$1")
+    return F.when(text.rlike(PLAIN_TITLE), text).otherwise(recased)

@@ -1,44 +1,55 @@
 """Read numbers and dates from raw text. Text that does not fit becomes null, never an error."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quaymark.functions import ColumnOrName, as_column
+
 # The shapes that well-formed export values have. Nothing is trimmed first, and the patterns end in
 # \z because $ would let a trailing line feed pass.
 DIGITS = r"\A[0-9]+\z"
 SIGNED_DIGITS = r"\A-?[0-9]+\z"
 NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
-DATE_SHAPE = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
+DATE_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
 CLOCK_TIME = r"((?:[01]?[0-9]|2[0-3]):[0-5][0-9])"
 
 
-def matches(text: str, shape: str) -> str:
+def has_shape(text: ColumnOrName, shape: str) -> Column:
     """Whether the text has the shape; null for null text."""
-    return f"({text} RLIKE r'{shape}')"
+    return as_column(text).rlike(shape)
 
 
-def parse_number(text: str, sql_type: str, shape: str = NUMBER) -> str:
+def parse_number(text: ColumnOrName, sql_type: str, shape: str = NUMBER) -> Column:
     """The text as a number, rounded to the type's scale; null if misshapen or too large."""
-    return f"IF({matches(text, shape)}, try_cast({text} AS {sql_type}), NULL)"
+    text = as_column(text)
+    return F.when(text.rlike(shape), text.try_cast(sql_type))
 
 
-def parse_id(text: str) -> str:
+def parse_id(text: ColumnOrName) -> Column:
     """A 64-bit id written in digits only. Leading zeros do not matter."""
     return parse_number(text, "bigint", DIGITS)
 
 
-def parse_count(text: str) -> str:
+def parse_count(text: ColumnOrName) -> Column:
     """A 32-bit count written in digits only."""
     return parse_number(text, "int", DIGITS)
 
 
-def parse_date(text: str) -> str:
-    """The existing day that the text starts with, written M/D/YYYY. The rest is ignored."""
-    iso_day = f"regexp_replace({text}, r'(?s){DATE_SHAPE}.*', '$3-$1-$2')"
-    return f"IF({matches(text, DATE_SHAPE + '(?<!0000)')}, try_cast({iso_day} AS date), NULL)"
+def parse_quantity(text: ColumnOrName) -> Column:
+    """A 32-bit count that may be negative, as the units of a return are."""
+    return parse_number(text, "int", SIGNED_DIGITS)
 
 
-def time_order(text: str) -> str:
-    """A number that sorts ``M/D/YYYY H:MM`` texts by time; null if the day is unreadable.
+def parse_date(text: ColumnOrName) -> Column:
+    """The existing day that the text starts with, written M/D/YYYY. The rest is ignored."""
+    text = as_column(text)
+    month_and_day = F.substring_index(text, "/", 2)
+    year = F.substring(text, F.octet_length(month_and_day) + 2, 4)
+    iso_day = F.concat(year, F.lit("-"), F.replace(month_and_day, F.lit("/"), F.lit("-")))
+    return F.when(text.rlike(f"{DATE_SHAPE}(?<!0000)"), iso_day.try_cast("date"))
+
 
-    A missing or impossible time of day counts as midnight.
-    """
-    clock = f"regexp_extract({text}, r'{DATE_SHAPE} {CLOCK_TIME}', 4)"
-    return f"unix_date({parse_date(text)}) * 10000L + int(concat('0', replace({clock}, ':')))"
+def parse_time_of_day(text: ColumnOrName) -> Column:
+    """The time in ``M/D/YYYY H:MM`` as ``HHMM``. A missing or impossible time is midnight."""
+    clock = F.regexp_extract(text, f"{DATE_SHAPE} {CLOCK_TIME}", 1)
+    return F.lpad(F.replace(clock, F.lit(":")), 4, "0")

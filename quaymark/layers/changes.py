@@ -8,22 +8,23 @@ from quaymark.functions.dates import date_key, month_key
 from quaymark.layers import gold, silver
 from quaymark.layers.dimensions import CUSTOMER, DIMENSIONS, Dimension
 from quaymark.layers.star import Star
-from quaymark.operators.joins import broadcast_if_small, lookup, stack
-from quaymark.operators.ranking import keep_greatest, number_above
+from quaymark.operators.joins import broadcast_if_small, lookup
+from quaymark.operators.ranking import first_per_key, number_above
+from quaymark.operators.reshape import stack
 
 
 def highest_keys(*tables: DataFrame) -> dict[str, int]:
     """For each dimension the highest surrogate key in any of the tables, 0 if there is none."""
-    keys = [dimension.key for dimension in DIMENSIONS]
-    used = stack(*(table.select(*(key for key in keys if key in table.columns)) for table in tables))
-    return used.selectExpr(*(f"nvl(max({key}), 0) AS {key}" for key in used.columns)).first().asDict()
+    keys = {dimension.key for dimension in DIMENSIONS}
+    used = stack(*(table.select(*sorted(keys.intersection(table.columns))) for table in tables))
+    return used.agg(*(F.zeroifnull(F.max(key)).alias(key) for key in used.columns)).first().asDict()
 
 
 def new_members(dimension: Dimension, stored: DataFrame, lines: DataFrame, floor: int) -> DataFrame:
     """The members that clean lines need and the stored dimension lacks, keyed above ``floor``."""
     natural_key = list(dimension.natural_key)
     known = broadcast_if_small(stored.select(*natural_key))
-    needed = dimension.members(lines.where(dimension.is_identified))
+    needed = dimension.members(lines.where(dimension.is_identified()))
     unknown = needed.join(known, natural_key, "left_anti")
     return number_above(unknown, natural_key, dimension.key, floor).select(*stored.columns)
 
@@ -34,33 +35,31 @@ def keyed_fact(lines: DataFrame, star: Star) -> DataFrame:
     Should a stored dimension hold a natural key twice, the lower surrogate key is used.
     """
     for dimension in DIMENSIONS:
-        natural_key = dimension.natural_key
-        members = star.table(dimension.table).groupBy(*natural_key)
-        keys = members.agg(F.expr(f"min({dimension.key}) AS {dimension.key}"))
-        lines = lookup(lines, keys, natural_key, spread_by="order_item_id")
+        members = star.table(dimension.table).groupBy(*dimension.natural_key)
+        keys = members.agg(F.min(dimension.key).alias(dimension.key))
+        lines = lookup(lines, keys, dimension.natural_key, spread_by="order_item_id")
     return gold.fact_columns(lines)
 
 
 def line_changes(fact: DataFrame, lines: DataFrame) -> DataFrame:
-    """For each incoming line its ``merge_action``, its month and the month of what it replaces."""
-    incoming = lines.selectExpr("order_item_id", f"{month_key(date_key('order_date'))} AS new_month")
-    stored = fact.selectExpr("order_item_id", f"{month_key('order_date_key')} AS old_month")
+    """For each incoming line its ``merge_action``, and the ``months`` that it enters or leaves."""
+    incoming = lines.select("order_item_id", month_key(date_key("order_date")).alias("new_month"))
+    stored = fact.select("order_item_id", month_key("order_date_key").alias("old_month"))
     replaced = stored.join(broadcast_if_small(incoming), "order_item_id", "left_semi")
+    new_month, old_month = F.max("new_month"), F.max("old_month")
     return (
         stack(incoming, replaced)
         .groupBy("order_item_id")
         .agg(
-            *named(
-                merge_action="IF(count(old_month) > 0, 'updated', 'inserted')",
-                months="array_compact(array(max(new_month), min(old_month), max(old_month)))",
-            )
+            F.when(old_month.isNull(), "inserted").otherwise("updated").alias("merge_action"),
+            F.array(new_month, F.coalesce(old_month, new_month)).alias("months"),
         )
     )
 
 
 def touched_months(changes: DataFrame) -> list[int]:
     """The months, as YYYYMM, that gain or lose a line."""
-    return sorted(row[0] for row in changes.selectExpr("explode(months)").distinct().collect())
+    return sorted(row[0] for row in changes.select(F.explode("months")).distinct().collect())
 
 
 def upserted_customers(stored: DataFrame, feed: DataFrame, floor: int) -> DataFrame:
@@ -69,23 +68,26 @@ def upserted_customers(stored: DataFrame, feed: DataFrame, floor: int) -> DataFr
     A customer's newest message overwrites all their attributes, whatever its line id or dates.
     New customers get keys above ``floor``.
     """
-    details = [name for name in CUSTOMER.attributes if name != "customer_id"]
-    described = f"struct({', '.join(details)})"
-    messages = silver.standardise(feed, keep=["feed_id"]).where(CUSTOMER.is_identified)
-    sent = messages.selectExpr("customer_id", "feed_id", f"{described} AS sent")
-    newest = keep_greatest(sent, ["customer_id"], ["feed_id"])
-
-    changed = f"sent IS NOT NULL AND NOT sent <=> {described}"
-    identified = stored.where(CUSTOMER.is_identified).join(newest, "customer_id", "left")
-    existing = stack(identified, stored.where("customer_id IS NULL")).selectExpr(
+    details = F.struct(*(name for name in CUSTOMER.attributes if name != "customer_id"))
+    messages = feed.select("feed_id", *map(silver.cleaned, CUSTOMER.attributes))
+    sent = first_per_key(
+        messages.where(CUSTOMER.is_identified()), ["customer_id"], [F.desc("feed_id")]
+    ).select("customer_id", details.alias("sent"))
+
+    is_changed = F.isnotnull("sent") & ~F.equal_null("sent", details)
+    # Members without an id match nothing, so they skip the join and cannot crowd one partition.
+    identified = stored.where(CUSTOMER.is_identified()).join(sent, "customer_id", "left")
+    existing = stack(identified, stored.where(~CUSTOMER.is_identified())).select(
         "customer_key",
-        "customer_key AS previous_key",
         "customer_id",
-        f"nvl(sent, {described}) AS sent",
-        f"IF({changed}, 'updated', 'unchanged') AS merge_action",
+        *named(
+            previous_key="customer_key",
+            sent=F.coalesce("sent", details),
+            merge_action=F.when(is_changed, "updated").otherwise("unchanged"),
+        ),
     )
-    unknown = newest.join(broadcast_if_small(stored.select("customer_id")), "customer_id", "anti")
+    unknown = sent.join(broadcast_if_small(stored.select("customer_id")), "customer_id", "anti")
     inserted = number_above(unknown, ["customer_id"], "customer_key", floor)
-    return stack(existing, inserted.selectExpr("*", "'inserted' AS merge_action")).select(
+    return stack(existing, inserted.withColumn("merge_action", F.lit("inserted"))).select(
         "customer_key", "previous_key", "customer_id", "sent.*", "merge_action"
     )

@@ -1,21 +1,30 @@
 """The four dimensions that are drawn from order lines, and the rule that picks their members."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quaymark.functions import named
-from quaymark.operators.ranking import keep_greatest
+from quaymark.operators.ranking import first_per_key
+from quaymark.operators.reshape import rows_from
 from quaymark.sources.warehouse import TABLES
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension table. Of the lines with one natural key, the greatest by ``prefer`` is used."""
+    """A dimension table.
+
+    Where lines with one natural key can disagree on the other attributes, ``preference`` returns
+    the order in which the first line describes the member.
+    """
 
     entity: str
     natural_key: tuple[str, ...]
-    prefer: tuple[str, ...] = ()
+    preference: Callable[[], list[Column]] | None = None
 
     @property
     def table(self) -> str:
@@ -29,47 +38,61 @@ class Dimension:
     def attributes(self) -> list[str]:
         return [column for column in TABLES[self.table].columns if column != self.key]
 
-    @property
-    def is_identified(self) -> str:
+    def is_identified(self) -> Column:
         """Whether a row has its whole natural key. Only such lines refer to a member."""
-        return " AND ".join(f"{column} IS NOT NULL" for column in self.natural_key)
+        return reduce(and_, (F.isnotnull(name) for name in self.natural_key))
 
-    @property
-    def hashed_key(self) -> str:
+    def hashed_key(self) -> Column:
         """The surrogate key that a rebuild gives: a hash of the natural key.
 
         It is the same on every run, and lines can work it out without joining the dimension.
         On one 64-bit id the hash is one-to-one; the build asserts uniqueness in any case.
         """
-        return f"xxhash64({', '.join(f'isnull({name}), {name}' for name in self.natural_key)})"
+        return F.xxhash64(*(part for name in self.natural_key for part in (F.isnull(name), name)))
 
     def members(self, lines: DataFrame) -> DataFrame:
         """One row of attributes per natural key among clean lines."""
-        if not self.prefer:
+        if self.preference is None:
             return lines.select(*self.attributes).distinct()
-        ranked = lines.selectExpr(*self.attributes, f"struct({', '.join(self.prefer)}) AS standing")
-        return keep_greatest(ranked, self.natural_key, ["standing"]).drop("standing")
+        return first_per_key(lines, self.natural_key, self.preference()).select(*self.attributes)
 
     def build(self, lines: DataFrame) -> DataFrame:
         """The dimension table for clean lines."""
-        return self.members(lines).selectExpr(f"{self.hashed_key} AS {self.key}", "*")
-
-    def conflicts(self, lines: DataFrame) -> DataFrame:
-        """The ids whose lines disagree on the attributes, with the number of versions."""
-        (natural_id,) = self.natural_key
-        versions = lines.where(self.is_identified).groupBy(*self.attributes).count()
-        return (
-            versions.groupBy(*named(entity=f"'{self.entity}'", natural_id=natural_id))
-            .agg(*named(version_count="count(*)", line_count="sum(count)"))
-            .where("version_count > 1")
-        )
-
-
-# A customer is described by their latest line, a product by its earliest line at the lowest price.
-CUSTOMER = Dimension("customer", ("customer_id",), prefer=("order_date", "order_item_id"))
-PRODUCT = Dimension("product", ("product_id",), prefer=("-product_price", "-order_item_id"))
+        return self.members(lines).select(self.hashed_key().alias(self.key), "*")
+
+
+def _latest_line_first() -> list[Column]:
+    return [F.desc("order_date"), F.desc("order_item_id")]
+
+
+def _cheapest_line_first() -> list[Column]:
+    return [F.asc_nulls_last("product_price"), F.asc("order_item_id")]
+
+
+CUSTOMER = Dimension("customer", ("customer_id",), _latest_line_first)
+PRODUCT = Dimension("product", ("product_id",), _cheapest_line_first)
 GEOGRAPHY = Dimension(
     "geography", ("order_city", "order_state", "order_country", "order_region", "market")
 )
 SHIPPING_MODE = Dimension("shipping_mode", ("shipping_mode",))
+# Customers come last: theirs is the dimension that grows, and so the join that may need a shuffle.
 DIMENSIONS = (GEOGRAPHY, SHIPPING_MODE, PRODUCT, CUSTOMER)
+
+
+def conflicts(lines: DataFrame) -> DataFrame:
+    """The customers and products whose lines disagree on their attributes, from a single pass."""
+    described = (
+        {
+            "entity": F.lit(dimension.entity),
+            "natural_id": dimension.natural_key[0],
+            "version": F.to_json(F.struct(*dimension.attributes)),
+        }
+        for dimension in (CUSTOMER, PRODUCT)
+    )
+    return (
+        rows_from(lines, described)
+        .where(F.isnotnull("natural_id"))
+        .groupBy("entity", "natural_id")
+        .agg(*named(version_count=F.count_distinct("version"), line_count=F.count("*")))
+        .where(F.col("version_count") > 1)
+    )

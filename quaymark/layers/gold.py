@@ -1,43 +1,55 @@
 """From clean lines to the fact table and the calendar of the star schema."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quaymark.functions.dates import Calendar, date_key, month_key
 from quaymark.layers.dimensions import DIMENSIONS
+from quaymark.layers.star import DATE_KEYS
 from quaymark.sources.schemas import FACT
 from quaymark.sources.warehouse import MONTH
 
-_DATE_KEYS = {
-    "order_date_key": date_key("order_date"),
-    "shipping_date_key": date_key("shipping_date"),
-}
+# How the fact is ordered in storage. The line id comes last so that even one very busy day is
+# shared among tasks.
+STORAGE_ORDER = (
+    MONTH,
+    "is_return_or_cancellation",
+    "order_date_key",
+    "geography_key",
+    "order_item_id",
+)
 
 
 def calendar_for(lines: DataFrame, at_least: Calendar = Calendar()) -> Calendar:
     """The calendar, widened by whole years until it holds both dates of every clean line."""
-    span = lines.selectExpr(
-        "min(least(order_date, shipping_date))", "max(greatest(order_date, shipping_date))"
-    )
-    return at_least.widened(*span.first())
+    earliest, latest = F.least(*DATE_KEYS), F.greatest(*DATE_KEYS)
+    return at_least.widened(*lines.agg(F.min(earliest), F.max(latest)).first())
 
 
 def fact_columns(keyed_lines: DataFrame) -> DataFrame:
     """Fact rows from clean lines that already carry their four surrogate keys."""
-    return keyed_lines.selectExpr(*(f"{_DATE_KEYS.get(name, name)} AS {name}" for name in FACT))
+    date_keys = {key: date_key(role) for role, key in DATE_KEYS.items()}
+    return keyed_lines.withColumns(date_keys).select(*FACT)
 
 
-def build_fact(lines: DataFrame) -> DataFrame:
-    """One fact row per clean line. There is no join, so no line can be lost or multiplied."""
-    keys = (f"IF({d.is_identified}, {d.hashed_key}, NULL) AS {d.key}" for d in DIMENSIONS)
-    return fact_columns(lines.selectExpr("*", *keys))
+def build_fact(lines: DataFrame, null_safe: bool = False) -> DataFrame:
+    """One fact row per clean line. There is no join, so no line can be lost or multiplied.
+
+    A line that lacks part of a natural key gets a null key, and the KPI views pass over it. With
+    ``null_safe`` it refers to the member that has the same gaps instead.
+    """
+    keys = {}
+    for dimension in DIMENSIONS:
+        key = dimension.hashed_key()
+        keys[dimension.key] = key if null_safe else F.when(dimension.is_identified(), key)
+    return fact_columns(lines.withColumns(keys))
 
 
 def clustered(fact: DataFrame) -> DataFrame:
     """Arrange the fact for storage: a folder per month, sorted by return flag, day and place.
 
     Filters on the month skip folders, and the others skip files and row groups by their Parquet
-    statistics. The line id ends the range key, so even one very busy day is shared among tasks.
+    statistics. This does for the fact what indexes do in a database.
     """
-    order = [MONTH, "is_return_or_cancellation", "order_date_key", "geography_key", "order_item_id"]
-    monthly = fact.selectExpr(*FACT, f"{month_key('order_date_key')} AS {MONTH}")
-    return monthly.repartitionByRange(*order).sortWithinPartitions(*order)
+    monthly = fact.withColumn(MONTH, month_key("order_date_key"))
+    return monthly.repartitionByRange(*STORAGE_ORDER).sortWithinPartitions(*STORAGE_ORDER)

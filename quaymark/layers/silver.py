@@ -1,97 +1,133 @@
 """From raw text to clean order lines: one typed, standardised and flagged row per line."""
 
 from collections.abc import Sequence
+from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quaymark.functions import named
+from quaymark.functions.arithmetic import MONEY_TOTAL
 from quaymark.functions.labels import title_case, upper_case
 from quaymark.functions.parsing import (
-    SIGNED_DIGITS,
     parse_count,
     parse_date,
     parse_id,
     parse_number,
-    time_order,
+    parse_quantity,
+    parse_time_of_day,
 )
-from quaymark.operators.ranking import keep_greatest
-from quaymark.operators.reshape import by_column
-from quaymark.sources.schemas import CLEAN, MONEY, OFFENCE, RATE
+from quaymark.operators.ranking import first_per_key
+from quaymark.operators.reshape import by_column, side_by_side, stack, value_counts
+from quaymark.sources.schemas import CLEAN, MONEY, OFFENCE, RATE, RAW
 
+parse_money = partial(parse_number, sql_type=MONEY)
+parse_rate = partial(parse_number, sql_type=RATE)
+
+# The typed columns of a clean line: the raw column that each comes from, and how it is read.
 TYPED = {
-    "order_item_id": parse_id("order_item_id"),
-    "order_id": parse_id("order_id"),
-    "customer_id": parse_id("order_customer_id"),
-    "product_id": parse_id("product_card_id"),
-    "category_id": parse_id("category_id"),
-    "department_id": parse_id("department_id"),
-    "order_date": parse_date("order_date"),
-    "shipping_date": parse_date("shipping_date"),
-    "gross_sales": parse_number("sales", MONEY),
-    "discount_amount": parse_number("order_item_discount", MONEY),
-    "net_sales": parse_number("order_item_total", MONEY),
-    "order_quantity": parse_number("order_item_quantity", "int", SIGNED_DIGITS),
-    "product_price": parse_number("order_item_product_price", MONEY),
-    "discount_rate": parse_number("order_item_discount_rate", RATE),
-    "profit_per_order": parse_number("order_profit_per_order", MONEY),
-    "days_shipping_actual": parse_count("days_for_shipping_real"),
-    "days_shipping_scheduled": parse_count("days_for_shipment_scheduled"),
-    "late_delivery_risk_flag": parse_count("late_delivery_risk"),
+    "order_item_id": ("order_item_id", parse_id),
+    "order_id": ("order_id", parse_id),
+    "customer_id": ("order_customer_id", parse_id),
+    "product_id": ("product_card_id", parse_id),
+    "category_id": ("category_id", parse_id),
+    "department_id": ("department_id", parse_id),
+    "order_date": ("order_date", parse_date),
+    "shipping_date": ("shipping_date", parse_date),
+    "gross_sales": ("sales", parse_money),
+    "discount_amount": ("order_item_discount", parse_money),
+    "net_sales": ("order_item_total", parse_money),
+    "order_quantity": ("order_item_quantity", parse_quantity),
+    "product_price": ("order_item_product_price", parse_money),
+    "discount_rate": ("order_item_discount_rate", parse_rate),
+    "profit_per_order": ("order_profit_per_order", parse_money),
+    "days_shipping_actual": ("days_for_shipping_real", parse_count),
+    "days_shipping_scheduled": ("days_for_shipment_scheduled", parse_count),
+    "late_delivery_risk_flag": ("late_delivery_risk", parse_count),
+}
+# The labels whose spelling is standardised. Other text stays as it is.
+LABELS = {
+    "delivery_status": title_case,
+    "shipping_mode": title_case,
+    "order_status": upper_case,
+    "customer_segment": title_case,
+    "market": title_case,
+    "order_region": title_case,
+    "product_name": title_case,
+    "customer_fname": title_case,
+    "customer_lname": title_case,
 }
-TITLE_CASED = (
-    "delivery_status",
-    "shipping_mode",
-    "customer_segment",
-    "market",
-    "order_region",
-    "product_name",
-    "customer_fname",
-    "customer_lname",
-)
-UPPER_CASED = "order_status"
-LABELS = {**{name: title_case(name) for name in TITLE_CASED}, UPPER_CASED: upper_case(UPPER_CASED)}
-
 # The order statuses under which a line is not fulfilled.
 CANCELED, SUSPECTED_FRAUD = "CANCELED", "SUSPECTED_FRAUD"
-_IS_CALLED_OFF = f"order_status IN ('{CANCELED}', '{SUSPECTED_FRAUD}')"
-# Lateness comes from the day counts; the source's risk label too often disagrees with them.
-DERIVED = {
-    "is_return_or_cancellation": f"(least(order_quantity, net_sales) < 0 OR {_IS_CALLED_OFF}) IS TRUE",
-    "shipping_delay_days": "days_shipping_actual - days_shipping_scheduled",
-    "is_late_delivery": "(days_shipping_actual > days_shipping_scheduled) IS TRUE",
-}
-
-RAW_HAS_ID = f"{TYPED['order_item_id']} IS NOT NULL"
-RAW_HAS_DATES = f"({TYPED['order_date']} IS NOT NULL AND {TYPED['shipping_date']} IS NOT NULL)"
+# A clean line may lack these, but then it is missing from order, customer or revenue figures.
 CRITICAL_COLUMNS = ("order_id", "customer_id", "net_sales")
-HAS_CRITICAL_NULL = f"({' OR '.join(f'{name} IS NULL' for name in CRITICAL_COLUMNS)})"
+
+
+@cache
+def cleaned(name: str) -> Column:
+    """The value that a raw row gives to one typed or text column of its clean line."""
+    if name in TYPED:
+        source, parse = TYPED[name]
+        return parse(source).alias(name)
+    return LABELS[name](name).alias(name) if name in LABELS else F.col(name)
+
+
+def has_id() -> Column:
+    """Whether a raw row has a readable line id."""
+    return cleaned("order_item_id").isNotNull()
+
+
+def has_dates() -> Column:
+    """Whether a raw row has a readable order date and shipping date."""
+    return cleaned("order_date").isNotNull() & cleaned("shipping_date").isNotNull()
+
+
+def has_critical_null() -> Column:
+    """Whether a clean line lacks one of the critical columns."""
+    return F.greatest(*(F.isnull(name) for name in CRITICAL_COLUMNS))
 
 
 def typed_values(raw: DataFrame) -> DataFrame:
     """The ids, dates and numbers of every raw row. Bad text becomes null."""
-    return raw.selectExpr(*(f"{sql} AS {name}" for name, sql in TYPED.items()))
+    return raw.select(*map(cleaned, TYPED))
 
 
 def standardise(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type, relabel and flag every raw row, dropping none. ``keep`` names columns to carry along.
 
-    Amounts stay as reported. Email, password and street are left behind.
+    Amounts stay as reported. Lateness comes from the day counts, because the source's own risk
+    label too often disagrees with them. Email, password and street are left behind.
     """
-    rules = {**TYPED, **LABELS}
-    read = (f"{rules.get(name, name)} AS {name}" for name in CLEAN if name not in DERIVED)
-    kept = f" EXCEPT ({', '.join(keep)})" if keep else ""
-    derived = (f"{sql} AS {name}" for name, sql in DERIVED.items())
-    return raw.selectExpr(*read, *keep).selectExpr(f"*{kept}", *derived, *keep)
+    delay = F.col("days_shipping_actual") - F.col("days_shipping_scheduled")
+    is_refund = F.least("order_quantity", "net_sales") < 0
+    is_called_off = F.col("order_status").isin(CANCELED, SUSPECTED_FRAUD)
+    derived = {
+        "is_return_or_cancellation": (is_refund | is_called_off).eqNullSafe(True),
+        "shipping_delay_days": delay,
+        "is_late_delivery": (delay > 0).eqNullSafe(True),
+    }
+    from_text = [name for name in CLEAN if name not in derived]
+    return raw.select(*map(cleaned, from_text), *keep).select(*from_text, *named(**derived), *keep)
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:
-    """One unchanged raw row per readable line id: the one with the latest order time."""
-    return _latest_per_id(raw.where(RAW_HAS_ID)).drop("line_id")
+    """One unchanged raw row per readable line id: the one with the latest order time.
+
+    Equal times are settled by the text of the whole row, so the order of the rows never matters.
+    """
+    standing = {
+        "line_id": cleaned("order_item_id"),
+        "order_day": cleaned("order_date"),
+        "order_time": parse_time_of_day("order_date"),
+    }
+    versions = raw.where(has_id()).withColumns(standing)
+    latest_first = [F.desc_nulls_last(name) for name in ("order_day", "order_time", *RAW)]
+    return first_per_key(versions, ["line_id"], latest_first).drop(*standing)
 
 
 def clean_versions(versions: DataFrame) -> DataFrame:
-    """The clean lines among rows that are already one per line."""
-    return standardise(versions.where(RAW_HAS_DATES))
+    """The clean lines among raw rows that are already one per line."""
+    return standardise(versions.where(has_dates()))
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
@@ -99,64 +135,104 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return clean_versions(latest_versions(raw))
 
 
-def unusable_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Rows without a readable line id or without both dates, cleaned, with the offending text."""
-    offences = raw.where(f"NOT ({RAW_HAS_ID} AND {RAW_HAS_DATES})").selectExpr(
-        "*",
-        f"IF({RAW_HAS_ID}, 'no_dates', 'no_id') AS reason",
-        "order_item_id AS raw_order_item_id",
-        "order_date AS raw_order_date",
-        "shipping_date AS raw_shipping_date",
-    )
-    return standardise(offences, keep=[*keep, *OFFENCE])
+def undated_versions(versions: DataFrame) -> DataFrame:
+    """The rest of the rows that ``clean_versions`` is given: those without both dates."""
+    return _with_offence(versions.where(~has_dates()))
 
 
 def rows_without_id(raw: DataFrame) -> DataFrame:
     """Every raw row that cannot be told to be a version of any line."""
-    return unusable_rows(raw.where(f"NOT {RAW_HAS_ID}"))
+    return _with_offence(raw.where(~has_id()))
+
+
+def usable_messages(feed: DataFrame) -> DataFrame:
+    """The messages of a feed that have a line id and both dates, clean, with their ``feed_id``."""
+    return standardise(feed.where(has_id() & has_dates()), keep=["feed_id"])
+
+
+def newest_per_line(messages: DataFrame) -> DataFrame:
+    """For every line the message that was sent last, however late or often it arrived."""
+    return first_per_key(messages, ["order_item_id"], [F.desc("feed_id")])
 
 
 def newest_messages(feed: DataFrame) -> DataFrame:
-    """The newest usable version of every line in a feed, as clean lines with their ``feed_id``."""
-    usable = standardise(feed.where(f"{RAW_HAS_ID} AND {RAW_HAS_DATES}"), keep=["feed_id"])
-    return keep_greatest(usable, ["order_item_id"], ["feed_id"])
+    """The newest usable version of every line in a feed."""
+    return newest_per_line(usable_messages(feed))
 
 
 def unusable_messages(feed: DataFrame) -> DataFrame:
-    """The messages of a feed that can change nothing, each once."""
-    return unusable_rows(feed, keep=["feed_id"]).dropDuplicates(["feed_id"])
+    """The messages of a feed that can change nothing, with the reason."""
+    return _with_offence(feed.where(~(has_id() & has_dates())), keep=["feed_id"])
+
+
+def without_repeats(messages: DataFrame) -> DataFrame:
+    """Each message once. A message that is sent again is the same in every column."""
+    return first_per_key(messages, ["feed_id"], [F.asc("order_item_id")])
 
 
 def label_spellings(raw: DataFrame) -> DataFrame:
     """Every raw spelling of a label with what it becomes. Each spelling is cleaned only once."""
-    spellings = by_column(raw, LABELS).where("raw_value IS NOT NULL")
-    cleaned = f"IF(column_name = '{UPPER_CASED}', {upper_case('raw_value')}, {title_case('raw_value')})"
-    return (
-        spellings.groupBy("column_name", "raw_value")
-        .count()
-        .selectExpr("column_name", "raw_value", f"{cleaned} AS clean_value", "count AS row_count")
+    spellings = value_counts(by_column(raw, LABELS).dropna())
+    source = spellings.column_name
+    rules = (F.when(source == name, recase("raw_value")) for name, recase in LABELS.items())
+    clean_value = F.coalesce(*rules).alias("clean_value")
+    return spellings.select("column_name", "raw_value", clean_value, "row_count")
+
+
+def remaining_labels(lines: DataFrame) -> DataFrame:
+    """The delivery statuses and shipping modes of clean lines, to spot variants that survived."""
+    return value_counts(by_column(lines, ["delivery_status", "shipping_mode"], "clean_value"))
+
+
+def revenue_accounting(raw: DataFrame) -> DataFrame:
+    """Per order month, how much of bronze's net sales reaches silver, and where the rest goes.
+
+    Every row counts under its own order date, and rows without a readable one under a null month.
+    """
+    month, sales = F.trunc(cleaned("order_date"), "month").alias("month"), cleaned("net_sales")
+    rows = raw.select(month, *named(bronze=sales, no_id=F.when(~has_id(), sales)))
+    versions = latest_versions(raw)
+    lines = versions.select(month, *named(latest=sales, silver=F.when(has_dates(), sales)))
+    bronze, no_id, latest, clean = (
+        F.zeroifnull(F.sum(name)) for name in ("bronze", "no_id", "latest", "silver")
     )
+    amounts = {
+        "bronze_sales": bronze,
+        "no_id_sales": no_id,
+        "duplicate_sales": bronze - no_id - latest,
+        "excluded_sales": latest - clean,
+        "silver_sales": clean,
+    }
+    months = stack(rows, lines).groupBy("month")
+    return months.agg(*(amount.cast(MONEY_TOTAL).alias(name) for name, amount in amounts.items()))
 
 
 def row_accounting(raw: DataFrame) -> DataFrame:
-    """One row that says what cleaning does with every raw row, from a single scan."""
-    lines = _latest_per_id(raw, count_as="versions").select(
-        "versions",
-        *named(has_id="line_id IS NOT NULL", has_dates=RAW_HAS_DATES),
-        *named(**{name: TYPED[name] for name in CRITICAL_COLUMNS}),
-    )
-    return lines.select(
-        *named(
-            bronze_rows="nvl(sum(versions), 0)",
-            no_id_rows="nvl(sum(versions) FILTER (WHERE NOT has_id), 0)",
-            duplicate_rows="nvl(sum(versions - 1) FILTER (WHERE has_id), 0)",
-            excluded_rows="count_if(has_id AND NOT has_dates)",
-            silver_rows="count_if(has_id AND has_dates)",
-            critical_null_rows=f"count_if(has_id AND has_dates AND {HAS_CRITICAL_NULL})",
+    """One row that says what cleaning does with every raw row, without writing any table."""
+    rows = raw.agg(*named(bronze_rows=F.count("*"), no_id_rows=F.count_if(~has_id())))
+    is_dated = F.col("is_dated")
+    lines = (
+        latest_versions(raw)
+        .select(has_dates().alias("is_dated"), *map(cleaned, CRITICAL_COLUMNS))
+        .agg(
+            F.count_if(~is_dated).alias("excluded_rows"),
+            F.count_if(is_dated).alias("silver_rows"),
+            F.count_if(is_dated & has_critical_null()).alias("critical_null_rows"),
         )
     )
-
-
-def _latest_per_id(raw: DataFrame, count_as: str | None = None) -> DataFrame:
-    versions = raw.selectExpr("*", f"{TYPED['order_item_id']} AS line_id")
-    return keep_greatest(versions, ["line_id"], [time_order("order_date")], count_as)
+    counts = side_by_side(rows, lines)
+    superseded = counts.bronze_rows - counts.no_id_rows - counts.excluded_rows - counts.silver_rows
+    return counts.select(*rows.columns, superseded.alias("duplicate_rows"), *lines.columns)
+
+
+def _with_offence(unusable: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Clean rows for the quarantine, keeping the reason and the text that could not be read."""
+    offences = unusable.withColumns(
+        {
+            "reason": F.when(has_id(), "no_dates").otherwise("no_id"),
+            "raw_order_item_id": F.col("order_item_id"),
+            "raw_order_date": F.col("order_date"),
+            "raw_shipping_date": F.col("shipping_date"),
+        }
+    )
+    return standardise(offences, keep=[*keep, *OFFENCE])

@@ -5,13 +5,14 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymark.functions.dates import Calendar, calendar_attributes, key_of, key_to_date
+from quaymark.functions.dates import CALENDAR_ATTRIBUTES, Calendar, key_of, key_to_date, month_key
 from quaymark.layers.dimensions import DIMENSIONS, Dimension
 from quaymark.operators.joins import lookup
-from quaymark.sources import schemas, storage
+from quaymark.sources import storage
+from quaymark.sources.schemas import FACT
 from quaymark.sources.warehouse import MONTH, Warehouse, read_table, table_path
 
 FACT_TABLE = "fact_order_items"
@@ -19,18 +20,24 @@ CALENDAR_TABLE = "dim_date"
 STAR_TABLES = (FACT_TABLE, *(dimension.table for dimension in DIMENSIONS), CALENDAR_TABLE)
 # The calendar plays two roles. Calendar attributes refer to the order date unless told otherwise.
 DATE_KEYS = {"order_date": "order_date_key", "shipping_date": "shipping_date_key"}
-IS_KEPT = "NOT is_return_or_cancellation"
+
+
+def is_kept() -> Column:
+    """Whether a line was neither returned nor cancelled."""
+    return ~F.col("is_return_or_cancellation")
 
 
 @dataclass(frozen=True)
 class Star:
-    """The fact, its dimensions and the calendar. ``table`` opens a table when it is first needed."""
+    """The fact, its dimensions and the calendar. ``table`` opens a table when it is needed."""
 
     table: Callable[[str], DataFrame]
     calendar: Calendar = Calendar()
 
     @classmethod
-    def from_tables(cls, tables: Mapping[str, DataFrame], calendar: Calendar = Calendar()) -> "Star":
+    def from_tables(
+        cls, tables: Mapping[str, DataFrame], calendar: Calendar = Calendar()
+    ) -> "Star":
         """A star over DataFrames from any source."""
         return cls(tables.__getitem__, calendar)
 
@@ -38,8 +45,8 @@ class Star:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Star":
         """The star in a folder of tables. Without a stored calendar it has the default one."""
         star = cls(cache(partial(read_table, spark, folder)))
-        is_dated = storage.exists(spark, table_path(folder, CALENDAR_TABLE))
-        return star._with_stored_calendar() if is_dated else star
+        has_calendar = storage.exists(spark, table_path(folder, CALENDAR_TABLE))
+        return star._with_stored_calendar() if has_calendar else star
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> "Star":
@@ -56,21 +63,19 @@ class Star:
 
     def kept(self) -> "Star":
         """The star without returned and cancelled lines."""
-        return self.with_fact(self.fact.where(IS_KEPT))
+        return self.with_fact(self.fact.where(is_kept()))
 
     def ordered_between(self, first: date, last: date) -> "Star":
         """The lines with an order date key in a range. Other months' folders are not read."""
-        fact = self.fact.where(f"order_date_key BETWEEN {key_of(first)} AND {key_of(last)}")
+        fact = self.fact.where(F.col("order_date_key").between(key_of(first), key_of(last)))
         if MONTH in fact.columns:
-            fact = fact.where(f"{MONTH} BETWEEN {key_of(first) // 100} AND {key_of(last) // 100}")
+            fact = fact.where(F.col(MONTH).between(key_of(first) // 100, key_of(last) // 100))
         return self.with_fact(fact)
 
     def ordered_in(self, months: Collection[int]) -> "Star":
-        """The lines of some order months, given as YYYYMM. Other months' data is skipped."""
-        if MONTH in self.fact.columns:
-            return self.with_fact(self.fact.where(F.col(MONTH).isin(list(months))))
-        ranges = [f"order_date_key BETWEEN {month * 100} AND {month * 100 + 99}" for month in months]
-        return self.with_fact(self.fact.where(" OR ".join(ranges) or "false"))
+        """The lines of some order months, given as YYYYMM. Other months' folders are not read."""
+        month = F.col(MONTH) if MONTH in self.fact.columns else month_key("order_date_key")
+        return self.with_fact(self.fact.where(month.isin(list(months))))
 
     def lines(
         self, *attributes: str, matched: bool = False, date_role: str = "order_date"
@@ -81,17 +86,21 @@ class Star:
         attributes, or is dropped if ``matched`` is set. Asking for anything about a date drops the
         lines whose key for that date is no day of the calendar.
         """
-        role_key = DATE_KEYS[date_role]
-        dated = {name: (role_key, sql) for name, sql in calendar_attributes(role_key).items()}
-        dated |= {name: (key, key_to_date(key)) for name, key in DATE_KEYS.items()}
-        wanted = {name: dated[name] for name in attributes if name in dated}
+        dates, date_keys, labels = {}, set(), []
+        for name in attributes:
+            if name in DATE_KEYS:
+                date_keys.add(DATE_KEYS[name])
+                dates[name] = key_to_date(DATE_KEYS[name])
+            elif name in CALENDAR_ATTRIBUTES:
+                date_keys.add(DATE_KEYS[date_role])
+                dates[name] = CALENDAR_ATTRIBUTES[name](F.col(DATE_KEYS[date_role]))
+            elif name not in FACT:
+                labels.append(name)
 
         lines = self.fact
-        for key in sorted({key for key, _ in wanted.values()}):
+        for key in sorted(date_keys):
             lines = lines.where(self.calendar.covers(key))
-        labels = [name for name in attributes if name not in dated and name not in schemas.FACT]
-        lines = self.describe(lines, labels, matched, spread_by="order_item_id")
-        return lines.selectExpr("*", *(f"{sql} AS {name}" for name, (_, sql) in wanted.items()))
+        return self.describe(lines, labels, matched, spread_by="order_item_id").withColumns(dates)
 
     def describe(
         self,
@@ -100,15 +109,11 @@ class Star:
         matched: bool = False,
         spread_by: str | None = None,
     ) -> DataFrame:
-        """Add dimension attributes to any rows that carry the surrogate keys.
-
-        Customers come last: theirs is the dimension that grows, and so the join that may shuffle.
-        """
+        """Add dimension attributes to any rows that carry the surrogate keys."""
         missing = set(attributes)
         for dimension in DIMENSIONS:
-            held = [name for name in dimension.attributes if name in missing]
-            if held:
-                members = self.table(dimension.table).selectExpr(dimension.key, *held)
+            if held := [name for name in dimension.attributes if name in missing]:
+                members = self.table(dimension.table).select(dimension.key, *held)
                 how = "inner" if matched else "left"
                 rows = lookup(rows, members, [dimension.key], how, spread_by)
                 missing -= set(held)
@@ -117,11 +122,11 @@ class Star:
         return rows
 
     def under_natural_keys(self, dimensions: Collection[Dimension] = DIMENSIONS) -> DataFrame:
-        """The fact with surrogate keys replaced by their members' natural keys, null if unmatched."""
+        """The fact with its members' natural keys in place of surrogate keys, null if unmatched."""
         natural = {dimension.key: dimension.natural_key for dimension in dimensions}
-        lines = self.lines(*(name for names in natural.values() for name in names))
-        return lines.selectExpr(*(name for c in schemas.FACT for name in natural.get(c, [c])))
+        columns = [name for column in FACT for name in natural.get(column, [column])]
+        return self.lines(*columns).select(*columns)
 
     def _with_stored_calendar(self) -> "Star":
-        years = self.table(CALENDAR_TABLE).selectExpr("min(year)", "max(year)").first()
+        years = self.table(CALENDAR_TABLE).agg(F.min("year"), F.max("year")).first()
         return replace(self, calendar=Calendar(*years))

@@ -4,86 +4,86 @@ Each looks across every value of its attribute, whatever the selection says abou
 and returns one row per remaining group. The windows here run over totals, never over lines.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from quaymark.functions import named
 from quaymark.functions.arithmetic import ratio
 from quaymark.layers.dimensions import GEOGRAPHY
 from quaymark.layers.star import Star
+from quaymark.measures import totals
 from quaymark.measures.selection import Selection
-from quaymark.operators.joins import attach
-from quaymark.operators.ranking import over
+from quaymark.operators.ranking import first_per_key
+from quaymark.operators.reshape import stack
 
 CATEGORY, SEGMENT, REGION = "category_name", "customer_segment", "order_region"
 FASTEST_CATEGORIES = 5
 
 
 def top_category(star: Star, selection: Selection) -> DataFrame:
-    """The best-selling category, with its share of all sales ever and of the group's sales."""
+    """The best-selling category, with its share of all sales ever and of the group's sales.
+
+    Of categories that sold the same, the last by name is shown.
+    """
     keys = selection.without(CATEGORY).by
-    sales = selection.across(CATEGORY).totals(star, "total_sales").where("total_sales IS NOT NULL")
+    sales = selection.across(CATEGORY).totals(star, "total_sales").dropna(subset="total_sales")
     best = sales.groupBy(*keys).agg(
-        *named(best=f"max(struct(total_sales, {CATEGORY}))", group_sales="sum(total_sales)")
+        *named(best=F.max(F.struct("total_sales", CATEGORY)), group_sales=F.sum("total_sales"))
     )
-    all_sales = star.fact.selectExpr("sum(net_sales)").scalar()
-    return best.withColumn("all_sales", all_sales).selectExpr(
+    return best.withColumn("all_sales", star.fact.agg(totals.total_sales()).scalar()).select(
         *keys,
-        f"best.{CATEGORY} AS top_category",
-        "best.total_sales AS category_sales",
-        f"{ratio('best.total_sales', 'all_sales')} AS top_category_share",
-        f"{ratio('best.total_sales', 'group_sales')} AS share_within_group",
+        *named(
+            top_category=f"best.{CATEGORY}",
+            category_sales="best.total_sales",
+            top_category_share=ratio("best.total_sales", "all_sales"),
+            share_within_group=ratio("best.total_sales", "group_sales"),
+        ),
     )
 
 
 def segment_customers(star: Star, selection: Selection) -> DataFrame:
-    """Per group and segment: its ``customers``, and the group's ``total_customers``.
+    """Per group and segment: its ``segment_customers``, and the group's ``total_customers``.
 
     A customer has one segment, so lines are reduced to customers before the segment is looked up.
     """
     others = selection.without(SEGMENT)
-    customers = others.lines(star).select(*dict.fromkeys([*others.by, "customer_key"])).distinct()
-    counts = star.describe(customers, [SEGMENT]).groupBy(*others.by, SEGMENT).count()
-    total = f"sum(count) {over(others.by)} AS total_customers"
-    return counts.selectExpr(*others.by, SEGMENT, "count AS customers", total)
+    customers = others.lines(star).select(*others.across("customer_key").by).distinct()
+    whole_group = Window.partitionBy(*others.by)
+    return (
+        star.describe(customers, [SEGMENT])
+        .groupBy(*others.by, SEGMENT)
+        .agg(F.count("*").alias("segment_customers"))
+        .withColumn("total_customers", F.sum("segment_customers").over(whole_group))
+    )
 
 
 def top_segment(star: Star, selection: Selection) -> DataFrame:
-    """The segment with most customers, and its share of them."""
+    """The segment with most customers, the last by name if several tie, and its share of them."""
     keys = selection.without(SEGMENT).by
-    groups = segment_customers(star, selection).groupBy(*keys)
-    best = groups.agg(*named(best=f"max(struct(customers, {SEGMENT}, total_customers))"))
-    return best.selectExpr(
-        *keys,
-        f"best.{SEGMENT} AS top_segment",
-        "best.customers AS segment_customers",
-        "best.total_customers",
-        f"{ratio('best.customers', 'best.total_customers')} AS top_segment_share",
+    largest_first = [F.desc("segment_customers"), F.desc_nulls_last(SEGMENT)]
+    return (
+        first_per_key(segment_customers(star, selection), keys, largest_first)
+        .withColumnRenamed(SEGMENT, "top_segment")
+        .withColumn("top_segment_share", ratio("segment_customers", "total_customers"))
     )
 
 
 def segment_shares(star: Star, selection: Selection) -> DataFrame:
-    """The share of customers that a group's selected segments hold together, and the largest one."""
+    """The share of customers that a group's selected segments hold together, and the largest."""
     selected = selection.only([SEGMENT]).filter(segment_customers(star, selection))
+    everyone = F.max("total_customers")
     return selected.groupBy(*selection.by).agg(
-        *named(
-            segment_share=ratio("sum(customers)", "max(total_customers)"),
-            top_segment_share=ratio("max(customers)", "max(total_customers)"),
-        )
+        ratio(F.sum("segment_customers"), everyone).alias("segment_share"),
+        ratio(F.max("segment_customers"), everyone).alias("top_segment_share"),
     )
 
 
 def weakest_region(star: Star, selection: Selection) -> DataFrame:
-    """The region with the lowest OTIF rate among those that have orders."""
-    keys = selection.without(REGION).by
-    figures = ("total_orders", "otif_orders", "otif_rate")
-    place = f"row_number() {over(keys, f'otif_rate, {REGION} NULLS LAST')} AS place"
-    return (
-        selection.across(REGION)
-        .totals(star, *figures)
-        .selectExpr("*", place)
-        .where("place = 1")
-        .selectExpr(*keys, f"{REGION} AS weakest_region", *figures)
-    )
+    """The region with the lowest OTIF rate among those with orders, the first by name in a tie."""
+    regions = selection.across(REGION).totals(star, "total_orders", "otif_orders", "otif_rate")
+    weakest_first = [F.asc("otif_rate"), F.asc_nulls_last(REGION)]
+    weakest = first_per_key(regions, selection.without(REGION).by, weakest_first)
+    return weakest.withColumnRenamed(REGION, "weakest_region")
 
 
 def region_sales_rank(star: Star, selection: Selection) -> DataFrame:
@@ -91,35 +91,36 @@ def region_sales_rank(star: Star, selection: Selection) -> DataFrame:
 
     Regions that sold nothing count as 0, so they outrank a negative total.
     """
-    keys = selection.without(REGION).by
-    regions = selection.across(REGION).totals(star, "total_sales").groupBy(*keys)
-    rivals = regions.agg(*named(rivals="collect_list(nvl(total_sales, 0))", seen=f"count({REGION})"))
-    named_regions = star.table(GEOGRAPHY.table).selectExpr(f"count(DISTINCT {REGION})").scalar()
-    ahead = "size(filter(nvl(rivals, array()), sales -> sales > nvl(total_sales, 0)))"
-    idle = "IF(total_sales < 0, named_regions - seen, 0)"
-    return (
-        attach(selection.totals(star, "total_sales"), rivals, keys)
-        .withColumn("named_regions", named_regions)
-        .selectExpr(*selection.by, f"int(1 + {ahead} + {idle}) AS region_sales_rank")
-    )
+    groups = selection.totals(star, "total_sales", is_rival=F.lit(False))
+    rivals = selection.across(REGION).totals(star, "total_sales", is_rival=F.lit(True))
+    sales, is_rival = F.zeroifnull("total_sales"), F.col("is_rival")
+    contest = Window.partitionBy(*selection.without(REGION).by)
+    # A group sorts before the rivals that it ties with, so only higher sales are counted.
+    ahead = F.count_if(is_rival).over(contest.orderBy(sales.desc(), is_rival))
+    all_regions = star.table(GEOGRAPHY.table).agg(F.count_distinct(REGION)).scalar()
+    idle = all_regions - F.count_if(is_rival & F.isnotnull(REGION)).over(contest)
+    rank = 1 + ahead + F.when(sales < 0, idle).otherwise(0)
+    ranked = stack(groups, rivals).withColumn("region_sales_rank", rank.cast("int"))
+    return ranked.where(~is_rival).select(*selection.by, "region_sales_rank")
 
 
 def velocity_cards(star: Star, selection: Selection) -> DataFrame:
-    """The mean velocity of the fastest categories and the slowest category, as card texts."""
+    """The mean velocity of the fastest categories, and the slowest category, as card texts."""
     keys = selection.without(CATEGORY).by
-    totals = selection.across(CATEGORY).totals(star, "kept_units", "active_days")
-    speed = "CAST(kept_units AS decimal(38,22)) / greatest(active_days, 1) AS speed"
-    ranked = totals.selectExpr("*", speed).selectExpr("*", f"rank() {over(keys, 'speed DESC')} AS place")
-    # Rounding off the last digits of the mean lets thirds add up to an exact half again.
-    fastest = f"round(avg(speed) FILTER (WHERE place <= {FASTEST_CATEGORIES}), 20)"
-    return ranked.groupBy(*keys).agg(
-        *named(
-            avg_sales_velocity=_units_per_day(fastest),
-            slowest_sales_velocity=_units_per_day("min(speed)"),
-            slowest_category=f"max(struct(place, {CATEGORY})).{CATEGORY}",
-        )
+    units = totals.kept_units().cast("decimal(38,22)")
+    speeds = selection.across(CATEGORY).totals(
+        star, speed=units / F.greatest(totals.active_days(), F.lit(1))
+    )
+    place = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("speed")))
+    fastest = F.avg(F.when(F.col("place") <= FASTEST_CATEGORIES, F.col("speed")))
+    cards = named(
+        # Rounding off the last digits of the mean lets thirds add up to an exact half again.
+        avg_sales_velocity=_units_per_day(F.round(fastest, 20)),
+        slowest_sales_velocity=_units_per_day(F.min("speed")),
+        slowest_category=F.max(F.struct("place", CATEGORY))[CATEGORY],
     )
+    return speeds.withColumn("place", place).groupBy(*keys).agg(*cards)
 
 
-def _units_per_day(speed: str) -> str:
-    return f"concat(round({speed}, 2), ' Units/Day')"
+def _units_per_day(speed: Column) -> Column:
+    return F.concat(F.round(speed, 2).cast("string"), F.lit(" Units/Day"))

@@ -11,9 +11,10 @@ from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quaymark.functions import named
+from quaymark.functions.aggregates import distinct_values
 from quaymark.functions.arithmetic import growth
 from quaymark.layers.dimensions import GEOGRAPHY, PRODUCT, Dimension
 from quaymark.layers.star import Star
@@ -26,7 +27,6 @@ MEMBER_COUNTS = {
     GEOGRAPHY: {"total_countries": "order_country", "total_markets": "market"},
     PRODUCT: {"total_departments": "department_id", "active_categories": "category_id"},
 }
-PRIOR_YEAR = {"sales_py": "total_sales", "orders_py": "total_orders"}
 # The KPI cards that carry a year-over-year badge.
 BADGES = (
     "avg_discount",
@@ -40,6 +40,8 @@ BADGES = (
     "total_profit",
     "total_units_sold",
 )
+# The measures that look back a year, and the measure that each looks back on.
+PRIOR_YEAR = {"sales_py": "total_sales", "orders_py": "total_orders"}
 GROWTH = {
     "sales_yoy_growth": "total_sales",
     "orders_yoy_growth": "total_orders",
@@ -60,13 +62,13 @@ class Family(NamedTuple):
 def member_counts(star: Star, selection: Selection, dimension: Dimension) -> DataFrame:
     """The distinct counts of a dimension, null being one value."""
     own = selection.only([dimension.key, *dimension.attributes])
-    counts = {name: f"count(DISTINCT struct({c}))" for name, c in MEMBER_COUNTS[dimension].items()}
-    return own.filter(star.table(dimension.table)).groupBy(*own.by).agg(*named(**counts))
+    counts = (distinct_values(of).alias(name) for name, of in MEMBER_COUNTS[dimension].items())
+    return own.filter(star.table(dimension.table)).groupBy(*own.by).agg(*counts)
 
 
 def _late_rate_by_shipping_date(star: Star, selection: Selection) -> DataFrame:
-    rates = replace(selection, date_role="shipping_date").totals(star, "late_delivery_rate")
-    return rates.withColumnRenamed("late_delivery_rate", "late_rate_by_shipping_date")
+    shipped = replace(selection, date_role="shipping_date")
+    return shipped.totals(star, late_rate_by_shipping_date=totals.late_delivery_rate())
 
 
 def _weakest_region(star: Star, selection: Selection) -> DataFrame:
@@ -104,40 +106,37 @@ def evaluate(star: Star, measures: Sequence[str], selection: Selection = Selecti
         raise ValueError(f"unknown measures: {', '.join(unknown)}")
     on_star = selection.without(STEP)
     compared = [base for name, base in (PRIOR_YEAR | GROWTH).items() if name in measures]
-    own = ["total_order_items", *compared, *(name for name in measures if name in totals.MEASURES)]
-    if "waterfall_value" in measures:
-        own += WATERFALL.values()
-    result = on_star.totals(star, *dict.fromkeys(own))
+    plain = [name for name in measures if name in totals.MEASURES]
+    result = on_star.totals(star, *plain, *compared, *WATERFALL.values())
 
     if compared:
-        earlier = periods.prior_year(star, on_star, *dict.fromkeys(compared))
-        result = attach(result, earlier, on_star.by)
+        result = attach(result, periods.prior_year(star, on_star, *compared), on_star.by)
     for family in FAMILIES:
         if wanted := [name for name in family.measures if name in measures]:
             figures = family.compute(star, on_star)
             keys = [name for name in on_star.by if name in figures.columns]
             result = attach(result, figures.select(*keys, *wanted), keys)
-
-    formulas = {
-        **{name: f"prior_{base}" for name, base in PRIOR_YEAR.items()},
-        **{name: growth(base, f"prior_{base}") for name, base in GROWTH.items()},
-        "waterfall_value": _waterfall_value(),
-        "late_rate_by_shipping_date": "nvl(late_rate_by_shipping_date, 0)",
-    }
-    columns = (f"{formulas.get(name, name)} AS {name}" for name in measures)
-    return _with_steps(result, selection).selectExpr(*selection.by, *columns)
+    columns = (_final_value(name).alias(name) for name in measures)
+    return _with_steps(result, selection).select(*selection.by, *columns)
 
 
-def _waterfall_value() -> str:
-    """The signed amount of a row's waterfall step."""
-    cases = " ".join(f"WHEN '{step}' THEN {measure}" for step, measure in WATERFALL.items())
-    return f"CASE {STEP} {cases} END"
+def _final_value(measure: str) -> Column:
+    """A measure from a group's row, once the figures of all families are beside each other."""
+    if measure in PRIOR_YEAR:
+        return F.col(f"prior_{PRIOR_YEAR[measure]}")
+    if measure in GROWTH:
+        return growth(GROWTH[measure], f"prior_{GROWTH[measure]}")
+    if measure == "waterfall_value":
+        amounts = (F.when(F.col(STEP) == step, F.col(name)) for step, name in WATERFALL.items())
+        return F.coalesce(*amounts)
+    if measure == "late_rate_by_shipping_date":
+        return F.zeroifnull(measure)
+    return F.col(measure)
 
 
 def _with_steps(groups: DataFrame, selection: Selection) -> DataFrame:
     """Give each group its waterfall step: each in turn, the one selected, or none if it is open."""
-    steps = [f"'{step}'" for step in WATERFALL if step in selection.filters.get(STEP, WATERFALL)]
+    steps = [step for step in WATERFALL if step in selection.filters.get(STEP, WATERFALL)]
     if STEP not in selection.by and len(steps) != 1:
-        steps = ["NULL"]
-    listed = f"CAST(array({', '.join(steps)}) AS array<string>)"
-    return groups.selectExpr("*", f"explode({listed}) AS {STEP}")
+        steps = [None]
+    return groups.withColumn(STEP, F.explode(F.lit(steps).cast("array<string>")))

@@ -1,16 +1,21 @@
 """Measures that look at other days than the selected ones: last year, and period to date."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from quaymark.functions import named
 from quaymark.functions.arithmetic import MONEY_TOTAL
-from quaymark.functions.dates import CALENDAR_ATTRIBUTES, Calendar
+from quaymark.functions.dates import CALENDAR_ATTRIBUTES, month_key, year_of
 from quaymark.layers.star import DATE_KEYS, Star
 from quaymark.measures.selection import Selection
-from quaymark.operators.joins import attach, stack
-from quaymark.operators.ranking import over
+from quaymark.operators.joins import attach
+from quaymark.operators.reshape import stack
 from quaymark.sources.warehouse import MONTH
 
+ONE_YEAR = 10_000
+LEAP_DAY = 229
+
 
 def prior_year(star: Star, selection: Selection, *measures: str) -> DataFrame:
     """Measures for the selected days of one calendar year earlier, named ``prior_<measure>``.
@@ -18,22 +23,21 @@ def prior_year(star: Star, selection: Selection, *measures: str) -> DataFrame:
     Every line is moved on by a year, 29 February counting with the 28th, and then selected as
     usual. A month without orders therefore shifts nothing, and any calendar column can be used.
     """
-    key = DATE_KEYS[selection.date_role]
-    first, last = star.calendar.first_year, star.calendar.last_year
-    earlier = star.fact.drop(MONTH).where(Calendar(first, last - 1).covers(key))
-    moved = earlier.selectExpr(f"* EXCEPT ({key})", f"{key} + 10000 - int({key} % 10000 = 229) AS {key}")
+    name = DATE_KEYS[selection.date_role]
+    key = F.col(name)
+    next_year = F.when(key % ONE_YEAR == LEAP_DAY, key - 1).otherwise(key) + ONE_YEAR
+    moved = star.fact.drop(MONTH).where(star.calendar.covers(key)).withColumn(name, next_year)
     totals = selection.totals(star.with_fact(moved), *measures)
-    return totals.withColumnsRenamed({name: f"prior_{name}" for name in measures})
+    return totals.withColumnsRenamed({measure: f"prior_{measure}" for measure in measures})
 
 
-def running_sales(days: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``sales_mtd`` and ``sales_ytd`` to rows that hold a ``date_key`` and its ``total_sales``."""
-    periods = {"sales_mtd": "date_key div 100", "sales_ytd": "date_key div 10000"}
-    running = {
-        name: f"CAST(sum(total_sales) {over([*by, period], 'date_key')} AS {MONEY_TOTAL})"
-        for name, period in periods.items()
-    }
-    return days.select("*", *named(**running))
+def running_sales(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``sales_mtd`` and ``sales_ytd`` to rows with a ``date_key`` and its ``total_sales``."""
+    periods = {"sales_mtd": month_key("date_key"), "sales_ytd": year_of("date_key")}
+    for name, period in periods.items():
+        so_far = Window.partitionBy(*by, period).orderBy("date_key")
+        days = days.withColumn(name, F.sum("total_sales").over(so_far).cast(MONEY_TOTAL))
+    return days
 
 
 def sales_to_date(star: Star, selection: Selection) -> DataFrame:
@@ -41,12 +45,8 @@ def sales_to_date(star: Star, selection: Selection) -> DataFrame:
     groups = selection.totals(star, "total_order_items")
     dated, undated = selection.only(CALENDAR_ATTRIBUTES), selection.without(*CALENDAR_ATTRIBUTES)
     days = dated.filter(star.calendar.days(groups.sparkSession))
-    last_days = days.groupBy(*dated.by).agg(*named(last_day="max(date_key)"))
-    ends = attach(groups, last_days, dated.by).selectExpr(
-        *(name for name in selection.by if name != "date_key"),
-        "last_day AS date_key",
-        "true AS is_end",
-    )
+    last_days = days.groupBy(*dated.by).agg(F.max("date_key").alias("last_day"))
+    ends = attach(groups, last_days, dated.by).withColumn("date_key", F.col("last_day"))
     daily = undated.across("date_key").totals(star, "total_sales")
     running = running_sales(stack(daily, ends), undated.by)
-    return running.where("is_end").select(*selection.by, "sales_mtd", "sales_ytd")
+    return running.where(F.isnotnull("last_day")).select(*selection.by, "sales_mtd", "sales_ytd")

@@ -4,7 +4,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.layers.star import DATE_KEYS, Star
@@ -53,18 +53,17 @@ class Selection:
     def filter(self, rows: DataFrame) -> DataFrame:
         """The rows that pass every filter."""
         for name, values in self.filters.items():
-            listed = F.col(name).isin([value for value in values if value is not None])
-            rows = rows.where(listed | F.isnull(name) if None in values else listed)
+            is_listed = F.col(name).isin([value for value in values if value is not None])
+            rows = rows.where(is_listed | F.isnull(name) if None in values else is_listed)
         return rows
 
     def lines(self, star: Star, matched: bool = False) -> DataFrame:
         """The selected fact lines. A filter on the order year limits what is read."""
-        calendar = range(star.calendar.first_year, star.calendar.last_year + 1)
         years = self.filters.get("year", ())
-        if years and self.date_role == "order_date" and all(year in calendar for year in years):
+        if years and self.date_role == "order_date" and set(years) <= set(star.calendar.years):
             star = star.ordered_between(date(min(years), 1, 1), date(max(years), 12, 31))
         return self.filter(star.lines(*self.attributes, matched=matched, date_role=self.date_role))
 
-    def totals(self, star: Star, *measures: str) -> DataFrame:
-        """One row per group that has lines, with measures from ``totals``."""
-        return summarise(self.lines(star), self.by, measures)
+    def totals(self, star: Star, *measures: str, **others: Column) -> DataFrame:
+        """One row per group that has lines, with measures from ``totals`` and other aggregates."""
+        return summarise(self.lines(star), self.by, *measures, **others)

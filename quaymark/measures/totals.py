@@ -1,176 +1,176 @@
-"""The measures that depend only on the lines of a group, and the aggregation that computes them.
+"""The measures that depend only on the lines of a group.
 
-There are three kinds. Sums add up a value per line. Distinct counts count the orders, customers or
-days of a group, null being one, and may set a condition on each one's own sums. Formulas combine
-other measures. Returns are included unless a definition speaks of kept lines.
+Each is an aggregate column over fact lines, so it works under any ``groupBy``, ``rollup`` or
+``cube``, and a subtotal is always worked out from lines and never from finer results. Returned and
+cancelled lines are included unless a definition speaks of kept lines. Distinct counts take null as
+one value. Spark reduces the lines to one row per order, customer or day before it shuffles them,
+so a group of any size is shared among tasks.
 """
 
-from collections.abc import Callable, Collection, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quaymark.functions import named
-from quaymark.functions.arithmetic import MONEY_TOTAL, ratio
-from quaymark.layers.star import IS_KEPT
-from quaymark.operators.reshape import rows_from
+from quaymark.functions.aggregates import distinct_values, exact_mean
+from quaymark.functions.arithmetic import ratio
+from quaymark.layers.star import is_kept
 
 # A line that is late or not fulfilled keeps its order from being on time and in full (OTIF).
+# This is SQL so that the published views can share it.
 FAILS_OTIF = "(is_return_or_cancellation OR shipping_delay_days > 0) IS TRUE"
 
+MEASURES: dict[str, Callable[[], Column]] = {}
 
-class Sum(NamedTuple):
-    value: str
-    sql_type: str = "bigint"
-    when_empty: str = "NULL"
-
-
-class Distinct(NamedTuple):
-    column: str
-    part: str | None = None
-    condition: str = ""
-
-
-class Formula(NamedTuple):
-    combine: Callable[..., str]
-    operands: tuple[str, ...]
-
-
-def _lines(condition: str) -> Sum:
-    return Sum(f"int({condition})", when_empty="0")
-
-
-def _ratio(dividend: str, divisor: str) -> Formula:
-    return Formula(ratio, (dividend, divisor))
-
-
-def _mean(total: str, count: str) -> Formula:
-    return Formula(lambda a, n: f"IF({n} > 0, {ratio(a, n)}, NULL)", (total, count))
-
-
-DEFINITIONS: dict[str, Sum | Distinct | Formula] = {
-    "total_sales": Sum("net_sales", MONEY_TOTAL),
-    "total_gross_sales": Sum("gross_sales", MONEY_TOTAL),
-    "discount_impact": Sum("-discount_amount", MONEY_TOTAL),
-    "total_profit": Sum("profit_per_order", MONEY_TOTAL),
-    "total_units_sold": Sum("order_quantity"),
-    "total_order_items": _lines("true"),
-    "late_order_items": _lines(f"is_late_delivery AND {IS_KEPT}"),
-    "return_count": _lines("is_return_or_cancellation"),
-    "total_orders": Distinct("order_id"),
-    "otif_orders": Distinct("order_id", "failed_items", "= 0"),
-    "total_customers": Distinct("customer_key"),
-    "profit_margin": _ratio("total_profit", "total_sales"),
-    "avg_revenue_per_unit": _ratio("total_sales", "total_units_sold"),
-    "late_delivery_rate": _ratio("late_order_items", "kept_items"),
-    "on_time_delivery_rate": Formula("1 - {}".format, ("late_delivery_rate",)),
-    "return_rate": _ratio("return_count", "total_order_items"),
-    "otif_rate": _ratio("otif_orders", "total_orders"),
-    "velocity": _ratio("kept_units", "active_days"),
-    "avg_lead_time_days": _mean("lead_days", "items_with_lead_time"),
-    "avg_shipping_delay_days": _mean("delay_days", "items_with_delay"),
-    "avg_discount": _mean("discount_rates", "items_with_discount"),
-}
-MEASURES = tuple(DEFINITIONS)
-# Building blocks of the measures above.
-DEFINITIONS |= {
-    "kept_items": _lines(IS_KEPT),
-    "failed_items": _lines(FAILS_OTIF),
-    "kept_units": Sum(f"IF({IS_KEPT}, order_quantity, NULL)", when_empty="0"),
-    "active_days": Distinct("order_date_key", "kept_items", "> 0"),
-    "lead_days": Sum("days_shipping_actual"),
-    "delay_days": Sum("shipping_delay_days"),
-    "discount_rates": Sum("CAST(discount_rate AS decimal(8,4))", "decimal(18,4)"),
-    "items_with_lead_time": _lines("days_shipping_actual IS NOT NULL"),
-    "items_with_delay": _lines("shipping_delay_days IS NOT NULL"),
-    "items_with_discount": _lines("discount_rate IS NOT NULL"),
-}
-
-
-def summarise(
-    lines: DataFrame,
-    by: Sequence[str],
-    measures: Sequence[str],
-    groupings: Sequence[Collection[str]] | None = None,
-) -> DataFrame:
-    """One row per group of fact lines, with the columns ``by`` and then the measures.
-
-    The lines are scanned once. For distinct counts they are first reduced to one row per group and
-    order (or customer, or day), so a group or an order of any size is shared among tasks.
-
-    ``groupings`` lists subsets of ``by`` to report, as in GROUPING SETS. A flag ``by_<column>`` for
-    each column then says whether a row is split by it. Subtotals count every order only once.
-    """
-    needed = {name: DEFINITIONS[name] for measure in measures for name in _inputs(measure)}
-    sums = {name: rule for name, rule in needed.items() if isinstance(rule, Sum)}
-    counts = {name: rule for name, rule in needed.items() if isinstance(rule, Distinct)}
-    grains = list(dict.fromkeys(rule.column for rule in counts.values()))
-    if len(grains) != 1 or groupings:
-        grains.insert(0, "NULL")
-
-    keys = list(by)
-    rows = _at_grains(lines, keys, grains, sums, counts.values())
-    if counts or groupings:
-        rows = _add_up(rows, [*keys, "grain", "entity"], sums)
-    if groupings:
-        # With all rows of an entity in one partition, its subtotals need no further shuffle.
-        rows = _spread(rows.repartition("grain", "entity"), by, groupings)
-        keys = [*(f"by_{column}" for column in by), *by]
-        rows = _add_up(rows, [*keys, "grain", "entity"], sums)
-
-    totals = {
-        name: f"CAST(nvl(sum({name}) FILTER (WHERE grain = 0), {empty}) AS {sql_type})"
-        for name, (_, sql_type, empty) in sums.items()
-    }
-    for name, (column, part, condition) in counts.items():
-        totals[name] = f"count_if(grain = {grains.index(column)} AND {part or 'true'} {condition})"
-    results = (f"{_expression(name)} AS {name}" for name in measures)
-    return rows.groupBy(*keys).agg(*named(**totals)).selectExpr(*keys, *results)
-
-
-def _inputs(name: str) -> list[str]:
-    """The sums and distinct counts that a measure is made of."""
-    rule = DEFINITIONS[name]
-    if isinstance(rule, Formula):
-        return [found for operand in rule.operands for found in _inputs(operand)]
-    return [name, rule.part] if isinstance(rule, Distinct) and rule.part else [name]
-
-
-def _expression(name: str) -> str:
-    rule = DEFINITIONS[name]
-    return rule.combine(*map(_expression, rule.operands)) if isinstance(rule, Formula) else name
-
-
-def _at_grains(
-    lines: DataFrame,
-    keys: Sequence[str],
-    grains: Sequence[str],
-    sums: dict[str, Sum],
-    counts: Collection[Distinct],
-) -> DataFrame:
-    """One row per line and grain. Only the first grain carries values that are merely added up."""
-    entities = ", ".join(f"bigint({column})" for column in grains)
-    conditioned = {rule.part for rule in counts}
-    values = (
-        f"{rule.value if name in conditioned else f'IF(grain = 0, {rule.value}, NULL)'} AS {name}"
-        for name, rule in sums.items()
-    )
-    spread = lines.selectExpr("*", f"posexplode(array({entities})) AS (grain, entity)")
-    return spread.selectExpr(*keys, "grain", "entity", *values)
-
-
-def _add_up(rows: DataFrame, keys: Sequence[str], sums: Collection[str]) -> DataFrame:
-    if not sums:
-        return rows.distinct()
-    return rows.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in sums}))
-
-
-def _spread(rows: DataFrame, by: Sequence[str], groupings: Sequence[Collection[str]]) -> DataFrame:
-    copies = (
-        {
-            **{f"by_{column}": str(column in grouping) for column in by},
-            **{column: f"IF({column in grouping}, {column}, NULL)" for column in by},
-        }
-        for grouping in groupings
-    )
-    return rows_from(rows, copies, keep=[column for column in rows.columns if column not in by])
+
+def measure(definition: Callable[[], Column]) -> Callable[[], Column]:
+    """Make an aggregate available under the name of its function."""
+    MEASURES[definition.__name__] = definition
+    return definition
+
+
+def summarise(lines: DataFrame, by: Sequence[str], *measures: str, **others: Column) -> DataFrame:
+    """One row per group of fact lines: the columns ``by``, the measures, and other aggregates."""
+    aggregates = {name: MEASURES[name]() for name in measures} | others
+    return lines.groupBy(*by).agg(*(column.alias(name) for name, column in aggregates.items()))
+
+
+def kept_items() -> Column:
+    """The lines that were neither returned nor cancelled."""
+    return F.count_if(is_kept())
+
+
+def kept_units() -> Column:
+    """The units of the kept lines, 0 if none is known."""
+    return F.zeroifnull(F.sum(F.when(is_kept(), F.col("order_quantity"))))
+
+
+def active_days() -> Column:
+    """The days on which kept lines were ordered."""
+    return distinct_values("order_date_key", where="NOT is_return_or_cancellation")
+
+
+@measure
+def total_sales() -> Column:
+    """Revenue after discounts. Returns carry negative amounts and so reduce it."""
+    return F.sum("net_sales")
+
+
+@measure
+def total_gross_sales() -> Column:
+    """Revenue before discounts."""
+    return F.sum("gross_sales")
+
+
+@measure
+def discount_impact() -> Column:
+    """The discounts given, as a negative amount."""
+    return -F.sum("discount_amount")
+
+
+@measure
+def total_profit() -> Column:
+    """The profit of the lines. Despite its name, ``profit_per_order`` belongs to one line."""
+    return F.sum("profit_per_order")
+
+
+@measure
+def total_units_sold() -> Column:
+    """The units ordered, less those returned."""
+    return F.sum("order_quantity")
+
+
+@measure
+def total_order_items() -> Column:
+    """The number of lines, which is not the number of orders."""
+    return F.count("*")
+
+
+@measure
+def total_orders() -> Column:
+    """The number of orders that have a line in the group."""
+    return distinct_values("order_id")
+
+
+@measure
+def total_customers() -> Column:
+    """The number of customers who have a line in the group."""
+    return distinct_values("customer_key")
+
+
+@measure
+def profit_margin() -> Column:
+    """Profit as a fraction of revenue."""
+    return ratio(total_profit(), total_sales())
+
+
+@measure
+def avg_revenue_per_unit() -> Column:
+    """Revenue over units."""
+    return ratio(total_sales(), total_units_sold())
+
+
+@measure
+def avg_discount() -> Column:
+    """The mean discount rate, in which a cheap line weighs as much as a dear one."""
+    return exact_mean(F.col("discount_rate").cast("decimal(8,4)"))
+
+
+@measure
+def avg_lead_time_days() -> Column:
+    """The mean number of days that shipping took."""
+    return exact_mean("days_shipping_actual")
+
+
+@measure
+def avg_shipping_delay_days() -> Column:
+    """The mean number of days beyond the promise. Early lines offset late ones."""
+    return exact_mean("shipping_delay_days")
+
+
+@measure
+def late_order_items() -> Column:
+    """The kept lines that shipped late."""
+    return F.count_if(is_kept() & F.col("is_late_delivery"))
+
+
+@measure
+def late_delivery_rate() -> Column:
+    """The late fraction of the kept lines."""
+    return ratio(late_order_items(), kept_items())
+
+
+@measure
+def on_time_delivery_rate() -> Column:
+    """What the late rate leaves."""
+    return 1 - late_delivery_rate()
+
+
+@measure
+def return_count() -> Column:
+    """The lines that were returned or cancelled."""
+    return F.count_if("is_return_or_cancellation")
+
+
+@measure
+def return_rate() -> Column:
+    """The returned or cancelled fraction of all lines."""
+    return ratio(return_count(), total_order_items())
+
+
+@measure
+def otif_orders() -> Column:
+    """The orders none of whose lines in the group was late, returned or cancelled."""
+    return total_orders() - distinct_values("order_id", where=FAILS_OTIF)
+
+
+@measure
+def otif_rate() -> Column:
+    """The fraction of orders that were on time and in full."""
+    return ratio(otif_orders(), total_orders())
+
+
+@measure
+def velocity() -> Column:
+    """Kept units per selling day. It stands in for stock turnover, as stock is not recorded."""
+    return ratio(kept_units(), active_days())

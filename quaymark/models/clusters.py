@@ -1,11 +1,16 @@
-"""Split products into a high-value and a high-volume group."""
+"""Split products into a high-value and a high-volume group.
+
+The first group earns through few, dear orders, and the second through many cheap ones. One calls
+for protecting the order value and the other for protecting the margin per unit.
+"""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quaymark.layers.star import Star
-from quaymark.measures.totals import summarise
+from quaymark.measures import totals
 from quaymark.sources.storage import checkpoint
 
 AXES = ("revenue_per_unit", "velocity")
@@ -14,34 +19,39 @@ MAX_ITERATIONS = 10_000
 
 def product_points(star: Star) -> DataFrame:
     """Revenue per unit and velocity of every product whose kept lines have sales and units."""
-    lines = star.kept().fact.where("product_key IS NOT NULL")
-    figures = ["total_sales", "total_units_sold", "avg_revenue_per_unit", "velocity"]
-    return (
-        summarise(lines, ["product_key"], figures)
-        .where("total_sales > 0 AND total_units_sold > 0")
-        .selectExpr("product_key", "avg_revenue_per_unit AS revenue_per_unit", "velocity")
+    products = totals.summarise(
+        star.kept().fact.where(F.isnotnull("product_key")),
+        ["product_key"],
+        "total_sales",
+        "total_units_sold",
+        "velocity",
+        revenue_per_unit=totals.avg_revenue_per_unit(),
     )
+    sells = (products.total_sales > 0) & (products.total_units_sold > 0)
+    return products.where(sells).select("product_key", *AXES)
 
 
 def value_volume_clusters(star: Star) -> DataFrame:
     """Two-means on the standardised logarithms of both axes. Cluster 1 is the high-value one."""
     products = checkpoint(product_points(star))
-    scales = products.selectExpr(
-        *(
-            f"IF(min({axis}) < max({axis}), struct(avg(ln({axis})), stddev_pop(ln({axis}))), NULL)"
-            for axis in AXES
-        )
-    ).first()
+    scales = products.agg(*map(_log_scale, AXES)).first()
     if not any(scales):
-        return products.selectExpr("*", "1 AS cluster_id")
+        return products.withColumn("cluster_id", F.lit(1))
 
-    scores = {
-        f"{axis}_score": f"(ln({axis}) - {scale[0]!r}D) / {scale[1]!r}D" if scale else "0D"
+    scores = (
+        (F.ln(axis) - scale.mean) / scale.deviation if scale else F.lit(0.0)
         for axis, scale in zip(AXES, scales)
-    }
-    scored = products.selectExpr("*", *(f"{sql} AS {name}" for name, sql in scores.items()))
-    points = VectorAssembler(inputCols=list(scores), outputCol="features").transform(scored)
+    )
+    points = products.withColumn("features", array_to_vector(F.array(*scores)))
     model = KMeans(k=2, seed=0, tol=0.0, initSteps=4, maxIter=MAX_ITERATIONS).fit(points)
     first, second = model.clusterCenters()
-    cluster_id = f"IF(prediction = {int(second[0] > first[0])}, 1, 2) AS cluster_id"
-    return model.transform(points).selectExpr(*products.columns, cluster_id)
+    high_value = int(second[0] > first[0])
+    cluster_id = F.when(F.col("prediction") == high_value, 1).otherwise(2)
+    return model.transform(points).select(*products.columns, cluster_id.alias("cluster_id"))
+
+
+def _log_scale(axis: str) -> Column:
+    """Aggregate: the mean and deviation of an axis's logarithm, or null if the axis is constant."""
+    mean, deviation = F.avg(F.ln(axis)), F.stddev_pop(F.ln(axis))
+    scale = F.struct(mean.alias("mean"), deviation.alias("deviation"))
+    return F.when(F.min(axis) < F.max(axis), scale)

@@ -1,15 +1,18 @@
-"""How much each of several factors adds to lateness when the others are held equal."""
+"""How much each of several factors adds to lateness when the others are held equal.
+
+Plain late rates mislead where factors go together: a region looks slow if it merely uses a slow
+shipping mode a lot.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymark.functions import named
 from quaymark.layers.star import Star
 from quaymark.operators.joins import attach
 from quaymark.operators.least_squares import additive_effects
-from quaymark.operators.reshape import rows_from
 from quaymark.sources.storage import checkpoint
 
 FACTORS = ("shipping_mode", "order_region", "customer_segment")
@@ -21,19 +24,21 @@ def lateness_effects(star: Star, factors: Sequence[str] = FACTORS) -> DataFrame:
     A kept line's fitted chance of being late is the overall rate plus the effects of its values.
     The effects of one factor average 0 over the lines. The fact is scanned once.
     """
-    combinations = star.kept().lines(*factors).groupBy(*factors)
-    cells = checkpoint(combinations.agg(*named(weight="count(*)", late="count_if(is_late_delivery)")))
-    overall = F.lit(cells.selectExpr("nvl(sum(late) / sum(weight), 0)").first()[0])
-    cells = cells.withColumn("excess", F.col("late") - overall * F.col("weight"))
+    counts = named(weight=F.count("*"), late=F.count_if("is_late_delivery"))
+    cells = checkpoint(star.kept().lines(*factors).groupBy(*factors).agg(*counts))
+    late_rate = F.sum("late") / F.sum("weight")
+    overall = cells.agg(F.zeroifnull(late_rate)).first()[0]
 
     keys = ["factor", "factor_value"]
-    values = ({"factor": f"'{factor}'", "factor_value": factor} for factor in factors)
     rates = (
-        rows_from(cells, values, keep=["weight", "late"])
+        cells.unpivot(["weight", "late"], list(factors), *keys)
         .groupBy(*keys)
-        .agg(*named(line_count="sum(weight)", late_rate="sum(late) / sum(weight)"))
-        .withColumn("overall_rate", overall)
+        .agg(*named(line_count=F.sum("weight"), late_rate=late_rate, overall_rate=F.lit(overall)))
     )
-    fitted = attach(rates, additive_effects(cells, factors), keys)
-    means = fitted.groupBy("factor").agg(*named(mean="sum(effect * line_count) / sum(line_count)"))
-    return fitted.join(means, "factor").selectExpr(*rates.columns, "effect - mean AS effect")
+    excess = cells.withColumn("excess", cells.late - overall * cells.weight)
+    fitted = attach(rates, additive_effects(excess, factors), keys)
+
+    same_factor = Window.partitionBy("factor")
+    weighted = F.sum(fitted.effect * fitted.line_count).over(same_factor)
+    mean_effect = weighted / F.sum(fitted.line_count).over(same_factor)
+    return fitted.withColumn("effect", fitted.effect - mean_effect)

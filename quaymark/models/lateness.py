@@ -1,18 +1,20 @@
 """The chance that a line ships late, from what is known when it is ordered.
 
 The starting point is the past late rate of the line's shipping mode under the same promised days.
-Its odds are then adjusted for destination, season and weekday by one Newton step of a ridge logistic
-regression. With little history both refinements fade, and what remains is the mode's plain rate.
+Its odds are then adjusted for destination, season and weekday by one Newton step of a ridge
+logistic regression. With little history both refinements fade, leaving the mode's plain rate.
 
 A model is a table of ``factor``, ``factor_value`` and ``coefficient``, so it can be read with SQL.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quaymark.functions import named
 from quaymark.layers.star import Star
-from quaymark.operators.joins import lookup, stack
+from quaymark.operators.joins import lookup
 from quaymark.operators.least_squares import additive_effects
+from quaymark.operators.reshape import stack
 from quaymark.sources.storage import checkpoint
 
 CONTEXT = ("order_region", "month_num", "day_of_week")
@@ -20,88 +22,86 @@ CONTEXT = ("order_region", "month_num", "day_of_week")
 PRIOR_LINES = 10
 # One over the variance expected of an effect, which is thus about 0.2 in log-odds.
 RIDGE = 25.0
+# What is predicted without any history.
+EVEN_CHANCE = 0.5
 
 
 def features(star: Star) -> DataFrame:
     """The kept lines with their outcome and, as text, everything that the model may look at."""
-    context = {name: f"nvl(string({name}), '')" for name in CONTEXT}
-    return star.kept().lines(*CONTEXT).select(
+    lines = star.kept().lines(*CONTEXT)
+    promise = F.concat_ws(" ", "shipping_mode_key", F.lit("in"), "days_shipping_scheduled")
+    return lines.select(
         "order_item_id",
         "is_late_delivery",
-        *named(
-            mode="string(shipping_mode_key)",
-            promise="concat_ws(' ', shipping_mode_key, 'in', days_shipping_scheduled)",
-            **context,
-        ),
+        lines.shipping_mode_key.cast("string").alias("mode"),
+        promise.alias("promise"),
+        *(F.coalesce(lines[name].cast("string"), F.lit("")).alias(name) for name in CONTEXT),
     )
 
 
 def train(lines: DataFrame) -> DataFrame:
-    """Fit a model to lines from ``features``. They are scanned once, into counts per combination."""
-    combinations = lines.groupBy("mode", "promise", *CONTEXT)
-    cells = checkpoint(combinations.agg(*named(lines="count(*)", late="count_if(is_late_delivery)")))
+    """Fit a model to lines from ``features``. One scan reduces them to counts per combination."""
+    counts = named(lines=F.count("*"), late=F.count_if("is_late_delivery"))
+    cells = checkpoint(lines.groupBy("mode", "promise", *CONTEXT).agg(*counts))
     rates = checkpoint(_past_rates(cells))
+    rate = F.col("of_promise")
     residuals = (
-        _with_coefficient(cells, rates, "promise", "rate")
-        .selectExpr("*", "lines * rate * (1 - rate) AS weight", "late - lines * rate AS excess")
-        .where("weight > 0")
+        _with_coefficient(cells, rates, "promise")
+        .withColumn("weight", F.col("lines") * rate * (1 - rate))
+        .withColumn("excess", F.col("late") - F.col("lines") * rate)
+        .where(F.col("weight") > 0)
     )
     effects = additive_effects(residuals, CONTEXT, RIDGE)
     return stack(rates, effects.withColumnRenamed("effect", "coefficient"))
 
 
 def score(lines: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``late_probability``, and the mode's plain rate as ``baseline``, to lines from ``features``."""
+    """The ``late_probability`` of lines from ``features``, and the mode's rate as ``baseline``."""
     for factor in ("mode", "promise", *CONTEXT):
-        lines = _with_coefficient(lines, model, factor, f"of_{factor}", spread_by="order_item_id")
-    overall = model.where("factor = 'overall'").select("coefficient").scalar()
-    odds_factor = f"exp({' + '.join(f'nvl(of_{factor}, 0)' for factor in CONTEXT)})"
-    rate = "coalesce(of_promise, of_mode, overall)"
-    return lines.withColumn("overall", overall).selectExpr(
+        lines = _with_coefficient(lines, model, factor, spread_by="order_item_id")
+    overall = model.where(F.col("factor") == "overall").select("coefficient").scalar()
+    rate = F.coalesce("of_promise", "of_mode", "overall")
+    adjusted = rate * F.exp(sum(F.zeroifnull(f"of_{factor}") for factor in CONTEXT))
+    return lines.withColumn("overall", overall).select(
         "order_item_id",
         "is_late_delivery",
-        f"{rate} * {odds_factor} / ({rate} * {odds_factor} + (1 - {rate})) AS late_probability",
-        "nvl(of_mode, overall) AS baseline",
+        (adjusted / (adjusted + (1 - rate))).alias("late_probability"),
+        F.coalesce("of_mode", "overall").alias("baseline"),
     )
 
 
 def squared_errors(scored: DataFrame) -> DataFrame:
     """One row with the mean squared error of the model and of the baseline."""
-    return scored.select(
-        *named(
-            scored_lines="count(*)",
-            model_error="avg(pow(late_probability - int(is_late_delivery), 2))",
-            baseline_error="avg(pow(baseline - int(is_late_delivery), 2))",
-        )
+    outcome = scored.is_late_delivery.cast("int")
+    return scored.agg(
+        F.count("*").alias("scored_lines"),
+        F.avg((scored.late_probability - outcome) ** 2).alias("model_error"),
+        F.avg((scored.baseline - outcome) ** 2).alias("baseline_error"),
     )
 
 
 def _past_rates(cells: DataFrame) -> DataFrame:
     """The late rate overall, of each mode, and of each mode and promise."""
-    rate = "sum(late) / sum(lines)"
-    overall = cells.selectExpr(f"nvl({rate}, 0.5D) AS coefficient")
-    modes = cells.where("mode IS NOT NULL").groupBy("mode").agg(*named(coefficient=rate))
-    promises = (
-        cells.groupBy("mode", "promise")
-        .agg(*named(lines="sum(lines)", late="sum(late)"))
-        .join(modes, "mode", "left")
-        .withColumn("overall", overall.scalar())
-        .selectExpr(
-            "promise AS factor_value",
-            f"(late + {PRIOR_LINES} * nvl(coefficient, overall)) / (lines + {PRIOR_LINES})"
-            " AS coefficient",
-        )
-    )
+    lines, late = F.sum("lines"), F.sum("late")
+    overall = cells.agg(F.coalesce(late / lines, F.lit(EVEN_CHANCE)).alias("rate"))
+    modes = cells.where(F.isnotnull("mode")).groupBy("mode").agg((late / lines).alias("rate"))
+    promises = cells.groupBy("mode", "promise").agg(*named(lines=lines, late=late))
+    prior = F.coalesce("rate", overall.scalar())
+    smoothed = (F.col("late") + PRIOR_LINES * prior) / (F.col("lines") + PRIOR_LINES)
     return stack(
-        promises.selectExpr("'promise' AS factor", "*"),
-        modes.selectExpr("'mode' AS factor", "mode AS factor_value", "coefficient"),
-        overall.selectExpr("'overall' AS factor", "coefficient"),
+        promises.join(modes, "mode", "left").select(
+            *named(factor=F.lit("promise"), factor_value="promise", coefficient=smoothed)
+        ),
+        modes.select(*named(factor=F.lit("mode"), factor_value="mode", coefficient="rate")),
+        overall.select(*named(factor=F.lit("overall"), coefficient="rate")),
     )
 
 
 def _with_coefficient(
-    rows: DataFrame, model: DataFrame, factor: str, name: str, spread_by: str | None = None
+    rows: DataFrame, model: DataFrame, factor: str, spread_by: str | None = None
 ) -> DataFrame:
-    values = model.where(f"factor = '{factor}'")
-    known = values.selectExpr(f"factor_value AS {factor}", f"coefficient AS {name}")
+    """Add ``of_<factor>``, which is null for a value that the model has not seen."""
+    known = model.where(F.col("factor") == factor).select(
+        F.col("factor_value").alias(factor), F.col("coefficient").alias(f"of_{factor}")
+    )
     return lookup(rows, known, [factor], spread_by=spread_by)

@@ -1,9 +1,8 @@
 """Joins that broadcast a side only when it is small, and spread hot keys when it is not."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES_SETTING = "spark.quaymark.broadcastBytes"
@@ -41,26 +40,16 @@ def lookup(
     keys = list(keys)
     if is_small(members):
         return rows.join(F.broadcast(members), keys, how)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot = _frequent_values(rows, key_hash) if spread_by else []
-    if not hot:
+    key_hash = F.xxhash64(*keys)
+    hot_hashes = _frequent_values(rows, key_hash) if spread_by else []
+    if not hot_hashes:
         return rows.join(members, keys, how)
 
-    is_hot = f"{key_hash} IN ({', '.join(map(str, hot))})"
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row_salt = f"IF({is_hot}, pmod(hash({spread_by}), {salts}), 0) AS _salt"
-    member_salts = f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt"
-    return (
-        rows.selectExpr("*", row_salt)
-        .join(members.selectExpr("*", member_salts), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
-
-
-def _frequent_values(rows: DataFrame, value: str) -> list[int]:
-    sample = rows.selectExpr(f"{value} AS value").sample(HOT_KEY_SAMPLE, seed=0)
-    repeated = sample.groupBy("value").count().where("count > 1")
-    return [row.value for row in repeated.orderBy(F.desc("count")).take(HOT_KEYS)]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(key_hash.isin(hot_hashes), SALTS_PER_PARTITION * partitions).otherwise(1)
+    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    salted_members = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_members, [*keys, "_salt"], how).drop("_salt")
 
 
 def attach(groups: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,11 +58,11 @@ def attach(groups: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFr
     Without keys ``figures`` has at most one row, which every group receives.
     """
     if not keys:
-        only_row = figures.selectExpr("struct(*)").scalar()
+        only_row = figures.select(F.struct("*")).scalar()
         return groups.withColumn("_figures", only_row).select(*groups.columns, "_figures.*")
     renamed = {key: f"_{key}" for key in keys}
-    same_group = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = groups.join(figures.withColumnsRenamed(renamed), F.expr(same_group), "left")
+    same_group = [F.equal_null(key, other) for key, other in renamed.items()]
+    joined = groups.join(figures.withColumnsRenamed(renamed), same_group, "left")
     return joined.drop(*renamed.values())
 
 
@@ -83,12 +72,7 @@ def replace_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(incoming)
 
 
-def stack(*frames: DataFrame) -> DataFrame:
-    """All rows of the frames. A column that a frame lacks is null in its rows."""
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
-
-
-def side_by_side(*summaries: DataFrame) -> DataFrame:
-    """Combine one-row frames that have different columns into one row, without a join."""
-    rows = stack(*summaries)
-    return rows.selectExpr(*(f"max({column}) AS {column}" for column in rows.columns))
+def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
+    sample = rows.select(value.alias("value")).sample(HOT_KEY_SAMPLE, seed=0)
+    repeated = sample.groupBy("value").count().where(F.col("count") > 1)
+    return [row.value for row in repeated.orderBy(F.desc("count")).take(HOT_KEYS)]

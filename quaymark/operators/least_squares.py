@@ -5,14 +5,15 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from quaymark.errors import DataCheckError
-from quaymark.functions import named
 from quaymark.operators.joins import attach
 from quaymark.operators.reshape import rows_from
 from quaymark.sources.storage import checkpoint
 
+# The largest system of equations that is solved directly. A larger one is solved on the cluster.
 MAX_UNKNOWNS = 2_000
 MAX_TERMS = 200_000
 TOLERANCE = 1e-9
@@ -27,21 +28,29 @@ def additive_effects(
     ``cells`` holds the factors as text, a positive ``weight``, and ``excess``: the weight times the
     value that the cell's effects should add up to. ``ridge`` pulls every effect towards 0.
 
-    Spark sums up the normal equations, as decimals so that the order of tasks cannot matter. A small
-    system is then solved directly, and a larger one by iterating on the cluster.
+    Spark sums up the normal equations, whose size depends on the number of values and not on the
+    number of rows. A small system is then solved directly, and a larger one by iterating.
     """
     pairs = (
-        {"a": f"'{a}'", "a_value": a, "b": f"'{b}'", "b_value": b}
+        {"a": F.lit(a), "a_value": a, "b": F.lit(b), "b_value": b}
         for a, b in combinations_with_replacement(factors, 2)
     )
-    sums = {name: f"double(sum(CAST({name} AS decimal(28,12))))" for name in ("weight", "excess")}
-    equations = rows_from(cells, pairs, keep=list(sums)).groupBy("a", "a_value", "b", "b_value")
-    terms = equations.agg(*named(**sums)).take(MAX_TERMS + 1)
+    terms = (
+        rows_from(cells, pairs, keep=["weight", "excess"])
+        .groupBy("a", "a_value", "b", "b_value")
+        .agg(_repeatable_sum("weight"), _repeatable_sum("excess"))
+        .take(MAX_TERMS + 1)
+    )
     if len(terms) > MAX_TERMS or sum(term.a == term.b for term in terms) > max_unknowns:
         return _backfit(cells, factors, ridge)
     return cells.sparkSession.createDataFrame(_solve(terms, ridge))
 
 
+def _repeatable_sum(name: str) -> Column:
+    """Add doubles up as decimals, so that the order of the tasks cannot matter."""
+    return F.sum(F.col(name).cast("decimal(28,12)")).cast("double").alias(name)
+
+
 def _solve(terms: list[Row], ridge: float) -> pa.Table:
     unknowns = sorted(((term.a, term.a_value) for term in terms if term.a == term.b), key=repr)
     place = {unknown: n for n, unknown in enumerate(unknowns)}
@@ -66,18 +75,22 @@ def _solve(terms: list[Row], ridge: float) -> pa.Table:
 def _backfit(cells: DataFrame, factors: Sequence[str], ridge: float) -> DataFrame:
     """Refit one factor at a time to what the others leave over, until no effect moves."""
     effects = {factor: f"{factor}_effect" for factor in factors}
-    left_over = f"sum(excess - weight * ({' + '.join(effects.values())}))"
-    state = checkpoint(cells.selectExpr("*", *(f"0D AS {name}" for name in effects.values())))
+    fitted = sum(F.col(effect) for effect in effects.values())
+    left_over = F.sum(F.col("excess") - F.col("weight") * fitted)
+    state = checkpoint(cells.withColumns(dict.fromkeys(effects.values(), F.lit(0.0))))
     for _ in range(MAX_SWEEPS):
         moved = 0.0
         for factor, effect in effects.items():
-            step = f"({left_over} - {ridge}D * max({effect})) / (sum(weight) + {ridge}D)"
-            steps = checkpoint(state.groupBy(factor).agg(*named(step=step)))
-            moved = max(moved, steps.selectExpr("max(abs(step))").first()[0])
+            step = (left_over - ridge * F.max(effect)) / (F.sum("weight") + ridge)
+            steps = checkpoint(state.groupBy(factor).agg(step.alias("step")))
+            moved = max(moved, steps.agg(F.max(F.abs("step"))).first()[0])
             stepped = attach(state, steps, [factor])
-            state = stepped.selectExpr(f"* EXCEPT ({effect}, step)", f"{effect} + step AS {effect}")
+            state = stepped.withColumn(effect, F.col(effect) + F.col("step")).drop("step")
         state = checkpoint(state)
         if moved < TOLERANCE:
-            rows = ({"factor": f"'{f}'", "factor_value": f, "effect": e} for f, e in effects.items())
-            return rows_from(state, rows).distinct()
+            results = (
+                {"factor": F.lit(factor), "factor_value": factor, "effect": effect}
+                for factor, effect in effects.items()
+            )
+            return rows_from(state, results).distinct()
     raise DataCheckError(f"the effects did not settle within {MAX_SWEEPS} sweeps")

@@ -1,10 +1,8 @@
 """The exact median of a column of any length, without sorting it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaymark.functions import named
-
 SKETCH_ACCURACY = 10_000
 MAX_CANDIDATES = 100_000
 
@@ -13,39 +11,44 @@ def exact_median(values: DataFrame, name: str, max_candidates: int = MAX_CANDIDA
     """One row with the median of the only column of ``values``, a double. Nulls are skipped.
 
     A quantile sketch with a guaranteed rank error gives two values that enclose the middle. Moving
-    every value outside of them onto the nearer one leaves the median as it is and leaves few
-    distinct values, which are counted and read off. Very long columns are narrowed repeatedly.
+    every value outside of them onto the nearer one leaves the median as it is and leaves at most
+    ``max_candidates`` others, which are counted and read off. Very long columns are narrowed
+    repeatedly.
     """
     value = F.col("value")
-    values = values.toDF("value").where("value IS NOT NULL")
+    values = values.toDF("value").where(value.isNotNull())
     low, high = _enclose_middle(values, max_candidates)
     counts = values.groupBy(F.least(F.greatest(value, F.lit(low)), F.lit(high)).alias("value"))
     running = counts.count().select(
-        "value", *named(up_to="sum(count) OVER (ORDER BY value)", total="sum(count) OVER ()")
+        "value",
+        F.sum("count").over(Window.orderBy("value")).alias("up_to"),
+        F.sum("count").over(Window.partitionBy()).alias("total"),
     )
-    lower = "min(value) FILTER (WHERE 2 * up_to >= total)"
-    upper = "min(value) FILTER (WHERE 2 * up_to > total)"
-    return running.selectExpr(f"({lower} + {upper}) / 2 AS {name}")
+    lower = F.min(F.when(2 * running.up_to >= running.total, value))
+    upper = F.min(F.when(2 * running.up_to > running.total, value))
+    return running.agg(((lower + upper) / 2).alias(name))
 
 
 def _enclose_middle(values: DataFrame, max_candidates: int) -> tuple[float, float]:
-    """Two bounds around the middle values, with at most ``max_candidates`` rows strictly between."""
+    """Two bounds around the middle values with at most ``max_candidates`` rows strictly between."""
+    value = F.col("value")
     low, high = float("-inf"), float("inf")
     middle, margin = 0.5, 3 / SKETCH_ACCURACY
     candidates = values
     while True:
-        shares = max(middle - margin, 0.0), min(middle + margin, 1.0)
-        bounds = F.approx_percentile("value", list(shares), SKETCH_ACCURACY)
-        sketched, found = candidates.agg(F.count("value"), bounds).first()
+        shares = [max(middle - margin, 0.0), min(middle + margin, 1.0)]
+        sketch = F.approx_percentile(value, shares, SKETCH_ACCURACY)
+        sketched, bounds = candidates.agg(F.count(value), sketch).first()
         if not sketched:
             return low, high
-        low, high = found[0] if shares[0] > 0 else low, found[1] if shares[1] < 1 else high
+        low = bounds[0] if shares[0] > 0 else low
+        high = bounds[1] if shares[1] < 1 else high
         if 3 * margin * sketched <= max_candidates:
             return low, high
 
-        is_between = (F.col("value") > low) & (F.col("value") < high)
+        is_between = (value > low) & (value < high)
         total, before, between = values.agg(
-            F.count("value"), F.count_if(F.col("value") <= low), F.count_if(is_between)
+            F.count(value), F.count_if(value <= low), F.count_if(is_between)
         ).first()
         if between <= max_candidates:
             return low, high

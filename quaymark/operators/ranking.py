@@ -2,47 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NUMBERING_BUCKETS = 1024
 
 
-def over(keys: Sequence[str], order_by: str = "") -> str:
-    """A window clause. Meant for rows that are already aggregated to a few per key."""
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    return f"OVER ({partition} {'ORDER BY ' + order_by if order_by else ''})"
+def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
+    """Keep the first row of every key in the given order. Null is a key like any other.
 
-
-def keep_greatest(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], count_as: str | None = None
-) -> DataFrame:
-    """Keep one row per key: the greatest by the ``order_by`` expressions, null lowest.
-
-    Ties are settled by the remaining columns in order, so row order and exact copies never matter.
-    This is an aggregation and not a window: every task sends on one row per key, however many
-    it read. ``count_as`` names an extra column for the number of rows that the key had.
+    Spark applies a limit on ``row_number`` in every task before the shuffle. Each task therefore
+    sends on one row per key, however many it read, and a hot key costs no more than a rare one.
     """
-    others = [column for column in rows.columns if column not in keys]
-    ranks = [f"{expression} AS _rank{place}" for place, expression in enumerate(order_by)]
-    best = rows.groupBy(*keys).agg(
-        F.expr(f"max(struct({', '.join(ranks + others)})) AS _best"), F.expr("count(*) AS _rows")
-    )
-    columns = [column if column in keys else f"_best.{column}" for column in rows.columns]
-    return best.selectExpr(*columns, *([f"_rows AS {count_as}"] if count_as else []))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def number_above(rows: DataFrame, keys: Sequence[str], name: str, floor: int) -> DataFrame:
     """Add a unique number above ``floor`` to rows that are unique in ``keys``.
 
-    Rows are hashed into buckets that count off side by side, each through its own residue class.
-    The numbers have small gaps, but depend only on the keys, so a retried task repeats them.
+    Rows are hashed into buckets that count off side by side: bucket ``b`` hands out ``b + 1``,
+    ``b + 1 + NUMBERING_BUCKETS`` and so on. The numbers have small gaps, but depend only on the
+    keys, so a retried task repeats them.
     """
-    key_list = ", ".join(keys)
-    place = f"row_number() {over(['_bucket'], key_list)}"
-    number = f"try_add({floor}L, ({place} - 1L) * {NUMBERING_BUCKETS} + _bucket + 1)"
-    return (
-        rows.selectExpr("*", f"pmod(xxhash64({key_list}), {NUMBERING_BUCKETS}) AS _bucket")
-        .selectExpr("*", f"coalesce({number}, raise_error('no {name} is left')) AS {name}")
-        .drop("_bucket")
-    )
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(NUMBERING_BUCKETS))
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy(*keys)).cast("bigint")
+    number = F.try_add(F.lit(floor), (place - 1) * NUMBERING_BUCKETS + bucket + 1)
+    return rows.withColumn(name, F.coalesce(number, F.raise_error(f"no {name} is left")))

@@ -1,19 +1,40 @@
-"""Turn columns into rows, so that many checks or metrics share one scan."""
+"""Turn columns into rows and combine frames, so that many checks or metrics share one scan."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quaymark.functions import ColumnOrName, named
 
 
 def rows_from(
-    frame: DataFrame, rows: Iterable[Mapping[str, str]], keep: Sequence[str] = ()
+    frame: DataFrame, rows: Iterable[Mapping[str, ColumnOrName]], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace each row by several, given as ``{column: SQL expression}``, beside the kept columns."""
-    structs = (", ".join(f"'{name}', {sql}" for name, sql in row.items()) for row in rows)
-    listed = ", ".join(f"named_struct({fields})" for fields in structs)
-    return frame.selectExpr(*keep, f"inline(array({listed}))")
+    """Replace each row by several, each given as ``{name: column}``, beside the kept columns.
+
+    Unlike ``unpivot`` this fills any number of columns and keeps the frame's partitioning.
+    """
+    return frame.select(*keep, F.inline(F.array(*(F.struct(*named(**row)) for row in rows))))
 
 
 def by_column(frame: DataFrame, columns: Iterable[str], value: str = "raw_value") -> DataFrame:
-    """One row per row and column, holding ``column_name`` and the value."""
-    return rows_from(frame, ({"column_name": f"'{name}'", value: name} for name in columns))
+    """One row per row and column, holding the ``column_name`` and the value."""
+    return frame.unpivot([], list(columns), "column_name", value)
+
+
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of the frames. A column that a frame lacks is null in its rows."""
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
+
+
+def side_by_side(*summaries: DataFrame) -> DataFrame:
+    """Combine one-row frames that have different columns into one row, without a join."""
+    rows = stack(*summaries)
+    return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
+
+
+def value_counts(rows: DataFrame) -> DataFrame:
+    """Every distinct row with its ``row_count``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))

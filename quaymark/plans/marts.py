@@ -5,9 +5,12 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quaymark.layers import changes, gold
 from quaymark.layers.star import Star
 from quaymark.models import lateness
+from quaymark.operators.joins import replace_rows
 from quaymark.reports.views import OTIF
 from quaymark.session import cached
 from quaymark.sources.warehouse import MONTH, Warehouse
@@ -29,8 +32,20 @@ def restate_otif(warehouse: Warehouse, star: Star, months: Collection[int]) -> N
         warehouse.replace_months("otif_monthly", restated, months)
 
 
+def refresh_otif(warehouse: Warehouse, star: Star, lines: DataFrame) -> list[int]:
+    """Restate the months that clean lines would change in a star, and return those months.
+
+    This is for a star that is not ours to change. After ``merge_feed``, call ``restate_otif``.
+    """
+    months = changes.touched_months(changes.line_changes(star.fact, lines))
+    stored = star.ordered_in(months).fact.drop(MONTH)
+    merged = replace_rows(stored, gold.build_fact(lines), "order_item_id")
+    restate_otif(warehouse, star.with_fact(merged), months)
+    return months
+
+
 def _otif_by_month(star: Star) -> DataFrame:
-    return OTIF.over(star).selectExpr("*", f"year * 100 + month_num AS {MONTH}")
+    return OTIF.over(star).withColumn(MONTH, F.col("year") * 100 + F.col("month_num"))
 
 
 def forecast_lateness(warehouse: Warehouse, star: Star, year: int) -> DataFrame:

@@ -7,12 +7,11 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quaymark.layers import changes, gold, silver
 from quaymark.layers.dimensions import CUSTOMER, DIMENSIONS, Dimension
 from quaymark.layers.star import CALENDAR_TABLE, FACT_TABLE, Star
-from quaymark.operators.joins import replace_rows
+from quaymark.operators.joins import lookup, replace_rows
 from quaymark.session import run_together
 from quaymark.sources.warehouse import MONTH, Warehouse
 
@@ -25,26 +24,32 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> list[int]:
     Unusable messages go to ``feed_excluded``, and ``line_changes`` says what became of the others.
     Dimensions grow first, so the fact never refers to a member that is not stored yet.
     """
+    unusable = silver.without_repeats(silver.unusable_messages(feed))
     star, lines, _ = run_together(
         warehouse.spark,
         lambda: Star.from_warehouse(warehouse),
         lambda: warehouse.store("feed_lines", silver.newest_messages(feed)),
-        lambda: warehouse.write("feed_excluded", silver.unusable_messages(feed)),
+        lambda: warehouse.write("feed_excluded", unusable),
     )
-    fact = star.fact
-    line_changes = changes.line_changes(fact, lines)
+    line_changes = changes.line_changes(star.fact, lines)
     months, incoming = run_together(
         warehouse.spark,
         lambda: changes.touched_months(warehouse.store("line_changes", line_changes)),
         lambda: _as_fact_rows(warehouse, star, lines),
     )
-    stored = fact.where(F.col(MONTH).isin(months)).drop(MONTH)
+    stored = star.ordered_in(months).fact.drop(MONTH)
     merged = gold.clustered(replace_rows(stored, incoming, "order_item_id"))
     warehouse.replace_months(FACT_TABLE, merged, months)
     log.info("merged the feed into the months %s", months)
     return months
 
 
+def with_merge_action(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Say of fact lines whether the last merge inserted or updated them, or left them untouched."""
+    actions = warehouse.read("line_changes").select("order_item_id", "merge_action")
+    return lookup(lines, actions, ["order_item_id"]).fillna({"merge_action": "untouched"})
+
+
 def _as_fact_rows(warehouse: Warehouse, star: Star, lines: DataFrame) -> DataFrame:
     """Add the members and days that clean lines need, then give the lines their keys."""
     spark = warehouse.spark
@@ -57,7 +62,7 @@ def _as_fact_rows(warehouse: Warehouse, star: Star, lines: DataFrame) -> DataFra
     def add_days() -> None:
         calendar = gold.calendar_for(lines, at_least=star.calendar)
         if calendar != star.calendar:
-            new_days = calendar.days(spark).where(f"NOT {star.calendar.covers('date_key')}")
+            new_days = calendar.days(spark).where(~star.calendar.covers("date_key"))
             warehouse.append(CALENDAR_TABLE, new_days)
 
     run_together(spark, add_days, *(partial(add_members, dimension) for dimension in DIMENSIONS))

@@ -1,23 +1,27 @@
 """Publish the gold layer, and nothing else, as a catalog database for BI tools.
 
 Every object is a view that names the Parquet folder itself. Spark therefore lists the files anew on
-each read, and a rebuild or merge shows at once, without a refresh in the reader's session.
+each read, and a rebuild or merge shows at once, without a refresh in the reader's session. Grant BI
+accounts this database and the gold folder, and they can reach neither bronze nor silver.
 """
 
 import logging
 import re
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quaymark.functions import named
 from quaymark.functions.dates import CALENDAR_ATTRIBUTES, Calendar
 from quaymark.layers.dimensions import DIMENSIONS
 from quaymark.layers.star import CALENDAR_TABLE, DATE_KEYS, FACT_TABLE, STAR_TABLES
-from quaymark.operators.joins import stack
+from quaymark.operators.reshape import stack
 from quaymark.reports.views import KPI_VIEWS, VIEWS, View
 from quaymark.session import run_together
 from quaymark.sources import storage
-from quaymark.sources.warehouse import TABLES, table_path
+from quaymark.sources.warehouse import TABLES, Warehouse, table_path
 
 DATABASE = "quaymark_gold"
 PREVIEW_ROWS = 5
@@ -25,42 +29,60 @@ PREVIEW_ROWS = 5
 log = logging.getLogger(__name__)
 
 
-def publish(spark: SparkSession, gold_folder: str, database: str = DATABASE) -> None:
-    """Make the star's tables and the six views queryable by name, replacing earlier definitions."""
-    if not re.fullmatch(r"\w+", database):
-        raise ValueError(f"{database!r} is not a plain database name")
-    folder = storage.qualified(spark, gold_folder)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    tables = {name: _table_query(spark, folder, name) for name in STAR_TABLES}
-    views = {view.name: view.sql(_lines_query(view, database)) for view in VIEWS}
-    for queries in (tables, views):
-        statements = (f"CREATE OR REPLACE VIEW {database}.{n} AS {sql}" for n, sql in queries.items())
-        run_together(spark, *(partial(spark.sql, statement) for statement in statements))
+def publish(warehouse: Warehouse, database: str = DATABASE) -> None:
+    """Make a warehouse's star and the six views queryable by name, replacing older definitions."""
+    _create_views(warehouse, {name: warehouse.path(name) for name in STAR_TABLES}, database)
+
+
+def publish_folder(warehouse: Warehouse, folder: str, database: str = DATABASE) -> None:
+    """Publish a star that lies in another folder, without copying it.
+
+    If it comes without a calendar, the default one is stored in the warehouse.
+    """
+    paths = {name: table_path(folder, name) for name in STAR_TABLES}
+    if not storage.exists(warehouse.spark, paths[CALENDAR_TABLE]):
+        warehouse.write(CALENDAR_TABLE, Calendar().days(warehouse.spark))
+        paths[CALENDAR_TABLE] = warehouse.path(CALENDAR_TABLE)
+    _create_views(warehouse, paths, database)
 
 
 def checklist(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     """Log the first rows of each KPI view, and return the row count of every published object."""
     kinds = dict.fromkeys(STAR_TABLES, "TABLE") | {view.name: "VIEW" for view in VIEWS}
+    previewed = {view.name for view in KPI_VIEWS}
 
     def check(name: str) -> DataFrame:
         rows = spark.table(f"{database}.{name}")
-        if any(view.name == name for view in KPI_VIEWS):
+        if name in previewed:
             log.info("%s starts with:\n%s", name, "\n".join(map(str, rows.take(PREVIEW_ROWS))))
-        labels = f"'{name}' AS object_name", f"'{kinds[name]}' AS object_type"
-        return rows.selectExpr(*labels, "count(*) AS row_count")
+        labels = named(object_name=F.lit(name), object_type=F.lit(kinds[name]))
+        return rows.agg(*labels, F.count("*").alias("row_count"))
 
     return stack(*run_together(spark, *(partial(check, name) for name in kinds)))
 
 
-def _table_query(spark: SparkSession, folder: str, name: str) -> str:
-    path = table_path(folder, name)
-    if name == CALENDAR_TABLE and not storage.exists(spark, path):
-        return Calendar().days_sql()
+def _create_views(warehouse: Warehouse, paths: Mapping[str, str], database: str) -> None:
+    if not re.fullmatch(r"\w+", database):
+        raise ValueError(f"{database!r} is not a plain database name")
+    spark = warehouse.spark
+
+    def create(name: str, query: str) -> None:
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+
+    home = re.sub(r"['\\]", r"\\\g<0>", storage.qualified(spark, warehouse.folder("catalog")))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{home}'")
+    tables = {name: _table_query(name, storage.qualified(spark, paths[name])) for name in paths}
+    views = {view.name: view.sql(_lines_query(view, database)) for view in VIEWS}
+    for queries in (tables, views):
+        run_together(spark, *(partial(create, name, query) for name, query in queries.items()))
+
+
+def _table_query(name: str, path: str) -> str:
     return f"SELECT {', '.join(TABLES[name].columns)} FROM parquet.`{path.replace('`', '``')}`"
 
 
 def _lines_query(view: View, database: str) -> str:
-    """The SQL form of ``Star.lines``. Spark picks the joins by size and splits skewed partitions."""
+    """The SQL form of ``Star.lines``. Spark picks the joins by size and splits skewed ones."""
     columns, joins = ["fact.*"], []
     for role, key in DATE_KEYS.items():
         wanted = [f"{role}s.full_date AS {role}"] if role in view.attributes else []

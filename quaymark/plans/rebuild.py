@@ -22,8 +22,11 @@ from quaymark.sources.warehouse import Warehouse
 STAGE_GROUPS = (("bronze",), ("profile", "silver"), ("dimensions", "fact"), ("validation",))
 STAGES = tuple(stage for group in STAGE_GROUPS for stage in group)
 CHECKLIST = (
-    *("orders_raw", "data_profiling_log"),
-    *("orders_dedup", "orders_clean", "orders_excluded_no_dates"),
+    "orders_raw",
+    "data_profiling_log",
+    "orders_dedup",
+    "orders_clean",
+    "orders_excluded_no_dates",
     *STAR_TABLES,
 )
 
@@ -40,7 +43,7 @@ def rebuild(
     """
     warehouse = Warehouse(spark, location)
     run_stages(warehouse, source, resume)
-    publish(spark, warehouse.folder("gold"), database)
+    publish(warehouse, database)
     return warehouse.row_counts(*CHECKLIST)
 
 

@@ -1,17 +1,20 @@
-"""Write and check the bronze, silver and gold layers."""
+"""Write and check the bronze, silver and gold layers.
+
+Every check counts what was stored and not what was meant to be, and a failed check stops the job.
+"""
 
 import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quaymark.errors import DataCheckError
 from quaymark.functions import named
 from quaymark.layers import gold, silver
 from quaymark.layers.dimensions import DIMENSIONS, Dimension
 from quaymark.layers.star import CALENDAR_TABLE, FACT_TABLE, Star
-from quaymark.operators.joins import side_by_side
-from quaymark.operators.reshape import by_column
+from quaymark.operators.reshape import side_by_side
 from quaymark.quality import integrity
 from quaymark.quality.profile import profile
 from quaymark.session import run_together
@@ -28,14 +31,14 @@ def load_bronze(warehouse: Warehouse, source: str, expected_records: int | None
     """
     spark = warehouse.spark
     with csv_export.data_records(csv_export.read_lines(spark.read, source)) as records:
-        found = records.count()
-        run_together(
+        rows = csv_export.accepted_rows(records).drop("file_name")
+        rest = csv_export.rejected_records(records)
+        found, loaded, rejected = run_together(
             spark,
-            lambda: warehouse.write("orders_raw", csv_export.accepted_rows(records).drop("file_name")),
-            lambda: warehouse.write("orders_rejected", csv_export.rejected_records(records)),
+            records.count,
+            lambda: warehouse.store("orders_raw", rows).count(),
+            lambda: warehouse.store("orders_rejected", rest).count(),
         )
-    counts = warehouse.row_counts("orders_raw", "orders_rejected").collect()
-    loaded, rejected = (table.row_count for table in counts)
     expected = found if expected_records is None else expected_records
     if loaded + rejected != expected:
         raise DataCheckError(f"{loaded} loaded and {rejected} rejected of {expected} records")
@@ -59,41 +62,40 @@ def build_silver(warehouse: Warehouse, raw: DataFrame) -> None:
     shipping modes that remain after cleaning.
     """
     spark = warehouse.spark
-    versions, without_id = run_together(
+    versions, _ = run_together(
         spark,
         lambda: warehouse.store("orders_dedup", silver.latest_versions(raw)),
-        lambda: warehouse.store("orders_excluded_no_id", silver.rows_without_id(raw)),
+        lambda: warehouse.write("orders_excluded_no_id", silver.rows_without_id(raw)),
     )
-    lines, undated = run_together(
+    lines, _ = run_together(
         spark,
         lambda: warehouse.store("orders_clean", silver.clean_versions(versions)),
-        lambda: warehouse.store("orders_excluded_no_dates", silver.unusable_rows(versions)),
+        lambda: warehouse.write("orders_excluded_no_dates", silver.undated_versions(versions)),
     )
-    labels = by_column(lines, ["delivery_status", "shipping_mode"], "clean_value").distinct()
     run_together(
         spark,
-        lambda: _reconcile(warehouse, raw, without_id, undated, lines),
-        lambda: warehouse.write("clean_labels", labels),
+        lambda: reconcile_silver(warehouse, raw),
+        lambda: warehouse.write("clean_labels", silver.remaining_labels(lines)),
     )
 
 
-def _reconcile(
-    warehouse: Warehouse, raw: DataFrame, without_id: DataFrame, undated: DataFrame, lines: DataFrame
-) -> None:
+def reconcile_silver(warehouse: Warehouse, raw: DataFrame) -> None:
     """Count the stored silver tables against bronze, and stop if a row is unexplained."""
-    line_ids = raw.selectExpr(f"{silver.TYPED['order_item_id']} AS id")
+    rows, line_id = F.count("*"), F.col("order_item_id")
+    superseded = F.count(line_id) - F.count_distinct(line_id)
+    incomplete = F.count_if(silver.has_critical_null())
+    line_ids = raw.select(silver.cleaned("order_item_id"))
     counts = side_by_side(
-        line_ids.select(*named(bronze_rows="count(*)", duplicate_rows="count(id) - count(DISTINCT id)")),
-        without_id.select(*named(no_id_rows="count(*)")),
-        undated.select(*named(excluded_rows="count(*)")),
-        lines.select(
-            *named(silver_rows="count(*)", critical_null_rows=f"count_if({silver.HAS_CRITICAL_NULL})")
-        ),
+        line_ids.agg(*named(bronze_rows=rows, duplicate_rows=superseded)),
+        warehouse.read("orders_excluded_no_id").agg(*named(no_id_rows=rows)),
+        warehouse.read("orders_excluded_no_dates").agg(*named(excluded_rows=rows)),
+        warehouse.read("orders_clean").agg(*named(silver_rows=rows, critical_null_rows=incomplete)),
     )
-    rows = warehouse.store("reconciliation", counts).first()
-    if rows.bronze_rows != rows.no_id_rows + rows.duplicate_rows + rows.excluded_rows + rows.silver_rows:
-        raise DataCheckError(f"silver does not account for bronze: {rows.asDict()}")
-    log.info("silver: %s", rows.asDict())
+    found = warehouse.store("reconciliation", counts).first()
+    explained = found.no_id_rows + found.duplicate_rows + found.excluded_rows + found.silver_rows
+    if found.bronze_rows != explained:
+        raise DataCheckError(f"silver does not account for bronze: {found.asDict()}")
+    log.info("silver: %s", found.asDict())
 
 
 def build_dimension(warehouse: Warehouse, lines: DataFrame, dimension: Dimension) -> DataFrame:
@@ -111,9 +113,9 @@ def build_dimensions(warehouse: Warehouse, lines: DataFrame) -> None:
     )
 
 
-def build_fact(warehouse: Warehouse, lines: DataFrame) -> None:
+def build_fact(warehouse: Warehouse, lines: DataFrame, null_safe: bool = False) -> None:
     """Write the fact from clean lines. It needs no dimension table, so it can run beside them."""
-    warehouse.write(FACT_TABLE, gold.clustered(gold.build_fact(lines)))
+    warehouse.write(FACT_TABLE, gold.clustered(gold.build_fact(lines, null_safe)))
 
 
 def validate_gold(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -121,22 +123,21 @@ def validate_gold(warehouse: Warehouse, lines: DataFrame) -> None:
 
     The table ``validation`` keeps the figures, including the lines that lack a dimension key.
     """
-    star = Star.from_warehouse(warehouse)
-    parity = integrity.parity(lines, star.fact)
+    parity = integrity.parity(lines, warehouse.read(FACT_TABLE))
     figures, _ = run_together(
         warehouse.spark,
         lambda: warehouse.store("validation", parity).first(),
-        lambda: integrity.require_constraints(star),
+        lambda: integrity.require_constraints(Star.from_warehouse(warehouse)),
     )
     integrity.require_parity(figures)
     log.info("gold: %s", figures.asDict())
 
 
-def build_gold(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Write and validate the whole star."""
+def build_gold(warehouse: Warehouse, lines: DataFrame, null_safe: bool = False) -> None:
+    """Write and validate the whole star. See ``gold.build_fact`` for ``null_safe``."""
     run_together(
         warehouse.spark,
-        lambda: build_fact(warehouse, lines),
+        lambda: build_fact(warehouse, lines, null_safe),
         lambda: build_dimensions(warehouse, lines),
     )
     validate_gold(warehouse, lines)
@@ -144,19 +145,20 @@ def build_gold(warehouse: Warehouse, lines: DataFrame) -> None:
 
 def import_fact(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     """Store an existing fact in the warehouse's layout, check the copy's size and return it."""
-    copy = warehouse.store(FACT_TABLE, gold.clustered(fact))
-    expected, copied = run_together(warehouse.spark, fact.count, copy.count)
-    if copied != expected:
+    copy, expected = run_together(
+        warehouse.spark, lambda: warehouse.store(FACT_TABLE, gold.clustered(fact)), fact.count
+    )
+    if (copied := copy.count()) != expected:
         raise DataCheckError(f"the copy of the fact has {copied} of {expected} lines")
     return copy
 
 
 def import_star(warehouse: Warehouse, star: Star) -> None:
     """Make an existing star the gold layer of a warehouse, keys and all."""
-    spark = warehouse.spark
+    tables = {dimension.table: star.table(dimension.table) for dimension in DIMENSIONS}
+    tables[CALENDAR_TABLE] = star.calendar.days(warehouse.spark)
     run_together(
-        spark,
+        warehouse.spark,
         lambda: import_fact(warehouse, star.fact),
-        lambda: warehouse.write(CALENDAR_TABLE, star.calendar.days(spark)),
-        *(partial(warehouse.write, d.table, star.table(d.table)) for d in DIMENSIONS),
+        *(partial(warehouse.write, name, rows) for name, rows in tables.items()),
     )

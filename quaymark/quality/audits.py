@@ -2,31 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymark.errors import DataCheckError
 from quaymark.functions import named
-from quaymark.functions.arithmetic import (
-    FACTOR,
-    MONEY_TOTAL,
-    discounted_in_cents,
-    percentage,
-    product_in_cents,
-    rounded_mean,
-    rounded_quotient,
-)
+from quaymark.functions.aggregates import rounded_mean
+from quaymark.functions.amounts import OPERAND, amount_in_cents
+from quaymark.functions.arithmetic import MONEY_TOTAL, percentage, rounded_quotient
 from quaymark.functions.parsing import (
     DATE_SHAPE,
     NUMBER,
-    matches,
+    has_shape,
     parse_count,
     parse_date,
     parse_number,
 )
-from quaymark.operators.joins import side_by_side, stack
 from quaymark.operators.median import exact_median
-from quaymark.operators.reshape import by_column, rows_from
+from quaymark.operators.reshape import by_column, rows_from, side_by_side, stack, value_counts
 from quaymark.sources import csv_export, export_archive, schemas
 
 BUSINESS_KEY = ("order_item_id", "order_id", "customer_id", "order_date", "sales")
@@ -38,25 +31,22 @@ EXPECTED_SHAPES = {
     "order_item_quantity": NUMBER,
 }
 CATEGORICAL_COLUMNS = ("delivery_status", "shipping_mode", "order_status", "customer_segment")
-_RISK_LABEL = parse_count("late_delivery_risk")
-_DELAY = f"{parse_count('days_for_shipping_real')} - {parse_count('days_for_shipment_scheduled')}"
+LATE_STATUS = r"(?i)\A *late delivery *\z"
 
 
 def export_accounting(archive: DataFrame) -> DataFrame:
     """Per export file: how many data records it has, and how many load, fail or are blank."""
     records = csv_export.with_fields(export_archive.archived_records(archive))
-    outcomes = records.selectExpr("file_name", "is_full", "fields.order_id")
-    headers = archive.where(export_archive.IS_HEADER).select("file_name")
+    headers = archive.where(archive.record_no == export_archive.HEADER_NO)
+    is_full = F.col("is_full")
     return (
-        stack(outcomes, headers)
+        stack(records.select("file_name", is_full, "fields.order_id"), headers.select("file_name"))
         .groupBy("file_name")
         .agg(
-            *named(
-                data_records="count(is_full)",
-                loaded_rows="count_if(is_full)",
-                rejected_records="count_if(NOT is_full)",
-                blank_rows="count_if(is_full AND order_id IS NULL)",
-            )
+            F.count(is_full).alias("data_records"),
+            F.count_if(is_full).alias("loaded_rows"),
+            F.count_if(~is_full).alias("rejected_records"),
+            F.count_if(is_full & F.isnull("order_id")).alias("blank_rows"),
         )
     )
 
@@ -68,140 +58,172 @@ def require_raw_schema(raw: DataFrame) -> None:
 
 
 def completeness(raw: DataFrame) -> DataFrame:
-    """Every column with its place, type, nulls and blanks, from one scan."""
+    """Every column with its place, type, nulls and blanks."""
     require_raw_schema(raw)
     gaps = (
-        f"named_struct('column_name', '{name}', 'data_type', '{sql_type}',"
-        f" 'filled', count({name}), 'blank', count(IF(trim({name}) = '', 1, NULL)))"
-        for name, sql_type in raw.dtypes
+        by_column(raw, raw.columns)
+        .where(F.isnull("raw_value") | (F.ltrim("raw_value") == ""))
+        .groupBy("column_name")
+        .agg(*named(nulls=F.count_if(F.isnull("raw_value")), blanks=F.count("raw_value")))
+    )
+    columns = raw.agg(F.count("*").alias("total_rows")).select(
+        "total_rows", F.posexplode(F.lit(raw.columns)).alias("place", "column_name")
     )
-    counts = raw.selectExpr("count(*) AS total_rows", f"array({', '.join(gaps)}) AS gaps")
-    return counts.selectExpr("total_rows", "posexplode(gaps) AS (place, gap)").selectExpr(
-        "gap.column_name",
-        "place + 1 AS ordinal_position",
-        "gap.data_type",
+    return columns.join(gaps, "column_name", "left").select(
+        "column_name",
+        (columns.place + 1).alias("ordinal_position"),
+        F.lit("string").alias("data_type"),
         "total_rows",
-        "total_rows - gap.filled AS null_count",
-        "gap.blank AS blank_count",
+        F.zeroifnull("nulls").alias("null_count"),
+        F.zeroifnull("blanks").alias("blank_count"),
     )
 
 
 def repeated_keys(raw: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of a would-be key that occur more than once, compared as raw text."""
-    counts = raw.groupBy(*key).agg(*named(occurrence_count="count(*)"))
-    return counts.where("occurrence_count > 1")
+    counts = raw.groupBy(*key).agg(F.count("*").alias("occurrence_count"))
+    return counts.where(counts.occurrence_count > 1)
 
 
 def largest_orders(raw: DataFrame, top: int = 10) -> DataFrame:
     """The orders with most distinct lines, which shows that a row is a line and not an order."""
-    sizes = raw.groupBy("order_id").agg(*named(line_items="count(DISTINCT order_item_id)"))
+    sizes = raw.groupBy("order_id").agg(F.count_distinct("order_item_id").alias("line_items"))
     return sizes.orderBy(F.desc("line_items"), F.asc_nulls_last("order_id")).limit(top)
 
 
 def malformed_values(raw: DataFrame) -> DataFrame:
     """Every date or number text that has the wrong shape, and how often it occurs."""
-    suspects = raw.selectExpr(
-        *(f"IF({matches(c, shape)}, NULL, {c}) AS {c}" for c, shape in EXPECTED_SHAPES.items())
-    )
-    found = by_column(suspects, EXPECTED_SHAPES).where("raw_value IS NOT NULL")
-    return _row_counts(found)
+    suspects = {
+        name: F.when(~has_shape(name, shape), raw[name]) for name, shape in EXPECTED_SHAPES.items()
+    }
+    return value_counts(by_column(raw.select(*named(**suspects)), suspects).dropna())
 
 
 def numeric_ranges(raw: DataFrame) -> DataFrame:
     """One row with the range of sales, quantity and price, and the mean and exact median sale."""
     numbers = raw.select(
-        *named(
-            sales=parse_number("sales", "double"),
-            exact_sales=parse_number("sales", "decimal(22,10)"),
-            qty=parse_number("order_item_quantity", "double"),
-            price=parse_number("order_item_product_price", "double"),
-        )
+        parse_number("sales", "double").alias("sales"),
+        parse_number("sales", "decimal(22,10)").alias("exact_sales"),
+        parse_number("order_item_quantity", "double").alias("qty"),
+        parse_number("order_item_product_price", "double").alias("price"),
+    )
+    all_fit_decimals = F.count("exact_sales") == F.count("sales")
+    exact_mean = rounded_quotient(F.sum("exact_sales"), F.count("sales"))
+    rough_mean = F.avg("sales").try_cast(MONEY_TOTAL)
+    ranges = numbers.agg(
+        *(F.min(name).alias(f"min_{name}") for name in ("sales", "qty", "price")),
+        *(F.max(name).alias(f"max_{name}") for name in ("sales", "qty", "price")),
+        F.when(all_fit_decimals, exact_mean).otherwise(rough_mean).alias("avg_sales"),
     )
-    exact_mean = rounded_quotient("sum(exact_sales)", "count(sales)")
-    rough_mean = f"try_cast(avg(sales) AS {MONEY_TOTAL})"
-    ends = {f"{end}_{c}": f"{end}({c})" for c in ("sales", "qty", "price") for end in ("min", "max")}
-    ranges = numbers.select(
-        *named(**ends, avg_sales=f"IF(count(exact_sales) = count(sales), {exact_mean}, {rough_mean})")
+    return side_by_side(ranges, exact_median(numbers.select("sales"), "median_sale")).select(
+        "min_sales",
+        "max_sales",
+        "avg_sales",
+        "median_sale",
+        "min_qty",
+        "max_qty",
+        "min_price",
+        "max_price",
     )
-    figures = side_by_side(ranges, exact_median(numbers.select("sales"), "median_sale"))
-    return figures.select(*list(ends)[:2], "avg_sales", "median_sale", *list(ends)[2:])
 
 
 def categorical_values(raw: DataFrame) -> DataFrame:
     """How often each raw spelling of the main labels occurs, and each market with each region."""
-    audits = [(name, name, "string(NULL)") for name in CATEGORICAL_COLUMNS]
+    no_region = F.lit(None).cast("string")
+    audits = [(name, name, no_region) for name in CATEGORICAL_COLUMNS]
     audits.append(("market_region", "market", "order_region"))
     rows = (
-        {"audit_name": f"'{name}'", "raw_value": value, "raw_region": region}
+        {"audit_name": F.lit(name), "raw_value": value, "raw_region": region}
         for name, value, region in audits
     )
-    return _row_counts(rows_from(raw, rows))
+    return value_counts(rows_from(raw, rows))
 
 
 def shipped_before_ordered(raw: DataFrame) -> DataFrame:
     """The rows whose shipping day precedes their order day."""
-    days_early = f"datediff({parse_date('order_date')}, {parse_date('shipping_date')})"
-    return raw.selectExpr(
-        "order_item_id", "order_id", "order_date", "shipping_date", f"{days_early} AS days_early"
-    ).where("days_early > 0")
+    days_early = F.datediff(parse_date("order_date"), parse_date("shipping_date"))
+    return raw.where(days_early > 0).select(
+        "order_item_id", "order_id", "order_date", "shipping_date", days_early.alias("days_early")
+    )
 
 
 def risk_label_vs_outcome(raw: DataFrame) -> DataFrame:
     """How late the rows under each value of the source's risk label really were."""
-    rows = raw.select(*named(risk_label=_RISK_LABEL, delay=_DELAY)).dropna()
-    labels = rows.groupBy("risk_label").agg(
-        *named(
-            row_count="count(*)",
-            late_rows="count_if(delay > 0)",
-            avg_day_diff=rounded_mean("delay"),
+    all_rows = F.sum("row_count").over(Window.partitionBy())
+    return (
+        raw.select(*named(risk_label=parse_count("late_delivery_risk"), delay=_delay()))
+        .groupBy("risk_label")
+        .agg(
+            F.count("delay").alias("row_count"),
+            F.count_if(F.col("delay") > 0).alias("late_rows"),
+            rounded_mean("delay").alias("avg_day_diff"),
         )
-    )
-    return labels.select(
-        "*",
-        *named(
-            pct_actually_late=percentage("late_rows", "row_count"),
-            pct_of_valid_rows=percentage("late_rows", "sum(row_count) OVER ()"),
-        ),
+        .where(F.isnotnull("risk_label") & (F.col("row_count") > 0))
+        .withColumn("pct_actually_late", percentage("late_rows", "row_count"))
+        .withColumn("pct_of_valid_rows", percentage("late_rows", all_rows))
     )
 
 
 def lateness_signs(raw: DataFrame) -> DataFrame:
     """How often the status text, the risk label and the day counts agree that a row is late."""
     signs = named(
-        status_says_late=matches("delivery_status", r"(?i)\A *late delivery *\z"),
-        label_says_late=f"{_RISK_LABEL} > 0",
-        days_say_late=f"{_DELAY} > 0",
+        status_says_late=has_shape("delivery_status", LATE_STATUS),
+        label_says_late=parse_count("late_delivery_risk") > 0,
+        days_say_late=_delay() > 0,
     )
-    return _row_counts(raw.select(*signs))
+    return value_counts(raw.select(*signs))
 
 
 def sales_formulas(raw: DataFrame) -> DataFrame:
     """How well each candidate formula explains the reported amounts, in exact arithmetic."""
-    operands = raw.select(
-        *named(
-            price=parse_number("order_item_product_price", FACTOR),
-            units=parse_number("order_item_quantity", FACTOR),
-            kept_share=f"1 - {parse_number('order_item_discount_rate', FACTOR)}",
-            discount=parse_number("order_item_discount", FACTOR),
-            sales=parse_number("sales", MONEY_TOTAL),
-            total=parse_number("order_item_total", MONEY_TOTAL),
-        )
+    line = _amounts(raw)
+    differences = {
+        "sales_is_gross": line.sales - amount_in_cents(line.price, line.units),
+        "sales_is_net": line.sales - amount_in_cents(line.price, line.units, rate=line.rate),
+        "total_is_net": line.total - _total_from_parts(line),
+    }
+    gaps = line.select(*(F.abs(gap).alias(name) for name, gap in differences.items()))
+    verdicts = (
+        {
+            "formula": F.lit(name),
+            "checked_rows": F.count(name),
+            "mismatch_rows": F.count_if(F.col(name) > 0),
+            "total_gap": F.zeroifnull(F.sum(name)).try_cast(MONEY_TOTAL),
+        }
+        for name in differences
     )
-    gaps = operands.select(
-        *named(
-            sales_is_gross=f"abs(sales - {product_in_cents('price', 'units')})",
-            sales_is_net=f"abs(sales - {product_in_cents('price', 'units', 'kept_share')})",
-            total_is_net=f"abs(total - {discounted_in_cents('price', 'units', 'discount')})",
-        )
+    return rows_from(gaps, verdicts)
+
+
+def unexplained_totals(raw: DataFrame) -> DataFrame:
+    """The rows whose net amount is not price times quantity less the discount, with the gap."""
+    line = _amounts(raw)
+    recomputed = _total_from_parts(line)
+    return line.where(line.total != recomputed).select(
+        "order_item_id",
+        "order_id",
+        line.total.alias("reported_total"),
+        recomputed.try_cast(MONEY_TOTAL).alias("recomputed_total"),
+        (line.total - recomputed).try_cast(MONEY_TOTAL).alias("gap"),
     )
-    verdicts = (
-        f"named_struct('formula', '{gap}', 'checked_rows', count({gap}),"
-        f" 'mismatch_rows', count_if({gap} > 0),"
-        f" 'total_gap', try_cast(nvl(sum({gap}), 0) AS {MONEY_TOTAL}))"
-        for gap in gaps.columns
+
+
+def _amounts(raw: DataFrame) -> DataFrame:
+    return raw.select(
+        "order_item_id",
+        "order_id",
+        parse_number("order_item_product_price", OPERAND).alias("price"),
+        parse_number("order_item_quantity", OPERAND).alias("units"),
+        parse_number("order_item_discount_rate", OPERAND).alias("rate"),
+        parse_number("order_item_discount", OPERAND).alias("discount"),
+        parse_number("sales", MONEY_TOTAL).alias("sales"),
+        parse_number("order_item_total", MONEY_TOTAL).alias("total"),
     )
-    return gaps.selectExpr(f"inline(array({', '.join(verdicts)}))")
 
 
-def _row_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(*named(row_count="count(*)"))
+def _total_from_parts(line: DataFrame) -> Column:
+    return amount_in_cents(line.price, line.units, discount=line.discount)
+
+
+def _delay() -> Column:
+    return parse_count("days_for_shipping_real") - parse_count("days_for_shipment_scheduled")

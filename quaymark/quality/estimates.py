@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quaymark.functions.parsing import parse_number
+from quaymark.operators.reshape import rows_from
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -15,16 +17,22 @@ PERCENTILES = (1, 25, 50, 75, 99)
 
 
 def column_cardinality(raw: DataFrame) -> DataFrame:
-    """Per text column, the exact number of values and an estimate of the distinct ones.
+    """Per column, the exact number of values and a HyperLogLog estimate of the distinct ones.
 
     The sketch would pass over empty text, so it is fed the values' hashes.
     """
+    hashes = raw.select(
+        *(F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in raw.columns)
+    )
     figures = (
-        f"named_struct('column_name', '{name}', 'non_null_count', count({name}), 'approx_distinct',"
-        f" hll_sketch_estimate(hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {SKETCH_BITS})))"
+        {
+            "column_name": F.lit(name),
+            "non_null_count": F.count(name),
+            "approx_distinct": F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS)),
+        }
         for name in raw.columns
     )
-    return raw.selectExpr(f"inline(array({', '.join(figures)}))")
+    return rows_from(hashes, figures)
 
 
 def quantiles(
@@ -33,16 +41,19 @@ def quantiles(
     percentiles: Sequence[int] = PERCENTILES,
 ) -> DataFrame:
     """Estimated percentiles of the well-formed numbers in text columns."""
-    numbers = raw.selectExpr(*(f"{parse_number(name, 'double')} AS {name}" for name in columns))
-    shares = ", ".join(f"{percentile} / 100" for percentile in percentiles)
+    numbers = raw.select(*(parse_number(name, "double").alias(name) for name in columns))
+    shares = [percentile / 100 for percentile in percentiles]
     sketches = (
-        f"named_struct('column_name', '{name}', 'value_count', count({name}),"
-        f" 'found', approx_percentile({name}, array({shares}), {QUANTILE_ACCURACY}))"
+        {
+            "column_name": F.lit(name),
+            "value_count": F.count(name),
+            "found": F.approx_percentile(name, shares, QUANTILE_ACCURACY),
+        }
         for name in columns
     )
-    listed = ", ".join(map(str, percentiles))
+    estimate = F.get("found", "place").alias("approx_value")
     return (
-        numbers.selectExpr(f"inline(array({', '.join(sketches)}))")
-        .selectExpr("*", f"posexplode(array({listed})) AS (place, percentile)")
-        .selectExpr("column_name", "percentile", "value_count", "found[place] AS approx_value")
+        rows_from(numbers, sketches)
+        .select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "percentile"))
+        .select("column_name", "percentile", "value_count", estimate)
     )

@@ -1,13 +1,41 @@
 """The keys and parities of the star. Parquet enforces none of them, so they are counted."""
 
-from pyspark.sql import DataFrame, Row
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from quaymark.errors import DataCheckError
 from quaymark.functions import named
 from quaymark.layers.dimensions import DIMENSIONS
 from quaymark.layers.star import DATE_KEYS, FACT_TABLE, Star
-from quaymark.operators.joins import side_by_side, stack
-from quaymark.operators.reshape import rows_from
+from quaymark.operators.reshape import by_column, rows_from, side_by_side, stack, value_counts
+from quaymark.sources.warehouse import TABLES
+
+
+class Constraint(NamedTuple):
+    """A rule for one column of the star."""
+
+    table_name: str
+    column_name: str
+    rule_name: str
+
+    def finding(self, violations: Column) -> dict[str, Column]:
+        """The row that reports on this rule, given the aggregate that counts its violations."""
+        labels = {name: F.lit(text) for name, text in self._asdict().items()}
+        return {**labels, "violations": F.zeroifnull(violations)}
+
+
+UNIQUE_KEYS = (
+    Constraint(FACT_TABLE, "order_item_id", "primary_key"),
+    *(Constraint(dimension.table, dimension.key, "primary_key") for dimension in DIMENSIONS),
+    *(
+        Constraint(dimension.table, dimension.natural_key[0], "unique")
+        for dimension in DIMENSIONS
+        if len(dimension.natural_key) == 1
+    ),
+)
+DIMENSION_KEYS = ("customer_key", "product_key", "geography_key", "shipping_mode_key")
 
 
 def constraint_violations(star: Star) -> DataFrame:
@@ -19,8 +47,8 @@ def require_constraints(star: Star) -> None:
     """Stop if a key is repeated or dangling, or a line has no date. Other keys may be null."""
     broken = [
         f"{row.table_name}.{row.column_name} ({row.rule_name}: {row.violations})"
-        for row in constraint_violations(star).where("violations > 0").collect()
-        if row.rule_name != "null_key" or row.column_name in DATE_KEYS.values()
+        for row in constraint_violations(star).collect()
+        if row.violations and (row.rule_name != "null_key" or row.column_name not in DIMENSION_KEYS)
     ]
     if broken:
         raise DataCheckError(f"the star breaks its constraints: {', '.join(broken)}")
@@ -28,79 +56,74 @@ def require_constraints(star: Star) -> None:
 
 def require_unique(table: DataFrame, *columns: str) -> None:
     """Stop if any of the columns, which share a type, holds a value twice."""
-    values = rows_from(table, ({"name": f"'{name}'", "value": name} for name in columns))
-    repeat = values.groupBy("name", "value").count().where("count > 1").first()
-    if repeat:
-        raise DataCheckError(f"{repeat.name} {repeat.value} is not unique")
+    counts = value_counts(by_column(table, columns, "value"))
+    if repeat := counts.where(counts.row_count > 1).first():
+        raise DataCheckError(f"{repeat.column_name} {repeat.value} is not unique")
 
 
 def parity(lines: DataFrame, fact: DataFrame) -> DataFrame:
     """One row that sets clean lines against the fact, and counts the fact's missing keys."""
-    keys = ("customer_key", "product_key", "geography_key", "shipping_mode_key", "order_date_key")
-    missing = {f"null_{key}s": f"count_if({key} IS NULL)" for key in keys}
+    rows, sales = F.count("*"), F.sum("net_sales")
+    missing = {
+        f"null_{key}s": F.count_if(F.isnull(key)) for key in (*DIMENSION_KEYS, "order_date_key")
+    }
     return side_by_side(
-        lines.select(*named(silver_rows="count(*)", silver_net_sales="sum(net_sales)")),
-        fact.select(*named(fact_rows="count(*)", fact_net_sales="sum(net_sales)", **missing)),
+        lines.agg(*named(silver_rows=rows, silver_net_sales=sales)),
+        fact.agg(*named(fact_rows=rows, fact_net_sales=sales, **missing)),
     ).select("silver_rows", "fact_rows", "silver_net_sales", "fact_net_sales", *missing)
 
 
 def require_parity(figures: Row) -> None:
     """Stop unless a row from ``parity`` shows the same lines and revenue on both sides."""
-    if (figures.silver_rows, figures.silver_net_sales) != (figures.fact_rows, figures.fact_net_sales):
+    same_lines = figures.silver_rows == figures.fact_rows
+    same_revenue = figures.silver_net_sales == figures.fact_net_sales
+    if not (same_lines and same_revenue):
         raise DataCheckError(f"the fact does not match silver: {figures.asDict()}")
 
 
-def _finding(table: str, column: str, rule: str, violations: str) -> dict[str, str]:
-    labels = {"table_name": table, "column_name": column, "rule_name": rule}
-    return {**{name: f"'{text}'" for name, text in labels.items()}, "violations": violations}
-
-
 def _repeats(star: Star) -> DataFrame:
     """Primary and unique keys. The values of all of them are counted in one shuffle."""
-    rules = [(FACT_TABLE, "order_item_id", "primary_key")]
-    rules += [(d.table, d.key, "primary_key") for d in DIMENSIONS]
-    rules += [(d.table, d.natural_key[0], "unique") for d in DIMENSIONS if len(d.natural_key) == 1]
-
+    is_null, rows = F.isnull("bigint") & F.isnull("string"), F.col("row_count")
     values, findings = [], []
-    for place, (table, column, rule) in enumerate(rules):
-        kind = "text" if dict(star.table(table).dtypes)[column] == "string" else "number"
-        values.append(star.table(table).selectExpr(f"{place} AS place", f"{column} AS {kind}"))
-        null_rows = "count" if rule == "primary_key" else "0"
-        surplus = f"IF(number IS NULL AND text IS NULL, {null_rows}, count - 1)"
-        total = f"nvl(sum({surplus}) FILTER (WHERE place = {place}), 0)"
-        findings.append(_finding(table, column, rule, total))
-    return rows_from(stack(*values).groupBy("place", "number", "text").count(), findings)
+    for number, key in enumerate(UNIQUE_KEYS):
+        sql_type = TABLES[key.table_name].columns[key.column_name]
+        value = F.col(key.column_name).alias(sql_type)
+        values.append(star.table(key.table_name).select(F.lit(number).alias("rule"), value))
+        null_violations = rows if key.rule_name == "primary_key" else 0
+        surplus = F.when(is_null, null_violations).otherwise(rows - 1)
+        findings.append(key.finding(_sum_for_rule(number, surplus)))
+    return rows_from(value_counts(stack(*values)), findings)
 
 
 def _orphans(star: Star) -> DataFrame:
     """Dimension keys without a member. Lines are counted per key before they meet the members."""
-    references = rows_from(
-        star.fact,
-        ({"place": str(place), "key": d.key, "lines": "1"} for place, d in enumerate(DIMENSIONS)),
-    )
-    members = (
-        star.table(d.table).selectExpr(f"{place} AS place", f"{d.key} AS key", "true AS is_member")
-        for place, d in enumerate(DIMENSIONS)
-    )
+    references, members, findings = [], [], []
+    for number, dimension in enumerate(DIMENSIONS):
+        key = {"rule": F.lit(number), "key": dimension.key}
+        references.append({**key, "is_member": F.lit(False)})
+        members.append(star.table(dimension.table).select(*named(**key, is_member=F.lit(True))))
+        foreign_key = Constraint(FACT_TABLE, dimension.key, "foreign_key")
+        findings.append(foreign_key.finding(_sum_for_rule(number, F.col("uses"))))
     dangling = (
-        stack(references, *members)
-        .groupBy("place", "key")
-        .agg(*named(lines="sum(lines)", members="count(is_member)"))
-        .where("key IS NOT NULL AND members = 0")
-    )
-    findings = (
-        _finding(FACT_TABLE, d.key, "foreign_key", f"nvl(sum(lines) FILTER (WHERE place = {n}), 0)")
-        for n, d in enumerate(DIMENSIONS)
+        stack(rows_from(star.fact, references), *members)
+        .groupBy("rule", "key")
+        .agg(*named(uses=F.count("*"), is_known=F.bool_or("is_member")))
+        .where(F.isnotnull("key") & ~F.col("is_known"))
     )
     return rows_from(dangling, findings)
 
 
 def _line_level(star: Star) -> DataFrame:
     """Null keys and dates outside the calendar, which a line shows by itself."""
-    keys = [*(dimension.key for dimension in DIMENSIONS), *DATE_KEYS.values()]
-    findings = [_finding(FACT_TABLE, key, "null_key", f"count_if({key} IS NULL)") for key in keys]
-    findings += [
-        _finding(FACT_TABLE, key, "foreign_key", f"count_if(NOT {star.calendar.covers(key)})")
-        for key in DATE_KEYS.values()
-    ]
+    dates = DATE_KEYS.values()
+    rules = {(key, "null_key"): F.isnull(key) for key in (*DIMENSION_KEYS, *dates)}
+    rules |= {(key, "foreign_key"): ~star.calendar.covers(key) for key in dates}
+    findings = (
+        Constraint(FACT_TABLE, *rule).finding(F.count_if(is_broken))
+        for rule, is_broken in rules.items()
+    )
     return rows_from(star.fact, findings)
+
+
+def _sum_for_rule(number: int, violations: Column) -> Column:
+    return F.sum(F.when(F.col("rule") == number, violations))

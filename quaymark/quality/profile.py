@@ -1,195 +1,190 @@
-"""The standing data-quality checks on the raw table, as a log that can be queried."""
+"""The standing data-quality checks on the raw table, as a log that can be queried.
 
-from dataclasses import dataclass
+To add a check, add a ``Check`` to ``row_checks`` or ``value_checks``. It costs no further scan.
+"""
 
-from pyspark.sql import DataFrame
+from functools import cache
+from typing import NamedTuple
 
-from quaymark.functions.arithmetic import FACTOR, product_in_cents
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaymark.functions.amounts import OPERAND, amount_in_cents
 from quaymark.functions.parsing import (
     DATE_SHAPE,
     DIGITS,
     NUMBER,
     SIGNED_DIGITS,
-    matches,
+    has_shape,
     parse_date,
     parse_number,
 )
-from quaymark.operators.joins import stack
-from quaymark.operators.reshape import rows_from
-from quaymark.sources.schemas import RAW_COLUMNS
+from quaymark.operators.reshape import rows_from, stack
+from quaymark.sources.schemas import RAW
+
+COMPLETENESS, UNIQUENESS, VALIDITY = "Completeness", "Uniqueness", "Validity"
+CONSISTENCY, ACCURACY = "Consistency", "Accuracy"
 
+# What the text of a well-formed number says about its value, however many digits it has.
 NEGATIVE = r"\A-[0.]*+[1-9]"
 ZERO = r"\A0+\z"
 HALF_A_CENT_OR_MORE = r"\A0*+(?:[1-9]|\.(?:0?[1-9]|00[5-9]))"
 
+# The columns whose nulls are counted: the name in the log, the raw column, and the consequence.
+EXPECTED_VALUES = (
+    ("order_id", "order_id", "Such lines stay, but cannot be told apart as orders."),
+    ("customer_id", "order_customer_id", "Such lines get no customer key."),
+    ("order_date", "order_date", "A line without this date is quarantined."),
+    ("shipping_date", "shipping_date", "A line without this date is quarantined."),
+    ("sales", "sales", "Sums skip the gap, so gross sales come out too low."),
+    ("quantity", "order_item_quantity", "Units sold and velocity come out too low."),
+    ("product_price", "order_item_product_price", "The product is priced from other lines."),
+    ("delivery_status", "delivery_status", "Lateness is taken from the day counts anyway."),
+    ("order_zipcode", "order_zipcode", "For information; zip codes do not reach the clean lines."),
+    ("customer_zipcode", "customer_zipcode", "For information, like the other zip code."),
+)
+COUNTED_LABELS = ("delivery_status", "shipping_mode", "order_status")
 
-@dataclass(frozen=True)
-class Check:
-    """A check, the SQL expression that it looks at, and what a finding means for later layers."""
+
+class Check(NamedTuple):
+    """A check, what it looks for, and what a finding means for the later layers."""
 
     name: str
     category: str
-    expression: str
+    finding: Column
     notes: str
 
 
-def _missing(name: str, column: str, notes: str) -> Check:
-    return Check(f"null_{name}", "Completeness", f"{column} IS NULL", notes)
-
-
-def _misshapen(name: str, column: str, shape: str, notes: str) -> Check:
-    return Check(name, "Validity", f"NOT {matches(column, shape)}", notes)
-
-
-def _has_shapes(column: str, *shapes: str) -> str:
-    return " AND ".join(matches(column, shape) for shape in shapes)
+def profile(raw: DataFrame) -> DataFrame:
+    """One row per check. All row checks share one scan, and all value checks one shuffle."""
+    flags = raw.select(*(check.finding.alias(check.name) for check in row_checks()))
+    flagged = [check._replace(finding=F.count_if(check.name)) for check in row_checks()]
+    return stack(_as_log(flags, flagged), _as_log(raw, value_checks()))
+
+
+@cache
+def row_checks() -> tuple[Check, ...]:
+    """The checks whose ``finding`` is a condition on one row. The log counts such rows."""
+    quantity = "order_item_quantity"
+    return (
+        *(
+            Check(f"null_{name}", COMPLETENESS, F.isnull(column), notes)
+            for name, column, notes in EXPECTED_VALUES
+        ),
+        Check(
+            "non_numeric_sales",
+            VALIDITY,
+            ~has_shape("sales", NUMBER),
+            "The amount becomes null in silver.",
+        ),
+        Check(
+            "non_numeric_quantity",
+            VALIDITY,
+            ~has_shape(quantity, SIGNED_DIGITS),
+            "The quantity becomes null in silver.",
+        ),
+        Check(
+            "invalid_order_date_format",
+            VALIDITY,
+            ~has_shape("order_date", DATE_SHAPE),
+            "The text does not start with M/D/YYYY and is treated like a missing date.",
+        ),
+        Check(
+            "negative_quantity_or_sales",
+            VALIDITY,
+            (has_shape(quantity, NEGATIVE) & has_shape(quantity, SIGNED_DIGITS))
+            | (has_shape("sales", NEGATIVE) & has_shape("sales", NUMBER)),
+            "These are returns. They stay in the warehouse under a flag.",
+        ),
+        Check(
+            "late_delivery_risk_vs_actual_mismatch",
+            ACCURACY,
+            has_shape("late_delivery_risk", ZERO)
+            & _digits_exceed("days_for_shipping_real", "days_for_shipment_scheduled"),
+            "Labelled as safe, yet shipped late. No KPI relies on the label.",
+        ),
+        Check(
+            "sales_formula_mismatch",
+            ACCURACY,
+            _misses_discounted_price(),
+            "The amount is not the discounted price of the units. It is loaded as reported.",
+        ),
+        Check(
+            "shipping_before_order_date",
+            ACCURACY,
+            parse_date("shipping_date") < parse_date("order_date"),
+            "One of the two days must be wrong. Both are loaded as reported.",
+        ),
+        Check(
+            "sales_column_is_gross_not_net",
+            ACCURACY,
+            has_shape("order_item_discount", HALF_A_CENT_OR_MORE)
+            & has_shape("order_item_discount", NUMBER),
+            "Here sales overstates revenue, which is therefore read from order_item_total.",
+        ),
+    )
 
 
-def _digits_exceed(first: str, second: str) -> str:
+def value_checks() -> list[Check]:
+    """The checks whose ``finding`` is an aggregate over distinct values."""
+    # Whole rows are compared by their SHA-256 digest, so long descriptions need not be shuffled.
+    whole_row = F.unhex(F.sha2(F.to_json(F.array(*RAW)), 256))
+    return [
+        Check(
+            "duplicate_order_item_id",
+            UNIQUENESS,
+            F.count("*") - F.count_distinct("order_item_id"),
+            "Silver keeps the version with the latest order time.",
+        ),
+        Check(
+            "full_row_duplicates",
+            UNIQUENESS,
+            F.count("*") - F.count_distinct(whole_row),
+            "Exact copies, usually from a repeated export. Silver keeps one.",
+        ),
+        *(
+            Check(
+                f"categorical_variants_{column}",
+                CONSISTENCY,
+                F.count_distinct(column),
+                "Spellings that differ only in case or outer spaces become one in silver.",
+            )
+            for column in COUNTED_LABELS
+        ),
+    ]
+
+
+def _digits_exceed(first: str, second: str) -> Column:
     """Compare two digit strings of any length as numbers."""
-    width = f"greatest(length({first}), length({second}))"
-    is_greater = f"lpad({first}, {width}, '0') > lpad({second}, {width}, '0')"
-    return f"{matches(first, DIGITS)} AND {matches(second, DIGITS)} AND {is_greater}"
-
-
-# The operands of the net-price formula: their raw column and the shape that they must have.
-_OPERANDS = {
-    "price": ("order_item_product_price", NUMBER),
-    "units": ("order_item_quantity", DIGITS),
-    "rate": ("order_item_discount_rate", NUMBER),
-}
-
-
-def _misses_net_formula() -> str:
-    """Compare exactly; operands too wide for a decimal are compared as doubles."""
-    net = product_in_cents("price", "units", "(1 - rate)")
-    exact = f"{parse_number('sales', 'decimal(38,2)')} <> {net}"
-    price, units, rate = (parse_number(text, "double", shape) for text, shape in _OPERANDS.values())
-    rough = f"round({parse_number('sales', 'double')}, 2) <> round({price} * {units} * (1 - {rate}), 2)"
-    return f"coalesce({exact}, {rough})"
-
-
-# Checks that count the rows on which their expression is true.
-ROW_CHECKS = (
-    _missing("order_id", "order_id", "Such lines stay, but cannot be told apart as orders."),
-    _missing("customer_id", "order_customer_id", "Such lines get no customer key."),
-    _missing("order_date", "order_date", "A line without this date is quarantined."),
-    _missing("shipping_date", "shipping_date", "A line without this date is quarantined."),
-    _missing("sales", "sales", "Sums skip the gap, so gross sales come out too low."),
-    _missing("quantity", "order_item_quantity", "Units sold and velocity come out too low."),
-    _missing("product_price", "order_item_product_price", "The product is priced from other lines."),
-    _missing("delivery_status", "delivery_status", "Lateness is taken from the day counts anyway."),
-    _missing("order_zipcode", "order_zipcode", "For information; zip codes stay in bronze."),
-    _missing("customer_zipcode", "customer_zipcode", "For information; zip codes stay in bronze."),
-    _misshapen("non_numeric_sales", "sales", NUMBER, "The amount becomes null in silver."),
-    _misshapen(
-        "non_numeric_quantity",
-        "order_item_quantity",
-        SIGNED_DIGITS,
-        "The quantity becomes null in silver.",
-    ),
-    _misshapen(
-        "invalid_order_date_format",
-        "order_date",
-        DATE_SHAPE,
-        "The text does not start with M/D/YYYY and is treated like a missing date.",
-    ),
-    Check(
-        "negative_quantity_or_sales",
-        "Validity",
-        f"{_has_shapes('order_item_quantity', NEGATIVE, SIGNED_DIGITS)}"
-        f" OR {_has_shapes('sales', NEGATIVE, NUMBER)}",
-        "These are returns. They stay in the warehouse under a flag.",
-    ),
-    Check(
-        "late_delivery_risk_vs_actual_mismatch",
-        "Accuracy",
-        f"{matches('late_delivery_risk', ZERO)}"
-        f" AND {_digits_exceed('days_for_shipping_real', 'days_for_shipment_scheduled')}",
-        "Labelled as safe, yet shipped late. No KPI relies on the label.",
-    ),
-    Check(
-        "sales_formula_mismatch",
-        "Accuracy",
-        _misses_net_formula(),
-        "The amount is not the discounted price of the units. It is loaded as reported.",
-    ),
-    Check(
-        "shipping_before_order_date",
-        "Accuracy",
-        f"{parse_date('shipping_date')} < {parse_date('order_date')}",
-        "One of the two days must be wrong. Both are loaded as reported.",
-    ),
-    Check(
-        "sales_column_is_gross_not_net",
-        "Accuracy",
-        _has_shapes("order_item_discount", HALF_A_CENT_OR_MORE, NUMBER),
-        "On these rows sales overstates revenue, which is therefore read from order_item_total.",
-    ),
-)
-
-# Checks that count the rows beyond one per non-null value. Whole rows are compared by their
-# SHA-256 digest, so that long descriptions need not be shuffled.
-REPEAT_CHECKS = (
-    Check(
-        "duplicate_order_item_id",
-        "Uniqueness",
-        "order_item_id",
-        "Silver keeps the version with the latest order time.",
-    ),
-    Check(
-        "full_row_duplicates",
-        "Uniqueness",
-        f"sha2(to_json(array({', '.join(RAW_COLUMNS)})), 256)",
-        "Exact copies, usually from a repeated export. Silver keeps one.",
-    ),
-)
-
-# Checks that count the distinct non-null values.
-VARIANT_CHECKS = tuple(
-    Check(
-        f"categorical_variants_{column}",
-        "Consistency",
-        column,
-        "Spellings that differ only in case or outer spaces become one in silver.",
-    )
-    for column in ("delivery_status", "shipping_mode", "order_status")
-)
+    width = F.greatest(F.length(first), F.length(second))
+    is_greater = F.lpad(first, width, "0") > F.lpad(second, width, "0")
+    return has_shape(first, DIGITS) & has_shape(second, DIGITS) & is_greater
 
 
-def profile(raw: DataFrame) -> DataFrame:
-    """One row per check. All row checks share one scan, and all distinct counts one shuffle."""
-    operands = (
-        f"{parse_number(text, FACTOR, shape)} AS {name}" for name, (text, shape) in _OPERANDS.items()
-    )
-    findings = raw.selectExpr("*", *operands).selectExpr(
-        *(f"{check.expression} AS {check.name}" for check in ROW_CHECKS)
-    )
-    row_counts = findings.selectExpr(*(f"count_if({name}) AS {name}" for name in findings.columns))
+def _misses_discounted_price() -> Column:
+    """Compare exactly; only numbers that are too wide for a decimal are compared as doubles."""
 
-    value_checks = REPEAT_CHECKS + VARIANT_CHECKS
-    values = rows_from(
-        raw, ({"place": str(place), "value": c.expression} for place, c in enumerate(value_checks))
-    )
-    counted = []
-    for place, check in enumerate(value_checks):
-        first = "int(value IS NOT NULL)"
-        issues = f"count - {first}" if check in REPEAT_CHECKS else first
-        counted.append(f"nvl(sum({issues}) FILTER (WHERE place = {place}), 0) AS {check.name}")
-    value_counts = values.groupBy("place", "value").count().selectExpr(*counted)
+    def operands(sql_type: str) -> tuple[Column, Column, Column]:
+        return (
+            parse_number("order_item_product_price", sql_type),
+            parse_number("order_item_quantity", sql_type, DIGITS),
+            parse_number("order_item_discount_rate", sql_type),
+        )
 
-    return stack(_as_log(row_counts, ROW_CHECKS), _as_log(value_counts, value_checks))
+    exact = parse_number("sales", "decimal(38,2)") != amount_in_cents(*operands(OPERAND))
+    price, quantity, rate = operands("double")
+    rough = F.round(parse_number("sales", "double"), 2) != F.round(price * quantity * (1 - rate), 2)
+    return F.coalesce(exact, rough)
 
 
-def _as_log(counts: DataFrame, checks: tuple[Check, ...]) -> DataFrame:
+def _as_log(rows: DataFrame, checks: list[Check]) -> DataFrame:
     entries = (
         {
-            "check_name": f"'{check.name}'",
-            "check_category": f"'{check.category}'",
-            "issue_count": check.name,
-            "checked_on": "current_timestamp()",
-            "notes": f"'{check.notes}'",
+            "check_name": F.lit(check.name),
+            "check_category": F.lit(check.category),
+            "issue_count": check.finding,
+            "notes": F.lit(check.notes),
         }
         for check in checks
     )
-    return rows_from(counts, entries)
+    return rows_from(rows, entries).withColumn("checked_on", F.current_timestamp())

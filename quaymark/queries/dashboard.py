@@ -1,4 +1,4 @@
-"""The cards, charts and tables of the dashboard."""
+"""The cards, charts and tables of the dashboard, and the reviews that follow from them."""
 
 from datetime import date
 
@@ -7,159 +7,285 @@ from pyspark.sql import DataFrame, SparkSession
 from quaymark.layers.star import Star
 from quaymark.measures import benchmarks, catalog
 from quaymark.measures.selection import Selection
-from quaymark.reports import delivery, executive, markets, orders, products
+from quaymark.reports import delivery, executive, markets, modes, orders, products, slicers
+from quaymark.reports.executive import YEARLY
 from quaymark.sources.warehouse import Warehouse
 
-YEARLY = Selection(("year",))
-
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the headline measures for every combination of the four slicers."""
-    cells = executive.dashboard(Star.from_folder(spark, data_dir))
+    """Store the headline measures for every combination of year, market, segment and mode.
+
+    Each slicer may also be left open, so every click on the dashboard finds its row ready.
+    """
+    cells = slicers.headline_cube(Star.from_folder(spark, data_dir))
     return Warehouse.fresh(spark, "dashboard").store("dashboard", cells)
 
 
 def measures_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 54 measures by year, region and segment. ``catalog.evaluate`` takes other selections."""
+    """All 54 business measures by year, region and segment.
+
+    ``catalog.evaluate`` and the ``measures`` command take any other grouping, filter or date role.
+    """
     by = ("year", "order_region", "customer_segment")
     selection = Selection(by, filters={catalog.STEP: ["Gross Sales"]})
     return catalog.evaluate(Star.from_folder(spark, data_dir), catalog.MEASURES, selection)
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every base measure over the whole star."""
+    """Every base measure over the whole star, in one row.
+
+    These are the cards of the summary page before any slicer is set.
+    """
     return executive.headlines(Star.from_folder(spark, data_dir))
 
 
 def sales_orders_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's sales and orders against the same month a year earlier."""
+    """Each month's sales and orders against the same month a year earlier.
+
+    Months without orders are listed too, so they show as gaps and shift no comparison.
+    """
     return executive.sales_and_orders_on_last_year(Star.from_folder(spark, data_dir))
 
 
 def kpi_yoy_badges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year-over-year change of the ten KPI cards."""
+    """The year-over-year change of the ten KPI cards.
+
+    Each row is the badge that tells whether a card's figure is rising or falling.
+    """
     return executive.yearly_badges(Star.from_folder(spark, data_dir))
 
 
 def sales_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-to-date and year-to-date sales on every day."""
+    """Month-to-date and year-to-date sales on every day of the calendar.
+
+    A day without orders carries the totals on, so the curve has no holes.
+    """
     return executive.daily_running_sales(Star.from_folder(spark, data_dir))
 
 
 def sales_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's gross sales and discounts as signed steps."""
+    """Each year's gross sales and discounts as signed steps.
+
+    A waterfall chart takes these rows as they are to show what discounts give away.
+    """
     return executive.waterfall(Star.from_folder(spark, data_dir))
 
 
+def sales_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's steps from gross sales to profit: discounts, unexplained amounts and costs.
+
+    The running total ends on the year's profit, so the chart accounts for every cent.
+    """
+    return executive.profit_bridge(Star.from_folder(spark, data_dir))
+
+
 def top_category_card(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's best-selling category and its share."""
+    """Each year's best-selling category, with its share of that year's sales and of all sales.
+
+    A high share means that revenue hangs on one category.
+    """
     cards = benchmarks.top_category(Star.from_folder(spark, data_dir), YEARLY)
     return cards.withColumnRenamed("share_within_group", "share_within_year")
 
 
 def top_segment_card(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segment with most customers in each year and market."""
-    return benchmarks.top_segment(Star.from_folder(spark, data_dir), Selection(("year", "market")))
+    """The segment with most customers in each year and market.
+
+    It counts customers and not revenue, so one large buyer cannot decide it.
+    """
+    return benchmarks.top_segment(Star.from_folder(spark, data_dir), YEARLY.across("market"))
 
 
 def weakest_region_otif(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's region with the lowest OTIF rate."""
+    """Each year's region with the lowest on-time-in-full rate.
+
+    Its order count comes along, because a small region can be last by chance.
+    """
     return benchmarks.weakest_region(Star.from_folder(spark, data_dir), YEARLY)
 
 
 def velocity_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's velocity of the five fastest categories and of the slowest."""
+    """Each year's mean velocity of the five fastest categories, and the slowest category.
+
+    The velocities are card texts such as ``12.50 Units/Day``.
+    """
     return benchmarks.velocity_cards(Star.from_folder(spark, data_dir), YEARLY)
 
 
 def late_rate_by_date_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly late rate by order date and by shipping date."""
+    """The monthly late rate by order date and by shipping date.
+
+    The first says whose orders were let down, the second when the warehouse fell behind.
+    """
     return delivery.late_rate_by_date_role(Star.from_folder(spark, data_dir))
 
 
 def otif_trend_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The OTIF rate of every year, quarter and month against the 85% target."""
+    """The on-time-in-full rate of every year, quarter and month against the 85% target.
+
+    An order that spans two months counts once in its quarter, so the levels can be drilled.
+    """
     return delivery.otif_trend(Star.from_folder(spark, data_dir))
 
 
 def late_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late rates by region and shipping mode, with totals."""
+    """Late rates by region and shipping mode, with totals.
+
+    A bad row points to a region and a bad column to a mode.
+    """
     return delivery.late_rate_matrix(Star.from_folder(spark, data_dir))
 
 
+def late_rate_change_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in the late rate, split into the modes' own rates and their mix.
+
+    It tells whether delivery really improved or volume merely moved to a more reliable mode.
+    """
+    return delivery.late_rate_change(Star.from_folder(spark, data_dir))
+
+
+def segment_late_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the segments' late rates lie apart in each quarter, and if by more than chance.
+
+    While they stay close, a remedy for one type of customer is wasted effort.
+    """
+    return delivery.late_rate_spread(Star.from_folder(spark, data_dir))
+
+
 def shipping_mode_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order share, margin, discount, delay and reliability of every mode."""
-    return delivery.mode_scorecard(Star.from_folder(spark, data_dir))
+    """Order share, margin, discount, delay and reliability of every mode.
+
+    An unreliable mode that earns well is one to repair, and one that does not is one to drop.
+    """
+    return modes.scorecard(Star.from_folder(spark, data_dir))
+
+
+def mode_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mode scorecard for every quarter.
+
+    It shows whether a mode keeps its reliability and margin as volume is steered towards it.
+    """
+    return modes.scorecard(Star.from_folder(spark, data_dir), YEARLY.across("quarter"))
 
 
 def promise_window_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mode's late and OTIF rates if it promised up to three days more."""
-    return delivery.promise_windows(Star.from_folder(spark, data_dir), extra_days=[0, 1, 2, 3])
+    """Each mode's late and on-time-in-full rates if it promised up to three days more.
+
+    It prices a renegotiated promise before anything in the operation changes.
+    """
+    return modes.promise_windows(Star.from_folder(spark, data_dir), extra_days=[0, 1, 2, 3])
+
+
+def achievable_promise_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mode and region, the shortest promise that 85% of past lines would have met.
+
+    This is the number of days to quote at checkout if operations stay as they are.
+    """
+    return modes.achievable_promises(Star.from_folder(spark, data_dir), delivery.OTIF_TARGET)
 
 
 def change_impact_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mode in the 90 days before and from 1 July 2018."""
-    return delivery.change_impact(Star.from_folder(spark, data_dir), date(2018, 7, 1))
+    """Each mode's reliability and margin in the 90 days before and from 1 July 2018.
+
+    A process change has worked if the delay fell and the margin did not.
+    """
+    return modes.change_impact(Star.from_folder(spark, data_dir), date(2018, 7, 1))
 
 
 def category_discount_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discount against margin for every category."""
+    """Discount against margin for every category.
+
+    One that ranks first in both is discounted most and earns least, and needs a policy review.
+    """
     return products.discount_against_margin(Star.from_folder(spark, data_dir))
 
 
 def category_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories ranked by sales and by velocity."""
+    """Categories ranked by sales and by velocity.
+
+    Where the two ranks differ, a category lives either on order value or on volume.
+    """
     return products.category_ranking(Star.from_folder(spark, data_dir))
 
 
 def category_velocity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly velocity of the five best-selling categories."""
+    """The monthly velocity of the five best-selling categories.
+
+    Months without sales show as 0, so a chart does not draw a line over them.
+    """
     return products.velocity_trend(Star.from_folder(spark, data_dir))
 
 
 def department_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales down the hierarchy of departments and categories."""
+    """Sales down the hierarchy of departments and categories.
+
+    Each row has its share of the level above, which is the size of its tile in a treemap.
+    """
     return products.hierarchy(Star.from_folder(spark, data_dir))
 
 
 def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returns and cancellations per year and category, by cause."""
+    """Returns and cancellations per year and category.
+
+    Cancellations, suspected fraud and refunds are counted apart, as their remedies differ.
+    """
     return products.return_rates(Star.from_folder(spark, data_dir))
 
 
 def region_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All regions ranked by sales in every year."""
+    """All regions ranked by sales in every year.
+
+    Regions that sold nothing are listed too, so a lost market does not simply vanish.
+    """
     return markets.region_ranking(Star.from_folder(spark, data_dir))
 
 
 def region_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regions ranked for a delivery review by late rate times orders."""
+    """Regions ranked for a delivery review by late rate times orders.
+
+    Only regions with at least the mean number of orders get a rank, since a fix there helps most.
+    """
     return markets.region_priority(Star.from_folder(spark, data_dir))
 
 
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, orders and customers per destination country."""
+    """Sales, orders and customers per destination country, for the map.
+
+    Lines of unknown destination form a row of their own, so the map adds up to all sales.
+    """
     return markets.country_totals(Star.from_folder(spark, data_dir))
 
 
 def segment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer share, sales and late rate per segment."""
+    """Customer share, sales and late rate per segment.
+
+    Similar late rates rule out the type of customer as a cause of lateness.
+    """
     return markets.segment_breakdown(Star.from_folder(spark, data_dir))
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store monthly sketches per market, and estimate orders and customers of any period."""
+    """Estimated orders and customers per market and month, quarter or year.
+
+    Monthly sketches are stored and then merged, so longer periods need no second pass over lines.
+    """
     sketches = markets.monthly_sketches(Star.from_folder(spark, data_dir))
     stored = Warehouse.fresh(spark, "sketches").store("market_sketches", sketches)
     return markets.distinct_estimates(stored)
 
 
 def order_drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders behind one selection: corporate customers in the Veldmark market in 2017."""
+    """The orders behind one selection: corporate customers in the Veldmark market in 2017.
+
+    It leads from a figure that looks wrong to the orders that make it up.
+    """
     selected = {"year": [2017], "market": ["Veldmark"], "customer_segment": ["Corporate"]}
     return orders.drill_through(Star.from_folder(spark, data_dir), selected)
 
 
 def order_fulfilment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each order was on time and in full, and if not, why."""
+    """Whether each order was on time and in full, and if not, why.
+
+    Late orders are a matter for logistics and incomplete ones for sales or stock.
+    """
     return orders.fulfilment_outcomes(Star.from_folder(spark, data_dir))

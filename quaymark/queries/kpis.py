@@ -4,91 +4,139 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaymark.layers.star import FACT_TABLE, Star
 from quaymark.plans import publish, stages
-from quaymark.reports import crosscheck, delivery, executive, orders, views
-from quaymark.reports.delivery import FIRST_CLASS, SECOND_CLASS
+from quaymark.reports import crosscheck, delivery, executive, modes, orders, views
+from quaymark.reports.modes import FIRST_CLASS, SECOND_CLASS
 from quaymark.sources.warehouse import Warehouse, read_table
 
 
 def kpi_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the star and its six views, and count the rows behind every name."""
-    publish.publish(spark, data_dir)
+    """Publish the star and its six views, and count the rows behind every name.
+
+    This is the last check before BI tools connect: an object that is missing or empty shows here.
+    """
+    publish.publish_folder(Warehouse.fresh(spark, "publish"), data_dir)
     return publish.checklist(spark)
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late and on-time rates and mean delay by month, market, region and mode."""
+    """Late and on-time rates and mean delay by month, market, region and mode.
+
+    It locates where lines miss their promise. Returned and cancelled lines are left out.
+    """
     return views.DELIVERY_PERFORMANCE.over(Star.from_folder(spark, data_dir))
 
 
 def otif_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each month's orders that were on time and in full."""
+    """The share of each month's orders that were on time and in full (OTIF).
+
+    Customers judge whole orders, so one late, returned or cancelled line fails its order.
+    """
     return views.OTIF.over(Star.from_folder(spark, data_dir))
 
 
 def shipping_cost_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, margin, discount and revenue per unit by month, mode and market."""
+    """Sales, margin, discount and revenue per unit by month, mode and market.
+
+    Freight is not recorded, so the margin of the kept lines shows what a mode costs.
+    """
     return views.SHIPPING_COST_EFFICIENCY.over(Star.from_folder(spark, data_dir))
 
 
 def product_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units per selling day and sales rank of every category in every month."""
+    """Units per selling day and sales rank of every category in every month.
+
+    Stock is not recorded, so velocity stands in for turnover. Only kept lines count.
+    """
     return views.PRODUCT_VELOCITY.over(Star.from_folder(spark, data_dir))
 
 
 def regional_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, sales, profit, lead time and late rate by destination and segment."""
+    """Orders, sales, profit, lead time and late rate by destination and segment.
+
+    It sets what a group of customers is worth beside how well their kept lines are served.
+    """
     return views.REGIONAL_PERFORMANCE.over(Star.from_folder(spark, data_dir))
 
 
 def bi_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the star as one flat table of order lines."""
+    """Write the star as one flat table of order lines.
+
+    It serves tools that cannot join. A line needs all four members and both days to be in it.
+    """
     lines = views.FLAT_EXPORT.over(Star.from_folder(spark, data_dir))
     return Warehouse.fresh(spark, "export").store("flat_export", lines)
 
 
 def top_categories_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's five best-selling categories."""
+    """Each month's five best-selling categories, from the velocity view.
+
+    Categories that tie for a place all stay, so a month can have more than five.
+    """
     return views.top_categories_per_month(Star.from_folder(spark, data_dir))
 
 
 def top_regional_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty best-selling groups of country and segment."""
+    """The twenty best-selling groups of country and segment, from the regional view.
+
+    These are the groups in which poor delivery puts most revenue at risk.
+    """
     return views.top_regional_sales(Star.from_folder(spark, data_dir))
 
 
 def monthly_executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, customers, leading category and growth in the latest six months."""
+    """Revenue, customers, order value, leading category and growth in the latest six months.
+
+    This is the one-page summary for management. Returns are included and reduce revenue.
+    """
     return executive.monthly_report(Star.from_folder(spark, data_dir))
 
 
 def measure_view_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four dashboard measures against the KPI views, month by month."""
+    """Four dashboard measures against the KPI views, month by month.
+
+    It explains why a dashboard card and a view can show different numbers under one name.
+    """
     return crosscheck.measures_against_views(Star.from_folder(spark, data_dir))
 
 
 def premium_mode_late_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The late rate of First and Second Class in every region."""
+    """The late rate of First and Second Class in every region.
+
+    A mode that is late everywhere has an unrealistic promise and not a regional problem.
+    """
     star = Star.from_folder(spark, data_dir)
     return delivery.late_rate_by_region(star, [FIRST_CLASS, SECOND_CLASS])
 
 
 def shipping_days_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promised against actual shipping days of Second Class."""
-    return delivery.days_distribution(Star.from_folder(spark, data_dir), SECOND_CLASS)
+    """Promised against actual shipping days of Second Class.
+
+    The spread shows whether the mode misses narrowly or by a long way.
+    """
+    return modes.days_distribution(Star.from_folder(spark, data_dir), SECOND_CLASS)
 
 
 def delivery_status_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each delivery status in Second Class."""
-    return delivery.status_share(Star.from_folder(spark, data_dir), SECOND_CLASS)
+    """The share of each delivery status in Second Class.
+
+    The source's status text is a second opinion on the late rate that the day counts give.
+    """
+    return modes.status_share(Star.from_folder(spark, data_dir), SECOND_CLASS)
 
 
 def mode_schedule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promised and actual shipping days of every mode."""
-    return delivery.schedule_summary(Star.from_folder(spark, data_dir))
+    """Promised and actual shipping days of every mode.
+
+    A mode whose mean exceeds its longest promise is late by design.
+    """
+    return modes.schedule_summary(Star.from_folder(spark, data_dir))
 
 
 def fact_layout_month_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact in the warehouse's layout and serve March 2017 from that copy."""
+    """Store the fact in the warehouse's layout and serve March 2017 from that copy.
+
+    The layout takes the place of indexes: reading one month opens no other month's files.
+    """
     fact = read_table(spark, data_dir, FACT_TABLE)
     copy = stages.import_fact(Warehouse.fresh(spark, "layout"), fact)
     return orders.month_by_day_and_place(Star.from_tables({FACT_TABLE: copy}), 2017, 3)

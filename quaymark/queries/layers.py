@@ -2,27 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaymark.layers import gold, silver
+from quaymark.layers import dimensions, gold, silver
 from quaymark.layers.dimensions import CUSTOMER, GEOGRAPHY, PRODUCT, SHIPPING_MODE, Dimension
 from quaymark.layers.star import Star
-from quaymark.operators.joins import stack
+from quaymark.operators.reshape import stack
 from quaymark.plans import rebuild, stages
 from quaymark.quality import integrity
 from quaymark.reports.views import OTIF
 from quaymark.session import run_together
 from quaymark.sources import export_archive, schemas
-from quaymark.sources.storage import checkpoint
 from quaymark.sources.warehouse import Warehouse, read_table
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every layer from the archived exports and count the rows of each table."""
+    """Rebuild every layer from the archived exports and count the rows of each table.
+
+    This is the whole path from CSV files to published views. It stops at the first failed check.
+    """
     warehouse = Warehouse.fresh(spark, "rebuild")
     return rebuild.rebuild(spark, _restore_exports(warehouse, data_dir), warehouse.root)
 
 
 def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a rebuild before its fact is written, resume it, and return the monthly OTIF view."""
+    """Stop a rebuild before its fact is written, resume it, and return the monthly OTIF view.
+
+    The second run skips the finished stages, and its figures are those of an undisturbed rebuild.
+    """
     warehouse = Warehouse.fresh(spark, "resume")
     source = _restore_exports(warehouse, data_dir)
     rebuild.run_stages(warehouse, source, until="dimensions")
@@ -31,7 +36,10 @@ def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived exports, as CSV files, into the all-text bronze table."""
+    """Load the archived exports, as CSV files, into the all-text bronze table.
+
+    Nothing is typed or trimmed, so no value can fail the load and every figure can be traced back.
+    """
     warehouse = Warehouse.fresh(spark, "bronze")
     records = export_archive.archived_records(read_table(spark, data_dir, "export_records"))
     source, expected = run_together(
@@ -42,32 +50,55 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the silver layer and return its clean lines."""
+    """Write the silver layer and return its clean lines.
+
+    Each line is there once, typed and flagged. Every other bronze row is accounted for.
+    """
     warehouse = Warehouse.fresh(spark, "silver")
     stages.build_silver(warehouse, read_table(spark, data_dir, "orders_raw"))
     return warehouse.read("orders_clean")
 
 
 def silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest raw version of every line."""
+    """The latest raw version of every line.
+
+    Exports repeat and correct lines, and counting each copy would inflate every total.
+    """
     return silver.latest_versions(read_table(spark, data_dir, "orders_raw"))
 
 
 def silver_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids, dates and numbers of every bronze row, typed."""
+    """The ids, dates and numbers of every bronze row, typed.
+
+    Text that cannot be read becomes null, so one bad value never stops a load.
+    """
     return silver.typed_values(read_table(spark, data_dir, "orders_raw"))
 
 
 def silver_standard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each raw spelling of a label becomes."""
+    """What each raw spelling of a label becomes.
+
+    Spellings that differ only in case or outer spaces would otherwise split a report's groups.
+    """
     return silver.label_spellings(read_table(spark, data_dir, "orders_raw"))
 
 
+def silver_remaining_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery statuses and shipping modes that remain after cleaning, with their lines.
+
+    A rare value here is a variant that standardising could not merge, or a new one at the source.
+    """
+    return silver.remaining_labels(_clean_lines(spark, data_dir))
+
+
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rows that cannot enter silver and list them with their reason."""
+    """Store the rows that cannot enter silver and list them with their reason.
+
+    The offending text comes along, so that the source can be asked to correct it.
+    """
     warehouse = Warehouse.fresh(spark, "quarantine")
     raw = read_table(spark, data_dir, "orders_raw")
-    undated = silver.unusable_rows(silver.latest_versions(raw))
+    undated = silver.undated_versions(silver.latest_versions(raw))
     stored = run_together(
         spark,
         lambda: warehouse.store("orders_excluded_no_dates", undated),
@@ -78,48 +109,82 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every bronze row goes on the way to silver."""
+    """Where every bronze row goes on the way to silver.
+
+    A row lacks an id, is superseded, lacks a date or becomes a clean line; none just disappears.
+    """
     return silver.row_accounting(read_table(spark, data_dir, "orders_raw"))
 
 
+def silver_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each month's net sales go on the way from bronze to silver.
+
+    It answers why the warehouse shows less revenue than a sum over the export does.
+    """
+    return silver.revenue_accounting(read_table(spark, data_dir, "orders_raw"))
+
+
 def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap-free calendar that covers every order and shipping date."""
+    """The calendar that covers every order and shipping date.
+
+    It has every day of whole years, because running totals and yearly comparisons need no gaps.
+    """
     return gold.calendar_for(_clean_lines(spark, data_dir)).days(spark)
 
 
 def dim_customer_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One member per customer, described by their latest line."""
+    """One member per customer, described by their latest line.
+
+    Customers move and change segment, and a second member would double their lines in a join.
+    """
     return _checked_dimension(spark, data_dir, CUSTOMER)
 
 
 def dim_product_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One member per product, described by its lowest-priced line."""
+    """One member per product, described by its lowest-priced line.
+
+    Prices and names change over time, so one version has to stand for the product.
+    """
     return _checked_dimension(spark, data_dir, PRODUCT)
 
 
 def dim_geography_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One member per destination."""
+    """One member per destination.
+
+    City names repeat across states, so it takes all five place columns to identify one.
+    """
     return GEOGRAPHY.build(_clean_lines(spark, data_dir))
 
 
 def dim_shipping_mode_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One member per standardised shipping mode."""
+    """One member per standardised shipping mode.
+
+    There is no list of allowed modes, so a new one appears in the reports by itself.
+    """
     return SHIPPING_MODE.build(_clean_lines(spark, data_dir))
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and products whose lines disagree on their attributes."""
-    lines = checkpoint(_clean_lines(spark, data_dir).select(*CUSTOMER.attributes, *PRODUCT.attributes))
-    return stack(CUSTOMER.conflicts(lines), PRODUCT.conflicts(lines))
+    """Customers and products whose lines disagree on their attributes.
+
+    For these the dimension had to choose one version, which may not fit all of their lines.
+    """
+    return dimensions.conflicts(_clean_lines(spark, data_dir))
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and validate the star, and return its fact under natural keys."""
+    """Write and validate the star, and return its fact under natural keys.
+
+    Reading the keys back through the stored dimensions shows that each line found its members.
+    """
     return Star.from_warehouse(_built_gold(spark, data_dir)).under_natural_keys()
 
 
 def gold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star and return its row parity, revenue parity and missing keys."""
+    """Build the star and return its row parity, revenue parity and missing keys.
+
+    Lines without a key stay in the fact but drop out of the KPI views, so their number matters.
+    """
     return _built_gold(spark, data_dir).read("validation")
 
 

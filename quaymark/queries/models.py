@@ -9,16 +9,25 @@ from quaymark.sources.warehouse import Warehouse
 
 
 def late_rate_driver_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What shipping mode, region and segment each add to lateness, the others being equal."""
+    """What shipping mode, region and segment each add to lateness, the others being equal.
+
+    It keeps a region from being blamed for the modes that its customers happen to choose.
+    """
     return effects.lateness_effects(Star.from_folder(spark, data_dir))
 
 
 def product_value_volume_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products split into a high-value and a high-volume group."""
+    """Products split into a high-value and a high-volume group.
+
+    The first lives on the value of each order and the second on the margin of each unit.
+    """
     return clusters.value_volume_clusters(Star.from_folder(spark, data_dir))
 
 
 def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of each 2018 line shipping late, learnt from the years before."""
+    """The chance of each 2018 line shipping late, learnt from the years before.
+
+    It uses only what is known at ordering, and replaces the source's unreliable risk label.
+    """
     warehouse, star = Warehouse.fresh(spark, "lateness"), Star.from_folder(spark, data_dir)
     return marts.forecast_lateness(warehouse, star, 2018).drop("baseline")

@@ -9,82 +9,138 @@ from quaymark.sources.warehouse import Warehouse, read_table, table_path
 
 
 def profile_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the 23 standing checks on bronze and store them as a log."""
+    """Run the 23 standing checks on bronze and store them as a log.
+
+    The stored log also says when each check ran and what a finding means for the later layers.
+    """
     warehouse = Warehouse.fresh(spark, "profile")
     stages.log_profile(warehouse, read_table(spark, data_dir, "orders_raw"))
     return warehouse.read("data_profiling_log").drop("checked_on", "notes")
 
 
 def bronze_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded, rejected and blank records of every export file."""
+    """Loaded, rejected and blank records of every export file.
+
+    It names the delivery to ask for again when rows are missing.
+    """
     return audits.export_accounting(read_table(spark, data_dir, "export_records"))
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored bronze schema, checked against the declared one, with nulls and blanks."""
+    """Every bronze column with its nulls and blanks.
+
+    The stored schema is first checked against the declared one, as fields bind by position.
+    """
     return audits.completeness(spark.read.parquet(table_path(data_dir, "orders_raw")))
 
 
 def duplicate_line_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line ids that bronze holds more than once."""
+    """Line ids that bronze holds more than once.
+
+    The line id is meant to be the key of the fact, and these are the rows that stand in the way.
+    """
     return audits.repeated_keys(read_table(spark, data_dir, "orders_raw"), ["order_item_id"])
 
 
 def duplicate_business_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze rows that repeat a line, order, customer, date and amount."""
+    """Bronze rows that repeat a line, order, customer, date and amount.
+
+    Such rows are the same sale exported twice, and not a correction.
+    """
     return audits.repeated_keys(read_table(spark, data_dir, "orders_raw"), audits.BUSINESS_KEY)
 
 
 def largest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten orders with most lines."""
+    """The ten orders with most lines.
+
+    They confirm that a row is a line of an order, which every count of orders has to respect.
+    """
     return audits.largest_orders(read_table(spark, data_dir, "orders_raw"))
 
 
 def malformed_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Misshapen date and number texts with their frequency."""
+    """Misshapen date and number texts with their frequency.
+
+    They become null in silver, so a frequent one is worth a fix at the source.
+    """
     return audits.malformed_values(read_table(spark, data_dir, "orders_raw"))
 
 
 def numeric_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranges of sales, quantity and price, with the mean and exact median sale."""
+    """Ranges of sales, quantity and price, with the mean and exact median sale.
+
+    A mean far from the median, or an impossible extreme, points to outliers.
+    """
     return audits.numeric_ranges(read_table(spark, data_dir, "orders_raw"))
 
 
 def categorical_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw spellings of the main labels with their frequency."""
+    """Raw spellings of the main labels with their frequency.
+
+    It shows how much standardising has to merge, and whether a region lies in two markets.
+    """
     return audits.categorical_values(read_table(spark, data_dir, "orders_raw"))
 
 
 def shipped_before_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze rows that ship before they are ordered."""
+    """Bronze rows that ship before they are ordered.
+
+    One of their two dates must be wrong, though both are readable and so get loaded.
+    """
     return audits.shipped_before_ordered(read_table(spark, data_dir, "orders_raw"))
 
 
 def risk_label_vs_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source's late-risk label against the shipping days."""
+    """The source's late-risk label against the shipping days.
+
+    The late rows under label 0 are the reason why no KPI uses that label.
+    """
     return audits.risk_label_vs_outcome(read_table(spark, data_dir, "orders_raw"))
 
 
 def delivery_status_vs_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-table of the three signs of lateness."""
+    """A cross-table of the three signs of lateness: status text, risk label and day counts.
+
+    Two signs that agree with each other expose the third.
+    """
     return audits.lateness_signs(read_table(spark, data_dir, "orders_raw"))
 
 
 def sales_formula_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which price formula explains the reported amounts."""
+    """Which price formula explains the reported amounts.
+
+    It settles whether the column ``sales`` is before or after discount, and so what revenue is.
+    """
     return audits.sales_formulas(read_table(spark, data_dir, "orders_raw"))
 
 
+def unexplained_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows whose net amount is not price times quantity less the discount.
+
+    Amounts are loaded as reported, so this is the list for accounting to take up with the source.
+    """
+    return audits.unexplained_totals(read_table(spark, data_dir, "orders_raw"))
+
+
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct values of every bronze column."""
+    """Estimated distinct values of every bronze column.
+
+    It tells keys from labels and constants in one scan, where exact counts would need 53 shuffles.
+    """
     return estimates.column_cardinality(read_table(spark, data_dir, "orders_raw"))
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tails of sales, quantity and price."""
+    """Estimated median, quartiles and tails of sales, quantity and price.
+
+    They show how extreme the extremes are, without sorting the table.
+    """
     return estimates.quantiles(read_table(spark, data_dir, "orders_raw"))
 
 
 def star_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the stored star's primary, unique and foreign keys."""
+    """Violations of the stored star's primary, unique and foreign keys.
+
+    Files enforce no keys, and a broken one makes joins drop or double lines without an error.
+    """
     return integrity.constraint_violations(Star.from_folder(spark, data_dir))

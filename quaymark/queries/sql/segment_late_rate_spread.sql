@@ -1,0 +1,15 @@
+WITH lines AS (
+    SELECT year, quarter(order_date)::INT AS quarter, customer_segment, is_late_delivery::INT AS late,
+           avg(late) OVER (PARTITION BY year, quarter(order_date)) AS overall
+    FROM {{star_lines}}
+    WHERE kept AND year IS NOT NULL
+), segments AS (
+    SELECT year, quarter, customer_segment, overall, count(*) AS items, avg(late) AS rate
+    FROM lines
+    GROUP BY ALL
+)
+SELECT year, quarter, count(*) AS compared_groups, overall AS late_delivery_rate,
+       min(rate) AS lowest_rate, max(rate) AS highest_rate, max(rate) - min(rate) AS spread,
+       sum(items * (rate - overall) ** 2 / nullif(overall * (1 - overall), 0)) AS chi_square
+FROM segments
+GROUP BY year, quarter, overall

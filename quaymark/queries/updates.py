@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymark.layers import changes, gold, silver
-from quaymark.layers.dimensions import CUSTOMER, PRODUCT, SHIPPING_MODE
+from quaymark.layers import silver
+from quaymark.layers.dimensions import CUSTOMER
 from quaymark.layers.star import Star
-from quaymark.operators.joins import lookup, replace_rows
 from quaymark.plans import marts, merge, stages
 from quaymark.session import run_together
 from quaymark.sources.storage import new_workspace
@@ -15,31 +14,50 @@ from quaymark.streaming.ingest import BronzeIngest, SilverUpsert
 from quaymark.streaming.monitors import DailyLateRate, OrderTracker, QualityMonitor
 from quaymark.streaming.replay import replay_exports, replay_feed
 
+MERGED_COLUMNS = (
+    "order_id",
+    "customer_id",
+    "product_id",
+    "shipping_mode",
+    "order_date_key",
+    "shipping_date_key",
+    "net_sales",
+    "order_quantity",
+    "shipping_delay_days",
+    "is_late_delivery",
+    "is_return_or_cancellation",
+    "order_status",
+)
+
 
 def fact_merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into a copy of the star and say what became of every line."""
+    """Merge the feed into a copy of the star and say what became of every line.
+
+    Only the months that change are rewritten and stored keys stay, so no rebuild is needed.
+    """
     warehouse = Warehouse.fresh(spark, "merge")
     stages.import_star(warehouse, Star.from_folder(spark, data_dir))
     merge.merge_feed(warehouse, read_table(spark, data_dir, "order_feed"))
-    lines = Star.from_warehouse(warehouse).under_natural_keys([CUSTOMER, PRODUCT, SHIPPING_MODE])
-    return lookup(lines, warehouse.read("line_changes"), ["order_item_id"]).selectExpr(
-        "order_item_id",
-        "nvl(merge_action, 'untouched') AS merge_action",
-        *("order_id", "customer_id", "product_id", "shipping_mode"),
-        *("order_date_key", "shipping_date_key", "net_sales", "order_quantity"),
-        *("shipping_delay_days", "is_late_delivery", "is_return_or_cancellation", "order_status"),
-    )
+    lines = Star.from_warehouse(warehouse).lines(*MERGED_COLUMNS)
+    labelled = merge.with_merge_action(warehouse, lines)
+    return labelled.select("order_item_id", "merge_action", *MERGED_COLUMNS)
 
 
 def customer_upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert a copy of the customer dimension from the feed, under stable keys."""
+    """Upsert a copy of the customer dimension from the feed.
+
+    Changed attributes are overwritten under the same key, so the fact need not be touched.
+    """
     warehouse = Warehouse.fresh(spark, "customers")
     warehouse.write(CUSTOMER.table, read_table(spark, data_dir, CUSTOMER.table))
     return merge.upsert_customers(warehouse, read_table(spark, data_dir, "order_feed"))
 
 
 def otif_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the monthly OTIF table, then restate only the months that the feed touches."""
+    """Store the monthly on-time-in-full table, then restate only the months that the feed touches.
+
+    The flag ``restated`` tells readers which published figures may have moved.
+    """
     warehouse, star = Warehouse.fresh(spark, "otif"), Star.from_folder(spark, data_dir)
     feed = read_table(spark, data_dir, "order_feed")
     lines, _ = run_together(
@@ -47,44 +65,56 @@ def otif_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: warehouse.store("feed_lines", silver.newest_messages(feed)),
         lambda: marts.store_otif(warehouse, star),
     )
-    months = changes.touched_months(changes.line_changes(star.fact, lines))
-    merged = replace_rows(star.fact.drop(MONTH), gold.build_fact(lines), "order_item_id")
-    marts.restate_otif(warehouse, star.with_fact(merged), months)
+    months = marts.refresh_otif(warehouse, star, lines)
     stored = warehouse.read("otif_monthly")
     return stored.withColumn("restated", F.col(MONTH).isin(months)).drop(MONTH)
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after the archived exports have arrived as a stream of files."""
+    """Bronze after the archived exports have arrived as a stream of files.
+
+    Each file is appended once, with its name, however often the job is restarted.
+    """
     job = BronzeIngest(spark, new_workspace(spark, "bronze-stream"))
     replay_exports(job, read_table(spark, data_dir, "export_records"))
     return job.result()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest usable version of every line after the feed has arrived as a stream."""
+    """The newest usable version of every line after the feed has arrived as a stream.
+
+    An older version that arrives late never overwrites a newer one.
+    """
     job = SilverUpsert(spark, new_workspace(spark, "silver-stream"))
     replay_feed(job, read_table(spark, data_dir, "order_feed"))
-    job.lines.compact()
     return job.result()
 
 
 def stream_daily_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late shipment reports per day and mode after the feed has arrived as a stream."""
+    """Late shipment reports per day and mode after the feed has arrived as a stream.
+
+    It warns of a slipping mode long before the warehouse is loaded. Repeats count once.
+    """
     job = DailyLateRate(spark, new_workspace(spark, "late-rate-stream"))
     replay_feed(job, read_table(spark, data_dir, "order_feed"))
     return job.result()
 
 
 def stream_order_otif(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The OTIF state of every order after the feed has arrived as a stream."""
+    """The on-time-in-full state of every order after the feed has arrived as a stream.
+
+    Orders that are still open are the ones that can yet be saved.
+    """
     job = OrderTracker(spark, new_workspace(spark, "order-stream"))
     replay_feed(job, read_table(spark, data_dir, "order_feed"))
     return job.result()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily quality log after the feed has arrived as a stream."""
+    """The daily quality log after the feed has arrived as a stream.
+
+    A jump in one count dates the change at the source that caused it.
+    """
     job = QualityMonitor(spark, new_workspace(spark, "quality-stream"))
     replay_feed(job, read_table(spark, data_dir, "order_feed"))
     return job.result()

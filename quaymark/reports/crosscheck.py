@@ -4,57 +4,65 @@ The views leave out returns and lines without a matching dimension row, and the
 This report shows for each month whether that makes a visible difference.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quaymark.functions import named
-from quaymark.functions.arithmetic import MONEY_TOTAL, percentage, rounded_quotient
+from quaymark.functions.aggregates import rounded_mean
+from quaymark.functions.arithmetic import MONEY_TOTAL, percentage
 from quaymark.layers.dimensions import CUSTOMER, GEOGRAPHY, SHIPPING_MODE
-from quaymark.layers.star import IS_KEPT, Star
-from quaymark.measures.totals import FAILS_OTIF
+from quaymark.layers.star import Star, is_kept
+from quaymark.measures import totals
 from quaymark.operators.joins import lookup
 from quaymark.operators.reshape import rows_from
 from quaymark.reports.views import OTIF
 
-# For each line-level metric: what a line adds to its dividend and divisor, and the view's lines.
-_BY_MODE = f"{IS_KEPT} AND has_geography AND has_shipping_mode"
-_LINE_METRICS = {
-    "late_delivery_rate": (f"int({IS_KEPT} AND is_late_delivery)", f"int({IS_KEPT})", _BY_MODE),
-    "profit_margin": ("profit_per_order", "net_sales", _BY_MODE),
-    "avg_lead_time": (
-        "days_shipping_actual",
-        "int(days_shipping_actual IS NOT NULL)",
-        f"{IS_KEPT} AND has_geography AND has_customer",
-    ),
-}
-_MONTH = ["year", "month_num"]
+METRICS = ("late_delivery_rate", "profit_margin", "otif_rate", "avg_lead_time")
+MONTH = ["year", "month_num"]
 
 
 def measures_against_views(star: Star) -> DataFrame:
-    """Four rows per month, each with a ``measure_value``, a ``view_value`` and whether they agree."""
-    lines = star.lines(*_MONTH)
-    orders = lines.groupBy(*_MONTH, "order_id").agg(*named(failed=f"any({FAILS_OTIF})"))
-    otif = orders.groupBy(*_MONTH).agg(*named(otif=percentage("count_if(NOT failed)", "count(*)")))
-    months = _line_sums(star, lines).join(otif, _MONTH).join(OTIF.over(star), _MONTH)
-
-    metrics = [{"metric": "'otif_rate'", "measure_value": "otif", "view_value": "otif_rate_pct"}]
-    for name in _LINE_METRICS:
-        divide = rounded_quotient if name == "avg_lead_time" else percentage
-        measure = divide(f"{name}_dividend", f"{name}_divisor", MONEY_TOTAL)
-        if divide is percentage:
-            measure = f"IF({name}_divisor <> 0, {measure}, 0)"
-        view = divide(f"{name}_view_dividend", f"{name}_view_divisor", MONEY_TOTAL)
-        metrics.append({"metric": f"'{name}'", "measure_value": measure, "view_value": view})
-    compared = rows_from(months, metrics, keep=_MONTH)
-    return compared.selectExpr("*", "measure_value <=> view_value AS agrees")
-
-
-def _line_sums(star: Star, lines: DataFrame) -> DataFrame:
+    """Four rows per month: a metric's ``measure_value``, its ``view_value`` and if they agree."""
+    months = _as_measures(star).alias("measures").join(_as_views(star).alias("views"), MONTH)
+    metrics = (
+        {"metric": F.lit(name), "measure_value": f"measures.{name}", "view_value": f"views.{name}"}
+        for name in METRICS
+    )
+    compared = rows_from(months, metrics, keep=MONTH)
+    return compared.withColumn("agrees", F.equal_null("measure_value", "view_value"))
+
+
+def _as_measures(star: Star) -> DataFrame:
+    def on_card(part: Column, whole: Column) -> Column:
+        return F.when(whole != 0, percentage(part, whole, MONEY_TOTAL)).otherwise(0)
+
+    return totals.summarise(
+        star.lines(*MONTH),
+        MONTH,
+        late_delivery_rate=on_card(totals.late_order_items(), totals.kept_items()),
+        profit_margin=on_card(totals.total_profit(), totals.total_sales()),
+        otif_rate=on_card(totals.otif_orders(), totals.total_orders()),
+        avg_lead_time=rounded_mean("days_shipping_actual"),
+    )
+
+
+def _as_views(star: Star) -> DataFrame:
+    """The OTIF view is monthly already. The other formulas are applied to their view's lines."""
+    lines = star.lines(*MONTH)
     for dimension in (GEOGRAPHY, SHIPPING_MODE, CUSTOMER):
-        keys = star.table(dimension.table).selectExpr(dimension.key, f"true AS has_{dimension.entity}")
-        lines = lookup(lines, keys, [dimension.key], spread_by="order_item_id")
-    sums = {}
-    for name, (dividend, divisor, in_view) in _LINE_METRICS.items():
-        for role, value in (("dividend", dividend), ("divisor", divisor)):
-            sums[f"{name}_{role}"] = f"sum({value})"
-            sums[f"{name}_view_{role}"] = f"sum({value}) FILTER (WHERE {in_view})"
-    return lines.groupBy(*_MONTH).agg(*named(**sums))
+        found = F.lit(True).alias(f"has_{dimension.entity}")
+        members = star.table(dimension.table).select(dimension.key, found)
+        lines = lookup(lines, members, [dimension.key], spread_by="order_item_id")
+    in_mode_views = is_kept() & lines.has_geography & lines.has_shipping_mode
+    in_regional_view = is_kept() & lines.has_geography & lines.has_customer
+
+    late, items = F.count_if(in_mode_views & lines.is_late_delivery), F.count_if(in_mode_views)
+    profit = F.sum(F.when(in_mode_views, lines.profit_per_order))
+    sales = F.sum(F.when(in_mode_views, lines.net_sales))
+    figures = named(
+        late_delivery_rate=percentage(late, items),
+        profit_margin=percentage(profit, sales, MONEY_TOTAL),
+        avg_lead_time=rounded_mean(F.when(in_regional_view, lines.days_shipping_actual)),
+    )
+    otif = OTIF.over(star).withColumnRenamed("otif_rate_pct", "otif_rate")
+    return lines.groupBy(*MONTH).agg(*figures).join(otif, MONTH)

@@ -1,178 +1,167 @@
-"""Delivery performance: where, when and under which shipping mode lines and orders run late."""
+"""Delivery performance: where and when lines and orders run late."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymark.functions import named
-from quaymark.functions.arithmetic import percentage, ratio, rounded_mean
-from quaymark.functions.dates import Calendar, calendar_attributes, key_of
-from quaymark.layers.star import DATE_KEYS, IS_KEPT, Star
-from quaymark.measures.totals import summarise
-from quaymark.operators.reshape import rows_from
-
-STANDARD_CLASS, SECOND_CLASS, FIRST_CLASS, SAME_DAY = MAIN_MODES = (
-    "Standard Class",
-    "Second Class",
-    "First Class",
-    "Same Day",
-)
+from quaymark.functions.arithmetic import percentage, ratio
+from quaymark.functions.dates import month_of, year_of
+from quaymark.layers.star import DATE_KEYS, Star
+from quaymark.measures.totals import FAILS_OTIF
+from quaymark.operators.reshape import stack
+from quaymark.operators.subtotals import entity_subtotals
+from quaymark.reports.modes import MAIN_MODES
+
+# The share of orders that the industry expects to be on time and in full.
 OTIF_TARGET = 0.85
 
 
 def late_rate_by_region(star: Star, modes: Sequence[str]) -> DataFrame:
     """The late rate of some modes in every region, to tell a mode's fault from a region's."""
-    lines = star.kept().lines("order_region", "shipping_mode", matched=True)
-    groups = lines.where(F.col("shipping_mode").isin(*modes)).groupBy("order_region", "shipping_mode")
-    late = "count_if(is_late_delivery)"
-    return groups.agg(
-        *named(
-            total_order_items="count(*)",
-            total_late_orders=late,
-            late_delivery_rate_pct=percentage(late, "count(*)"),
+    items, late = F.count("*"), F.count_if("is_late_delivery")
+    return (
+        star.kept()
+        .lines("order_region", "shipping_mode", matched=True)
+        .where(F.col("shipping_mode").isin(*modes))
+        .groupBy("order_region", "shipping_mode")
+        .agg(
+            items.alias("total_order_items"),
+            late.alias("total_late_orders"),
+            percentage(late, items).alias("late_delivery_rate_pct"),
         )
     )
 
 
-def days_distribution(star: Star, mode: str) -> DataFrame:
-    """How a mode's lines spread over promised and actual shipping days."""
-    return _count_in_mode(star, mode, "days_shipping_scheduled", "days_shipping_actual")
-
-
-def status_share(star: Star, mode: str) -> DataFrame:
-    """The share of each delivery status among a mode's lines."""
-    share = percentage("row_count", "sum(row_count) OVER (PARTITION BY shipping_mode)")
-    return _count_in_mode(star, mode, "delivery_status").selectExpr("*", f"{share} AS pct_of_mode")
+def late_rate_matrix(star: Star) -> DataFrame:
+    """Late rates by region and main mode. The totals are rates over lines, not means of cells."""
 
+    def late_rate(is_chosen: Column) -> Column:
+        late, items = (F.sum(F.when(is_chosen, F.col(name))) for name in ("late", "items"))
+        return ratio(late, items)
 
-def schedule_summary(star: Star) -> DataFrame:
-    """Each mode's promised days beside the days that it takes."""
-    modes = star.kept().lines("shipping_mode", matched=True).groupBy("shipping_mode")
-    return modes.agg(
-        *named(
-            min_scheduled="min(days_shipping_scheduled)",
-            max_scheduled="max(days_shipping_scheduled)",
-            avg_scheduled=rounded_mean("days_shipping_scheduled"),
-            avg_actual=rounded_mean("days_shipping_actual"),
-        )
-    )
+    rates = {
+        mode.lower().replace(" ", "_"): late_rate(F.col("shipping_mode") == mode)
+        for mode in MAIN_MODES
+    }
+    rates["all_modes"] = late_rate(F.lit(True))
+    cells = _late_counts(star, "order_region", "shipping_mode")
+    regions = cells.groupBy("order_region").agg(*named(is_total=F.lit(False), **rates))
+    total = cells.agg(*named(is_total=F.lit(True), **rates))
+    return stack(regions, total).select("is_total", "order_region", *rates)
 
 
 def late_rate_by_date_role(star: Star) -> DataFrame:
     """Every month's late rate among the lines ordered in it and among those shipped in it."""
-    roles = ({"role": f"'{role}'", "day_key": key} for role, key in DATE_KEYS.items())
-    day, month = calendar_attributes("day_key"), ["year", "month_num"]
-    dated = rows_from(star.kept().fact, roles, keep=["is_late_delivery"])
-    counts, columns = {}, []
+    counts, columns = [], []
     for role, verb in (("order_date", "ordered"), ("shipping_date", "shipped")):
+        in_role = F.col("role") == DATE_KEYS[role]
         items, late = f"{verb}_items", f"{verb}_late_items"
-        counts[items] = f"count_if(role = '{role}')"
-        counts[late] = f"count_if(role = '{role}' AND is_late_delivery)"
-        columns += [f"nvl({name}, 0) AS {name}" for name in (items, late)]
-        columns.append(f"{ratio(late, items)} AS late_rate_by_{role}")
+        counts.append(F.count_if(in_role).alias(items))
+        counts.append(F.count_if(in_role & F.col("is_late_delivery")).alias(late))
+        columns += [F.zeroifnull(items).alias(items), F.zeroifnull(late).alias(late)]
+        columns.append(ratio(late, items).alias(f"late_rate_by_{role}"))
     totals = (
-        dated.where(star.calendar.covers("day_key"))
-        .groupBy(*named(year=day["year"], month_num=day["month_num"]))
-        .agg(*named(**counts))
+        star.kept()
+        .fact.unpivot("is_late_delivery", list(DATE_KEYS.values()), "role", "day")
+        .where(star.calendar.covers("day"))
+        .groupBy(*named(year=year_of("day"), month_num=month_of("day")))
+        .agg(*counts)
     )
     months = star.calendar.months(totals.sparkSession)
-    return months.join(totals, month, "left").selectExpr(*month, *columns)
+    return months.join(totals, months.columns, "left").select(*months.columns, *columns)
 
 
 def otif_trend(star: Star, target: float = OTIF_TARGET) -> DataFrame:
     """The OTIF rate of every year, quarter and month against a target."""
     levels = ("year", "quarter", "month_num")
-    figures = ("total_orders", "otif_orders", "otif_rate")
-    periods = summarise(star.lines(*levels), levels, figures, [levels[:1], levels[:2], levels])
-    kind = "CASE WHEN by_month_num THEN 'month' WHEN by_quarter THEN 'quarter' ELSE 'year' END"
-    return periods.withColumn("target_rate", F.lit(float(target))).selectExpr(
-        f"{kind} AS period_type",
-        "make_date(year, coalesce(month_num, quarter * 3 - 2, 1), 1) AS period_start",
-        *figures,
-        "target_rate",
-        "otif_rate - target_rate AS gap_to_target",
-        "otif_rate >= target_rate AS meets_target",
+    periods = entity_subtotals(
+        star.lines(*levels),
+        "order_id",
+        by=levels,
+        groupings=[levels[:1], levels[:2], levels],
+        sums={"failed_items": F.expr(FAILS_OTIF).cast("int")},
+        counts={"total_orders": F.lit(True), "otif_orders": F.col("failed_items") == 0},
     )
-
-
-def late_rate_matrix(star: Star) -> DataFrame:
-    """Late rates by region and main mode. The totals are rates over lines, not means of cells."""
-    columns = {mode.lower().replace(" ", "_"): f"shipping_mode = '{mode}'" for mode in MAIN_MODES}
-    rates = {
-        name: ratio(f"sum(late) FILTER (WHERE {chosen})", f"sum(items) FILTER (WHERE {chosen})")
-        for name, chosen in {**columns, "all_modes": "true"}.items()
-    }
-    return (
-        star.kept()
-        .lines("order_region", "shipping_mode")
-        .groupBy("order_region", "shipping_mode")
-        .agg(*named(items="count(*)", late="count_if(is_late_delivery)"))
-        .rollup("order_region")
-        .agg(*named(is_total="grouping(order_region) = 1", **rates))
-        .select("is_total", "order_region", *rates)
+    kind = F.when(periods.by_month_num, "month").when(periods.by_quarter, "quarter")
+    first_month = F.coalesce(periods.month_num, periods.quarter * 3 - 2, F.lit(1))
+    rate = ratio("otif_orders", "total_orders")
+    return periods.select(
+        kind.otherwise("year").alias("period_type"),
+        F.make_date("year", first_month, F.lit(1)).alias("period_start"),
+        "total_orders",
+        "otif_orders",
+        rate.alias("otif_rate"),
+        F.lit(float(target)).alias("target_rate"),
+        (rate - target).alias("gap_to_target"),
+        (rate >= target).alias("meets_target"),
     )
 
 
-def mode_scorecard(star: Star) -> DataFrame:
-    """Shipping modes side by side: share of orders, margin, discount, delay and reliability."""
-    figures = (
-        *("total_sales", "profit_margin", "avg_discount"),
-        *("avg_shipping_delay_days", "late_delivery_rate", "otif_rate"),
+def late_rate_change(star: Star, attribute: str = "shipping_mode") -> DataFrame:
+    """Split each year's change in the late rate among the values of an attribute.
+
+    A value's ``rate_effect`` comes from its own late rate moving, and its ``mix_effect`` from its
+    share of the kept lines moving. Each holds the other figure at the mean of the two years, so a
+    year's effects add up to its change exactly. A value without lines in one of the years is given
+    the rate of the other. Years that have no lines, or follow one without, are left out.
+    """
+    in_years = (
+        _late_counts(star, "year", attribute)
+        .withColumn("is_prior", F.explode(F.lit([False, True])))
+        .groupBy((F.col("year") + F.col("is_prior").cast("int")).alias("year"), attribute)
+        .pivot("is_prior", [False, True])
+        .agg(*named(items=F.sum("items"), late=F.sum("late")))
+        .toDF("year", attribute, "items", "late", "prior_items", "prior_late")
     )
-    by = ["shipping_mode"]
-    modes = summarise(star.lines(*by), by, ["total_orders", *figures], groupings=[by, []])
-    share = f"{ratio('total_orders', 'all_orders')} AS order_share"
-    return (
-        modes.selectExpr("*", "max(total_orders) OVER () AS all_orders")
-        .where("by_shipping_mode")
-        .selectExpr(*by, "total_orders", share, *figures)
+    whole_year = Window.partitionBy("year")
+    share, prior_share = (
+        F.zeroifnull(items) / F.sum(items).over(whole_year) for items in ("items", "prior_items")
+    )
+    rate, prior_rate = F.col("late") / F.col("items"), F.col("prior_late") / F.col("prior_items")
+    both = in_years.select(
+        "year",
+        attribute,
+        *named(line_share=share, prior_line_share=prior_share),
+        *named(late_rate=rate, prior_late_rate=prior_rate),
+    ).dropna(subset=["line_share", "prior_line_share"])
+
+    now = F.coalesce(both.late_rate, both.prior_late_rate)
+    before = F.coalesce(both.prior_late_rate, both.late_rate)
+    return both.withColumns(
+        {
+            "rate_effect": (now - before) * (both.line_share + both.prior_line_share) / 2,
+            "mix_effect": (both.line_share - both.prior_line_share) * (now + before) / 2,
+        }
     )
 
 
-def promise_windows(star: Star, extra_days: Sequence[int]) -> DataFrame:
-    """What each mode's late and OTIF rates would be if it promised some days more."""
-    windows = dict(enumerate(sorted({int(days) for days in extra_days})))
-    misses = {
-        f"misses_{n}": f"count_if({IS_KEPT} AND shipping_delay_days > {days})"
-        for n, days in windows.items()
-    }
-    orders = (
-        star.lines("shipping_mode")
-        .groupBy("shipping_mode", "order_id")
-        .agg(*named(kept=f"count_if({IS_KEPT})", in_full=f"every({IS_KEPT})", **misses))
-    )
-    scenarios = ({"extra_days": str(days), "misses": f"misses_{n}"} for n, days in windows.items())
+def late_rate_spread(star: Star, attribute: str = "customer_segment") -> DataFrame:
+    """For each quarter, how far the late rates of an attribute's values lie apart.
+
+    ``spread`` is the highest rate less the lowest. Small groups stray by chance, so Pearson's
+    ``chi_square`` is given too: it stays near ``compared_groups - 1`` while lines of all values are
+    equally likely to be late, and is null if all lines of the quarter fared alike.
+    """
+    items, late = F.col("items"), F.col("late")
+    rate, overall = late / items, F.sum(late) / F.sum(items)
+    squared_deviations = F.greatest(F.sum(late * rate) - F.sum(late) * overall, F.lit(0.0))
     return (
-        rows_from(orders, scenarios, keep=["shipping_mode", "kept", "in_full"])
-        .groupBy("shipping_mode", "extra_days")
+        _late_counts(star, "year", "quarter", attribute)
+        .groupBy("year", "quarter")
         .agg(
-            *named(
-                kept_items="sum(kept)",
-                late_items="sum(misses)",
-                late_delivery_rate=ratio("sum(misses)", "sum(kept)"),
-                total_orders="count(*)",
-                otif_rate=ratio("count_if(in_full AND misses = 0)", "count(*)"),
-            )
+            F.count("*").alias("compared_groups"),
+            overall.alias("late_delivery_rate"),
+            F.min(rate).alias("lowest_rate"),
+            F.max(rate).alias("highest_rate"),
+            (F.max(rate) - F.min(rate)).alias("spread"),
+            F.try_divide(squared_deviations, overall * (1 - overall)).alias("chi_square"),
         )
     )
 
 
-def change_impact(star: Star, change_day: date, days: int = 90) -> DataFrame:
-    """Each mode's reliability and margin in the days before a change and in those starting with it."""
-    first, last = change_day - timedelta(days), change_day + timedelta(days - 1)
-    lines = star.ordered_between(first, last).lines("shipping_mode")
-    phased = lines.where(Calendar(first.year, last.year).covers("order_date_key")).selectExpr(
-        "*", f"IF(order_date_key < {key_of(change_day)}, 'before', 'after') AS phase"
-    )
-    figures = (
-        *("total_orders", "otif_rate", "late_delivery_rate"),
-        *("avg_shipping_delay_days", "profit_margin"),
-    )
-    return summarise(phased, ["shipping_mode", "phase"], figures)
-
-
-def _count_in_mode(star: Star, mode: str, *by: str) -> DataFrame:
-    lines = star.kept().lines("shipping_mode", matched=True).where(F.col("shipping_mode") == mode)
-    return lines.groupBy("shipping_mode", *by).agg(*named(row_count="count(*)"))
+def _late_counts(star: Star, *by: str) -> DataFrame:
+    """The kept lines of each group (``items``) and the ``late`` ones among them."""
+    groups = star.kept().lines(*by).groupBy(*by)
+    return groups.agg(*named(items=F.count("*"), late=F.count_if("is_late_delivery")))

@@ -1,119 +1,112 @@
 """The executive summary: headline figures and how they move over time."""
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymark.functions import named
 from quaymark.functions.arithmetic import MONEY_TOTAL, growth, percentage, rounded_quotient
 from quaymark.layers.star import Star
-from quaymark.measures import catalog, periods
+from quaymark.measures import catalog, periods, totals
 from quaymark.measures.selection import Selection
-from quaymark.measures.totals import summarise
-from quaymark.operators.joins import side_by_side
-from quaymark.operators.ranking import over
-from quaymark.operators.reshape import rows_from
+from quaymark.operators.ranking import first_per_key
+from quaymark.operators.reshape import side_by_side
 
 HEADLINES = (
-    *("total_sales", "total_profit", "total_units_sold"),
-    *("total_order_items", "total_orders", "total_customers"),
-    *("total_countries", "total_markets", "total_departments", "active_categories"),
-    *("avg_lead_time_days", "avg_shipping_delay_days", "avg_discount"),
-    *("profit_margin", "avg_revenue_per_unit"),
-    *("late_order_items", "late_delivery_rate", "on_time_delivery_rate"),
-    *("return_count", "return_rate", "otif_orders", "otif_rate"),
-)
-SLICERS = ("year", "market", "customer_segment", "shipping_mode")
-DASHBOARD_MEASURES = (
-    *("total_sales", "total_profit", "total_order_items", "total_orders", "total_customers"),
-    *("profit_margin", "late_delivery_rate", "otif_rate"),
+    "total_sales",
+    "total_profit",
+    "total_units_sold",
+    "total_order_items",
+    "total_orders",
+    "total_customers",
+    "total_countries",
+    "total_markets",
+    "total_departments",
+    "active_categories",
+    "avg_lead_time_days",
+    "avg_shipping_delay_days",
+    "avg_discount",
+    "profit_margin",
+    "avg_revenue_per_unit",
+    "late_order_items",
+    "late_delivery_rate",
+    "on_time_delivery_rate",
+    "return_count",
+    "return_rate",
+    "otif_orders",
+    "otif_rate",
 )
-_YEAR_BEFORE = "year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+YEARLY = Selection(("year",))
+MONTH = ["year", "month_num"]
 
 
 def headlines(star: Star) -> DataFrame:
     """One row with every base measure over the whole star."""
     everything = Selection()
-    members = [catalog.member_counts(star, everything, d) for d in catalog.MEMBER_COUNTS]
-    counted = {name for counts in members for name in counts.columns}
-    totals = everything.totals(star, *(name for name in HEADLINES if name not in counted))
-    return side_by_side(totals, *members).select(*HEADLINES)
-
-
-def dashboard(star: Star) -> DataFrame:
-    """The headline measures for every combination of slicers, each either set or left open."""
-    groupings = [chosen for n in range(len(SLICERS) + 1) for chosen in combinations(SLICERS, n)]
-    cells = summarise(star.lines(*SLICERS), SLICERS, DASHBOARD_MEASURES, groupings)
-    return cells.withColumnsRenamed(
-        {"by_customer_segment": "by_segment", "by_shipping_mode": "by_mode"}
-    )
+    of_lines = everything.totals(star, *(name for name in HEADLINES if name in totals.MEASURES))
+    of_members = (catalog.member_counts(star, everything, table) for table in catalog.MEMBER_COUNTS)
+    return side_by_side(of_lines, *of_members).select(*HEADLINES)
 
 
 def monthly_report(star: Star, months: int = 6) -> DataFrame:
     """The latest months: revenue, customers, order value, leading category and growth.
 
     Growth looks twelve reported months back, so a month without orders shifts the comparison.
+    ``sales_and_orders_on_last_year`` compares by the calendar instead.
     """
-    lines = star.lines("year", "month_num", "category_name", matched=True)
-    month = ["year", "month_num"]
-    buyers = lines.groupBy(*month).agg(
-        *named(unique_customers="count(DISTINCT customer_key)", orders="count(DISTINCT order_id)")
+    lines = star.lines(*MONTH, "category_name", matched=True)
+    buyers = lines.groupBy(*MONTH).agg(
+        F.count_distinct("customer_key").alias("unique_customers"),
+        F.count_distinct("order_id").alias("orders"),
     )
-    standing = "category_revenue DESC NULLS FIRST, category_name NULLS LAST"
-    leaders = (
-        lines.groupBy(*month, "category_name")
-        .agg(*named(category_revenue="sum(net_sales)", units="sum(order_quantity)"))
-        .selectExpr(
-            "*",
-            f"CAST(sum(category_revenue) {over(month)} AS {MONEY_TOTAL}) AS total_revenue",
-            f"sum(units) {over(month)} AS total_quantity",
-            f"row_number() {over(month, standing)} AS place",
-        )
-        .where("place = 1")
-        .selectExpr("*", "lag(total_revenue, 12) OVER (ORDER BY year, month_num) AS earlier")
+    whole_month = Window.partitionBy(*MONTH)
+    categories = (
+        lines.groupBy(*MONTH, "category_name")
+        .agg(*named(category_revenue=F.sum("net_sales"), units=F.sum("order_quantity")))
+        .withColumn("total_revenue", F.sum("category_revenue").over(whole_month).cast(MONEY_TOTAL))
+        .withColumn("total_quantity", F.sum("units").over(whole_month))
     )
-    report = leaders.join(buyers, month).selectExpr(
-        "make_date(year, month_num, 1) AS month",
-        "total_revenue",
+    best_first = [F.desc_nulls_first("category_revenue"), F.asc_nulls_last("category_name")]
+    leaders = first_per_key(categories, MONTH, best_first)
+
+    revenue = F.col("total_revenue")
+    earlier = F.lag(revenue, 12).over(Window.orderBy(*MONTH))
+    report = leaders.join(buyers, MONTH).select(
+        F.make_date(*MONTH, F.lit(1)).alias("month"),
+        revenue,
         "total_quantity",
         "unique_customers",
-        f"{rounded_quotient('total_revenue', 'orders')} AS avg_order_value",
-        "category_name AS top_category",
+        rounded_quotient(revenue, "orders").alias("avg_order_value"),
+        F.col("category_name").alias("top_category"),
         "category_revenue",
-        f"{percentage('category_revenue', 'total_revenue', MONEY_TOTAL)} AS category_contribution_pct",
-        f"{percentage('total_revenue - earlier', 'earlier', MONEY_TOTAL)} AS yoy_growth_pct",
+        percentage("category_revenue", revenue, MONEY_TOTAL).alias("category_contribution_pct"),
+        percentage(revenue - earlier, earlier, MONEY_TOTAL).alias("yoy_growth_pct"),
     )
     return report.orderBy(F.desc("month")).limit(months)
 
 
 def sales_and_orders_on_last_year(star: Star) -> DataFrame:
     """Every calendar month beside the same month of the year before."""
-    month = ("year", "month_num")
-    totals = Selection(month).totals(star, "total_sales", "total_orders")
-    months = star.calendar.months(totals.sparkSession).join(totals, list(month), "left")
-    last_year = over(["month_num"], "year")
-    return months.selectExpr(
-        "*", f"lag(total_sales) {last_year} AS sales_py", f"lag(total_orders) {last_year} AS orders_py"
-    ).selectExpr(
-        *month,
-        "total_sales",
-        "sales_py",
-        f"{growth('total_sales', 'sales_py')} AS sales_yoy_growth",
-        "total_orders",
-        "orders_py",
-        f"{growth('total_orders', 'orders_py')} AS orders_yoy_growth",
-    )
+    sold = Selection(tuple(MONTH)).totals(star, "total_sales", "total_orders")
+    same_month = Window.partitionBy("month_num").orderBy("year")
+    columns = []
+    for subject in ("sales", "orders"):
+        current = F.col(f"total_{subject}")
+        prior = F.lag(current).over(same_month)
+        change = growth(current, prior)
+        columns += [current, prior.alias(f"{subject}_py"), change.alias(f"{subject}_yoy_growth")]
+    months = star.calendar.months(sold.sparkSession)
+    return months.join(sold, MONTH, "left").select(*MONTH, *columns)
 
 
 def yearly_badges(star: Star) -> DataFrame:
     """For each year and KPI card its value, last year's value and the change."""
-    years = Selection(("year",)).totals(star, *catalog.BADGES)
-    cards = ({"metric": f"'{name}'", "current_value": f"double({name})"} for name in catalog.BADGES)
+    cards = {name: totals.MEASURES[name]().cast("double") for name in catalog.BADGES}
+    year_before = Window.partitionBy("metric").orderBy("year").rangeBetween(-1, -1)
     return (
-        rows_from(years, cards, keep=["year"])
-        .selectExpr("*", f"max(current_value) {over(['metric'], _YEAR_BEFORE)} AS prior_value")
-        .selectExpr("*", f"{growth('current_value', 'prior_value')} AS yoy_growth")
+        YEARLY.totals(star, **cards)
+        .unpivot("year", list(cards), "metric", "current_value")
+        .withColumn("prior_value", F.max("current_value").over(year_before))
+        .withColumn("yoy_growth", growth("current_value", "prior_value"))
     )
 
 
@@ -121,11 +114,39 @@ def daily_running_sales(star: Star) -> DataFrame:
     """Every calendar day with its sales and the month-to-date and year-to-date totals."""
     sales = Selection(("date_key",)).totals(star, "total_sales")
     days = star.calendar.days(sales.sparkSession).join(sales, "date_key", "left")
-    running = periods.running_sales(days)
-    return running.selectExpr("full_date", "total_sales AS day_sales", "sales_mtd", "sales_ytd")
+    return periods.running_sales(days).select(
+        "full_date", F.col("total_sales").alias("day_sales"), "sales_mtd", "sales_ytd"
+    )
 
 
 def waterfall(star: Star) -> DataFrame:
     """Each year's signed steps from gross sales to discounts."""
-    steps = catalog.evaluate(star, ["waterfall_value"], Selection(("year", catalog.STEP)))
+    steps = catalog.evaluate(star, ["waterfall_value"], YEARLY.across(catalog.STEP))
     return steps.withColumnRenamed("waterfall_value", "amount")
+
+
+def profit_bridge(star: Star) -> DataFrame:
+    """Each year's signed steps all the way from gross sales to profit, with their running total.
+
+    Amounts are stored as reported and do not always add up. What gross sales less discounts leave
+    unexplained of net sales gets a step of its own, so the bridge closes on the profit to the cent.
+    """
+    gross, discounts, net, profit = (
+        F.zeroifnull(F.sum(name))
+        for name in ("gross_sales", "discount_amount", "net_sales", "profit_per_order")
+    )
+    steps = {
+        "Gross Sales": gross,
+        "Discounts": -discounts,
+        "Unexplained": net - (gross - discounts),
+        "Costs": profit - net,
+    }
+    amounts = {name: amount.cast(MONEY_TOTAL) for name, amount in steps.items()}
+    step_no = F.array_position(F.lit(list(steps)), F.col("step")).cast("int")
+    so_far = F.sum("amount").over(Window.partitionBy("year").orderBy("step_no"))
+    return (
+        YEARLY.totals(star, **amounts)
+        .unpivot("year", list(steps), "step", "amount")
+        .select("year", step_no.alias("step_no"), "step", "amount")
+        .withColumn("running_total", so_far.cast(MONEY_TOTAL))
+    )

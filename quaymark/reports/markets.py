@@ -1,33 +1,34 @@
 """Regions, countries, markets and customer segments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaymark.functions import named
 from quaymark.functions.arithmetic import MONEY_TOTAL, ratio
-from quaymark.functions.dates import calendar_attributes
+from quaymark.functions.dates import year_of
 from quaymark.layers.dimensions import GEOGRAPHY
 from quaymark.layers.star import Star
+from quaymark.measures import totals
 from quaymark.measures.selection import Selection
-from quaymark.operators.joins import stack
-from quaymark.operators.reshape import rows_from
+from quaymark.operators.reshape import rows_from, stack
 from quaymark.quality.estimates import SKETCH_BITS
 
 
 def region_ranking(star: Star) -> DataFrame:
     """Every region's sales and rank in every year of the calendar, also where it sold nothing."""
-    order_year = calendar_attributes("order_date_key")["year"]
-    sold_in = f"IF({star.calendar.covers('order_date_key')}, {order_year}, NULL)"
-    lines = star.lines("order_region").groupBy("order_region", *named(sold_in=sold_in))
-    sales = lines.agg(*named(sales="sum(net_sales)"))
-    total = f"CAST(sum(sales) FILTER (WHERE sold_in = year) AS {MONEY_TOTAL})"
-    rank = "rank() OVER (PARTITION BY year ORDER BY nvl(total_sales, 0) DESC)"
+    sold_in = F.when(star.calendar.covers("order_date_key"), year_of("order_date_key"))
+    sales = (
+        star.lines("order_region")
+        .groupBy("order_region", sold_in.alias("sold_in"))
+        .agg(totals.total_sales().alias("sales"))
+    )
+    regions = stack(sales, star.table(GEOGRAPHY.table).select("order_region"))
+    sales_of_year = F.sum(F.when(F.col("sold_in") == F.col("year"), F.col("sales")))
+    highest_first = Window.partitionBy("year").orderBy(F.zeroifnull("total_sales").desc())
     return (
-        stack(sales, star.table(GEOGRAPHY.table).select("order_region"))
-        .selectExpr("*", star.calendar.each_year())
+        star.calendar.in_every_year(regions)
         .groupBy("year", "order_region")
-        .agg(*named(total_sales=total))
-        .selectExpr("*", f"{rank} AS sales_rank")
+        .agg(sales_of_year.cast(MONEY_TOTAL).alias("total_sales"))
+        .withColumn("sales_rank", F.rank().over(highest_first))
     )
 
 
@@ -36,19 +37,18 @@ def region_priority(star: Star, min_orders: int | None = None) -> DataFrame:
 
     Only regions with at least ``min_orders`` orders, by default the mean, get a rank.
     """
-    figures = ("total_orders", "late_delivery_rate", "late_order_items", "kept_items")
-    regions = Selection(("order_region",)).totals(star, *figures)
-    if min_orders is None:
-        is_large = F.expr("total_orders * count(*) OVER () >= sum(total_orders) OVER ()")
-    else:
-        is_large = F.col("total_orders") >= min_orders
-    impact = ratio("CAST(late_order_items AS decimal(16,0)) * total_orders", "kept_items")
-    rank = "rank() OVER (PARTITION BY is_high_volume ORDER BY impact DESC)"
-    return (
-        regions.selectExpr("order_region", *figures[:2], f"{impact} AS impact")
-        .withColumn("is_high_volume", is_large)
-        .selectExpr("*", f"IF(is_high_volume, {rank}, NULL) AS priority_rank")
+    late_times_orders = totals.late_order_items().cast("decimal(16,0)") * totals.total_orders()
+    regions = Selection(("order_region",)).totals(
+        star,
+        "total_orders",
+        "late_delivery_rate",
+        impact=ratio(late_times_orders, totals.kept_items()),
     )
+    mean_orders = F.avg("total_orders").over(Window.partitionBy())
+    threshold = mean_orders if min_orders is None else min_orders
+    rank = F.rank().over(Window.partitionBy("is_high_volume").orderBy(F.desc("impact")))
+    sized = regions.withColumn("is_high_volume", regions.total_orders >= threshold)
+    return sized.withColumn("priority_rank", F.when(sized.is_high_volume, rank))
 
 
 def country_totals(star: Star) -> DataFrame:
@@ -62,38 +62,34 @@ def segment_breakdown(star: Star) -> DataFrame:
     figures = ("total_orders", "total_sales", "late_delivery_rate")
     segments = Selection(("customer_segment",)).totals(star, "total_customers", *figures)
     # A customer is in exactly one segment, so the segments add up to all customers.
-    share = ratio("total_customers", "sum(total_customers) OVER ()")
-    return segments.selectExpr(
-        "customer_segment", "total_customers", f"{share} AS segment_share", *figures
-    )
+    everyone = F.sum("total_customers").over(Window.partitionBy())
+    share = ratio("total_customers", everyone).alias("segment_share")
+    return segments.select("customer_segment", "total_customers", share, *figures)
 
 
 def monthly_sketches(star: Star) -> DataFrame:
     """Per market and month, a fixed-size summary of its orders and of its customers."""
-    months = star.lines("market", "year", "month_num").groupBy("market", "year", "month_num")
-    return months.agg(
-        *named(
-            items="count(*)",
-            orders=f"hll_sketch_agg(order_id, {SKETCH_BITS})",
-            customers=f"hll_sketch_agg(customer_key, {SKETCH_BITS})",
-        )
+    return Selection(("market", "year", "month_num")).totals(
+        star,
+        "total_order_items",
+        orders=F.hll_sketch_agg("order_id", SKETCH_BITS),
+        customers=F.hll_sketch_agg("customer_key", SKETCH_BITS),
     )
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Orders and customers per market and month, quarter or year, from monthly sketches alone."""
+    month = F.make_date("year", "month_num", F.lit(1))
     periods = (
-        {"period_type": f"'{kind}'", "period_start": f"trunc(make_date(year, month_num, 1), '{kind}')"}
+        {"period_type": F.lit(kind), "period_start": F.trunc(month, kind)}
         for kind in ("month", "quarter", "year")
     )
     return (
-        rows_from(sketches, periods, keep=["market", "items", "orders", "customers"])
+        rows_from(sketches, periods, keep=sketches.columns)
         .groupBy("market", "period_type", "period_start")
         .agg(
-            *named(
-                total_order_items="sum(items)",
-                approx_orders="hll_sketch_estimate(hll_union_agg(orders))",
-                approx_customers="hll_sketch_estimate(hll_union_agg(customers))",
-            )
+            F.sum("total_order_items").alias("total_order_items"),
+            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
         )
     )

@@ -5,54 +5,48 @@ from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quaymark.functions import named
-from quaymark.layers.star import IS_KEPT, Star
+from quaymark.layers.star import Star
 from quaymark.measures.selection import Selection
-from quaymark.reports.views import FLAT_EXPORT
+from quaymark.measures.totals import summarise
+from quaymark.reports.views import EXPORTED_ATTRIBUTES
+
+ORDER_DETAIL = (
+    "total_order_items",
+    "total_sales",
+    "total_profit",
+    "return_count",
+    "late_order_items",
+)
 
 
 def drill_through(star: Star, filters: Mapping[str, Collection]) -> DataFrame:
     """The orders behind a dashboard selection, each summed over its selected exported lines."""
-    lines = Selection(FLAT_EXPORT.attributes, filters).lines(star, matched=True)
-    return lines.groupBy("order_id").agg(
-        *named(
-            order_date="min(order_date)",
-            shipping_date="max(shipping_date)",
-            total_order_items="count(*)",
-            total_sales="sum(net_sales)",
-            total_profit="sum(profit_per_order)",
-            return_count="count_if(is_return_or_cancellation)",
-            late_order_items=f"count_if(is_late_delivery AND {IS_KEPT})",
-        )
-    )
+    lines = Selection(EXPORTED_ATTRIBUTES, filters).lines(star, matched=True)
+    span = {"order_date": F.min("order_date"), "shipping_date": F.max("shipping_date")}
+    orders = summarise(lines, ["order_id"], *ORDER_DETAIL, **span)
+    return orders.select("order_id", *span, *ORDER_DETAIL)
 
 
 def fulfilment_outcomes(star: Star) -> DataFrame:
     """One row per order that says whether it was on time and in full, and if not, why."""
-    orders = star.fact.groupBy("order_id").agg(
-        *named(
-            total_order_items="count(*)",
-            return_count="count_if(is_return_or_cancellation)",
-            total_sales="sum(net_sales)",
-            max_delay_days="max(shipping_delay_days)",
-        )
+    figures = ("total_order_items", "return_count", "total_sales")
+    worst_delay = F.max("shipping_delay_days")
+    orders = summarise(star.fact, ["order_id"], *figures, max_delay_days=worst_delay)
+    is_late, is_incomplete = orders.max_delay_days > 0, orders.return_count > 0
+    outcome = (
+        F.when(is_late & is_incomplete, "late_and_incomplete")
+        .when(is_late, "late")
+        .when(is_incomplete, "incomplete")
+        .otherwise("otif")
     )
-    outcome = """
-        CASE WHEN max_delay_days > 0 AND return_count > 0 THEN 'late_and_incomplete'
-             WHEN max_delay_days > 0 THEN 'late'
-             WHEN return_count > 0 THEN 'incomplete'
-             ELSE 'otif' END
-    """
-    return orders.select("*", *named(outcome=outcome))
+    return orders.withColumn("outcome", outcome)
 
 
 def month_by_day_and_place(star: Star, year: int, month: int) -> DataFrame:
     """The kept lines of one month, summed per order day and destination."""
     first, last = date(year, month, 1), date(year, month, monthrange(year, month)[1])
-    return Selection(("order_date_key", "geography_key")).totals(
-        star.ordered_between(first, last).kept(),
-        "total_order_items",
-        "late_order_items",
-        "total_sales",
-    )
+    lines = star.ordered_between(first, last).kept().fact
+    by = ["order_date_key", "geography_key"]
+    return summarise(lines, by, "total_order_items", "late_order_items", "total_sales")

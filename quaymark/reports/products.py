@@ -1,40 +1,43 @@
 """Product performance: what sells, how fast, at which discount, and what comes back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymark.functions import named
 from quaymark.functions.arithmetic import MONEY_TOTAL, ratio
 from quaymark.layers.silver import CANCELED, SUSPECTED_FRAUD
 from quaymark.layers.star import Star
+from quaymark.measures import totals
 from quaymark.measures.selection import Selection
 from quaymark.operators.joins import attach
+from quaymark.operators.reshape import stack
 
 BY_CATEGORY = Selection(("category_name",))
 
 
 def discount_against_margin(star: Star) -> DataFrame:
     """Each category's discount and margin, ranked so that the worst case comes first in both."""
-    return BY_CATEGORY.totals(star, "total_sales", "avg_discount", "profit_margin").select(
-        "*",
-        *named(
-            discount_rank=_rank_of_known("avg_discount", "DESC"),
-            low_margin_rank=_rank_of_known("profit_margin", "ASC"),
-        ),
+    categories = BY_CATEGORY.totals(star, "total_sales", "avg_discount", "profit_margin")
+    discount, margin = categories.avg_discount, categories.profit_margin
+    return categories.withColumns(
+        {
+            "discount_rank": F.when(discount.isNotNull(), _rank(discount.desc_nulls_last())),
+            "low_margin_rank": F.when(margin.isNotNull(), _rank(margin.asc_nulls_last())),
+        }
     )
 
 
 def category_ranking(star: Star) -> DataFrame:
     """Categories ranked by sales and by velocity, which separates high value from high volume."""
-    totals = BY_CATEGORY.totals(star, "total_sales", "total_orders", "velocity")
-    return totals.selectExpr("*", "sum(total_sales) OVER () AS all_sales").selectExpr(
+    all_sales = F.sum("total_sales").over(Window.partitionBy())
+    return BY_CATEGORY.totals(star, "total_sales", "total_orders", "velocity").select(
         "category_name",
         "total_sales",
-        f"{ratio('total_sales', 'all_sales')} AS sales_share",
-        f"{ratio('total_sales', 'total_orders')} AS avg_order_value",
+        ratio("total_sales", all_sales).alias("sales_share"),
+        ratio("total_sales", "total_orders").alias("avg_order_value"),
         "velocity",
-        "rank() OVER (ORDER BY nvl(total_sales, 0) DESC) AS sales_rank",
-        "rank() OVER (ORDER BY velocity DESC) AS velocity_rank",
+        _rank(F.zeroifnull("total_sales").desc()).alias("sales_rank"),
+        _rank(F.desc("velocity")).alias("velocity_rank"),
     )
 
 
@@ -42,68 +45,62 @@ def velocity_trend(star: Star, top: int = 5) -> DataFrame:
     """The velocity of the best-selling categories in every month of the calendar. Ties all stay."""
     leaders = (
         BY_CATEGORY.totals(star, "total_sales")
-        .where("total_sales IS NOT NULL")
-        .selectExpr("category_name", "rank() OVER (ORDER BY total_sales DESC) AS place")
+        .dropna(subset="total_sales")
+        .withColumn("place", _rank(F.desc("total_sales")))
         .where(F.col("place") <= top)
+        .select("category_name")
     )
-    by = ("category_name", "year", "month_num")
-    monthly = Selection(by).totals(star.kept(), "kept_units", "active_days", "velocity")
-    return attach(leaders.selectExpr("category_name", star.calendar.each_month()), monthly, by).select(
-        *by,
-        *named(
-            units_sold="nvl(kept_units, 0)",
-            active_days="nvl(active_days, 0)",
-            velocity="nvl(velocity, 0)",
-        ),
-    )
+    monthly = Selection(("category_name", "year", "month_num"))
+    figures = {
+        "units_sold": totals.kept_units(),
+        "active_days": totals.active_days(),
+        "velocity": totals.velocity(),
+    }
+    sold = monthly.totals(star.kept(), **figures)
+    return attach(star.calendar.in_every_month(leaders), sold, monthly.by).fillna(0, list(figures))
 
 
 def hierarchy(star: Star) -> DataFrame:
     """Sales by category, by department and in total, each as a share of the level above."""
-    levels = ("department_name", "category_name")
-    rolled = (
-        Selection(levels)
-        .totals(star, "total_order_items", "total_sales")
-        .rollup(*levels)
-        .agg(
-            *named(
-                row_level="decode(grouping_id(), 0, 'category', 1, 'department', 'total')",
-                total_order_items="sum(total_order_items)",
-                total_sales=f"CAST(sum(total_sales) AS {MONEY_TOTAL})",
-            )
-        )
-    )
-    department = "max(IF(row_level = 'department', total_sales, NULL))"
-    total = "max(IF(row_level = 'total', total_sales, NULL)) OVER ()"
-    parent = f"IF(row_level = 'category', {department} OVER (PARTITION BY department_name), {total})"
-    return rolled.selectExpr("*", f"{parent} AS parent_sales").selectExpr(
-        "row_level",
-        *levels,
-        "total_order_items",
-        "total_sales",
-        f"{ratio('total_sales', 'parent_sales')} AS share_of_parent",
+    names = ("department_name", "category_name")
+    categories = Selection(names).totals(star, "total_order_items", "total_sales")
+    added_up = named(
+        total_order_items=F.zeroifnull(F.sum("total_order_items")),
+        total_sales=F.sum("total_sales").cast(MONEY_TOTAL),
     )
+    levels = {
+        "category": categories,
+        "department": categories.groupBy("department_name").agg(*added_up),
+        "total": categories.agg(*added_up),
+    }
+    rows = stack(*(frame.withColumn("row_level", F.lit(name)) for name, frame in levels.items()))
+
+    def sales_at(row_level: str, *within: str) -> Column:
+        sales = F.when(F.col("row_level") == row_level, F.col("total_sales"))
+        return F.max(sales).over(Window.partitionBy(*within))
+
+    department = F.when(F.col("row_level") == "category", sales_at("department", "department_name"))
+    share = ratio("total_sales", department.otherwise(sales_at("total"))).alias("share_of_parent")
+    return rows.select("row_level", *names, "total_order_items", "total_sales", share)
 
 
 def return_rates(star: Star) -> DataFrame:
     """Each year's and category's returned or cancelled lines, split by cause."""
-    flagged = "count_if(is_return_or_cancellation)"
     canceled, fraud = (
-        f"count_if(is_return_or_cancellation AND order_status = '{status}')"
+        F.count_if(F.col("is_return_or_cancellation") & (F.col("order_status") == status))
         for status in (CANCELED, SUSPECTED_FRAUD)
     )
-    groups = star.lines("year", "category_name").groupBy("year", "category_name")
-    return groups.agg(
-        *named(
-            total_order_items="count(*)",
-            return_count=flagged,
-            return_rate=ratio(flagged, "count(*)"),
-            canceled_items=canceled,
-            fraud_items=fraud,
-            refunded_items=f"{flagged} - {canceled} - {fraud}",
-        )
+    return Selection(("year", "category_name")).totals(
+        star,
+        "total_order_items",
+        "return_count",
+        "return_rate",
+        canceled_items=canceled,
+        fraud_items=fraud,
+        refunded_items=totals.return_count() - canceled - fraud,
     )
 
 
-def _rank_of_known(value: str, direction: str) -> str:
-    return f"IF({value} IS NULL, NULL, rank() OVER (ORDER BY {value} {direction} NULLS LAST))"
+def _rank(order: Column) -> Column:
+    """The rank among all categories. Ties share one and leave a gap."""
+    return F.rank().over(Window.orderBy(order))

@@ -1,18 +1,15 @@
-"""The six gold views. One definition serves both DataFrame jobs and the published catalog."""
+"""The six gold views. One definition serves both DataFrame jobs and the published catalog.
+
+They are written in SQL because a catalog view has to be. Quotients are worked out in decimals and
+cast to two places, which rounds half away from zero.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymark.functions.arithmetic import (
-    MEAN,
-    MONEY_TOTAL,
-    percentage,
-    rounded_mean,
-    rounded_quotient,
-)
-from quaymark.layers.star import IS_KEPT, Star
+from quaymark.layers.star import Star
 from quaymark.measures.totals import FAILS_OTIF
 
 
@@ -37,17 +34,18 @@ class View:
 DELIVERY_PERFORMANCE = View(
     "vw_delivery_performance",
     ("year", "month_num", "market", "order_region", "shipping_mode"),
-    f"""
+    """
     SELECT year, month_num, date_format(make_date(year, month_num, 1), 'MMMM') AS month_name,
            market, order_region, shipping_mode,
            items AS total_order_items,
            late AS total_late_orders,
-           {percentage("late", "items")} AS late_delivery_rate_pct,
-           {percentage("items - late", "items")} AS on_time_delivery_rate,
-           delay AS avg_shipping_delay_days
-    FROM (SELECT year, month_num, market, order_region, shipping_mode, count(*) AS items,
-                 count_if(is_late_delivery) AS late, {rounded_mean("shipping_delay_days")} AS delay
-          FROM lines WHERE {IS_KEPT} GROUP BY ALL)
+           CAST(100BD * late / items AS DECIMAL(5, 2)) AS late_delivery_rate_pct,
+           CAST(100BD * (items - late) / items AS DECIMAL(5, 2)) AS on_time_delivery_rate,
+           CAST(try_divide(1BD * delay_days, delays) AS DECIMAL(12, 2)) AS avg_shipping_delay_days
+    FROM (SELECT year, month_num, market, order_region, shipping_mode,
+                 count(*) AS items, count_if(is_late_delivery) AS late,
+                 sum(shipping_delay_days) AS delay_days, count(shipping_delay_days) AS delays
+          FROM lines WHERE NOT is_return_or_cancellation GROUP BY ALL)
     """,
 )
 
@@ -56,7 +54,7 @@ OTIF = View(
     ("year", "month_num"),
     f"""
     SELECT year, month_num, count(*) AS total_orders, count_if(NOT failed) AS otif_orders,
-           {percentage("count_if(NOT failed)", "count(*)")} AS otif_rate_pct
+           CAST(100BD * count_if(NOT failed) / count(*) AS DECIMAL(5, 2)) AS otif_rate_pct
     FROM (SELECT year, month_num, order_id, any({FAILS_OTIF}) AS failed FROM lines GROUP BY ALL)
     GROUP BY ALL
     """,
@@ -65,16 +63,16 @@ OTIF = View(
 SHIPPING_COST_EFFICIENCY = View(
     "vw_shipping_cost_efficiency",
     ("year", "month_num", "shipping_mode", "market"),
-    f"""
+    """
     SELECT * EXCEPT (rates, rated_items, units),
-           {percentage("total_profit", "total_sales", MONEY_TOTAL)} AS profit_margin_pct,
-           {percentage("rates", "rated_items", MEAN)} AS avg_discount_rate,
-           {rounded_quotient("total_sales", "units")} AS avg_revenue_per_unit
+           CAST(try_divide(100 * total_profit, total_sales) AS DECIMAL(22, 2)) AS profit_margin_pct,
+           CAST(try_divide(100 * rates, rated_items) AS DECIMAL(12, 2)) AS avg_discount_rate,
+           CAST(try_divide(total_sales, units) AS DECIMAL(22, 2)) AS avg_revenue_per_unit
     FROM (SELECT year, month_num, shipping_mode, market, count(*) AS total_order_items,
                  sum(net_sales) AS total_sales, sum(profit_per_order) AS total_profit,
                  sum(discount_rate) AS rates, count(discount_rate) AS rated_items,
                  sum(order_quantity) AS units
-          FROM lines WHERE {IS_KEPT} GROUP BY ALL)
+          FROM lines WHERE NOT is_return_or_cancellation GROUP BY ALL)
     """,
 )
 
@@ -82,42 +80,53 @@ SHIPPING_COST_EFFICIENCY = View(
 PRODUCT_VELOCITY = View(
     "vw_product_velocity",
     ("year", "month_num", "day_of_month", "category_name", "department_name"),
-    f"""
+    """
     SELECT * EXCEPT (total_sales),
-           {rounded_quotient("total_units_sold", "active_days")} AS sales_velocity_unit_per_day,
+           CAST(1BD * total_units_sold / active_days AS DECIMAL(22, 2))
+               AS sales_velocity_unit_per_day,
            total_sales,
            rank() OVER (PARTITION BY year, month_num ORDER BY total_sales DESC NULLS FIRST)
                AS category_rank_by_sales
     FROM (SELECT category_name, department_name, year, month_num,
                  bigint(bit_count(bit_or(shiftleft(1L, day_of_month)))) AS active_days,
                  sum(order_quantity) AS total_units_sold, sum(net_sales) AS total_sales
-          FROM lines WHERE {IS_KEPT} GROUP BY ALL)
+          FROM lines WHERE NOT is_return_or_cancellation GROUP BY ALL)
     """,
 )
 
 REGIONAL_PERFORMANCE = View(
     "vw_regional_performance",
     ("market", "order_region", "order_country", "customer_segment"),
-    f"""
-    SELECT market, order_region, order_country, customer_segment,
-           count(DISTINCT order_id) AS total_orders, count(*) AS total_order_items,
-           sum(net_sales) AS total_sales, sum(profit_per_order) AS total_profit,
-           {rounded_mean("days_shipping_actual")} AS avg_lead_time_days,
-           {percentage("count_if(is_late_delivery)", "count(*)")} AS late_delivery_rate
-    FROM lines WHERE {IS_KEPT} GROUP BY ALL
+    """
+    SELECT * EXCEPT (lead_days, timed_items, late),
+           CAST(try_divide(1BD * lead_days, timed_items) AS DECIMAL(12, 2)) AS avg_lead_time_days,
+           CAST(100BD * late / total_order_items AS DECIMAL(5, 2)) AS late_delivery_rate
+    FROM (SELECT market, order_region, order_country, customer_segment,
+                 count(DISTINCT order_id) AS total_orders, count(*) AS total_order_items,
+                 sum(net_sales) AS total_sales, sum(profit_per_order) AS total_profit,
+                 sum(days_shipping_actual) AS lead_days, count(days_shipping_actual) AS timed_items,
+                 count_if(is_late_delivery) AS late
+          FROM lines WHERE NOT is_return_or_cancellation GROUP BY ALL)
     """,
 )
 
-_EXPORTED_ATTRIBUTES = (
-    *("order_date", "shipping_date", "customer_segment", "customer_country"),
-    *("category_name", "department_name", "market", "order_region", "order_country"),
+EXPORTED_ATTRIBUTES = (
+    "order_date",
+    "shipping_date",
+    "customer_segment",
+    "customer_country",
+    "category_name",
+    "department_name",
+    "market",
+    "order_region",
+    "order_country",
     "shipping_mode",
 )
 FLAT_EXPORT = View(
     "vw_powerbi_export",
-    _EXPORTED_ATTRIBUTES,
+    EXPORTED_ATTRIBUTES,
     f"""
-    SELECT order_item_id, order_id, {", ".join(_EXPORTED_ATTRIBUTES)},
+    SELECT order_item_id, order_id, {", ".join(EXPORTED_ATTRIBUTES)},
            net_sales, order_quantity, profit_per_order, discount_amount,
            days_shipping_actual, days_shipping_scheduled, shipping_delay_days,
            is_late_delivery, is_return_or_cancellation, delivery_status, order_status

@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM only interprets a generated method above this size, and wide tables produce some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A rebuild or a stream batch uses more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,7 +26,10 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session for the jobs of this library. Sizing is left to the cluster's settings."""
+    """Return a session for the jobs of this library. Sizing is left to the cluster's settings.
+
+    The jobs give the same results in any other session; these settings only make them faster.
+    """
     builder = SparkSession.builder.appName("quaymark").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

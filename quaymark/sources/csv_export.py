@@ -2,18 +2,22 @@
 
 Quoted fields may hold line feeds. Spark's multi-line CSV reader handles that by giving each file
 to a single task, and it passes over empty records without a trace. So the files are read as text
-in ordinary splits, the lines are put together into records, and ``from_csv`` binds the fields.
+in ordinary splits instead:
+
+1. ``read_lines`` reads the lines, noting the split that each is in.
+2. ``data_records`` works out which lines start inside a quoted field and joins them to the line
+   before. A record that crosses the end of a split goes to the split in which it began.
+3. ``accepted_rows`` binds the fields with ``from_csv``, and ``rejected_records`` keeps the rest.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from quaymark.functions import named
-from quaymark.functions.parsing import matches
 from quaymark.operators.joins import lookup
 from quaymark.session import cached, session_settings
 from quaymark.sources import schemas
@@ -27,7 +31,7 @@ MAX_RECORD_BYTES = 1024**3
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?>{_QUOTED_TEXT}"|[^",\n][^,\n]*+|)'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
-ANY_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+ANY_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 FULL_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(schemas.RAW) - 1}}}\z"
 
 # Unquoted empty fields are null and quoted ones empty text. Spark tells them apart only if the
@@ -36,12 +40,15 @@ _CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "␀", "emptyValue": "
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Every text line below a folder, with the file (``path``) and split (``block``) it is in."""
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS block",
-        "_metadata.file_block_length < _metadata.file_size AS is_split",
-        f"decode(binary(value), '{ENCODING}') AS line",
+    """Every text line below a folder, with the file (``path``) and the ``split`` that it is in."""
+    file = F.col("_metadata")
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        *named(
+            path=file.file_path,
+            split=file.file_block_start,
+            has_other_splits=file.file_block_length < file.file_size,
+            line=F.decode(F.col("value").cast("binary"), ENCODING),
+        )
     )
 
 
@@ -53,25 +60,23 @@ def data_records(lines: DataFrame) -> Iterator[DataFrame]:
     is kept from following the number of executors for the length of the block.
     """
     spark = lines.sparkSession
-    splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
-    numbered = lines.selectExpr("*", "monotonically_increasing_id() AS position")
-    with session_settings(spark, splits), cached(_continued_blocks(numbered)) as continued:
-        marked = _mark_quoting(numbered)
+    fixed_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    lines = lines.withColumn("position", F.monotonically_increasing_id())
+    with session_settings(spark, fixed_splits), cached(_continued_splits(lines)) as continued:
+        owner = F.col("split")
         if continued.count():
-            handed_over = "opened_in IS NOT NULL AND (closed_at IS NULL OR position <= closed_at)"
-            marked = lookup(marked, continued, ["path", "block"])
-            owned = marked.selectExpr("*", f"IF({handed_over}, opened_in, block) AS owner")
-        else:
-            owned = marked.selectExpr("*", "block AS owner")
-        with cached(classify(_join_lines(owned))) as records:
+            lines = lookup(lines, continued, ["path", "split"])
+            began_here = F.isnull("opened_in") | (F.col("position") > F.col("closed_at"))
+            owner = F.when(began_here, owner).otherwise(F.col("opened_in"))
+        with cached(classify(_join_lines(lines.withColumn("owner", owner)))) as records:
             yield records
 
 
 def classify(records: DataFrame) -> DataFrame:
     """Drop the carriage return of a Windows line end and mark the records that have every field."""
-    record = r"IF(endswith(record, '\r'), left(record, length(record) - 1), record)"
-    trimmed = records.selectExpr("file_name", f"{record} AS record")
-    return trimmed.selectExpr("*", f"{matches('record', FULL_RECORD)} AS is_full")
+    record = F.col("record")
+    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return records.withColumn("record", bare).withColumn("is_full", record.rlike(FULL_RECORD))
 
 
 def with_fields(records: DataFrame) -> DataFrame:
@@ -87,88 +92,93 @@ def accepted_rows(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The text of records with too few or too many fields or with broken quoting."""
-    return records.where("NOT is_full").select(*schemas.REJECTED)
+    return records.where(~F.col("is_full")).select(*schemas.REJECTED)
 
 
 def _mark_quoting(lines: DataFrame) -> DataFrame:
     """Whether a line ends inside quotes if it starts outside (``opens``) or inside (``stays``)."""
-    has_quote = "contains(line, '\"')"
-    continued_line = "concat('\"', line)"
-    return lines.selectExpr(
-        "*",
-        f"{has_quote} AND {matches('line', _ENDS_INSIDE_QUOTES)} AS opens",
-        f"NOT {has_quote} OR {matches(continued_line, _ENDS_INSIDE_QUOTES)} AS stays",
+    line = F.col("line")
+    has_quote = line.contains('"')
+    return lines.withColumns(
+        {
+            "opens": has_quote & line.rlike(_ENDS_INSIDE_QUOTES),
+            "stays": ~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES),
+        }
     )
 
 
-def _with_quote_state(pieces: DataFrame, window: str) -> DataFrame:
-    """Add ``starts_inside`` to consecutive pieces of text that have ``opens`` and ``stays``.
+def _with_quote_state(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add ``starts_inside`` to consecutive lines or splits that have ``opens`` and ``stays``.
 
     A piece keeps the state, flips it, or settles it whatever it was. The state is that of the
     last piece that settled it, turned over by the flips since then.
     """
-    earlier = f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    flipped = f"count_if(opens AND NOT stays) {earlier} % 2 = 1"
-    settled = f"last(IF(opens = stays, opens <> flipped, NULL), true) {earlier}"
-    return pieces.selectExpr("*", f"{flipped} AS flipped").selectExpr(
-        "*", f"coalesce({settled}, false) <> flipped AS starts_inside"
-    )
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays, flipped = F.col("opens"), F.col("stays"), F.col("flipped")
+    flips = F.count_if(opens & ~stays).over(earlier)
+    settled = F.last(F.when(opens == stays, opens != flipped), ignorenulls=True).over(earlier)
+    starts_inside = F.coalesce(settled, F.lit(False)) != flipped
+    return pieces.withColumn("flipped", flips % 2 == 1).withColumn("starts_inside", starts_inside)
 
 
-def _continued_blocks(lines: DataFrame) -> DataFrame:
+def _continued_splits(lines: DataFrame) -> DataFrame:
     """The splits that begin in the middle of a record: where it opened and where it closes."""
-    step = "(inside, turn) -> IF(inside, turn.stays, turn.opens)"
-    turns = "collect_list(struct(position, opens, stays)) FILTER (WHERE opens OR NOT stays)"
-    summary = _mark_quoting(lines.where("is_split")).groupBy("path", "block")
-    blocks = summary.agg(
-        *named(turns=f"sort_array({turns})", closed_at="min(position) FILTER (WHERE NOT stays)")
-    ).select(
-        "path",
-        "block",
-        "closed_at",
-        *named(opens=f"aggregate(turns, false, {step})", stays=f"aggregate(turns, true, {step})"),
+    opens, stays, split = F.col("opens"), F.col("stays"), F.col("split")
+    turn = F.when(opens | ~stays, F.struct("position", "opens", "stays"))
+
+    def ends_inside(starts_inside: bool) -> Column:
+        return F.aggregate(
+            "turns",
+            F.lit(starts_inside),
+            lambda inside, line: F.when(inside, line.stays).otherwise(line.opens),
+        )
+
+    splits = (
+        _mark_quoting(lines.where("has_other_splits"))
+        .groupBy("path", "split")
+        .agg(
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+            F.min(F.when(~stays, F.col("position"))).alias("closed_at"),
+        )
+        .withColumns({"opens": ends_inside(False), "stays": ends_inside(True)})
+        .drop("turns")
     )
-    in_file = "PARTITION BY path ORDER BY block"
-    can_open = "NOT starts_inside OR closed_at IS NOT NULL"
-    earlier = f"OVER ({in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    runaway = "raise_error(concat('a quote is never closed in ', path))"
+    in_file = Window.partitionBy("path").orderBy("split")
+    can_begin_record = ~F.col("starts_inside") | F.isnotnull("closed_at")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    opened_in = F.max(F.when(can_begin_record, split)).over(earlier)
+    is_runaway = (split - opened_in > MAX_RECORD_BYTES) & F.isnull("closed_at")
+    failure = F.raise_error(F.concat(F.lit("a quote is never closed in "), "path"))
     return (
-        _with_quote_state(blocks, in_file)
-        .selectExpr("*", f"max(IF({can_open}, block, NULL)) {earlier} AS opener")
+        _with_quote_state(splits, in_file)
+        .withColumn("opened_in", F.when(is_runaway, failure).otherwise(opened_in))
         .where("starts_inside")
-        .selectExpr(
-            "path",
-            "block",
-            "closed_at",
-            f"IF(block - opener > {MAX_RECORD_BYTES} AND closed_at IS NULL, {runaway}, opener)"
-            " AS opened_in",
-        )
+        .select("path", "split", "opened_in", "closed_at")
     )
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
     """Join lines into data records. One shuffle by owning split serves the windows and grouping."""
-    in_split = "PARTITION BY owner, path ORDER BY block, position"
-    number = f"count_if(NOT starts_inside) OVER ({in_split} ROWS UNBOUNDED PRECEDING)"
-    record = r"array_join(sort_array(collect_list(struct(block, position, line))).line, '\n')"
+    in_split = Window.partitionBy("owner", "path").orderBy("split", "position")
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered_lines = F.sort_array(F.collect_list(F.struct("split", "position", "line"))).line
     return (
-        _with_quote_state(lines, in_split)
-        .selectExpr("*", f"{number} AS record_no")
-        .where("owner > 0 OR record_no > 1")
+        _with_quote_state(_mark_quoting(lines), in_split)
+        .withColumn("record_no", F.count_if(~F.col("starts_inside")).over(so_far))
+        .where((F.col("owner") > 0) | (F.col("record_no") > 1))
         .groupBy("owner", "path", "record_no")
-        .agg(*named(record=record))
-        .select(*named(file_name=_export_name("path")), "record")
+        .agg(F.array_join(ordered_lines, "\n").alias("record"))
+        .select(_export_name(F.col("path")).alias("file_name"), "record")
     )
 
 
-def _export_name(path: str) -> str:
+def _export_name(path: Column) -> Column:
     """The name of the export folder in a file's URI, or else the file's own name.
 
     A folder name is percent-encoded by its writer, by Spark's partitioning and by the URI.
     """
-    folder = f"regexp_extract({path}, '.*/{EXPORT_FOLDER}=([^/]+)/', 1)"
-    own_name = f"replace(substring_index({path}, '/', -1), '+', '%2B')"
-    return (
-        f"url_decode(IF(contains({path}, '/{EXPORT_FOLDER}='),"
-        f" regexp_replace({folder}, '%25(25)?', '%'), {own_name}))"
-    )
+    folder = F.regexp_extract(path, f".*/{EXPORT_FOLDER}=([^/]+)/", 1)
+    own_name = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
+    is_volume = path.contains(f"/{EXPORT_FOLDER}=")
+    encoded = F.when(is_volume, F.regexp_replace(folder, "%25(25)?", "%")).otherwise(own_name)
+    return F.url_decode(encoded)

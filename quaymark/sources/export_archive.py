@@ -1,50 +1,61 @@
 """The archive of CSV exports: a table with one row per record of every file."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from quaymark.functions import named
-from quaymark.functions.parsing import matches
 from quaymark.sources import csv_export, schemas
 from quaymark.sources.csv_export import ENCODING, EXPORT_FOLDER
 
+HEADER_NO = 1
 RECORDS_PER_VOLUME = 100_000
-IS_HEADER = "record_no = 1"
-_TEXT = f"decode(record_bytes, '{ENCODING}')"
 
 
 def archived_records(archive: DataFrame) -> DataFrame:
     """The data records, in the form in which the CSV reader delivers them."""
-    records = archive.where(f"NOT {IS_HEADER}").selectExpr("file_name", f"{_TEXT} AS record")
-    return csv_export.classify(records)
+    records = archive.where(F.col("record_no") != HEADER_NO)
+    return csv_export.classify(
+        records.select("file_name", F.decode("record_bytes", ENCODING).alias("record"))
+    )
 
 
 def restore_files(
-    archive: DataFrame, folder: str, records_per_volume: int = RECORDS_PER_VOLUME
+    archive: DataFrame,
+    folder: str,
+    subfolders: Sequence[str] = (),
+    records_per_volume: int = RECORDS_PER_VOLUME,
 ) -> None:
-    """Add the archived exports to a folder as CSV files, with their records in order.
+    """Write the archived exports to a new folder as CSV files, with their records in order.
 
     A large export becomes several volumes, each starting with a header, so that no task writes a
     whole one. A record whose quoting is broken would run into its neighbours; it is written as
-    one quoted field, which the load then rejects on its own.
+    one quoted field, which the load then rejects on its own. ``subfolders`` names further columns
+    of ``archive`` by which the exports are filed.
     """
-    quoted = f"encode(concat('\"', replace({_TEXT}, '\"', '\"\"'), '\"'), '{ENCODING}')"
-    is_sound = matches(rf"trim(TRAILING '\r' FROM {_TEXT})", csv_export.ANY_RECORD)
-    placed = archive.selectExpr(
-        f"url_encode(file_name) AS {EXPORT_FOLDER}",
-        f"record_no div {records_per_volume} AS volume",
+    text, quote = F.decode("record_bytes", ENCODING), F.lit('"')
+    one_field = F.encode(F.concat(quote, F.replace(text, quote, F.lit('""')), quote), ENCODING)
+    is_sound = text.rlike(csv_export.ANY_RECORD)
+    records = archive.select(
+        *subfolders,
+        F.url_encode("file_name").alias(EXPORT_FOLDER),
+        F.floor(F.col("record_no") / records_per_volume).alias("volume"),
         "record_no",
-        f"IF({is_sound}, record_bytes, {quoted}) AS bytes",
+        (F.col("record_no") != HEADER_NO).alias("is_data"),
+        F.when(is_sound, F.col("record_bytes")).otherwise(one_field).alias("bytes"),
     )
-    volume = [EXPORT_FOLDER, "volume"]
-    declared_header = f"binary('{','.join(schemas.RAW)}')"
-    own_header = f"get(collect_set(IF({IS_HEADER}, bytes, NULL)), 0)"
-    headers = placed.groupBy(*volume).agg(*named(bytes=f"nvl({own_header}, {declared_header})"))
+
+    volume = [*subfolders, EXPORT_FOLDER, "volume"]
+    in_volume = Window.partitionBy(*volume).orderBy("is_data", "record_no")
+    is_first, is_data = F.col("is_first"), F.col("is_data")
+    declared_header = F.lit(f"{','.join(schemas.RAW)}\n".encode())
+    under_header = F.concat(declared_header, records.bytes)
+    content = F.when(is_first & is_data, under_header).otherwise(records.bytes)
     (
-        headers.unionByName(placed.where(f"NOT {IS_HEADER}"), allowMissingColumns=True)
-        .repartition(*volume)
-        .sortWithinPartitions(*volume, "record_no")
-        .selectExpr(*volume, "string(bytes) AS value")
-        .write.mode("append")
-        .partitionBy(*volume)
+        records.withColumn("is_first", F.row_number().over(in_volume) == 1)
+        .where(is_first | is_data)
+        .sortWithinPartitions(*volume, "is_data", "record_no")
+        .select(*volume, content.cast("string").alias("value"))
+        .write.partitionBy(*volume)
         .text(folder, compression="none", lineSep="\n")
     )

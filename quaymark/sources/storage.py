@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SINGLE_MACHINE_MASTERS = ("local", "local-cluster")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -50,12 +51,19 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must not exist yet."""
+    file_system, location = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster shares. Only a local session may lack one; it gets its own."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith(("local[", "local-cluster[")):
+        if context.master.partition("[")[0] not in SINGLE_MACHINE_MASTERS:
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="quaymark-")
     if not context.getCheckpointDir():

@@ -4,11 +4,13 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from quaymark.errors import IncompleteTableError
-from quaymark.operators.joins import stack
+from quaymark.operators.reshape import rows_from, stack
 from quaymark.sources import schemas, storage
 
+# The partition column of tables that are stored by month, as YYYYMM.
 MONTH = "order_month"
 
 
@@ -90,6 +92,7 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{name}"
 
     def path(self, name: str) -> str:
+        """The folder of a table."""
         return table_path(self.folder(TABLES[name].layer), name)
 
     def has(self, name: str) -> bool:
@@ -106,16 +109,18 @@ class Warehouse:
 
     def write(self, name: str, frame: DataFrame) -> None:
         """Replace a table."""
-        self._writer(name, frame).mode("overwrite").option("partitionOverwriteMode", "static").save()
+        self._writer(name, frame).save(mode="overwrite", partitionOverwriteMode="static")
+        if TABLES[name].by_month and not self.months(name):
+            self._write_empty_month(name, frame, 0)
 
     def store(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace a table and return the stored copy, which no longer depends on its inputs."""
         self.write(name, frame)
-        return self.read(name)
+        return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def append(self, name: str, frame: DataFrame) -> None:
         """Add rows to a table."""
-        self._writer(name, frame).mode("append").save()
+        self._writer(name, frame).save(mode="append")
 
     def replace_months(self, name: str, frame: DataFrame, months: Collection[int]) -> None:
         """Make ``frame`` the content of the given months and leave the other months' files alone.
@@ -123,19 +128,32 @@ class Warehouse:
         Spark swaps the months in only after every task has succeeded, so ``frame`` may read them.
         """
         filled = {row[MONTH] for row in frame.select(MONTH).distinct().collect()}
-        writer = self._writer(name, frame).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").save()
+        self._writer(name, frame).save(mode="overwrite", partitionOverwriteMode="dynamic")
         for emptied in set(months) - filled:
-            no_rows = self.spark.createDataFrame([], frame.drop(MONTH).schema)
-            no_rows.write.mode("overwrite").parquet(f"{self.path(name)}/{MONTH}={emptied}")
+            self._write_empty_month(name, frame, emptied)
+
+    def months(self, name: str) -> list[int]:
+        """The months for which a table that is stored by month has a folder."""
+        folders = (entry.partition("=") for entry in storage.names_in(self.spark, self.path(name)))
+        return sorted(int(value) for column, _, value in folders if column == MONTH)
 
     def row_counts(self, *names: str) -> DataFrame:
         """``layer``, ``table_name`` and ``row_count`` of tables as they read back."""
-        rows = stack(*(self.read(name).selectExpr(f"'{name}' AS table_name") for name in names))
-        listed = ", ".join(
-            f"'{TABLES[name].layer}', '{name}', count_if(table_name = '{name}')" for name in names
+        rows = stack(*(self.read(name).select(F.lit(name).alias("source")) for name in names))
+        counts = (
+            {
+                "layer": F.lit(TABLES[name].layer),
+                "table_name": F.lit(name),
+                "row_count": F.count_if(rows.source == name),
+            }
+            for name in names
         )
-        return rows.selectExpr(f"stack({len(names)}, {listed}) AS (layer, table_name, row_count)")
+        return rows_from(rows, counts)
+
+    def _write_empty_month(self, name: str, frame: DataFrame, month: int) -> None:
+        """A file without rows displaces a month's old ones, and still tells readers the columns."""
+        no_rows = frame.drop(MONTH).where(F.lit(False))
+        no_rows.write.mode("overwrite").parquet(f"{self.path(name)}/{MONTH}={month}")
 
     def _writer(self, name: str, frame: DataFrame) -> DataFrameWriter:
         writer = marked_writer(frame).format("parquet").option("path", self.path(name))

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from quaymark.layers import silver
 from quaymark.session import run_together
-from quaymark.sources import csv_export, schemas
+from quaymark.sources import csv_export
+from quaymark.sources.schemas import CLEAN_FEED, OFFENCE, RAW, REJECTED
 from quaymark.streaming.job import StreamJob
 from quaymark.streaming.tables import AppendTable, UpsertTable
 
@@ -15,8 +16,8 @@ class BronzeIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.rows = AppendTable(spark, f"{folder}/orders_raw", {"file_name": "string", **schemas.RAW})
-        self.rejected = AppendTable(spark, f"{folder}/orders_rejected", schemas.REJECTED)
+        self.rows = AppendTable(spark, f"{folder}/orders_raw", {"file_name": "string", **RAW})
+        self.rejected = AppendTable(spark, f"{folder}/orders_rejected", REJECTED)
 
     def read(self, reader: DataStreamReader, landing: str) -> DataFrame:
         return csv_export.read_lines(reader, landing)
@@ -42,17 +43,17 @@ class SilverUpsert(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.lines = UpsertTable(
-            spark, f"{folder}/orders_clean", schemas.CLEAN_FEED, ["order_item_id"], "feed_id"
+            spark, f"{folder}/orders_clean", CLEAN_FEED, silver.newest_per_line
         )
-        self.excluded = AppendTable(
-            spark, f"{folder}/feed_excluded", {**schemas.OFFENCE, **schemas.CLEAN_FEED}
+        self.excluded = UpsertTable(
+            spark, f"{folder}/feed_excluded", {**CLEAN_FEED, **OFFENCE}, silver.without_repeats
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         run_together(
             self.spark,
-            lambda: self.lines.upsert(silver.newest_messages(batch), batch_id),
-            lambda: self.excluded.write(silver.unusable_messages(batch), batch_id),
+            lambda: self.lines.upsert(silver.usable_messages(batch), batch_id),
+            lambda: self.excluded.upsert(silver.unusable_messages(batch), batch_id),
         )
 
     def result(self) -> DataFrame:

@@ -1,21 +1,20 @@
 """Live figures from the feed: lateness and data quality per day, and the state of every order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quaymark.functions import named
 from quaymark.layers import silver
-from quaymark.layers.star import IS_KEPT
-from quaymark.operators.joins import stack
-from quaymark.operators.ranking import keep_greatest
-from quaymark.operators.reshape import rows_from
-from quaymark.quality.profile import ROW_CHECKS
+from quaymark.layers.star import is_kept
+from quaymark.operators.joins import broadcast_if_small
+from quaymark.operators.reshape import rows_from, stack
+from quaymark.quality.profile import row_checks
 from quaymark.session import cached, run_together
 from quaymark.sources.schemas import typed
 from quaymark.streaming.job import StreamJob
-from quaymark.streaming.tables import UpsertTable
+from quaymark.streaming.tables import UpsertTable, counter_table
 
-# The UTC day of sending, whatever the session's time zone is.
-SENT_DAY = "date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400))) AS sent_day"
+SECONDS_PER_DAY = 86_400
 MONITORED_CHECKS = (
     "null_order_id",
     "null_order_date",
@@ -24,18 +23,31 @@ MONITORED_CHECKS = (
     "non_numeric_sales",
     "non_numeric_quantity",
 )
+ORDER_COUNTERS = ("total_order_items", "unshipped_items", "late_items", "return_count")
+
+
+def sent_day() -> Column:
+    """The UTC day on which a message was sent, whatever the session's time zone is."""
+    days = F.floor(F.unix_seconds("sent_at") / SECONDS_PER_DAY).cast("int")
+    return F.date_from_unix_date(days).alias("sent_day")
 
 
 def first_sightings(messages: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch that first brings it.
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of one
-    message does not pile up in one task. There is no watermark, because a copy may come any time
-    later; the state is one short row per message.
+    message does not pile up in one task. In a stream the current time is that of the batch, also
+    when the batch is repeated. There is no watermark, because a copy may come any time later; the
+    state is one short row per message.
     """
-    stamped = messages.selectExpr("*", "current_timestamp() AS batch_time")
-    seen = stamped.groupBy(*messages.columns).agg(*named(is_new="min(batch_time) = max(batch_time)"))
-    return seen.where("is_new").drop("is_new")
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return (
+        messages.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*messages.columns)
+        .agg(is_new.alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 class DailyLateRate(StreamJob):
@@ -44,21 +56,24 @@ class DailyLateRate(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         keys = {"sent_day": "date", "shipping_mode": "string"}
-        columns = {**keys, **typed("bigint", "messages", "late_messages")}
-        self.days = UpsertTable(spark, f"{folder}/daily_late_rate", columns, list(keys))
+        counters = ["messages", "late_messages"]
+        self.days = counter_table(spark, f"{folder}/daily_late_rate", keys, counters)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        messages = silver.standardise(stream, keep=["feed_id", "sent_at"])
-        reports = messages.where(f"shipping_date IS NOT NULL AND {IS_KEPT}")
-        return first_sightings(
-            reports.selectExpr("feed_id", SENT_DAY, "shipping_mode", "is_late_delivery")
-        ).selectExpr("*", "1 AS messages", "int(is_late_delivery) AS late_messages")
+        reports = (
+            silver.standardise(stream, keep=["feed_id", "sent_at"])
+            .where(F.isnotnull("shipping_date") & is_kept())
+            .select("feed_id", sent_day(), "shipping_mode", "is_late_delivery")
+        )
+        counted = named(messages=F.lit(1), late_messages=F.col("is_late_delivery").cast("int"))
+        return first_sightings(reports).select("sent_day", "shipping_mode", *counted)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.add(batch, batch_id)
+        self.days.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.days.read().selectExpr("*", "late_messages / messages AS late_rate")
+        days = self.days.read()
+        return days.withColumn("late_rate", days.late_messages / days.messages)
 
 
 class QualityMonitor(StreamJob):
@@ -66,21 +81,25 @@ class QualityMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        counters = typed("bigint", "total_rows", "repeated_rows", *MONITORED_CHECKS)
-        self.days = UpsertTable(
-            spark, f"{folder}/daily_quality_log", {"sent_day": "date", **counters}, ["sent_day"]
-        )
+        keys, counters = {"sent_day": "date"}, ["total_rows", "repeated_rows", *MONITORED_CHECKS]
+        self.days = counter_table(spark, f"{folder}/daily_quality_log", keys, counters)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Every row counts as a repeat, and the first sighting of a message takes one back."""
-        checks = {check.name: check.expression for check in ROW_CHECKS}
-        findings = (f"int(({checks[name]}) IS TRUE) AS {name}" for name in MONITORED_CHECKS)
-        rows = stream.selectExpr(SENT_DAY, "1 AS total_rows", "1 AS repeated_rows", *findings)
-        messages = first_sightings(stream.selectExpr("feed_id", SENT_DAY))
-        return stack(rows, messages.selectExpr("sent_day", "-1 AS repeated_rows"))
+        findings = {
+            check.name: F.when(check.finding, 1).otherwise(0)
+            for check in row_checks()
+            if check.name in MONITORED_CHECKS
+        }
+        counted = named(total_rows=F.lit(1), repeated_rows=F.lit(1), **findings)
+        messages = first_sightings(stream.select("feed_id", sent_day()))
+        return stack(
+            stream.select(sent_day(), *counted),
+            messages.select("sent_day", F.lit(-1).alias("repeated_rows")),
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.add(batch, batch_id)
+        self.days.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -93,50 +112,49 @@ class OrderTracker(StreamJob):
     what the older version added, so no batch ever gathers all the lines of an order.
     """
 
-    COUNTED = {
-        "total_order_items": "true",
-        "unshipped_items": "shipping_date IS NULL",
-        "late_items": "is_late_delivery",
-        "return_count": "is_return_or_cancellation",
-    }
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        order = typed("bigint", "order_id", *self.COUNTED)
-        line = {**typed("bigint", "order_item_id", "feed_id"), **order}
-        self.lines = UpsertTable(spark, f"{folder}/lines", line, ["order_item_id"], "feed_id")
-        self.orders = UpsertTable(spark, f"{folder}/orders", order, ["order_id"])
+        line = typed("bigint", "order_item_id", "feed_id", "order_id", *ORDER_COUNTERS)
+        order = typed("bigint", "order_id")
+        self.lines = UpsertTable(spark, f"{folder}/lines", line, silver.newest_per_line)
+        self.orders = counter_table(spark, f"{folder}/orders", order, ORDER_COUNTERS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        counted = (f"bigint({condition}) AS {name}" for name, condition in self.COUNTED.items())
-        versions = silver.standardise(stream.where(silver.RAW_HAS_ID), keep=["feed_id"])
-        return versions.selectExpr("order_item_id", "feed_id", "order_id", *counted)
+        counts_for = {
+            "total_order_items": F.lit(True),
+            "unshipped_items": F.isnull("shipping_date"),
+            "late_items": F.col("is_late_delivery"),
+            "return_count": F.col("is_return_or_cancellation"),
+        }
+        counted = (counts_for[name].cast("bigint").alias(name) for name in ORDER_COUNTERS)
+        versions = silver.standardise(stream.where(silver.has_id()), keep=["feed_id"])
+        return versions.select("order_item_id", "feed_id", "order_id", *counted)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(keep_greatest(batch, ["order_item_id"], ["feed_id"])) as arrived:
-            if arrived.count():
-                corrections = self._corrections(arrived, self.lines.previous(arrived, batch_id))
-                run_together(
-                    self.spark,
-                    lambda: self.orders.add(corrections, batch_id),
-                    lambda: self.lines.upsert(arrived, batch_id),
-                )
+        with cached(silver.newest_per_line(batch)) as arrived:
+            run_together(
+                self.spark,
+                lambda: self.orders.upsert(self._corrections(arrived, batch_id), batch_id),
+                lambda: self.lines.upsert(arrived, batch_id),
+            )
 
     def result(self) -> DataFrame:
-        state = """
-            CASE WHEN late_items > 0 OR return_count > 0 THEN 'failed'
-                 WHEN unshipped_items > 0 THEN 'open'
-                 ELSE 'otif' END
-        """
-        return self.orders.read().where("total_order_items > 0").select("*", *named(otif_state=state))
-
-    def _corrections(self, arrived: DataFrame, known: DataFrame) -> DataFrame:
-        pairs = arrived.selectExpr("order_item_id", "struct(*) AS new").join(
-            known.selectExpr("order_item_id", "struct(*) AS old"), "order_item_id", "left"
-        )
+        orders = self.orders.read()
+        has_failed = (orders.late_items > 0) | (orders.return_count > 0)
+        state = F.when(has_failed, "failed").when(orders.unshipped_items > 0, "open")
+        with_lines = orders.where(orders.total_order_items > 0)
+        return with_lines.withColumn("otif_state", state.otherwise("otif"))
+
+    def _corrections(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """What the arrived lines add to the counters of their orders, and what they take back."""
+        line_ids = broadcast_if_small(arrived.select("order_item_id"))
+        stored = self.lines.unmerged_before(batch_id).join(line_ids, "order_item_id", "left_semi")
+        new = arrived.select("order_item_id", F.struct("*").alias("new"))
+        old = silver.newest_per_line(stored).select("order_item_id", F.struct("*").alias("old"))
+        is_newer = F.isnull("old") | (F.col("new.feed_id") > F.col("old.feed_id"))
         entries = rows_from(
-            pairs.where("old IS NULL OR new.feed_id > old.feed_id"),
-            [{"line": "new", "sign": "1"}, {"line": "old", "sign": "-1"}],
+            new.join(old, "order_item_id", "left").where(is_newer),
+            [{"line": "new", "sign": F.lit(1)}, {"line": "old", "sign": F.lit(-1)}],
         )
-        signed = (f"sign * line.{name} AS {name}" for name in self.COUNTED)
-        return entries.where("line.order_id IS NOT NULL").selectExpr("line.order_id", *signed)
+        signed = ((entries.sign * entries.line[name]).alias(name) for name in ORDER_COUNTERS)
+        return entries.where(F.isnotnull("line.order_id")).select("line.order_id", *signed)

@@ -1,38 +1,41 @@
-"""Replay stored history through a streaming job, to backfill it or to rehearse a restart."""
+"""Replay stored history through a streaming job, to backfill it or to rehearse a restart.
 
-from collections.abc import Callable
-from functools import partial
+The history is dealt, unchanged, into deliveries of files. The job reads all but the last, stops,
+and is resumed from its checkpoint for that one. No job depends on the order of arrival, so the
+history is not sorted first.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quaymark.session import run_together
 from quaymark.sources import export_archive, storage
 from quaymark.streaming.job import StreamJob
 
+DELIVERIES = 3
+
 
 def replay_feed(job: StreamJob, feed: DataFrame) -> None:
-    """Deliver a feed that was read from Parquet in its stored order, late rows and repeats too."""
-    placed = feed.selectExpr("*", "_metadata.row_index AS arrival")
-    _replay(job, placed, lambda rows, folder: rows.write.parquet(folder))
+    """Deliver every row of a stored feed, repeats included, as Parquet files."""
+    dealt = feed.withColumn("delivery", F.floor(F.rand(seed=0) * DELIVERIES))
+    dealt.write.partitionBy("delivery").parquet(f"{job.folder}/history")
+    _deliver(job)
 
 
 def replay_exports(job: StreamJob, archive: DataFrame) -> None:
-    """Deliver archived exports as CSV files, in no particular order."""
-    placed = archive.selectExpr("*", "hash(file_name) AS arrival")
-    _replay(job, placed, export_archive.restore_files)
-
-
-def _replay(job: StreamJob, rows: DataFrame, deliver: Callable[[DataFrame, str], None]) -> None:
-    """Cut rows into three deliveries by ``arrival``. The job stops after two and is then resumed."""
-    spark, landing = job.spark, f"{job.folder}/landing"
-    first, second = rows.selectExpr("approx_percentile(arrival, array(1/3, 2/3))").first()[0] or (0, 0)
-    shares = (f"arrival <= {first}", f"arrival > {first} AND arrival <= {second}", f"arrival > {second}")
-    *early, last = (
-        partial(deliver, rows.where(share).drop("arrival"), f"{landing}/delivery-{number}")
-        for number, share in enumerate(shares)
-    )
-    run_together(spark, *early)
-    batch_bytes = storage.size_of(spark, landing) * 3 // 4
-    job.start(landing, batch_bytes=batch_bytes).awaitTermination()
-    last()
-    job.start(landing, batch_bytes=batch_bytes).awaitTermination()
+    """Deliver every archived export as CSV files."""
+    dealt = archive.withColumn("delivery", F.pmod(F.hash("file_name"), F.lit(DELIVERIES)))
+    export_archive.restore_files(dealt, f"{job.folder}/history", subfolders=["delivery"])
+    _deliver(job)
+
+
+def _deliver(job: StreamJob) -> None:
+    """Move the deliveries into the job's landing folder, so that it sees only complete files."""
+    spark, history, landing = job.spark, f"{job.folder}/history", f"{job.folder}/landing"
+    deliveries = [name for name in storage.names_in(spark, history) if name.startswith("delivery=")]
+    # Room for more than one delivery, but not for two.
+    batch_bytes = int(1.5 * storage.size_of(spark, history) / DELIVERIES)
+    storage.touch(spark, f"{landing}/_opened")
+    for group in (deliveries[:-1], deliveries[-1:]):
+        for name in group:
+            storage.move(spark, f"{history}/{name}", f"{landing}/{name}")
+        job.start(landing, batch_bytes=batch_bytes).awaitTermination()

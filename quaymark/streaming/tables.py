@@ -2,24 +2,24 @@
 
 A batch writes only a folder that bears its own number, and reads only the folders of earlier
 batches. When Spark repeats a batch after a failure, it therefore sees the same state and replaces
-its own output. The cost of writing follows the size of the batch and not that of the table.
+its own output.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymark.functions import named
-from quaymark.operators.joins import broadcast_if_small, stack
-from quaymark.operators.ranking import keep_greatest
-from quaymark.session import cached
+from quaymark.operators.reshape import stack
 from quaymark.sources import schemas, storage
 from quaymark.sources.warehouse import marked_writer
 
-COMPACTION_INTERVAL = 16
-COMPACTION_SHARE = 0.5
+# A table is written out in full while it is this small, or once the changes that wait on top of it
+# reach this share of its size or this number of batches.
+SMALL_TABLE_BYTES = 1024**2
+MAX_CHANGE_SHARE = 0.5
+MAX_CHANGE_BATCHES = 200
 
 
 @dataclass(frozen=True)
@@ -31,28 +31,25 @@ class AppendTable:
     columns: schemas.Columns
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch, in place of those of an earlier attempt at it."""
         marked_writer(rows).mode("overwrite").parquet(self._path(batch_id))
 
     def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the batches that have a folder, finished or not."""
+        """The finished batches. They run one after another, so only the last can be unfinished."""
         names = storage.names_in(self.spark, self.folder)
         numbers = (int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-        return sorted(number for number in numbers if before is None or number < before)
-
-    def is_finished(self, batch_id: int) -> bool:
-        return storage.is_complete(self.spark, self._path(batch_id))
-
-    def finished_batches(self, before: int | None = None) -> list[int]:
-        """Batches run one after another, so only the last can be unfinished."""
-        batches = self.batches(before)
-        return batches if not batches or self.is_finished(batches[-1]) else batches[:-1]
+        begun = sorted(number for number in numbers if before is None or number < before)
+        if begun and not storage.is_complete(self.spark, self._path(begun[-1])):
+            return begun[:-1]
+        return begun
 
     def size(self, batches: Sequence[int]) -> int:
+        """The bytes that some batches take."""
         return sum(storage.size_of(self.spark, self._path(batch_id)) for batch_id in batches)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all finished ones."""
-        paths = map(self._path, self.finished_batches() if batches is None else batches)
+        paths = map(self._path, self.batches() if batches is None else batches)
         return self.spark.read.schema(schemas.ddl(self.columns)).parquet(*paths)
 
     def _path(self, batch_id: int) -> str:
@@ -60,10 +57,13 @@ class AppendTable:
 
 
 class UpsertTable:
-    """One row per key: a snapshot, and on top of it the rows that later batches upserted.
+    """One row per key: the latest snapshot, and the changes of later batches on top of it.
+
+    ``merge`` reduces rows to one per key, say by keeping the newest or by adding them up. Its
+    result must not depend on their order or on whether some of them were merged before.
 
-    Of two rows with one key, that with the higher ``version`` column wins, by default that of the
-    later batch. A new snapshot is taken when the changes have grown to a share of the old one.
+    A batch adds only its own rows to a large table. The table is rewritten when the changes have
+    grown in proportion, so over time the cost of writing follows the feed and not the table.
     """
 
     def __init__(
@@ -71,57 +71,52 @@ class UpsertTable:
         spark: SparkSession,
         folder: str,
         columns: schemas.Columns,
-        keys: Sequence[str],
-        version: str = "batch_id",
+        merge: Callable[[DataFrame], DataFrame],
     ) -> None:
-        self.columns, self.keys, self.version = columns, list(keys), version
-        stored = {**columns, "batch_id": "bigint"}
-        self.changes = AppendTable(spark, f"{folder}/changes", stored)
-        self.snapshots = AppendTable(spark, f"{folder}/snapshots", stored)
+        self.merge = merge
+        self.snapshots = AppendTable(spark, f"{folder}/snapshots", columns)
+        self.changes = AppendTable(spark, f"{folder}/changes", columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Take the rows of a batch, one per key."""
-        self.changes.write(rows.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
-        if (batch_id + 1) % COMPACTION_INTERVAL == 0:
-            snapshot, pending = self._parts()
-            if self.changes.size(pending) >= COMPACTION_SHARE * self.snapshots.size(snapshot):
-                self.compact()
-
-    def add(self, increments: DataFrame, batch_id: int) -> None:
-        """Add the other columns of a batch's rows to the stored counters of their keys."""
-        sums = named(**{name: f"sum({name})" for name in self.columns if name not in self.keys})
-        with cached(increments.groupBy(*self.keys).agg(*sums)) as added:
-            if added.count():
-                totals = stack(added, self.previous(added, batch_id)).groupBy(*self.keys).agg(*sums)
-                self.upsert(totals, batch_id)
-
-    def previous(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """What was stored for the keys of ``rows`` before a batch."""
-        wanted = broadcast_if_small(rows.selectExpr(*(f"{key} AS _{key}" for key in self.keys)))
-        same_key = F.expr(" AND ".join(f"{key} <=> _{key}" for key in self.keys))
-        return self._newest(self._stored(*self._parts(batch_id)).join(wanted, same_key, "left_semi"))
+        """Merge the rows of a batch into the table."""
+        snapshot, pending = self._parts(before=batch_id)
+        snapshot_bytes = self.snapshots.size(snapshot)
+        if (
+            snapshot_bytes <= SMALL_TABLE_BYTES
+            or len(pending) >= MAX_CHANGE_BATCHES
+            or self.changes.size(pending) >= MAX_CHANGE_SHARE * snapshot_bytes
+        ):
+            self.snapshots.write(self.merge(stack(self._rows(snapshot, pending), rows)), batch_id)
+        else:
+            self.changes.write(self.merge(rows), batch_id)
 
     def read(self) -> DataFrame:
         """The current rows."""
         snapshot, pending = self._parts()
-        if not pending:
-            return self.snapshots.read(snapshot).drop("batch_id")
-        return self._newest(self._stored(snapshot, pending))
+        rows = self._rows(snapshot, pending)
+        return self.merge(rows) if pending else rows
 
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot. Earlier folders stay for readers that use them."""
-        if pending := self._parts()[1]:
-            self.snapshots.write(self.read().selectExpr("*", "-1L AS batch_id"), pending[-1])
+    def unmerged_before(self, batch_id: int) -> DataFrame:
+        """What earlier batches stored, so that a caller can pick keys before it merges."""
+        return self._rows(*self._parts(before=batch_id))
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The newest finished snapshot, if any, and the batches of changes after it."""
-        snapshots = reversed(self.snapshots.batches(before))
-        newest = next(filter(self.snapshots.is_finished, snapshots), -1)
-        pending = [batch for batch in self.changes.finished_batches(before) if batch > newest]
-        return [newest] if newest >= 0 else [], pending
+        """The newest snapshot, if there is one, and the batches of changes after it."""
+        snapshot = self.snapshots.batches(before)[-1:]
+        taken_at = max(snapshot, default=-1)
+        return snapshot, [batch for batch in self.changes.batches(before) if batch > taken_at]
+
+    def _rows(self, snapshot: list[int], pending: list[int]) -> DataFrame:
+        rows = self.snapshots.read(snapshot)
+        return rows.union(self.changes.read(pending)) if pending else rows
+
+
+def counter_table(
+    spark: SparkSession, folder: str, keys: schemas.Columns, counters: Sequence[str]
+) -> UpsertTable:
+    """A table in which the rows of a batch are added to the counters of their key."""
 
-    def _stored(self, snapshot: list[int], pending: list[int]) -> DataFrame:
-        return self.snapshots.read(snapshot).union(self.changes.read(pending))
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counters))
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return keep_greatest(versions, self.keys, [self.version]).drop("batch_id")
+    return UpsertTable(spark, folder, {**keys, **schemas.typed("bigint", *counters)}, add_up)

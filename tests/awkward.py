@@ -13,7 +13,13 @@ from tests.support import csv_record, write_table
 IDS = [*map(str, range(1, 9)), "007", "9223372036854775807", "9223372036854775808", "-1", "", None]
 AMOUNTS = ["10", "10.00", "19.995", "-0.005", "-0", "0.004", "2.5", "1e3", "5\n", " 5", "", None]
 COUNTS = ["0", "00", "1", "2", "3", "4", "-1", "2.0", "2147483648", "²", None]
-GOOD_DATES = ["9/1/2015 9:05", "12/1/2015", "02/29/2016 23:59:10", "3/5/2017 10:00", "3/5/2017 9:59"]
+GOOD_DATES = [
+    "9/1/2015 9:05",
+    "12/1/2015",
+    "02/29/2016 23:59:10",
+    "3/5/2017 10:00",
+    "3/5/2017 9:59",
+]
 ODD_DATES = ["3/5/2017 24:00", "3/5/2017  11:00", "12/31/20145", "1/1/2019 0:00 (manual)"]
 BAD_DATES = ["2/29/2017 1:00", "13/13/2018", "1/1/0000", "2017-03-05", " 3/5/2017", "", None]
 LABELS = ["north", " NORTH ", "North", "d'ÉL-mur", "3D_fit", 'a\t"b",\\c\xa0d\n', "x  y", "", None]
@@ -44,7 +50,8 @@ def raw_row(pick):
 
 
 def fact_row(pick, line_id):
-    days = [year * 10000 + month * 100 + 1 for year in (2015, 2017, 2018) for month in (1, 2, 4, 12)]
+    years, months = (2015, 2017, 2018), (1, 2, 4, 12)
+    days = [year * 10000 + month * 100 + 1 for year in years for month in months]
     days += [20170315, 20170331, 20180402, 20180630, 20180701, 20180928, 20180929] * 2
     days += [20141231, 20190101, 20170229, 20180431, 20171301, 20170300, 0, -20170301]
     money = [Decimal(text) for text in ("10", "10", "-10", "0", "0.01", "33.33")] + [None]

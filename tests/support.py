@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from quaymark.layers.dimensions import GEOGRAPHY
 from quaymark.sources import schemas
 from quaymark.sources.warehouse import TABLES
 
@@ -55,7 +56,7 @@ def raw_row(line_id, **values):
         "order_item_total": "10",
         "order_status": "COMPLETE",
         "shipping_mode": "Standard Class",
-        **dict.fromkeys(("order_city", "order_state", "order_country", "order_region", "market"), "A"),
+        **dict.fromkeys(GEOGRAPHY.natural_key, "A"),
         **values,
     }
 
@@ -101,7 +102,8 @@ def assert_same_rows(actual, expected):
     """Compare lists of dicts in any order. Only doubles may differ, in their last digits."""
 
     def order(row):
-        return [repr(round(v, 6) + 0.0 if isinstance(v, float) else v) for _, v in sorted(row.items())]
+        values = (row[name] for name in sorted(row))
+        return [repr(round(v, 6) + 0.0 if isinstance(v, float) else v) for v in values]
 
     def loosened(row):
         return {
