@@ -57,4 +57,4 @@ def _long_product(factors: list[Column]) -> Column:
         total = reduce(add, terms_by_scale[scale]) + finer
         finer = (F.floor(total, scale - 10) + F.ceil(total, scale - 10)) * Decimal("0.5")
     whole, coarse = (reduce(add, terms_by_scale[scale]) for scale in (0, 10))
-    return whole.try_cast("decimal(25,0)") + coarse.cast("decimal(35,10)") + finer
+    return whole.try_cast("decimal(24,0)") + coarse.cast("decimal(34,10)") + finer

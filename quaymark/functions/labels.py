@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from quaymark.functions import ColumnOrName, as_column
 
-# Any character other than a space that ends a word.
-WORD_BREAK = r"([^\p{L}\p{Nd} ])"
+# Words with the spaces between them, or a run of anything else.
+STRETCH = r"[\p{L}\p{Nd} ]++|[^\p{L}\p{Nd} ]++"
 # Capitalised ASCII words with single spaces between them, which is how most labels arrive.
 PLAIN_TITLE = r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"
 
@@ -19,10 +19,9 @@ def upper_case(text: ColumnOrName) -> Column:
 def title_case(text: ColumnOrName) -> Column:
     """Drop outer spaces and capitalise every run of letters and digits: ``o'NEIL`` -> ``O'Neil``.
 
-    ``initcap`` starts a word only after a space, so a space is put behind every other word break
-    and taken out again afterwards.
+    ``initcap`` starts a word only after a space, so the text is cut at every other word break.
     """
     text = as_column(text)
-    spaced = F.regexp_replace(F.trim(text), WORD_BREAK, "$1 ")
-    recased = F.regexp_replace(F.initcap(spaced), f"{WORD_BREAK} ", "$1")
+    stretches = F.regexp_extract_all(F.trim(text), F.lit(STRETCH), 0)
+    recased = F.array_join(F.transform(stretches, lambda stretch: F.initcap(stretch)), "")
     return F.when(text.rlike(PLAIN_TITLE), text).otherwise(recased)

@@ -42,19 +42,17 @@ def keyed_fact(lines: DataFrame, star: Star) -> DataFrame:
 
 
 def line_changes(fact: DataFrame, lines: DataFrame) -> DataFrame:
-    """For each incoming line its ``merge_action``, and the ``months`` that it enters or leaves."""
+    """For each incoming line its ``merge_action``, and the ``months`` that it enters or leaves.
+
+    An interrupted merge can leave a line that changes month stored in both; both are then listed.
+    """
     incoming = lines.select("order_item_id", month_key(date_key("order_date")).alias("new_month"))
     stored = fact.select("order_item_id", month_key("order_date_key").alias("old_month"))
     replaced = stored.join(broadcast_if_small(incoming), "order_item_id", "left_semi")
-    new_month, old_month = F.max("new_month"), F.max("old_month")
-    return (
-        stack(incoming, replaced)
-        .groupBy("order_item_id")
-        .agg(
-            F.when(old_month.isNull(), "inserted").otherwise("updated").alias("merge_action"),
-            F.array(new_month, F.coalesce(old_month, new_month)).alias("months"),
-        )
-    )
+    merge_action = F.when(F.count("old_month") > 0, "updated").otherwise("inserted")
+    months = F.array_compact(F.array(F.max("new_month"), F.min("old_month"), F.max("old_month")))
+    versions = stack(incoming, replaced).groupBy("order_item_id")
+    return versions.agg(*named(merge_action=merge_action, months=months))
 
 
 def touched_months(changes: DataFrame) -> list[int]:

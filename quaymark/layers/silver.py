@@ -17,7 +17,7 @@ from quaymark.functions.parsing import (
     parse_quantity,
     parse_time_of_day,
 )
-from quaymark.operators.ranking import first_per_key
+from quaymark.operators.ranking import deduplicate, first_per_key
 from quaymark.operators.reshape import by_column, side_by_side, stack, value_counts
 from quaymark.sources.schemas import CLEAN, MONEY, OFFENCE, RATE, RAW
 
@@ -122,7 +122,7 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     }
     versions = raw.where(has_id()).withColumns(standing)
     latest_first = [F.desc_nulls_last(name) for name in ("order_day", "order_time", *RAW)]
-    return first_per_key(versions, ["line_id"], latest_first).drop(*standing)
+    return deduplicate(versions, "line_id", latest_first).drop(*standing)
 
 
 def clean_versions(versions: DataFrame) -> DataFrame:

@@ -47,6 +47,8 @@ GROWTH = {
     "orders_yoy_growth": "total_orders",
     **{f"{measure}_yoy_growth": measure for measure in BADGES},
 }
+# These are 0 for a group that has lines but no matching members or shipments.
+ZERO_WHEN_EMPTY = (*MEMBER_COUNTS[GEOGRAPHY], *MEMBER_COUNTS[PRODUCT], "late_rate_by_shipping_date")
 # The steps of the sales waterfall. They can be grouped and filtered by like an attribute.
 STEP = "waterfall_category"
 WATERFALL = {"Gross Sales": "total_gross_sales", "Discounts": "discount_impact"}
@@ -129,7 +131,7 @@ def _final_value(measure: str) -> Column:
     if measure == "waterfall_value":
         amounts = (F.when(F.col(STEP) == step, F.col(name)) for step, name in WATERFALL.items())
         return F.coalesce(*amounts)
-    if measure == "late_rate_by_shipping_date":
+    if measure in ZERO_WHEN_EMPTY:
         return F.zeroifnull(measure)
     return F.col(measure)
 

@@ -26,7 +26,8 @@ def prior_year(star: Star, selection: Selection, *measures: str) -> DataFrame:
     name = DATE_KEYS[selection.date_role]
     key = F.col(name)
     next_year = F.when(key % ONE_YEAR == LEAP_DAY, key - 1).otherwise(key) + ONE_YEAR
-    moved = star.fact.drop(MONTH).where(star.calendar.covers(key)).withColumn(name, next_year)
+    has_next_year = star.calendar.covers(key) & (key < star.calendar.last_year * ONE_YEAR)
+    moved = star.fact.drop(MONTH).where(has_next_year).withColumn(name, next_year)
     totals = selection.totals(star.with_fact(moved), *measures)
     return totals.withColumnsRenamed({measure: f"prior_{measure}" for measure in measures})
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +12,42 @@ from quaymark.layers import changes, gold
 from quaymark.layers.star import Star
 from quaymark.models import lateness
 from quaymark.operators.joins import replace_rows
-from quaymark.reports.views import OTIF
-from quaymark.session import cached
+from quaymark.reports import markets, slicers
+from quaymark.reports.views import FLAT_EXPORT, OTIF
+from quaymark.session import cached, run_together
 from quaymark.sources.warehouse import MONTH, Warehouse
 
 log = logging.getLogger(__name__)
 
 
+def store_all(warehouse: Warehouse) -> DataFrame:
+    """Replace everything that BI tools read besides the star, and return the row counts."""
+    star = Star.from_warehouse(warehouse)
+    jobs = {
+        "flat_export": store_flat_export,
+        "dashboard": store_dashboard,
+        "market_sketches": store_sketches,
+        "otif_monthly": store_otif,
+    }
+    run_together(warehouse.spark, *(partial(job, warehouse, star) for job in jobs.values()))
+    return warehouse.row_counts(*jobs)
+
+
+def store_flat_export(warehouse: Warehouse, star: Star) -> DataFrame:
+    """Replace the flat table of order lines, and return it."""
+    return warehouse.store("flat_export", FLAT_EXPORT.over(star))
+
+
+def store_dashboard(warehouse: Warehouse, star: Star) -> DataFrame:
+    """Replace the headline measures for all slicer settings, and return them."""
+    return warehouse.store("dashboard", slicers.headline_cube(star))
+
+
+def store_sketches(warehouse: Warehouse, star: Star) -> DataFrame:
+    """Replace the monthly summaries of each market's orders and customers, and return them."""
+    return warehouse.store("market_sketches", markets.monthly_sketches(star))
+
+
 def store_otif(warehouse: Warehouse, star: Star) -> None:
     """Store the monthly OTIF view, one folder per month."""
     warehouse.write("otif_monthly", _otif_by_month(star))
@@ -44,10 +74,6 @@ def refresh_otif(warehouse: Warehouse, star: Star, lines: DataFrame) -> list[int
     return months
 
 
-def _otif_by_month(star: Star) -> DataFrame:
-    return OTIF.over(star).withColumn(MONTH, F.col("year") * 100 + F.col("month_num"))
-
-
 def forecast_lateness(warehouse: Warehouse, star: Star, year: int) -> DataFrame:
     """Train on the years before ``year``, store the model, and score ``year`` with the stored copy.
 
@@ -60,3 +86,7 @@ def forecast_lateness(warehouse: Warehouse, star: Star, year: int) -> DataFrame:
     errors = warehouse.store("lateness_model_error", lateness.squared_errors(scored))
     log.info("lateness model on %d: %s", year, errors.first().asDict())
     return scored
+
+
+def _otif_by_month(star: Star) -> DataFrame:
+    return OTIF.over(star).withColumn(MONTH, F.col("year") * 100 + F.col("month_num"))

@@ -21,16 +21,25 @@ log = logging.getLogger(__name__)
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> list[int]:
     """Merge the newest usable version of every line into the fact; return the rewritten months.
 
-    Unusable messages go to ``feed_excluded``, and ``line_changes`` says what became of the others.
-    Dimensions grow first, so the fact never refers to a member that is not stored yet.
+    Unusable messages go to ``feed_excluded``. The fact does not remember message ids, so ``feed``
+    must reach back far enough to hold the newer version of any line that arrives late.
     """
     unusable = silver.without_repeats(silver.unusable_messages(feed))
-    star, lines, _ = run_together(
+    lines, _ = run_together(
         warehouse.spark,
-        lambda: Star.from_warehouse(warehouse),
         lambda: warehouse.store("feed_lines", silver.newest_messages(feed)),
         lambda: warehouse.write("feed_excluded", unusable),
     )
+    return merge_lines(warehouse, lines)
+
+
+def merge_lines(warehouse: Warehouse, lines: DataFrame) -> list[int]:
+    """Replace or add clean lines, one per id, in the fact; return the rewritten months.
+
+    The table ``line_changes`` says what became of each. Dimensions grow first, so the fact never
+    refers to a member that is not stored yet.
+    """
+    star = Star.from_warehouse(warehouse)
     line_changes = changes.line_changes(star.fact, lines)
     months, incoming = run_together(
         warehouse.spark,
@@ -40,7 +49,7 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> list[int]:
     stored = star.ordered_in(months).fact.drop(MONTH)
     merged = gold.clustered(replace_rows(stored, incoming, "order_item_id"))
     warehouse.replace_months(FACT_TABLE, merged, months)
-    log.info("merged the feed into the months %s", months)
+    log.info("merged lines into the months %s", months)
     return months
 
 
@@ -50,6 +59,24 @@ def with_merge_action(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return lookup(lines, actions, ["order_item_id"]).fillna({"merge_action": "untouched"})
 
 
+def upsert_customers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Overwrite customers' attributes from the feed under their stored keys; return the changes.
+
+    The new dimension is stored as ``customer_changes`` before it replaces the old one. If that last
+    step was interrupted, the next run completes it first.
+    """
+    columns = [CUSTOMER.key, *CUSTOMER.attributes]
+    if not warehouse.has(CUSTOMER.table) and warehouse.has("customer_changes"):
+        warehouse.write(CUSTOMER.table, warehouse.read("customer_changes").select(*columns))
+    stored = warehouse.read(CUSTOMER.table)
+    key_holders = [stored, warehouse.read(FACT_TABLE)] if warehouse.has(FACT_TABLE) else [stored]
+    floor = changes.highest_keys(*(table.select(CUSTOMER.key) for table in key_holders))
+    upserted = changes.upserted_customers(stored, feed, floor[CUSTOMER.key])
+    customers = warehouse.store("customer_changes", upserted)
+    warehouse.write(CUSTOMER.table, customers.select(*columns))
+    return customers
+
+
 def _as_fact_rows(warehouse: Warehouse, star: Star, lines: DataFrame) -> DataFrame:
     """Add the members and days that clean lines need, then give the lines their keys."""
     spark = warehouse.spark
@@ -67,21 +94,3 @@ def _as_fact_rows(warehouse: Warehouse, star: Star, lines: DataFrame) -> DataFra
 
     run_together(spark, add_days, *(partial(add_members, dimension) for dimension in DIMENSIONS))
     return warehouse.store("feed_fact_rows", changes.keyed_fact(lines, Star(warehouse.read)))
-
-
-def upsert_customers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Overwrite customers' attributes from the feed under their stored keys; return the changes.
-
-    The new dimension is stored as ``customer_changes`` before it replaces the old one. If that last
-    step was interrupted, the next run completes it first.
-    """
-    columns = [CUSTOMER.key, *CUSTOMER.attributes]
-    if not warehouse.has(CUSTOMER.table) and warehouse.has("customer_changes"):
-        warehouse.write(CUSTOMER.table, warehouse.read("customer_changes").select(*columns))
-    stored = warehouse.read(CUSTOMER.table)
-    key_holders = [stored, warehouse.read(FACT_TABLE)] if warehouse.has(FACT_TABLE) else [stored]
-    floor = changes.highest_keys(*(table.select(CUSTOMER.key) for table in key_holders))
-    upserted = changes.upserted_customers(stored, feed, floor[CUSTOMER.key])
-    customers = warehouse.store("customer_changes", upserted)
-    warehouse.write(CUSTOMER.table, customers.select(*columns))
-    return customers

@@ -36,17 +36,17 @@ LATE_STATUS = r"(?i)\A *late delivery *\z"
 
 def export_accounting(archive: DataFrame) -> DataFrame:
     """Per export file: how many data records it has, and how many load, fail or are blank."""
-    records = csv_export.with_fields(export_archive.archived_records(archive))
+    records = export_archive.archived_records(archive)
     headers = archive.where(archive.record_no == export_archive.HEADER_NO)
     is_full = F.col("is_full")
     return (
-        stack(records.select("file_name", is_full, "fields.order_id"), headers.select("file_name"))
+        stack(records, headers.select("file_name"))
         .groupBy("file_name")
         .agg(
             F.count(is_full).alias("data_records"),
             F.count_if(is_full).alias("loaded_rows"),
             F.count_if(~is_full).alias("rejected_records"),
-            F.count_if(is_full & F.isnull("order_id")).alias("blank_rows"),
+            F.count_if(is_full & csv_export.is_null_field("order_id")).alias("blank_rows"),
         )
     )
 

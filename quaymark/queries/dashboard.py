@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quaymark.layers.star import Star
 from quaymark.measures import benchmarks, catalog
 from quaymark.measures.selection import Selection
-from quaymark.reports import delivery, executive, markets, modes, orders, products, slicers
+from quaymark.plans import marts
+from quaymark.reports import delivery, executive, markets, modes, orders, products
 from quaymark.reports.executive import YEARLY
 from quaymark.sources.warehouse import Warehouse
 
@@ -17,8 +18,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each slicer may also be left open, so every click on the dashboard finds its row ready.
     """
-    cells = slicers.headline_cube(Star.from_folder(spark, data_dir))
-    return Warehouse.fresh(spark, "dashboard").store("dashboard", cells)
+    star = Star.from_folder(spark, data_dir)
+    return marts.store_dashboard(Warehouse.fresh(spark, "dashboard"), star)
 
 
 def measures_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,9 +270,9 @@ def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Monthly sketches are stored and then merged, so longer periods need no second pass over lines.
     """
-    sketches = markets.monthly_sketches(Star.from_folder(spark, data_dir))
-    stored = Warehouse.fresh(spark, "sketches").store("market_sketches", sketches)
-    return markets.distinct_estimates(stored)
+    star = Star.from_folder(spark, data_dir)
+    sketches = marts.store_sketches(Warehouse.fresh(spark, "sketches"), star)
+    return markets.distinct_estimates(sketches)
 
 
 def order_drill_through(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymark.layers.star import FACT_TABLE, Star
-from quaymark.plans import publish, stages
+from quaymark.plans import marts, publish, stages
 from quaymark.reports import crosscheck, delivery, executive, modes, orders, views
 from quaymark.reports.modes import FIRST_CLASS, SECOND_CLASS
 from quaymark.sources.warehouse import Warehouse, read_table
@@ -63,8 +63,8 @@ def bi_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It serves tools that cannot join. A line needs all four members and both days to be in it.
     """
-    lines = views.FLAT_EXPORT.over(Star.from_folder(spark, data_dir))
-    return Warehouse.fresh(spark, "export").store("flat_export", lines)
+    star = Star.from_folder(spark, data_dir)
+    return marts.store_flat_export(Warehouse.fresh(spark, "export"), star)
 
 
 def top_categories_per_month(spark: SparkSession, data_dir: str) -> DataFrame:

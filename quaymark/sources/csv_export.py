@@ -79,15 +79,16 @@ def classify(records: DataFrame) -> DataFrame:
     return records.withColumn("record", bare).withColumn("is_full", record.rlike(FULL_RECORD))
 
 
-def with_fields(records: DataFrame) -> DataFrame:
-    """Add the struct ``fields``: a full record's values, bound by position to the raw columns."""
-    fields = F.from_csv("record", schemas.ddl(schemas.RAW), _CSV_OPTIONS)
-    return records.withColumn("fields", F.when(F.col("is_full"), fields))
+def is_null_field(column: str) -> Column:
+    """Whether a full record would load a null into a raw column, without parsing the others."""
+    fields_before = schemas.RAW_COLUMNS.index(column)
+    return F.col("record").rlike(rf"\A(?:{_FIELD},){{{fields_before}}}(?:,|\z)")
 
 
 def accepted_rows(records: DataFrame) -> DataFrame:
-    """The full records as raw rows, with their ``file_name``."""
-    return with_fields(records.where("is_full")).select("file_name", "fields.*")
+    """The full records with their ``file_name``, their fields bound by position to raw columns."""
+    fields = F.from_csv("record", schemas.ddl(schemas.RAW), _CSV_OPTIONS)
+    return records.where("is_full").withColumn("fields", fields).select("file_name", "fields.*")
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from quaymark.layers.star import Star
 from quaymark.operators.joins import BROADCAST_BYTES_SETTING
 from quaymark.session import build_session, session_settings
 from quaymark.sources.warehouse import Warehouse
@@ -34,14 +35,25 @@ def awkward_dir(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Each of the two folders of input tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def awkward_star(spark, awkward_dir):
+    return Star.from_folder(spark, awkward_dir)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    """Make every table too large to broadcast."""
+def nothing_is_small(spark):
+    """Make every table count as too large to broadcast."""
     limits = {BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, limits):
         yield

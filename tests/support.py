@@ -1,6 +1,7 @@
 """Build small tables and compare results."""
 
 import re
+from collections import defaultdict
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,7 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from quaymark.layers.dimensions import GEOGRAPHY
+from quaymark.layers.dimensions import DIMENSIONS, GEOGRAPHY
+from quaymark.layers.star import FACT_TABLE, Star
 from quaymark.sources import schemas
 from quaymark.sources.warehouse import TABLES
 
@@ -122,3 +124,49 @@ def rows_of(result):
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def read_rows(folder, name):
+    """The rows of an input table, read without Spark."""
+    return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
+
+
+def described_lines(folder):
+    """The fact lines of a folder with every dimension attribute, null where a key has no member."""
+    lines = read_rows(folder, FACT_TABLE)
+    for dimension in DIMENSIONS:
+        members = {row[dimension.key]: row for row in read_rows(folder, dimension.table)}
+        for line in lines:
+            line |= members.get(line[dimension.key], dict.fromkeys(dimension.attributes))
+    return lines
+
+
+def small_star(spark, fact, **dimensions):
+    """A star from lists of dicts. A dimension that is not given has one member, with key 1."""
+    tables = {FACT_TABLE: fact}
+    for dimension in DIMENSIONS:
+        tables[dimension.table] = dimensions.get(dimension.entity, [{dimension.key: 1}])
+    return Star.from_tables(
+        {name: frame(spark, TABLES[name].columns, rows) for name, rows in tables.items()}
+    )
+
+
+def write_csv(path, rows):
+    """Write raw rows as an export file and return its folder."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    records = [",".join(schemas.RAW), *map(csv_record, rows)]
+    path.write_bytes("".join(f"{record}\n" for record in records).encode("latin-1"))
+    return str(path.parent)
+
+
+def files_in(folder):
+    """The data files below a folder. Every write gives new names, so these show what was kept."""
+    return set(Path(folder).rglob("part-*"))
+
+
+def group(rows, *columns):
+    """Rows by the tuple of their values in some columns."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[name] for name in columns)].append(row)
+    return dict(groups)

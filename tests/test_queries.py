@@ -1,10 +1,12 @@
 """Every query with an exact answer, against its DuckDB statement."""
 
+from pathlib import Path
+
 import pytest
 
 from quaymark.queries import sql
 from quaymark.queries.registry import QUERIES
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql, write_table
 
 # Queries whose surrogate key may be any unique number: the statement for the rest, and the key.
 FREELY_KEYED = {
@@ -34,10 +36,44 @@ def check_query(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_sample_tables(spark, sample_dir, name):
+def test_query_matches_its_statement(spark, data_dir, name):
+    check_query(spark, name, data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bi_flat_export",
+        "dashboard_refresh",
+        "measure_view_crosscheck",
+        "silver_dedup",
+        "customer_upsert_feed",
+        "fact_merge_feed",
+        "stream_order_otif",
+    ],
+)
+def test_result_is_the_same_on_the_path_for_large_tables(spark, sample_dir, nothing_is_small, name):
     check_query(spark, name, sample_dir)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_awkward_tables(spark, awkward_dir, name):
-    check_query(spark, name, awkward_dir)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "warehouse_rebuild",
+        "profile_log",
+        "column_completeness",
+        "numeric_range_profile",
+        "silver_reconciliation",
+        "star_constraint_audit",
+        "executive_kpis",
+        "late_rate_matrix",
+        "department_category_rollup",
+        "sales_orders_yoy",
+        "otif_incremental_refresh",
+        "stream_silver_upsert",
+    ],
+)
+def test_empty_tables_still_give_the_fixed_rows(spark, tmp_path, awkward_dir, name):
+    for table in Path(awkward_dir).glob("*.parquet"):
+        write_table(tmp_path, table.stem, [])
+    check_query(spark, name, str(tmp_path))
