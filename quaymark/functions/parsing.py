@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quaymark.functions import ColumnOrName, as_column
+from quaymark.functions.dates import date_key
 
 # The shapes that well-formed export values have. Nothing is trimmed first, and the patterns end in
 # \z because $ would let a trailing line feed pass.
@@ -49,7 +50,11 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(f"{DATE_SHAPE}(?<!0000)"), iso_day.try_cast("date"))
 
 
-def parse_time_of_day(text: ColumnOrName) -> Column:
-    """The time in ``M/D/YYYY H:MM`` as ``HHMM``. A missing or impossible time is midnight."""
+def parse_minute(text: ColumnOrName) -> Column:
+    """``M/D/YYYY H:MM`` as the number YYYYMMDDHHMM, which sorts by time in any time zone.
+
+    It is null if the day is unreadable. A missing or impossible time of day counts as midnight.
+    """
     clock = F.regexp_extract(text, f"{DATE_SHAPE} {CLOCK_TIME}", 1)
-    return F.lpad(F.replace(clock, F.lit(":")), 4, "0")
+    hours_and_minutes = F.lpad(F.replace(clock, F.lit(":")), 4, "0").cast("int")
+    return date_key(parse_date(text)).cast("bigint") * 10_000 + hours_and_minutes

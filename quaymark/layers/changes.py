@@ -60,17 +60,21 @@ def touched_months(changes: DataFrame) -> list[int]:
     return sorted(row[0] for row in changes.select(F.explode("months")).distinct().collect())
 
 
-def upserted_customers(stored: DataFrame, feed: DataFrame, floor: int) -> DataFrame:
-    """The customer dimension after the feed, with each row's ``previous_key`` and ``merge_action``.
+def newest_customer_messages(feed: DataFrame) -> DataFrame:
+    """Every customer's attributes from their newest message, whatever its line id or dates."""
+    messages = feed.select("feed_id", *map(silver.cleaned, CUSTOMER.attributes))
+    identified = messages.where(CUSTOMER.is_identified())
+    return first_per_key(identified, ["customer_id"], [F.desc("feed_id")])
+
 
-    A customer's newest message overwrites all their attributes, whatever its line id or dates.
+def upserted_customers(stored: DataFrame, messages: DataFrame, floor: int) -> DataFrame:
+    """The new customer dimension, with each row's ``previous_key`` and ``merge_action``.
+
+    ``messages`` has one row per customer, which overwrites all their attributes, nulls included.
     New customers get keys above ``floor``.
     """
     details = F.struct(*(name for name in CUSTOMER.attributes if name != "customer_id"))
-    messages = feed.select("feed_id", *map(silver.cleaned, CUSTOMER.attributes))
-    sent = first_per_key(
-        messages.where(CUSTOMER.is_identified()), ["customer_id"], [F.desc("feed_id")]
-    ).select("customer_id", details.alias("sent"))
+    sent = messages.select("customer_id", details.alias("sent"))
 
     is_changed = F.isnotnull("sent") & ~F.equal_null("sent", details)
     # Members without an id match nothing, so they skip the join and cannot crowd one partition.

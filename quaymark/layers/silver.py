@@ -13,9 +13,9 @@ from quaymark.functions.parsing import (
     parse_count,
     parse_date,
     parse_id,
+    parse_minute,
     parse_number,
     parse_quantity,
-    parse_time_of_day,
 )
 from quaymark.operators.ranking import deduplicate, first_per_key
 from quaymark.operators.reshape import by_column, side_by_side, stack, value_counts
@@ -113,15 +113,12 @@ def standardise(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def latest_versions(raw: DataFrame) -> DataFrame:
     """One unchanged raw row per readable line id: the one with the latest order time.
 
-    Equal times are settled by the text of the whole row, so the order of the rows never matters.
+    A row whose day cannot be read has no time and ranks earliest. Equal times are settled by the
+    text of the whole row, so the order of the rows never matters.
     """
-    standing = {
-        "line_id": cleaned("order_item_id"),
-        "order_day": cleaned("order_date"),
-        "order_time": parse_time_of_day("order_date"),
-    }
+    standing = {"line_id": cleaned("order_item_id"), "order_time": parse_minute("order_date")}
     versions = raw.where(has_id()).withColumns(standing)
-    latest_first = [F.desc_nulls_last(name) for name in ("order_day", "order_time", *RAW)]
+    latest_first = [F.desc_nulls_last(name) for name in ("order_time", *RAW)]
     return deduplicate(versions, "line_id", latest_first).drop(*standing)
 
 

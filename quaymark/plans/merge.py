@@ -1,6 +1,8 @@
 """Apply a feed of new and corrected lines to a stored star, without rebuilding it.
 
-Every step is an upsert by natural key, so a merge that failed is simply run again.
+Every step is an upsert by natural key, so a merge that failed is simply run again. The feed may be
+given in portions: the warehouse remembers which messages it took, and passes over an older one that
+turns up in a later portion.
 """
 
 import logging
@@ -13,7 +15,7 @@ from quaymark.layers.dimensions import CUSTOMER, DIMENSIONS, Dimension
 from quaymark.layers.star import CALENDAR_TABLE, FACT_TABLE, Star
 from quaymark.operators.joins import lookup, replace_rows
 from quaymark.session import run_together
-from quaymark.sources.warehouse import MONTH, Warehouse
+from quaymark.sources.warehouse import MONTH, TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -21,15 +23,16 @@ log = logging.getLogger(__name__)
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> list[int]:
     """Merge the newest usable version of every line into the fact; return the rewritten months.
 
-    Unusable messages go to ``feed_excluded``. The fact does not remember message ids, so ``feed``
-    must reach back far enough to hold the newer version of any line that arrives late.
+    Unusable messages go to ``feed_excluded``.
     """
+    newest = _not_superseded(warehouse, "line_versions", silver.newest_messages(feed))
     unusable = silver.without_repeats(silver.unusable_messages(feed))
     lines, _ = run_together(
         warehouse.spark,
-        lambda: warehouse.store("feed_lines", silver.newest_messages(feed)),
+        lambda: warehouse.store("feed_lines", newest),
         lambda: warehouse.write("feed_excluded", unusable),
     )
+    _remember(warehouse, "line_versions", lines)
     return merge_lines(warehouse, lines)
 
 
@@ -39,6 +42,7 @@ def merge_lines(warehouse: Warehouse, lines: DataFrame) -> list[int]:
     The table ``line_changes`` says what became of each. Dimensions grow first, so the fact never
     refers to a member that is not stored yet.
     """
+    _restore_customers(warehouse)
     star = Star.from_warehouse(warehouse)
     line_changes = changes.line_changes(star.fact, lines)
     months, incoming = run_together(
@@ -65,22 +69,54 @@ def upsert_customers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     The new dimension is stored as ``customer_changes`` before it replaces the old one. If that last
     step was interrupted, the next run completes it first.
     """
-    columns = [CUSTOMER.key, *CUSTOMER.attributes]
-    if not warehouse.has(CUSTOMER.table) and warehouse.has("customer_changes"):
-        warehouse.write(CUSTOMER.table, warehouse.read("customer_changes").select(*columns))
+    _restore_customers(warehouse)
     stored = warehouse.read(CUSTOMER.table)
     key_holders = [stored, warehouse.read(FACT_TABLE)] if warehouse.has(FACT_TABLE) else [stored]
-    floor = changes.highest_keys(*(table.select(CUSTOMER.key) for table in key_holders))
-    upserted = changes.upserted_customers(stored, feed, floor[CUSTOMER.key])
-    customers = warehouse.store("customer_changes", upserted)
-    warehouse.write(CUSTOMER.table, customers.select(*columns))
+    newest = _not_superseded(warehouse, "customer_versions", changes.newest_customer_messages(feed))
+    messages, floors = run_together(
+        warehouse.spark,
+        lambda: warehouse.store("feed_customers", newest),
+        lambda: changes.highest_keys(*(table.select(CUSTOMER.key) for table in key_holders)),
+    )
+    upserted = changes.upserted_customers(stored, messages, floors[CUSTOMER.key])
+    customers, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.store("customer_changes", upserted),
+        lambda: _remember(warehouse, "customer_versions", messages),
+    )
+    warehouse.write(CUSTOMER.table, customers.select(*stored.columns))
     return customers
 
 
+def _restore_customers(warehouse: Warehouse) -> None:
+    """Complete the customer dimension if an upsert died while it was replacing the table."""
+    if not warehouse.has(CUSTOMER.table) and warehouse.has("customer_changes"):
+        customers = warehouse.read("customer_changes")
+        warehouse.write(CUSTOMER.table, customers.select(CUSTOMER.key, *CUSTOMER.attributes))
+
+
+def _not_superseded(warehouse: Warehouse, versions: str, messages: DataFrame) -> DataFrame:
+    """The messages for whose line or customer no earlier merge has taken a newer one."""
+    if not warehouse.has(versions):
+        return messages
+    taken = warehouse.read(versions)
+    key = taken.columns[0]
+    is_newer = (taken[key] == messages[key]) & (taken.feed_id > messages.feed_id)
+    return messages.join(taken, is_newer, "left_anti")
+
+
+def _remember(warehouse: Warehouse, versions: str, messages: DataFrame) -> None:
+    """Add the messages to the table of those taken, unless they are in it."""
+    taken = messages.select(*TABLES[versions].columns)
+    if warehouse.has(versions):
+        taken = taken.join(warehouse.read(versions), taken.columns, "left_anti")
+    warehouse.append(versions, taken)
+
+
 def _as_fact_rows(warehouse: Warehouse, star: Star, lines: DataFrame) -> DataFrame:
     """Add the members and days that clean lines need, then give the lines their keys."""
     spark = warehouse.spark
-    floors = changes.highest_keys(star.fact, *(star.table(d.table) for d in DIMENSIONS))
+    floors = changes.highest_keys(star.fact, *(star.table(each.table) for each in DIMENSIONS))
 
     def add_members(dimension: Dimension) -> None:
         stored, floor = star.table(dimension.table), floors[dimension.key]

@@ -18,13 +18,22 @@ from quaymark.functions.dates import CALENDAR_ATTRIBUTES, Calendar
 from quaymark.layers.dimensions import DIMENSIONS
 from quaymark.layers.star import CALENDAR_TABLE, DATE_KEYS, FACT_TABLE, STAR_TABLES
 from quaymark.operators.reshape import stack
-from quaymark.reports.views import KPI_VIEWS, VIEWS, View
+from quaymark.reports import views
+from quaymark.reports.views import VIEWS, View
 from quaymark.session import run_together
 from quaymark.sources import storage
 from quaymark.sources.warehouse import TABLES, Warehouse, table_path
 
 DATABASE = "quaymark_gold"
-PREVIEW_ROWS = 5
+PREVIEW_ROWS = 20
+# The views whose first rows are logged as a smoke test, and the order that makes them the first.
+PREVIEW_ORDER = {
+    views.DELIVERY_PERFORMANCE.name: "year, month_num, market, order_region, shipping_mode",
+    views.OTIF.name: "year, month_num",
+    views.SHIPPING_COST_EFFICIENCY.name: "year, month_num, shipping_mode, market",
+    views.PRODUCT_VELOCITY.name: "year, month_num, category_rank_by_sales",
+    views.REGIONAL_PERFORMANCE.name: "total_sales DESC",
+}
 
 log = logging.getLogger(__name__)
 
@@ -49,12 +58,12 @@ def publish_folder(warehouse: Warehouse, folder: str, database: str = DATABASE)
 def checklist(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     """Log the first rows of each KPI view, and return the row count of every published object."""
     kinds = dict.fromkeys(STAR_TABLES, "TABLE") | {view.name: "VIEW" for view in VIEWS}
-    previewed = {view.name for view in KPI_VIEWS}
 
     def check(name: str) -> DataFrame:
         rows = spark.table(f"{database}.{name}")
-        if name in previewed:
-            log.info("%s starts with:\n%s", name, "\n".join(map(str, rows.take(PREVIEW_ROWS))))
+        if name in PREVIEW_ORDER:
+            listed = spark.sql(f"SELECT * FROM {{rows}} ORDER BY {PREVIEW_ORDER[name]}", rows=rows)
+            log.info("%s starts with:\n%s", name, "\n".join(map(str, listed.take(PREVIEW_ROWS))))
         labels = named(object_name=F.lit(name), object_type=F.lit(kinds[name]))
         return rows.agg(*labels, F.count("*").alias("row_count"))
 
@@ -72,8 +81,8 @@ def _create_views(warehouse: Warehouse, paths: Mapping[str, str], database: str)
     home = re.sub(r"['\\]", r"\\\g<0>", storage.qualified(spark, warehouse.folder("catalog")))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{home}'")
     tables = {name: _table_query(name, storage.qualified(spark, paths[name])) for name in paths}
-    views = {view.name: view.sql(_lines_query(view, database)) for view in VIEWS}
-    for queries in (tables, views):
+    reports = {view.name: view.sql(_lines_query(view, database)) for view in VIEWS}
+    for queries in (tables, reports):
         run_together(spark, *(partial(create, name, query) for name, query in queries.items()))
 
 

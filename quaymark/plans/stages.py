@@ -28,6 +28,7 @@ def load_bronze(warehouse: Warehouse, source: str, expected_records: int | None
     """Load the CSV files below ``source`` as they are, and keep the records that do not fit aside.
 
     Stops unless both tables together hold ``expected_records``, by default all that the files do.
+    ``spot_check`` shows a few of the loaded rows.
     """
     spark = warehouse.spark
     with csv_export.data_records(csv_export.read_lines(spark.read, source)) as records:
@@ -123,11 +124,12 @@ def validate_gold(warehouse: Warehouse, lines: DataFrame) -> None:
 
     The table ``validation`` keeps the figures, including the lines that lack a dimension key.
     """
-    parity = integrity.parity(lines, warehouse.read(FACT_TABLE))
+    star = Star.from_warehouse(warehouse)
+    parity = integrity.parity(lines, star.fact)
     figures, _ = run_together(
         warehouse.spark,
         lambda: warehouse.store("validation", parity).first(),
-        lambda: integrity.require_constraints(Star.from_warehouse(warehouse)),
+        lambda: integrity.require_constraints(star),
     )
     integrity.require_parity(figures)
     log.info("gold: %s", figures.asDict())

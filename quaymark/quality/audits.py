@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.errors import DataCheckError
@@ -21,6 +21,7 @@ from quaymark.functions.parsing import (
 from quaymark.operators.median import exact_median
 from quaymark.operators.reshape import by_column, rows_from, side_by_side, stack, value_counts
 from quaymark.sources import csv_export, export_archive, schemas
+from quaymark.sources.storage import checkpoint
 
 BUSINESS_KEY = ("order_item_id", "order_id", "customer_id", "order_date", "sales")
 EXPECTED_SHAPES = {
@@ -149,8 +150,7 @@ def shipped_before_ordered(raw: DataFrame) -> DataFrame:
 
 def risk_label_vs_outcome(raw: DataFrame) -> DataFrame:
     """How late the rows under each value of the source's risk label really were."""
-    all_rows = F.sum("row_count").over(Window.partitionBy())
-    return (
+    labels = checkpoint(
         raw.select(*named(risk_label=parse_count("late_delivery_risk"), delay=_delay()))
         .groupBy("risk_label")
         .agg(
@@ -159,8 +159,13 @@ def risk_label_vs_outcome(raw: DataFrame) -> DataFrame:
             rounded_mean("delay").alias("avg_day_diff"),
         )
         .where(F.isnotnull("risk_label") & (F.col("row_count") > 0))
-        .withColumn("pct_actually_late", percentage("late_rows", "row_count"))
-        .withColumn("pct_of_valid_rows", percentage("late_rows", all_rows))
+    )
+    all_rows = labels.agg(F.sum("row_count")).scalar()
+    return labels.withColumns(
+        {
+            "pct_actually_late": percentage("late_rows", "row_count"),
+            "pct_of_valid_rows": percentage("late_rows", all_rows),
+        }
     )
 
 

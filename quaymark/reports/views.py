@@ -134,14 +134,14 @@ FLAT_EXPORT = View(
     """,
 )
 
-KPI_VIEWS = (
+VIEWS = (
     DELIVERY_PERFORMANCE,
     OTIF,
     SHIPPING_COST_EFFICIENCY,
     PRODUCT_VELOCITY,
     REGIONAL_PERFORMANCE,
+    FLAT_EXPORT,
 )
-VIEWS = (*KPI_VIEWS, FLAT_EXPORT)
 
 
 def top_categories_per_month(star: Star, top: int = 5) -> DataFrame:

@@ -40,14 +40,17 @@ _CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "␀", "emptyValue": "
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Every text line below a folder, with the file (``path``) and the ``split`` that it is in."""
+    """Every text line below a folder, with the file (``path``) and the ``split`` that it is in.
+
+    The lines are not decoded yet; quotes and commas are the same bytes in Latin-1 and UTF-8.
+    """
     file = F.col("_metadata")
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         *named(
             path=file.file_path,
             split=file.file_block_start,
             has_other_splits=file.file_block_length < file.file_size,
-            line=F.decode(F.col("value").cast("binary"), ENCODING),
+            line="value",
         )
     )
 
@@ -168,7 +171,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         .withColumn("record_no", F.count_if(~F.col("starts_inside")).over(so_far))
         .where((F.col("owner") > 0) | (F.col("record_no") > 1))
         .groupBy("owner", "path", "record_no")
-        .agg(F.array_join(ordered_lines, "\n").alias("record"))
+        .agg(F.decode(F.array_join(ordered_lines, "\n").cast("binary"), ENCODING).alias("record"))
         .select(_export_name(F.col("path")).alias("file_name"), "record")
     )
 

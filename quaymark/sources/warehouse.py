@@ -38,8 +38,11 @@ TABLES = {
     "feed_lines": Table("silver", schemas.CLEAN_FEED),
     "feed_excluded": Table("silver", {**schemas.OFFENCE, **schemas.CLEAN_FEED}),
     "feed_fact_rows": Table("silver", schemas.FACT),
+    "feed_customers": Table("silver"),
     "line_changes": Table("silver"),
     "customer_changes": Table("silver"),
+    "line_versions": Table("silver", schemas.typed("bigint", "order_item_id", "feed_id")),
+    "customer_versions": Table("silver", schemas.typed("bigint", "customer_id", "feed_id")),
     "fact_order_items": Table("gold", schemas.FACT, by_month=True),
     "dim_customer": Table("gold", schemas.DIM_CUSTOMER),
     "dim_product": Table("gold", schemas.DIM_PRODUCT),

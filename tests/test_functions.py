@@ -50,9 +50,16 @@ def test_money_is_read_only_from_whole_well_formed_text(spark):
         (parsing.parse_count, {"00": 0, str(2**31): None, "2.0": None, "1\n": None, "": None}),
         (parsing.parse_quantity, {"-2": -2, str(-(2**31)): -(2**31), "+1": None, None: None}),
         (
-            parsing.parse_time_of_day,
-            {"1/2/2017 9:05": "0905", "1/2/2017 23:59:58": "2359", "1/2/2017 24:00": "0000"}
-            | {"1/2/2017": "0000", "1/2/2017  9:05": "0000", "1/2/2017 0:00": "0000"},
+            parsing.parse_minute,
+            {
+                "1/2/2017 9:05": 2017_01_02_0905,
+                "1/2/2017 23:59:58": 2017_01_02_2359,
+                "1/2/2017 0:00": 2017_01_02_0000,
+                "1/2/2017 24:00": 2017_01_02_0000,
+                "1/2/2017  9:05": 2017_01_02_0000,
+                "1/2/2017": 2017_01_02_0000,
+                "2/30/2017 9:05": None,
+            },
         ),
         (upper_case, {" canceled ": "CANCELED", "on hold\t": "ON HOLD\t", "": "", None: None}),
         (

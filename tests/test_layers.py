@@ -36,6 +36,15 @@ def test_the_latest_version_is_chosen_by_time_and_not_by_text(spark):
     assert by_line(lines, "order_id") == {1: 11, 2: 21, 3: 31, 4: 41}
 
 
+def test_the_time_after_an_impossible_day_decides_nothing(spark):
+    rows = [
+        raw_row(1, order_date="2/30/2017 9:00", payment_type="CARD"),
+        raw_row(1, order_date=None, payment_type="CASH"),
+    ]
+    (chosen,) = silver.latest_versions(frame(spark, schemas.RAW, rows)).collect()
+    assert chosen.payment_type == "CASH"
+
+
 def test_an_older_version_does_not_stand_in_for_a_quarantined_one(spark):
     rows = [raw_row(1), raw_row(1, order_date="3/6/2017", shipping_date="2/30/2017"), raw_row("x")]
     raw = frame(spark, schemas.RAW, rows)

@@ -68,6 +68,22 @@ def test_a_merge_changes_only_what_the_feed_touches_and_can_be_repeated(warehous
     assert contents(warehouse) == merged
 
 
+def test_an_older_message_in_a_later_feed_changes_nothing(spark, warehouse, star):
+    stages.import_star(warehouse, star)
+
+    def state_after(feed_id):
+        message = raw_row(1, feed_id=feed_id, order_id=str(feed_id), customer_city=str(feed_id))
+        feed = frame(spark, schemas.FEED, [message])
+        merge.merge_feed(warehouse, feed)
+        merge.upsert_customers(warehouse, feed)
+        lines = Star.from_warehouse(warehouse).lines("customer_city")
+        return lines.where("order_item_id = 1").select("order_id", "customer_city").collect()
+
+    assert state_after(5) == [(5, "5")]
+    assert state_after(4) == [(5, "5")]
+    assert state_after(6) == [(6, "6")]
+
+
 def test_a_merge_that_left_a_line_in_two_months_is_completed_by_the_next(spark, warehouse, feed):
     half_moved = [*LINES, fact_row(1, order_date_key=20170301)]
     stages.import_star(warehouse, small_star(spark, half_moved))
