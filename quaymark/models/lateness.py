@@ -4,6 +4,9 @@ The starting point is the past late rate of the line's shipping mode under the s
 Its odds are then adjusted for destination, season and weekday by one Newton step of a ridge
 logistic regression. With little history both refinements fade, leaving the mode's plain rate.
 
+The lines of an order that agree in all of this mostly share one outcome. They are taken as a single
+observation, a *shipment*, so one large order cannot pass for a pattern.
+
 A model is a table of ``factor``, ``factor_value`` and ``coefficient``, so it can be read with SQL.
 """
 
@@ -18,8 +21,8 @@ from quaymark.operators.reshape import stack
 from quaymark.sources.storage import checkpoint
 
 CONTEXT = ("order_region", "month_num", "day_of_week")
-# The mode's rate counts like this many lines in the rate of each of its promises.
-PRIOR_LINES = 10
+# The mode's rate counts like this many shipments in the rate of each of its promises.
+PRIOR_SHIPMENTS = 10
 # One over the variance expected of an effect, which is thus about 0.2 in log-odds.
 RIDGE = 25.0
 # What is predicted without any history.
@@ -32,6 +35,7 @@ def features(star: Star) -> DataFrame:
     promise = F.concat_ws(" ", "shipping_mode_key", F.lit("in"), "days_shipping_scheduled")
     return lines.select(
         "order_item_id",
+        "order_id",
         "is_late_delivery",
         lines.shipping_mode_key.cast("string").alias("mode"),
         promise.alias("promise"),
@@ -41,14 +45,13 @@ def features(star: Star) -> DataFrame:
 
 def train(lines: DataFrame) -> DataFrame:
     """Fit a model to lines from ``features``. One scan reduces them to counts per combination."""
-    counts = named(lines=F.count("*"), late=F.count_if("is_late_delivery"))
-    cells = checkpoint(lines.groupBy("mode", "promise", *CONTEXT).agg(*counts))
+    cells = checkpoint(_counts(lines))
     rates = checkpoint(_past_rates(cells))
     rate = F.col("of_promise")
     residuals = (
         _with_coefficient(cells, rates, "promise")
-        .withColumn("weight", F.col("lines") * rate * (1 - rate))
-        .withColumn("excess", F.col("late") - F.col("lines") * rate)
+        .withColumn("weight", F.col("shipments") * rate * (1 - rate))
+        .withColumn("excess", F.col("late_shipments") - F.col("shipments") * rate)
         .where(F.col("weight") > 0)
     )
     effects = additive_effects(residuals, CONTEXT, RIDGE)
@@ -80,14 +83,32 @@ def squared_errors(scored: DataFrame) -> DataFrame:
     )
 
 
+def _counts(lines: DataFrame) -> DataFrame:
+    """The lines and shipments of each combination of features, and how many of them were late."""
+    combination = ("mode", "promise", *CONTEXT)
+    # A sum of decimals does not depend on the order of its terms.
+    late_share = (F.col("late_lines") / F.col("lines")).cast("decimal(8,7)")
+    return (
+        lines.groupBy("order_id", *combination)
+        .agg(*named(lines=F.count("*"), late_lines=F.count_if("is_late_delivery")))
+        .groupBy(*combination)
+        .agg(
+            *named(lines=F.sum("lines"), late_lines=F.sum("late_lines")),
+            *named(shipments=F.count("*"), late_shipments=F.sum(late_share)),
+        )
+    )
+
+
 def _past_rates(cells: DataFrame) -> DataFrame:
     """The late rate overall, of each mode, and of each mode and promise."""
-    lines, late = F.sum("lines"), F.sum("late")
-    overall = cells.agg(F.coalesce(late / lines, F.lit(EVEN_CHANCE)).alias("rate"))
-    modes = cells.where(F.isnotnull("mode")).groupBy("mode").agg((late / lines).alias("rate"))
-    promises = cells.groupBy("mode", "promise").agg(*named(lines=lines, late=late))
+    plain_rate = F.sum("late_lines") / F.sum("lines")
+    overall = cells.agg(F.coalesce(plain_rate, F.lit(EVEN_CHANCE)).alias("rate"))
+    modes = cells.where(F.isnotnull("mode")).groupBy("mode").agg(plain_rate.alias("rate"))
+    promises = cells.groupBy("mode", "promise").agg(
+        *named(shipments=F.sum("shipments"), late=F.sum("late_shipments"))
+    )
     prior = F.coalesce("rate", overall.scalar())
-    smoothed = (F.col("late") + PRIOR_LINES * prior) / (F.col("lines") + PRIOR_LINES)
+    smoothed = (F.col("late") + PRIOR_SHIPMENTS * prior) / (F.col("shipments") + PRIOR_SHIPMENTS)
     return stack(
         promises.join(modes, "mode", "left").select(
             *named(factor=F.lit("promise"), factor_value="promise", coefficient=smoothed)

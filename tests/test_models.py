@@ -150,6 +150,16 @@ def test_the_model_learns_a_regional_effect(spark, warehouse):
         assert math.isclose(row.late_probability, true_chance[-row.order_item_id], abs_tol=0.05)
 
 
+def test_one_large_late_order_does_not_condemn_its_weekday(spark, warehouse):
+    sundays = [fact_row(n, is_late_delivery=n % 2 == 0) for n in range(2000)]
+    monday = {"order_id": -1, "order_date_key": 20170306, "is_late_delivery": True}
+    lines = [*sundays, *(fact_row(n, **monday) for n in range(2000, 3000))]
+    star = small_star(spark, [*lines, fact_row(-2, order_date_key=20180305)])
+    assert chances_of(marts.forecast_lateness(warehouse, star, 2018)) == {
+        -2: pytest.approx(0.5, abs=0.02)
+    }
+
+
 def test_without_history_every_line_gets_an_even_chance(spark, warehouse):
     star = small_star(spark, [fact_row(1, order_date_key=20180305, shipping_mode_key=None)])
     (scored,) = rows_of(marts.forecast_lateness(warehouse, star, 2018))
