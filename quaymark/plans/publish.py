@@ -62,6 +62,7 @@ def checklist(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     def check(name: str) -> DataFrame:
         rows = spark.table(f"{database}.{name}")
         if name in PREVIEW_ORDER:
+            rows = storage.checkpoint(rows)
             listed = spark.sql(f"SELECT * FROM {{rows}} ORDER BY {PREVIEW_ORDER[name]}", rows=rows)
             log.info("%s starts with:\n%s", name, "\n".join(map(str, listed.take(PREVIEW_ROWS))))
         labels = named(object_name=F.lit(name), object_type=F.lit(kinds[name]))

@@ -34,9 +34,9 @@ def load_bronze(warehouse: Warehouse, source: str, expected_records: int | None
     with csv_export.data_records(csv_export.read_lines(spark.read, source)) as records:
         rows = csv_export.accepted_rows(records).drop("file_name")
         rest = csv_export.rejected_records(records)
-        found, loaded, rejected = run_together(
+        found = records.count()
+        loaded, rejected = run_together(
             spark,
-            records.count,
             lambda: warehouse.store("orders_raw", rows).count(),
             lambda: warehouse.store("orders_rejected", rest).count(),
         )

@@ -1,5 +1,6 @@
 WITH levels AS (
-    SELECT grouping(department_name) + grouping(category_name) AS height, department_name, category_name,
+    SELECT grouping(department_name) + grouping(category_name) AS height, department_name,
+           category_name,
            count(*) AS total_order_items, sum(net_sales)::DECIMAL(22, 2) AS total_sales
     FROM {{star_lines}} GROUP BY ROLLUP (department_name, category_name)
 )

@@ -1,6 +1,8 @@
 WITH years AS (
-    SELECT year, avg(discount_rate) AS avg_discount, avg(shipping_delay_days) AS avg_shipping_delay_days,
-           sum(profit_per_order)::DOUBLE AS total_profit, sum(order_quantity)::DOUBLE AS total_units_sold,
+    SELECT year, avg(discount_rate) AS avg_discount,
+           avg(shipping_delay_days) AS avg_shipping_delay_days,
+           sum(profit_per_order)::DOUBLE AS total_profit,
+           sum(order_quantity)::DOUBLE AS total_units_sold,
            if(sum(net_sales) <> 0, total_profit / sum(net_sales), 0) AS profit_margin,
            if(total_units_sold <> 0, sum(net_sales) / total_units_sold, 0) AS avg_revenue_per_unit,
            coalesce(avg(is_late_delivery::INT) FILTER (kept), 0) AS late_delivery_rate,

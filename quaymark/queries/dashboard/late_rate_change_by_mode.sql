@@ -15,7 +15,8 @@ WITH modes AS (
         AND this.shipping_mode IS NOT DISTINCT FROM earlier.shipping_mode
 )
 SELECT *,
-       coalesce(late_rate - prior_late_rate, 0) * (line_share + prior_line_share) / 2 AS rate_effect,
+       coalesce(late_rate - prior_late_rate, 0) * (line_share + prior_line_share) / 2
+           AS rate_effect,
        coalesce(line_share * late_rate, 0) - coalesce(prior_line_share * prior_late_rate, 0)
            - rate_effect AS mix_effect
 FROM pairs

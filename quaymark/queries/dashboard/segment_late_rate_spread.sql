@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT year, quarter(order_date)::INT AS quarter, customer_segment, is_late_delivery::INT AS late,
+    SELECT year, quarter(order_date)::INT AS quarter, customer_segment,
+           is_late_delivery::INT AS late,
            avg(late) OVER (PARTITION BY year, quarter(order_date)) AS overall
     FROM {{star_lines}}
     WHERE kept AND year IS NOT NULL

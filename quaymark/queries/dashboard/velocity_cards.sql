@@ -1,6 +1,7 @@
 WITH categories AS (
     SELECT year, category_name,
-           coalesce(100 * sum(order_quantity) FILTER (kept) / count(DISTINCT order_date) FILTER (kept), 0)
+           coalesce(100 * sum(order_quantity) FILTER (kept) / count(DISTINCT order_date)
+               FILTER (kept), 0)
                AS hundredths,
            rank() OVER (PARTITION BY year ORDER BY hundredths DESC) AS place
     FROM {{star_lines}} WHERE year IS NOT NULL GROUP BY year, category_name

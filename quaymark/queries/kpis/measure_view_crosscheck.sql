@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT *, kept AND has_place AND has_mode AS by_mode, kept AND has_place AND has_customer AS by_customer
+    SELECT *, kept AND has_place AND has_mode AS by_mode, kept AND has_place
+               AND has_customer AS by_customer
     FROM {{star_lines}} WHERE year IS NOT NULL
 ), months AS (
     SELECT year, month_num,
@@ -7,12 +8,15 @@ WITH lines AS (
             10000 * sum(is_late_delivery::INT) FILTER (by_mode) / count(*) FILTER (by_mode)]
                AS late_delivery_rate,
            [if(sum(net_sales) <> 0, 1000000 * sum(profit_per_order) / (100 * sum(net_sales)), 0),
-            1000000 * sum(profit_per_order) FILTER (by_mode) / nullif(100 * sum(net_sales) FILTER (by_mode), 0)]
+            1000000 * sum(profit_per_order) FILTER (by_mode) / nullif(100 * sum(net_sales)
+                FILTER (by_mode), 0)]
                AS profit_margin,
-           repeat([10000 - 10000 * count(DISTINCT one_order) FILTER (fails) / count(DISTINCT one_order)], 2)
+           repeat([10000 - 10000 * count(DISTINCT one_order)
+               FILTER (fails) / count(DISTINCT one_order)], 2)
                AS otif_rate,
            [100 * sum(days_shipping_actual) / count(days_shipping_actual),
-            100 * sum(days_shipping_actual) FILTER (by_customer) / count(days_shipping_actual) FILTER (by_customer)]
+            100 * sum(days_shipping_actual) FILTER (by_customer) / count(days_shipping_actual)
+                FILTER (by_customer)]
                AS avg_lead_time
     FROM lines GROUP BY ALL
 )

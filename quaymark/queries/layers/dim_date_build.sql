@@ -3,7 +3,8 @@ WITH span AS (
            greatest(2018, max(year(order_date)), max(year(shipping_date))) AS last_year
     FROM {{silver_build}}
 ), days AS (
-    SELECT unnest(range(make_date(first_year, 1, 1), make_date(last_year + 1, 1, 1), INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(range(make_date(first_year, 1, 1), make_date(last_year + 1, 1, 1),
+               INTERVAL 1 DAY))::DATE AS day
     FROM span
 )
 SELECT (year(day) * 10000 + month(day) * 100 + day(day))::INT AS date_key, day AS full_date,

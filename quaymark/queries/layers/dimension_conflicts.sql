@@ -1,6 +1,7 @@
 WITH lines AS (FROM {{silver_build}}), entities AS (
     SELECT 'customer' AS entity, customer_id AS natural_id,
-           count(DISTINCT struct_pack(*COLUMNS('^customer_'))) AS version_count, count(*) AS line_count
+           count(DISTINCT struct_pack(*COLUMNS('^customer_'))) AS version_count,
+           count(*) AS line_count
     FROM lines GROUP BY customer_id
     UNION ALL
     SELECT 'product', product_id,

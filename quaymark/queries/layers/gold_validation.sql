@@ -1,5 +1,6 @@
 SELECT count(*) AS silver_rows, count(*) AS fact_rows,
-       sum(net_sales)::DECIMAL(22, 2) AS silver_net_sales, sum(net_sales)::DECIMAL(22, 2) AS fact_net_sales,
+       sum(net_sales)::DECIMAL(22, 2) AS silver_net_sales,
+       sum(net_sales)::DECIMAL(22, 2) AS fact_net_sales,
        count(*) - count(customer_id) AS null_customer_keys,
        count(*) - count(product_id) AS null_product_keys,
        count(*) - count(market) AS null_geography_keys,

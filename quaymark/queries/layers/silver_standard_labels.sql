@@ -5,8 +5,10 @@ WITH spellings AS (
 )
 SELECT column_name, raw_value,
        array_to_string([
-           CASE WHEN column_name = 'order_status' THEN upper(run) ELSE upper(run[1]) || lower(run[2:]) END
-           FOR run IN regexp_extract_all(trim(raw_value, ' '), '[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+')], '')
+           CASE WHEN column_name = 'order_status'
+               THEN upper(run) ELSE upper(run[1]) || lower(run[2:]) END
+           FOR run IN regexp_extract_all(trim(raw_value, ' '), '[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+')],
+           '')
            AS clean_value,
        count(*) AS row_count
 FROM spellings

@@ -1,5 +1,6 @@
 WITH filled AS (
-    SELECT name AS column_name, count(*) AS filled, count(*) FILTER (trim(value, ' ') = '') AS blanks
+    SELECT name AS column_name, count(*) AS filled,
+           count(*) FILTER (trim(value, ' ') = '') AS blanks
     FROM (UNPIVOT orders_raw ON COLUMNS(*)) GROUP BY ALL
 ), layout AS (
     SELECT column_name, (row_number() OVER ())::INT AS ordinal_position FROM (DESCRIBE orders_raw)

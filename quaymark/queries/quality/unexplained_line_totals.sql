@@ -6,7 +6,8 @@ WITH numbers AS (
     FROM orders_raw
 )
 SELECT order_item_id, order_id, round(order_item_total, 2)::DECIMAL(22, 2) AS reported_total,
-       round(order_item_product_price * order_item_quantity::DECIMAL(14, 2) - order_item_discount, 2)
+       round(order_item_product_price * order_item_quantity::DECIMAL(14, 2) - order_item_discount,
+           2)
            ::DECIMAL(22, 2) AS recomputed_total,
        (reported_total - recomputed_total)::DECIMAL(22, 2) AS gap
 FROM numbers

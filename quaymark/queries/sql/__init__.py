@@ -1,18 +1,28 @@
 """A second, plain statement of what the queries return, in DuckDB's SQL.
 
-The tests hold every query against the file of the same name. ``{{name}}`` in a file stands for
-the result of another file.
+A query's statement is the file of the same name beside it, and the tests hold the two against each
+other. ``{{name}}`` in a file stands for the result of another file. Those that several groups of
+queries use lie here.
 """
 
 import re
 from importlib.resources import files
 
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for folder in files("quaymark.queries").iterdir()
+    if folder.is_dir()
+    for file in folder.iterdir()
+    if file.name.endswith(".sql")
+}
+
 
 def has_statement(name: str) -> bool:
-    return (files(__name__) / f"{name}.sql").is_file()
+    """Whether there is a file with this name."""
+    return name in _FILES
 
 
 def statement(name: str) -> str:
     """The SQL of one file, with the files that it uses written out as subqueries."""
-    text = (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{statement(used[1])})", text)

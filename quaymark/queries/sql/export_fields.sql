@@ -1,7 +1,8 @@
 -- The fields of every archived record.
 WITH decoded AS (
     SELECT file_name, record_no, coalesce(array_to_string(
-        [chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(record_bytes), '..')], ''), '') AS record
+        [chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(record_bytes), '..')], ''), '')
+            AS record
     FROM export_records
 )
 SELECT file_name, record_no,

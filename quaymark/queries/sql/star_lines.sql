@@ -1,7 +1,8 @@
 -- Every fact line with its attributes. Dates outside the calendar and unmatched members are null.
 SELECT fact_order_items.*, ordered.day AS order_date, shipped.day AS shipping_date,
        ordered.year, ordered.month_num, customer_id, customer_segment, customer_country,
-       product_id, category_name, department_name, market, order_region, order_country, shipping_mode,
+       product_id, category_name, department_name, market, order_region, order_country,
+       shipping_mode,
        dim_customer.customer_key IS NOT NULL AS has_customer,
        dim_product.product_key IS NOT NULL AS has_product,
        dim_geography.geography_key IS NOT NULL AS has_place,

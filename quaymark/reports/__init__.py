@@ -1,4 +1,4 @@
-"""KPI views, reports and dashboard pages. Each takes a ``Star`` and returns a lazy DataFrame.
+"""KPI views, reports and dashboard pages. Each takes a ``Star`` and returns a DataFrame.
 
 Rankings and shares use windows over finished totals, whose number is set by the calendar and by
 the labels of the dimensions and does not grow with the fact.

@@ -10,6 +10,7 @@ from quaymark.measures import catalog, periods, totals
 from quaymark.measures.selection import Selection
 from quaymark.operators.ranking import first_per_key
 from quaymark.operators.reshape import side_by_side
+from quaymark.sources.storage import checkpoint
 
 HEADLINES = (
     "total_sales",
@@ -53,30 +54,26 @@ def monthly_report(star: Star, months: int = 6) -> DataFrame:
     Growth looks twelve reported months back, so a month without orders shifts the comparison.
     ``sales_and_orders_on_last_year`` compares by the calendar instead.
     """
-    lines = star.lines(*MONTH, "category_name", matched=True)
-    buyers = lines.groupBy(*MONTH).agg(
-        F.count_distinct("customer_key").alias("unique_customers"),
-        F.count_distinct("order_id").alias("orders"),
+    latest = checkpoint(_monthly_revenue(star).orderBy(F.desc("month")).limit(months))
+    # Distinct counts are the costly part, so they are made for the reported months alone.
+    since = latest.agg(F.min("month")).first()[0] or star.calendar.last_day
+    buyers = (
+        star.ordered_between(since, star.calendar.last_day)
+        .lines(*MONTH, "category_name", matched=True)
+        .groupBy(*MONTH)
+        .agg(
+            F.count_distinct("customer_key").alias("unique_customers"),
+            F.count_distinct("order_id").alias("orders"),
+        )
     )
-    whole_month = Window.partitionBy(*MONTH)
-    categories = (
-        lines.groupBy(*MONTH, "category_name")
-        .agg(*named(category_revenue=F.sum("net_sales"), units=F.sum("order_quantity")))
-        .withColumn("total_revenue", F.sum("category_revenue").over(whole_month).cast(MONEY_TOTAL))
-        .withColumn("total_quantity", F.sum("units").over(whole_month))
-    )
-    best_first = [F.desc_nulls_first("category_revenue"), F.asc_nulls_last("category_name")]
-    leaders = first_per_key(categories, MONTH, best_first)
-
-    revenue = F.col("total_revenue")
-    earlier = F.lag(revenue, 12).over(Window.orderBy(*MONTH))
-    report = leaders.join(buyers, MONTH).select(
-        F.make_date(*MONTH, F.lit(1)).alias("month"),
+    revenue, earlier = latest.total_revenue, latest.earlier_revenue
+    report = latest.join(buyers, MONTH).select(
+        "month",
         revenue,
         "total_quantity",
         "unique_customers",
         rounded_quotient(revenue, "orders").alias("avg_order_value"),
-        F.col("category_name").alias("top_category"),
+        latest.category_name.alias("top_category"),
         "category_revenue",
         percentage("category_revenue", revenue, MONEY_TOTAL).alias("category_contribution_pct"),
         percentage(revenue - earlier, earlier, MONEY_TOTAL).alias("yoy_growth_pct"),
@@ -150,3 +147,21 @@ def profit_bridge(star: Star) -> DataFrame:
         .select("year", step_no.alias("step_no"), "step", "amount")
         .withColumn("running_total", so_far.cast(MONEY_TOTAL))
     )
+
+
+def _monthly_revenue(star: Star) -> DataFrame:
+    """Every month with lines: its totals, its leading category and the revenue twelve rows back."""
+    whole_month = Window.partitionBy(*MONTH)
+    categories = (
+        star.lines(*MONTH, "category_name", matched=True)
+        .groupBy(*MONTH, "category_name")
+        .agg(*named(category_revenue=F.sum("net_sales"), units=F.sum("order_quantity")))
+        .withColumn("total_revenue", F.sum("category_revenue").over(whole_month).cast(MONEY_TOTAL))
+        .withColumn("total_quantity", F.sum("units").over(whole_month))
+    )
+    best_first = [F.desc_nulls_first("category_revenue"), F.asc_nulls_last("category_name")]
+    return (
+        first_per_key(categories, MONTH, best_first)
+        .withColumn("month", F.make_date(*MONTH, F.lit(1)))
+        .withColumn("earlier_revenue", F.lag("total_revenue", 12).over(Window.orderBy("month")))
+    )

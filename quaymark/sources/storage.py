@@ -25,6 +25,17 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def is_half_written(spark: SparkSession, path: str) -> bool:
+    """Whether a path shows the traces of a Spark job that failed or is still running.
+
+    Unlike ``is_complete`` this suits tables from other writers, which leave no marker.
+    """
+    file_system, location = _locate(spark, path)
+    if not file_system.isDirectory(location) or is_complete(spark, path):
+        return False
+    return exists(spark, f"{path}/_temporary") or size_of(spark, path) == 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in a form that means the same in any session and working directory."""
     file_system, location = _locate(spark, path)

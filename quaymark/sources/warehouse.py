@@ -66,7 +66,10 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table from a folder of tables, such as one layer of a warehouse."""
-    return _read(spark, table_path(folder, name), TABLES[name].columns)
+    path = table_path(folder, name)
+    if storage.is_half_written(spark, path):
+        raise IncompleteTableError(f"{path} is half written")
+    return _read(spark, path, TABLES[name].columns)
 
 
 def marked_writer(frame: DataFrame) -> DataFrameWriter:

@@ -24,11 +24,8 @@ class BronzeIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with csv_export.data_records(batch) as records:
-            run_together(
-                self.spark,
-                lambda: self.rows.write(csv_export.accepted_rows(records), batch_id),
-                lambda: self.rejected.write(csv_export.rejected_records(records), batch_id),
-            )
+            self.rejected.write(csv_export.rejected_records(records), batch_id)
+            self.rows.write(csv_export.accepted_rows(records), batch_id)
 
     def result(self) -> DataFrame:
         return self.rows.read()

@@ -132,6 +132,8 @@ class OrderTracker(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(silver.newest_per_line(batch)) as arrived:
+            if arrived.count() == 0:
+                return
             run_together(
                 self.spark,
                 lambda: self.orders.upsert(self._corrections(arrived, batch_id), batch_id),

@@ -12,6 +12,7 @@ from quaymark.layers.star import FACT_TABLE, STAR_TABLES, Star
 from quaymark.plans import publish, rebuild, stages
 from quaymark.reports import orders, views
 from quaymark.sources import schemas
+from quaymark.sources.warehouse import read_table
 from tests.support import (
     assert_same_rows,
     fact_row,
@@ -102,6 +103,8 @@ def test_a_table_whose_write_failed_is_never_read(spark, warehouse):
         warehouse.write("validation", spark.range(10).where(F.raise_error("lost").isNull()))
     with pytest.raises(IncompleteTableError):
         warehouse.read("validation")
+    with pytest.raises(IncompleteTableError):
+        read_table(spark, warehouse.folder("gold"), "validation")
 
 
 def test_bronze_stops_if_records_are_missing(source, warehouse):
