@@ -76,6 +76,11 @@ class Calendar:
     def last_day(self) -> date:
         return date(self.last_year, 12, 31)
 
+    @property
+    def length(self) -> int:
+        """The number of days."""
+        return (self.last_day - self.first_day).days + 1
+
     def widened(self, *days: date | None) -> "Calendar":
         """The smallest calendar that holds this one and the given days."""
         years = [self.first_year, self.last_year, *(day.year for day in days if day)]
@@ -90,8 +95,9 @@ class Calendar:
 
     def days(self, spark: SparkSession) -> DataFrame:
         """The calendar dimension: one row per day."""
-        offsets = spark.range(0, (self.last_day - self.first_day).days + 1, numPartitions=1)
-        day = F.date_add(_new_year(self.first_year), F.col("id").cast("int"))
+        offsets = spark.range(self.length, numPartitions=1)
+        new_year = F.make_date(F.lit(self.first_year), F.lit(1), F.lit(1))
+        day = F.date_add(new_year, F.col("id").cast("int"))
         attributes = {name: rule(F.col("key")) for name, rule in CALENDAR_ATTRIBUTES.items()}
         return offsets.select(date_key(day).alias("key")).select(*named(**attributes))
 
@@ -108,7 +114,3 @@ class Calendar:
         """Repeat the rows of a report for every ``year`` and ``month_num``."""
         months = F.sequence(F.lit(1), F.lit(12))
         return self.in_every_year(rows).withColumn("month_num", F.explode(months))
-
-
-def _new_year(year: int) -> Column:
-    return F.make_date(F.lit(year), F.lit(1), F.lit(1))

@@ -126,10 +126,11 @@ def validate_gold(warehouse: Warehouse, lines: DataFrame) -> None:
     """
     star = Star.from_warehouse(warehouse)
     parity = integrity.parity(lines, star.fact)
-    figures, _ = run_together(
+    figures, *_ = run_together(
         warehouse.spark,
         lambda: warehouse.store("validation", parity).first(),
         lambda: integrity.require_constraints(star),
+        lambda: integrity.require_whole_calendar(star),
     )
     integrity.require_parity(figures)
     log.info("gold: %s", figures.asDict())

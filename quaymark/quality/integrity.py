@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from quaymark.errors import DataCheckError
 from quaymark.functions import named
+from quaymark.functions.dates import date_key
 from quaymark.layers.dimensions import DIMENSIONS
-from quaymark.layers.star import DATE_KEYS, FACT_TABLE, Star
+from quaymark.layers.star import CALENDAR_TABLE, DATE_KEYS, FACT_TABLE, Star
 from quaymark.operators.reshape import by_column, rows_from, side_by_side, stack, value_counts
 from quaymark.sources.warehouse import TABLES
 
@@ -54,6 +55,15 @@ def require_constraints(star: Star) -> None:
         raise DataCheckError(f"the star breaks its constraints: {', '.join(broken)}")
 
 
+def require_whole_calendar(star: Star) -> None:
+    """Stop unless the stored calendar holds every day of its years once, under the right key."""
+    sound_key = F.when(F.col("date_key") == date_key("full_date"), F.col("date_key"))
+    rows, days = star.table(CALENDAR_TABLE).agg(F.count("*"), F.count_distinct(sound_key)).first()
+    expected = star.calendar.length
+    if not rows == days == expected:
+        raise DataCheckError(f"the calendar has {days} of {expected} days in {rows} rows")
+
+
 def require_unique(table: DataFrame, *columns: str) -> None:
     """Stop if any of the columns, which share a type, holds a value twice."""
     counts = value_counts(by_column(table, columns, "value"))

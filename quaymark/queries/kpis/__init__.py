@@ -29,7 +29,7 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def otif_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's orders that were on time and in full (OTIF).
 
-    Customers judge whole orders, so one late, returned or cancelled line fails its order.
+    Customers see whole orders, so one late, returned or cancelled line fails its order.
     """
     return views.OTIF.over(Star.from_folder(spark, data_dir))
 

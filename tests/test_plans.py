@@ -5,9 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from quaymark.plans import publish, stages
 from quaymark.queries.registry import QUERIES
+from quaymark.reports.views import FLAT_EXPORT
+from quaymark.session import session_settings
 from quaymark.sources import storage
-from tests.support import plan_of
+from tests.support import fact_row, plan_of, small_star
 
 
 def fact_scans(spark, name, folder):
@@ -58,6 +61,25 @@ def test_number_of_shuffles(spark, sample_dir, name, shuffles):
     assert plan_of(QUERIES[name](spark, sample_dir)).count("- Exchange ") == shuffles
 
 
+def test_a_published_view_shares_a_hot_customer_among_tasks(spark, warehouse, nothing_is_small):
+    keys = range(30_000)
+    lines = [fact_row(n, customer_key=n if n % 3 else 0, shipping_mode_key=n) for n in keys]
+    modes = [{"shipping_mode_key": key} for key in keys]
+    customers = [{"customer_key": key} for key in keys]
+    stages.import_star(warehouse, small_star(spark, lines, customer=customers, shipping_mode=modes))
+    publish.publish(warehouse, "skewed")
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, as_if_large):
+        exported = spark.table(f"skewed.{FLAT_EXPORT.name}")
+        assert len(exported.collect()) == len(keys)
+    assert re.search(r"SortMergeJoin\(skew=true\) \[customer_key", plan_of(exported))
+
+
 def cluster_session(shared_folder):
     """A stand-in for a session on a made-up cluster."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: shared_folder)

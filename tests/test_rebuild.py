@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaymark.errors import DataCheckError, IncompleteTableError
+from quaymark.functions.dates import Calendar
 from quaymark.layers import silver
 from quaymark.layers.star import FACT_TABLE, STAR_TABLES, Star
 from quaymark.plans import publish, rebuild, stages
@@ -123,12 +124,15 @@ def test_silver_accounts_for_every_row_or_stops(spark, warehouse):
         stages.reconcile_silver(warehouse, frame(spark, schemas.RAW, [*ROWS, raw_row(9)]))
 
 
-def test_gold_stops_on_lost_revenue_and_on_broken_keys(spark, warehouse):
+def test_gold_stops_on_lost_revenue_a_missing_day_and_broken_keys(spark, warehouse):
     lines = warehouse.store("orders_clean", silver.clean_lines(frame(spark, schemas.RAW, ROWS)))
     stages.build_gold(warehouse, lines)
 
     with pytest.raises(DataCheckError, match="does not match silver"):
         stages.validate_gold(warehouse, lines.withColumn("net_sales", lines.net_sales + 1))
+    warehouse.write("dim_date", Calendar(2014, 2019).days(spark).where("date_key <> 20160229"))
+    with pytest.raises(DataCheckError, match="2190 of 2191 days"):
+        stages.validate_gold(warehouse, lines)
     members = [{"customer_key": 1, "customer_id": 1}] * 2
     warehouse.write("dim_customer", frame(spark, schemas.DIM_CUSTOMER, members))
     with pytest.raises(DataCheckError, match=r"primary_key: 1.*unique: 1.*foreign_key: 3"):
