@@ -1,5 +1,9 @@
 """Column expressions for parsing, labels, dates and arithmetic. All of them run in the JVM."""
 
+from collections.abc import Callable
+from functools import cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +18,21 @@ def as_column(value: ColumnOrName) -> Column:
 def named(**columns: ColumnOrName) -> list[Column]:
     """Turn ``name=column`` pairs into aliased columns for ``select``, ``groupBy`` or ``agg``."""
     return [as_column(column).alias(name) for name, column in columns.items()]
+
+
+def built_once(build: Callable) -> Callable:
+    """Reuse the columns that a function builds for as long as the Spark context lives.
+
+    Every step of building a column is a call into the JVM, which adds up for rules that a stream
+    needs in every batch.
+    """
+
+    @cache
+    def build_for(context: SparkContext, *arguments):
+        return build(*arguments)
+
+    @wraps(build)
+    def reuse(*arguments):
+        return build_for(SparkContext.getOrCreate(), *arguments)
+
+    return reuse

@@ -1,13 +1,12 @@
 """From raw text to clean order lines: one typed, standardised and flagged row per line."""
 
 from collections.abc import Sequence
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymark.functions import named
-from quaymark.functions.arithmetic import MONEY_TOTAL
+from quaymark.functions import built_once, named
 from quaymark.functions.labels import title_case, upper_case
 from quaymark.functions.parsing import (
     parse_count,
@@ -18,7 +17,6 @@ from quaymark.functions.parsing import (
     parse_quantity,
 )
 from quaymark.operators.ranking import deduplicate, first_per_key
-from quaymark.operators.reshape import by_column, side_by_side, stack, value_counts
 from quaymark.sources.schemas import CLEAN, MONEY, OFFENCE, RATE, RAW
 
 parse_money = partial(parse_number, sql_type=MONEY)
@@ -63,7 +61,7 @@ CANCELED, SUSPECTED_FRAUD = "CANCELED", "SUSPECTED_FRAUD"
 CRITICAL_COLUMNS = ("order_id", "customer_id", "net_sales")
 
 
-@cache
+@built_once
 def cleaned(name: str) -> Column:
     """The value that a raw row gives to one typed or text column of its clean line."""
     if name in TYPED:
@@ -167,61 +165,6 @@ def without_repeats(messages: DataFrame) -> DataFrame:
     return first_per_key(messages, ["feed_id"], [F.asc("order_item_id")])
 
 
-def label_spellings(raw: DataFrame) -> DataFrame:
-    """Every raw spelling of a label with what it becomes. Each spelling is cleaned only once."""
-    spellings = value_counts(by_column(raw, LABELS).dropna())
-    source = spellings.column_name
-    rules = (F.when(source == name, recase("raw_value")) for name, recase in LABELS.items())
-    clean_value = F.coalesce(*rules).alias("clean_value")
-    return spellings.select("column_name", "raw_value", clean_value, "row_count")
-
-
-def remaining_labels(lines: DataFrame) -> DataFrame:
-    """The delivery statuses and shipping modes of clean lines, to spot variants that survived."""
-    return value_counts(by_column(lines, ["delivery_status", "shipping_mode"], "clean_value"))
-
-
-def revenue_accounting(raw: DataFrame) -> DataFrame:
-    """Per order month, how much of bronze's net sales reaches silver, and where the rest goes.
-
-    Every row counts under its own order date, and rows without a readable one under a null month.
-    """
-    month, sales = F.trunc(cleaned("order_date"), "month").alias("month"), cleaned("net_sales")
-    rows = raw.select(month, *named(bronze=sales, no_id=F.when(~has_id(), sales)))
-    versions = latest_versions(raw)
-    lines = versions.select(month, *named(latest=sales, silver=F.when(has_dates(), sales)))
-    bronze, no_id, latest, clean = (
-        F.zeroifnull(F.sum(name)) for name in ("bronze", "no_id", "latest", "silver")
-    )
-    amounts = {
-        "bronze_sales": bronze,
-        "no_id_sales": no_id,
-        "duplicate_sales": bronze - no_id - latest,
-        "excluded_sales": latest - clean,
-        "silver_sales": clean,
-    }
-    months = stack(rows, lines).groupBy("month")
-    return months.agg(*(amount.cast(MONEY_TOTAL).alias(name) for name, amount in amounts.items()))
-
-
-def row_accounting(raw: DataFrame) -> DataFrame:
-    """One row that says what cleaning does with every raw row, without writing any table."""
-    rows = raw.agg(*named(bronze_rows=F.count("*"), no_id_rows=F.count_if(~has_id())))
-    is_dated = F.col("is_dated")
-    lines = (
-        latest_versions(raw)
-        .select(has_dates().alias("is_dated"), *map(cleaned, CRITICAL_COLUMNS))
-        .agg(
-            F.count_if(~is_dated).alias("excluded_rows"),
-            F.count_if(is_dated).alias("silver_rows"),
-            F.count_if(is_dated & has_critical_null()).alias("critical_null_rows"),
-        )
-    )
-    counts = side_by_side(rows, lines)
-    superseded = counts.bronze_rows - counts.no_id_rows - counts.excluded_rows - counts.silver_rows
-    return counts.select(*rows.columns, superseded.alias("duplicate_rows"), *lines.columns)
-
-
 def _with_offence(unusable: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean rows for the quarantine, keeping the reason and the text that could not be read."""
     offences = unusable.withColumns(

@@ -15,6 +15,8 @@ from quaymark.sources.storage import checkpoint
 
 AXES = ("revenue_per_unit", "velocity")
 MAX_ITERATIONS = 10_000
+# Settled centres still move in their last digits, because tasks add up in any order.
+TOLERANCE = 1e-9
 
 
 def product_points(star: Star) -> DataFrame:
@@ -43,7 +45,7 @@ def value_volume_clusters(star: Star) -> DataFrame:
         for axis, scale in zip(AXES, scales)
     )
     points = products.withColumn("features", array_to_vector(F.array(*scores)))
-    model = KMeans(k=2, seed=0, tol=0.0, initSteps=4, maxIter=MAX_ITERATIONS).fit(points)
+    model = KMeans(k=2, seed=0, tol=TOLERANCE, initSteps=4, maxIter=MAX_ITERATIONS).fit(points)
     first, second = model.clusterCenters()
     high_value = int(second[0] > first[0])
     cluster_id = F.when(F.col("prediction") == high_value, 1).otherwise(2)

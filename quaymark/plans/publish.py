@@ -18,7 +18,6 @@ from quaymark.functions.dates import CALENDAR_ATTRIBUTES, Calendar
 from quaymark.layers.dimensions import DIMENSIONS
 from quaymark.layers.star import CALENDAR_TABLE, DATE_KEYS, FACT_TABLE, STAR_TABLES
 from quaymark.operators.reshape import stack
-from quaymark.reports import views
 from quaymark.reports.views import VIEWS, View
 from quaymark.session import run_together
 from quaymark.sources import storage
@@ -26,21 +25,14 @@ from quaymark.sources.warehouse import TABLES, Warehouse, table_path
 
 DATABASE = "quaymark_gold"
 PREVIEW_ROWS = 20
-# The views whose first rows are logged as a smoke test, and the order that makes them the first.
-PREVIEW_ORDER = {
-    views.DELIVERY_PERFORMANCE.name: "year, month_num, market, order_region, shipping_mode",
-    views.OTIF.name: "year, month_num",
-    views.SHIPPING_COST_EFFICIENCY.name: "year, month_num, shipping_mode, market",
-    views.PRODUCT_VELOCITY.name: "year, month_num, category_rank_by_sales",
-    views.REGIONAL_PERFORMANCE.name: "total_sales DESC",
-}
 
 log = logging.getLogger(__name__)
 
 
 def publish(warehouse: Warehouse, database: str = DATABASE) -> None:
     """Make a warehouse's star and the six views queryable by name, replacing older definitions."""
-    _create_views(warehouse, {name: warehouse.path(name) for name in STAR_TABLES}, database)
+    paths = {name: warehouse.finished_path(name) for name in STAR_TABLES}
+    _create_views(warehouse, paths, database)
 
 
 def publish_folder(warehouse: Warehouse, folder: str, database: str = DATABASE) -> None:
@@ -58,12 +50,13 @@ def publish_folder(warehouse: Warehouse, folder: str, database: str = DATABASE)
 def checklist(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     """Log the first rows of each KPI view, and return the row count of every published object."""
     kinds = dict.fromkeys(STAR_TABLES, "TABLE") | {view.name: "VIEW" for view in VIEWS}
+    listing_orders = {view.name: view.listed_by for view in VIEWS}
 
     def check(name: str) -> DataFrame:
         rows = spark.table(f"{database}.{name}")
-        if name in PREVIEW_ORDER:
+        if order := listing_orders.get(name):
             rows = storage.checkpoint(rows)
-            listed = spark.sql(f"SELECT * FROM {{rows}} ORDER BY {PREVIEW_ORDER[name]}", rows=rows)
+            listed = spark.sql(f"SELECT * FROM {{rows}} ORDER BY {order}", rows=rows)
             log.info("%s starts with:\n%s", name, "\n".join(map(str, listed.take(PREVIEW_ROWS))))
         labels = named(object_name=F.lit(name), object_type=F.lit(kinds[name]))
         return rows.agg(*labels, F.count("*").alias("row_count"))

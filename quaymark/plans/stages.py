@@ -15,7 +15,7 @@ from quaymark.layers import gold, silver
 from quaymark.layers.dimensions import DIMENSIONS, Dimension
 from quaymark.layers.star import CALENDAR_TABLE, FACT_TABLE, Star
 from quaymark.operators.reshape import side_by_side
-from quaymark.quality import integrity
+from quaymark.quality import cleaning, integrity
 from quaymark.quality.profile import profile
 from quaymark.session import run_together
 from quaymark.sources import csv_export
@@ -76,7 +76,7 @@ def build_silver(warehouse: Warehouse, raw: DataFrame) -> None:
     run_together(
         spark,
         lambda: reconcile_silver(warehouse, raw),
-        lambda: warehouse.write("clean_labels", silver.remaining_labels(lines)),
+        lambda: warehouse.write("clean_labels", cleaning.remaining_labels(lines)),
     )
 
 

@@ -3,12 +3,12 @@
 To add a check, add a ``Check`` to ``row_checks`` or ``value_checks``. It costs no further scan.
 """
 
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaymark.functions import built_once
 from quaymark.functions.amounts import OPERAND, amount_in_cents
 from quaymark.functions.parsing import (
     DATE_SHAPE,
@@ -62,7 +62,7 @@ def profile(raw: DataFrame) -> DataFrame:
     return stack(_as_log(flags, flagged), _as_log(raw, value_checks()))
 
 
-@cache
+@built_once
 def row_checks() -> tuple[Check, ...]:
     """The checks whose ``finding`` is a condition on one row. The log counts such rows."""
     quantity = "order_item_quantity"

@@ -7,12 +7,15 @@ from quaymark.layers.dimensions import CUSTOMER, GEOGRAPHY, PRODUCT, SHIPPING_MO
 from quaymark.layers.star import Star
 from quaymark.operators.reshape import stack
 from quaymark.plans import rebuild, stages
-from quaymark.quality import integrity
+from quaymark.quality import cleaning, integrity
 from quaymark.reports.views import OTIF
 from quaymark.session import run_together
 from quaymark.sources import export_archive, schemas
 from quaymark.sources.warehouse import Warehouse, read_table
 
+# These queries build in a fresh folder, so their views must not displace those that BI tools read.
+TRIAL_DATABASE = "quaymark_trial"
+
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every layer from the archived exports and count the rows of each table.
@@ -20,7 +23,8 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the whole path from CSV files to published views. It stops at the first failed check.
     """
     warehouse = Warehouse.fresh(spark, "rebuild")
-    return rebuild.rebuild(spark, _restore_exports(warehouse, data_dir), warehouse.root)
+    source = _restore_exports(warehouse, data_dir)
+    return rebuild.rebuild(spark, source, warehouse.root, database=TRIAL_DATABASE)
 
 
 def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +35,7 @@ def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark, "resume")
     source = _restore_exports(warehouse, data_dir)
     rebuild.run_stages(warehouse, source, until="dimensions")
-    rebuild.rebuild(spark, source, warehouse.root, resume=True)
+    rebuild.rebuild(spark, source, warehouse.root, resume=True, database=TRIAL_DATABASE)
     return OTIF.over(Star.from_warehouse(warehouse))
 
 
@@ -80,7 +84,7 @@ def silver_standard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Spellings that differ only in case or outer spaces would otherwise split a report's groups.
     """
-    return silver.label_spellings(read_table(spark, data_dir, "orders_raw"))
+    return cleaning.label_spellings(read_table(spark, data_dir, "orders_raw"))
 
 
 def silver_remaining_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +92,7 @@ def silver_remaining_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A rare value here is a variant that standardising could not merge, or a new one at the source.
     """
-    return silver.remaining_labels(_clean_lines(spark, data_dir))
+    return cleaning.remaining_labels(_clean_lines(spark, data_dir))
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +117,7 @@ def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row lacks an id, is superseded, lacks a date or becomes a clean line; none just disappears.
     """
-    return silver.row_accounting(read_table(spark, data_dir, "orders_raw"))
+    return cleaning.row_accounting(read_table(spark, data_dir, "orders_raw"))
 
 
 def silver_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +125,7 @@ def silver_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
     It answers why the warehouse shows less revenue than a sum over the export does.
     """
-    return silver.revenue_accounting(read_table(spark, data_dir, "orders_raw"))
+    return cleaning.revenue_accounting(read_table(spark, data_dir, "orders_raw"))
 
 
 def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,15 @@ from quaymark.measures.totals import FAILS_OTIF
 
 @dataclass(frozen=True)
 class View:
-    """A query over ``lines``: the fact lines that match the dimensions of ``attributes``."""
+    """A query over ``lines``: the fact lines that match the dimensions of ``attributes``.
+
+    ``listed_by`` is the order in which people read a KPI view. The export has none.
+    """
 
     name: str
     attributes: tuple[str, ...]
     query: str
+    listed_by: str | None = None
 
     def sql(self, lines: str) -> str:
         """The whole statement, given a query for the lines."""
@@ -47,6 +51,7 @@ DELIVERY_PERFORMANCE = View(
                  sum(shipping_delay_days) AS delay_days, count(shipping_delay_days) AS delays
           FROM lines WHERE NOT is_return_or_cancellation GROUP BY ALL)
     """,
+    listed_by="year, month_num, market, order_region, shipping_mode",
 )
 
 OTIF = View(
@@ -58,6 +63,7 @@ OTIF = View(
     FROM (SELECT year, month_num, order_id, any({FAILS_OTIF}) AS failed FROM lines GROUP BY ALL)
     GROUP BY ALL
     """,
+    listed_by="year, month_num",
 )
 
 SHIPPING_COST_EFFICIENCY = View(
@@ -74,6 +80,7 @@ SHIPPING_COST_EFFICIENCY = View(
                  sum(order_quantity) AS units
           FROM lines WHERE NOT is_return_or_cancellation GROUP BY ALL)
     """,
+    listed_by="year, month_num, shipping_mode, market",
 )
 
 # The selling days of a month fit into one bit mask, which saves a distinct count its own shuffle.
@@ -92,6 +99,7 @@ PRODUCT_VELOCITY = View(
                  sum(order_quantity) AS total_units_sold, sum(net_sales) AS total_sales
           FROM lines WHERE NOT is_return_or_cancellation GROUP BY ALL)
     """,
+    listed_by="year, month_num, category_rank_by_sales",
 )
 
 REGIONAL_PERFORMANCE = View(
@@ -108,6 +116,7 @@ REGIONAL_PERFORMANCE = View(
                  count_if(is_late_delivery) AS late
           FROM lines WHERE NOT is_return_or_cancellation GROUP BY ALL)
     """,
+    listed_by="total_sales DESC",
 )
 
 EXPORTED_ATTRIBUTES = (

@@ -105,13 +105,17 @@ class Warehouse:
         """Whether the table was written to its end."""
         return storage.is_complete(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table, refusing one that is half written."""
+    def finished_path(self, name: str) -> str:
+        """The folder of a table that must have been written to its end."""
         if not self.has(name):
             raise IncompleteTableError(f"{self.path(name)} is missing or half written")
+        return self.path(name)
+
+    def read(self, name: str) -> DataFrame:
+        """Read a table, refusing one that is half written."""
         table = TABLES[name]
         columns = {**table.columns, MONTH: "int"} if table.by_month else table.columns
-        return _read(self.spark, self.path(name), columns)
+        return _read(self.spark, self.finished_path(name), columns)
 
     def write(self, name: str, frame: DataFrame) -> None:
         """Replace a table."""

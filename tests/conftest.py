@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     """A session far from UTC, because no result may depend on the time zone."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -114,8 +114,10 @@ def assert_same_rows(actual, expected):
         }
 
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(sorted(actual, key=order), map(loosened, sorted(expected, key=order))):
-        assert got == wanted, {name: (got[name], v) for name, v in wanted.items() if got[name] != v}
+    for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
+        assert got == wanted or got == loosened(wanted), {
+            name: (got.get(name), value) for name, value in wanted.items() if got.get(name) != value
+        }
 
 
 def rows_of(result):

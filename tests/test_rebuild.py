@@ -11,6 +11,7 @@ from quaymark.functions.dates import Calendar
 from quaymark.layers import silver
 from quaymark.layers.star import FACT_TABLE, STAR_TABLES, Star
 from quaymark.plans import publish, rebuild, stages
+from quaymark.quality import cleaning
 from quaymark.reports import orders, views
 from quaymark.sources import schemas
 from quaymark.sources.warehouse import read_table
@@ -117,7 +118,7 @@ def test_bronze_stops_if_records_are_missing(source, warehouse):
 def test_silver_accounts_for_every_row_or_stops(spark, warehouse):
     raw = frame(spark, schemas.RAW, ROWS)
     stages.build_silver(warehouse, raw)
-    assert rows_of(warehouse.read("reconciliation")) == rows_of(silver.row_accounting(raw))
+    assert rows_of(warehouse.read("reconciliation")) == rows_of(cleaning.row_accounting(raw))
     assert ("shipping_mode", "Standard Class", 3) in warehouse.read("clean_labels").collect()
 
     with pytest.raises(DataCheckError, match="does not account for bronze"):
@@ -148,9 +149,14 @@ def test_published_views_hold_the_rows_of_the_reports(spark, warehouse, awkward_
         assert_same_rows(by_name, rows_of(view.over(awkward_star)))
 
 
-def test_only_a_plain_name_is_accepted_for_the_database(warehouse):
+def test_only_a_plain_name_is_accepted_for_the_database(warehouse, awkward_dir):
     with pytest.raises(ValueError, match="plain database name"):
-        publish.publish(warehouse, "gold; SELECT 1")
+        publish.publish_folder(warehouse, awkward_dir, "gold; SELECT 1")
+
+
+def test_an_unfinished_star_is_not_published(warehouse):
+    with pytest.raises(IncompleteTableError):
+        publish.publish(warehouse)
 
 
 def test_reading_one_month_opens_no_other_months_files(spark, warehouse):
