@@ -35,12 +35,12 @@ class AppendTable:
         marked_writer(rows).mode("overwrite").parquet(self._path(batch_id))
 
     def batches(self, before: int | None = None) -> list[int]:
-        """The finished batches. They run one after another, so only the last can be unfinished."""
+        """The finished batches. They run one after another, so unfinished ones come last."""
         names = storage.names_in(self.spark, self.folder)
         numbers = (int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
         begun = sorted(number for number in numbers if before is None or number < before)
-        if begun and not storage.is_complete(self.spark, self._path(begun[-1])):
-            return begun[:-1]
+        while begun and not storage.is_complete(self.spark, self._path(begun[-1])):
+            begun.pop()
         return begun
 
     def size(self, batches: Sequence[int]) -> int:

@@ -134,5 +134,6 @@ def test_a_large_table_takes_changes_until_a_snapshot_is_due(spark, tmp_path, la
         assert table.read().collect() == [(None, 3 * (batch_id + 1))]
     assert (table.snapshots.batches(), table.changes.batches()) == ([0, 3], [1, 2, 4])
 
-    Path(table.snapshots.folder, "batch=5").mkdir()
+    for unfinished in ("batch=5", "batch=6"):
+        Path(table.snapshots.folder, unfinished).mkdir()
     assert table.read().collect() == [(None, 15)]
