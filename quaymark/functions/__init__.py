@@ -20,6 +20,11 @@ def named(**columns: ColumnOrName) -> list[Column]:
     return [as_column(column).alias(name) for name, column in columns.items()]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often ``body`` uses it, even inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def built_once(build: Callable) -> Callable:
     """Reuse the columns that a function builds for as long as the Spark context lives.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES_SETTING = "spark.quaymark.broadcastBytes"
@@ -32,26 +32,48 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``members``, which hold each key at most once. Null keys match nothing.
 
-    Small members are broadcast. Otherwise the most frequent keys of ``rows`` are salted by the
-    column ``spread_by``, and only their members are copied to every salt. Which keys count as
-    frequent affects the balance of the join and never its result, so a sample finds them.
-    Leave ``spread_by`` out if ``rows`` are already reduced to a few per key.
+    Small members are broadcast. Otherwise the hot keys of ``rows`` are salted by the column
+    ``spread_by``. Leave it out if ``rows`` are already reduced to a few per key.
     """
-    keys = list(keys)
     if is_small(members):
-        return rows.join(F.broadcast(members), keys, how)
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = _frequent_values(rows, key_hash) if spread_by else []
-    if not hot_hashes:
-        return rows.join(members, keys, how)
+        return rows.join(F.broadcast(members), list(keys), how)
+    if not spread_by:
+        return rows.join(members, list(keys), how)
+    return salted_join(rows, members, keys, how, spread_by)
 
+
+def salted_join(
+    rows: DataFrame,
+    members: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: str,
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
+    """A lookup that spreads the rows of hot keys, and copies only their members to every salt.
+
+    ``hot`` is the result of ``hot_keys``, for callers that join the same rows more than once.
+    """
+    hot = hot_keys(rows, keys) if hot is None else hot
+    if not hot:
+        return rows.join(members, list(keys), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin(hot_hashes), SALTS_PER_PARTITION * partitions).otherwise(1)
+    salts = F.when(F.xxhash64(*keys).isin(*hot), SALTS_PER_PARTITION * partitions).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     salted_members = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_members, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the most frequent keys.
+
+    They affect the balance of a join and never its result, so a sample finds them.
+    """
+    sample = rows.select(F.xxhash64(*keys).alias("value")).sample(HOT_KEY_SAMPLE, seed=0)
+    repeated = sample.groupBy("value").count().where(F.col("count") > 1)
+    return [row.value for row in repeated.orderBy(F.desc("count")).take(HOT_KEYS)]
+
+
 def attach(groups: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of ``figures``, which has one row per key, to ``groups``. Null equals null.
 
@@ -70,9 +92,3 @@ def replace_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Upsert: ``incoming`` rows replace the stored rows with their key, or are added."""
     kept = stored.join(broadcast_if_small(incoming.select(key)), key, "left_anti")
     return kept.unionByName(incoming)
-
-
-def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
-    sample = rows.select(value.alias("value")).sample(HOT_KEY_SAMPLE, seed=0)
-    repeated = sample.groupBy("value").count().where(F.col("count") > 1)
-    return [row.value for row in repeated.orderBy(F.desc("count")).take(HOT_KEYS)]
