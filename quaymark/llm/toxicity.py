@@ -1,10 +1,10 @@
 """Score documents for toxicity after undoing the disguises that get words past a filter.
 
-One insult makes a long text toxic, so the classifier is a noisy-OR: each word or word stem of the
-restored text has its own chance to make it toxic, and a small leak stands for unknown causes.
+The restored text is scored by a logistic regression on its words and word stems, each scaled by how
+much commoner it is in toxic texts (Wang and Manning, "Baselines and Bigrams", 2012). No weight is
+negative, so friendly words cannot make up for an insult.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,19 +21,22 @@ MAX_EXAMPLES = 20_000
 STEM_LENGTHS = (3, 4, 5, 7)
 # The log-likelihood ratio against chance that makes a feature a candidate.
 MIN_EVIDENCE = 4.0
-FITTING_STEPS = 60
-# A feature must explain more toxic documents than this to keep a weight.
-SPARSITY = 1.0
+# The most pairs of an example and a candidate feature that are fitted on.
+MAX_OCCURRENCES = 2_000_000
+FITTING_STEPS = 400
+LASSO, RIDGE = 0.3, 0.1
+# A feature's density is measured as if the text had this many more words.
+SHORT_TEXT = 100
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The decoder, the hashes of the features that matter, their chances, and the leak."""
+    """The decoder, the features' hashes, their weights as [signal, feature], and the intercept."""
 
     decoder: Decoder
     features: np.ndarray
-    chances: np.ndarray
-    leak: float
+    weights: np.ndarray
+    intercept: float
 
 
 def fit_toxicity(
@@ -46,39 +49,45 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` distinct labelled texts, chosen by their hash.
 
-    Spark counts the features and picks the ``max_features`` most telling; their chances are then
-    fitted together by expectation maximisation. Rows with a null label are ignored, and a text
-    with both labels counts as one example of each. Without examples every text scores 0.
+    Spark counts the features and picks the ``max_features`` most telling, whose weights are then
+    fitted together. Rows with a null label are ignored, and a text with both labels counts as one
+    example of each. Without toxic examples every text scores 0.
     """
     spark = examples.sparkSession
     shared = spark.sparkContext.broadcast(decoder)
 
     def extract(texts: pa.Array) -> tasks.ColumnValues:
-        rows, hashes = _features(shared.value.restore(texts))
-        by_row = np.argsort(rows, kind="stable")
-        parts = np.split(hashes[by_row], np.cumsum(np.bincount(rows, minlength=len(texts)))[:-1])
-        return [[part[arrays.run_starts(part)] for part in map(np.sort, parts)]]
+        rows, hashes, words = _features(shared.value.restore(texts))
+        ends = np.cumsum(np.bincount(rows, minlength=len(texts)))
+        parts = np.split(hashes[np.argsort(rows, kind="stable")], ends[:-1])
+        return words, *zip(*(np.unique(part, return_counts=True) for part in parts))
 
     labelled = examples.where(F.isnotnull(label)).select(
         *named(text=tasks.text_of(text), toxic=F.col(label).cast("int") == 1)
     )
     labelled = tasks.stored(labelled.withColumn("key", F.xxhash64("text", "toxic")), "examples")
     chosen = labelled.select("key").distinct().orderBy("key").limit(max_examples)
-    features = tasks.text_function(spark, extract, "all array<bigint>")("text")["all"]
     sample = labelled.join(F.broadcast(chosen), "key", "left_semi").dropDuplicates(["key"])
-    sample = tasks.stored(sample.select("key", "toxic", features.alias("features")), "features")
-    size, toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
-    if toxic in (0, size):
-        return ToxicityModel(decoder, np.zeros(0, np.int64), np.zeros(0), toxic / max(size, 1))
-
-    present = sample.select("key", "toxic", F.explode("features").alias("feature"))
-    candidates = tasks.stored(_telling(present, toxic / size, max_features), "candidates")
-    causes = present.where("toxic").join(F.broadcast(candidates), "feature")
-    causes = causes.select("key", "feature", "texts").toArrow().sort_by([("key", "ascending")])
-    features, first, columns = np.unique(causes["feature"], return_index=True, return_inverse=True)
-    rows = np.unique(causes["key"], return_inverse=True)[1]
-    chances, leak = _fit_noisy_or(rows, columns, causes["texts"].to_numpy()[first], toxic, size)
-    return ToxicityModel(decoder, features[chances > 0], chances[chances > 0], leak)
+    columns = "words bigint, feature array<bigint>, times array<bigint>"
+    sample = tasks.with_fields(sample, tasks.text_function(spark, extract, columns)("text"))
+    sample = tasks.stored(sample.drop("text"), "features")
+    rows = sample.select("key", "toxic", "words").toArrow().sort_by("key")
+    keys, toxic, words = (column.to_numpy() for column in rows.columns)
+    if toxic.all() or not toxic.any():
+        verdict = np.inf if toxic.any() else -np.inf
+        return ToxicityModel(decoder, np.zeros(0, np.int64), np.zeros((2, 0)), verdict)
+
+    present = sample.select("key", "toxic", F.inline(F.arrays_zip("feature", "times")))
+    word_odds = words[toxic].sum() / max(words[~toxic].sum(), 1)
+    candidates = _telling(present, toxic.mean(), word_odds, max_features)
+    found = present.join(F.broadcast(spark.createDataFrame(candidates)), "feature", "left_semi")
+    found = found.toArrow().sort_by([("key", "ascending"), ("feature", "ascending")])
+    features, scales = candidates["feature"].to_numpy(), candidates["scale"].to_numpy()
+    row, column = np.searchsorted(keys, found["key"]), np.searchsorted(features, found["feature"])
+    signals = _signals(found["times"].to_numpy(), words[row]) * scales[column]
+    weights, intercept = _fit_logistic(row, column, signals, toxic, len(features))
+    used = weights.any(axis=0)
+    return ToxicityModel(decoder, features[used], (weights * scales)[:, used], intercept)
 
 
 def score_toxicity(
@@ -86,17 +95,19 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``toxicity``, a probability, and on request the ``restored_text`` that was scored.
 
-    A null or empty text scores the model's leak. The score depends on the text alone.
+    A null or empty text gets the lowest score there is. The score depends on the text alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> tasks.ColumnValues:
         fitted: ToxicityModel = shared.value
         restored = fitted.decoder.restore(texts)
-        rows, hashes = _features(restored)
+        rows, hashes, words = _features(restored)
         columns = pc.index_in(hashes, pa.array(fitted.features)).fill_null(-1).to_numpy()
-        rows, columns = np.unique([rows[columns >= 0], columns[columns >= 0]], axis=1)
-        scores = _noisy_or(rows, fitted.chances[columns], fitted.leak, len(texts))
+        known = np.stack([rows[columns >= 0], columns[columns >= 0]])
+        (row, column), times = np.unique(known, axis=1, return_counts=True)
+        terms = (_signals(times, words[row]) * fitted.weights[:, column]).sum(axis=0)
+        scores = _logistic(fitted.intercept + np.bincount(row, terms, len(texts)))
         return [scores, restored] if keep_restored else [scores]
 
     columns = "toxicity double, restored_text string" if keep_restored else "toxicity double"
@@ -104,11 +115,12 @@ def score_toxicity(
     return tasks.with_fields(docs, result)
 
 
-def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every run of letters, and of its stems."""
+def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and the hash of every run of letters and of its stems, and each text's word count."""
     codes, offsets = arrays.code_points(texts)
     starts, ends = arrays.true_runs(arrays.letter_table().take(codes))
-    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
+    words = np.diff(np.searchsorted(starts, offsets))
+    rows = np.repeat(np.arange(len(texts)), words)
     # A running sum of letters hashed with their places gives the hash of any beginning of a word.
     word_starts = np.repeat(np.append(0, starts), np.diff(starts, prepend=0, append=len(codes)))
     places = (np.arange(len(codes)) - word_starts).view(np.uint64)
@@ -118,38 +130,48 @@ def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         long = np.flatnonzero(ends - starts >= length)
         all_rows.append(rows[long])
         hashes.append(sums[starts[long] + length] - sums[starts[long]])
-    return np.concatenate(all_rows), np.concatenate(hashes)
+    return np.concatenate(all_rows), np.concatenate(hashes), words
 
 
-def _telling(present: DataFrame, base_rate: float, limit: int) -> DataFrame:
-    """The features whose texts are toxic most clearly more often than texts in general."""
-    counts = present.groupBy("feature").agg(*named(texts=F.count("*"), toxic=F.count_if("toxic")))
-    toxic, harmless = F.col("toxic"), F.col("texts") - F.col("toxic")
-    evidence = toxic * F.log(toxic / F.col("texts") / base_rate) + F.coalesce(
-        harmless * F.log(harmless / F.col("texts") / (1 - base_rate)), F.lit(0)
-    )
-    telling = counts.where((toxic > base_rate * F.col("texts")) & (evidence >= MIN_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "feature").limit(limit).select("feature", "texts")
+def _signals(times: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A feature tells by occurring, as a slur does, or by being dense, as a merely rude word does."""
+    return np.stack([np.log1p(times), np.sqrt(times * SHORT_TEXT / (words + SHORT_TEXT))])
 
 
-def _noisy_or(rows: np.ndarray, chances: np.ndarray, leak: float, size: int) -> np.ndarray:
-    return 1 - (1 - leak) * np.exp(np.bincount(rows, np.log1p(-chances), size))
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _fit_noisy_or(
-    rows: np.ndarray, columns: np.ndarray, texts: np.ndarray, toxic: int, size: int
-) -> tuple[np.ndarray, float]:
-    """Share the blame for each toxic text among its features, and re-estimate their chances.
+def _telling(present: DataFrame, base_rate: float, word_odds: float, limit: int) -> pa.Table:
+    """The features whose texts are toxic most clearly more often than others, with their scales."""
+    toxic_times = F.sum(F.col("times") * F.col("toxic").cast("int"))
+    scale = F.log((toxic_times + 1) / ((F.sum("times") - toxic_times) * word_odds + 1))
+    counts = present.groupBy("feature").agg(
+        *named(texts=F.count("*"), toxic=F.count_if("toxic"), scale=scale)
+    )
+    toxic, texts, harmless = counts.toxic, counts.texts, counts.texts - counts.toxic
+    evidence = toxic * F.log(toxic / texts / base_rate)
+    evidence += F.zeroifnull(harmless * F.log(harmless / texts / (1 - base_rate)))
+    is_telling = (toxic > texts * base_rate) & (counts.scale > 0) & (evidence >= MIN_EVIDENCE)
+    best = counts.where(is_telling).orderBy(evidence.desc(), "feature").limit(limit).toArrow()
+    return best.filter(np.cumsum(best["texts"]) <= MAX_OCCURRENCES).sort_by("feature")
 
-    ``rows`` and ``columns`` pair toxic texts with their features; ``texts`` counts all texts with
-    a feature. Features that only accompany the real causes lose their blame and drop out.
-    """
-    chances, leak = 0.1 * (np.bincount(columns) / (texts + 1)) ** 2, 0.1 * toxic / size
-    for step in range(1, FITTING_STEPS + 1):
-        explained = _noisy_or(rows, chances[columns], leak, toxic)
-        blame = chances * np.bincount(columns, 1 / explained[rows])
-        # Sparsity sets in gradually, or features that share their texts would all go at once.
-        excused = SPARSITY * min(2 * step / FITTING_STEPS, 1)
-        chances = np.maximum(blame - excused, 0) / (texts + 1)
-        leak = (math.fsum(leak / explained) + 0.5) / (size + 1)
-    return chances, leak
+
+def _fit_logistic(
+    row: np.ndarray, column: np.ndarray, signals: np.ndarray, toxic: np.ndarray, features: int
+) -> tuple[np.ndarray, float]:
+    """Non-negative weights and a free intercept, by accelerated projected gradient steps."""
+    size, unknowns = len(toxic), len(signals) * features + 1
+    rows = np.concatenate([row, row, np.arange(size)])
+    columns = np.concatenate([column, column + features, np.full(size, unknowns - 1)])
+    values = np.append(signals, np.ones(size))
+    is_weight = np.arange(unknowns) < unknowns - 1
+    curvature = np.bincount(columns, values * np.bincount(rows, values)[rows]) / 4 + RIDGE
+
+    fitted = ahead = np.where(is_weight, 0, np.log(toxic.sum() / (~toxic).sum()))
+    for done in range(FITTING_STEPS):
+        errors = _logistic(np.bincount(rows, values * ahead[columns])) - toxic
+        slope = np.bincount(columns, values * errors[rows]) + is_weight * (LASSO + RIDGE * ahead)
+        moved = np.maximum(ahead - slope / curvature, np.where(is_weight, 0, -np.inf))
+        fitted, ahead = moved, moved + done / (done + 3) * (moved - fitted)
+    return fitted[:-1].reshape(len(signals), features), fitted[-1]
