@@ -62,18 +62,8 @@ def decontaminate(
     if min_words < 1 or not 0 < item_coverage <= 1:
         raise ValueError("min_words must be positive, and item_coverage above 0 and at most 1")
     spark = docs.sparkSession
-
-    def build(batches: tasks.Batches) -> Iterator[tasks.ColumnValues]:
-        for block in _blocks(batches, block_bytes):
-            yield [[pickle.dumps(_ItemIndex(block, min_words, item_coverage))]]
-
-    items = items.select(*named(name=F.col("item_id").cast("string"), text=tasks.text_of("text")))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    spread = items.repartition(max(math.ceil(1.1 * size / block_bytes), 1))
-    indexes = tasks.map_batches(spread, build, "index binary")
-    indexes = tasks.stored(indexes.withColumn("block", F.monotonically_increasing_id()), "automata")
+    indexes = _build_indexes(items, min_words, item_coverage, block_bytes)
     blocks = [row.block for row in indexes.select("block").collect()]
-
     found = docs.withColumns(
         {
             "longest_match": F.lit(0),
@@ -100,6 +90,21 @@ def decontaminate(
     )
 
 
+def _build_indexes(items: DataFrame, min_words: int, coverage: float, block_bytes: int) -> DataFrame:
+    """Store one pickled ``index`` per ``block`` of items. Even no items make one block."""
+
+    def build(batches: tasks.Batches) -> Iterator[tasks.ColumnValues]:
+        for block in _blocks(batches, block_bytes):
+            yield [[pickle.dumps(_ItemIndex(block, min_words, coverage))]]
+
+    items = items.select(*named(name=F.col("item_id").cast("string"), text=tasks.text_of("text")))
+    items = items.union(items.sparkSession.sql("SELECT NULL, ''"))
+    # A tenth of slack keeps unevenly filled partitions from needing a second block.
+    partitions = int(1.1 * items.agg(F.sum(F.octet_length("text"))).first()[0] / block_bytes) + 1
+    indexes = tasks.map_batches(items.repartition(partitions), build, "index binary")
+    return tasks.stored(indexes.withColumn("block", F.monotonically_increasing_id()), "automata")
+
+
 def _blocks(batches: tasks.Batches, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """A partition's items in blocks of at most ``block_bytes``, or of one larger item."""
     block, size = [], 0
