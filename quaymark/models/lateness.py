@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.functions import named
+from quaymark.functions.dates import CALENDAR_ATTRIBUTES
 from quaymark.layers.star import Star
 from quaymark.operators.joins import lookup
 from quaymark.operators.least_squares import additive_effects
@@ -30,8 +31,13 @@ EVEN_CHANCE = 0.5
 
 
 def features(star: Star) -> DataFrame:
-    """The kept lines with their outcome and, as text, everything that the model may look at."""
-    lines = star.kept().lines(*CONTEXT)
+    """The kept lines with their outcome and, as text, everything that the model may look at.
+
+    A date key that names no day, such as 20180231, has a month and no weekday.
+    """
+    key = F.col("order_date_key")
+    dated = {name: rule(key) for name, rule in CALENDAR_ATTRIBUTES.items() if name in CONTEXT}
+    lines = star.kept().lines(*set(CONTEXT) - set(dated)).withColumns(dated)
     promise = F.concat_ws(" ", "shipping_mode_key", F.lit("in"), "days_shipping_scheduled")
     return lines.select(
         "order_item_id",

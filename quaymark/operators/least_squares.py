@@ -5,45 +5,58 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.errors import DataCheckError
-from quaymark.operators.joins import attach
 from quaymark.operators.reshape import rows_from
-from quaymark.sources.storage import checkpoint
 
-# The largest system of equations that is solved directly. A larger one is solved on the cluster.
-MAX_UNKNOWNS = 2_000
-MAX_TERMS = 200_000
-TOLERANCE = 1e-9
-MAX_SWEEPS = 1_000
+# The equations have a term for every two values that occur together. Labels such as regions and
+# products stay far below this bound; factors that exceed it are ids, and are refused.
+MAX_TERMS = 2_000_000
+# How far the mean of a value's cells may lie from what is fitted for them.
+TOLERANCE = 1e-10
 
 
-def additive_effects(
-    cells: DataFrame, factors: Sequence[str], ridge: float = 0.0, max_unknowns: int = MAX_UNKNOWNS
-) -> DataFrame:
+def additive_effects(cells: DataFrame, factors: Sequence[str], ridge: float = 0.0) -> DataFrame:
     """The ``effect`` of every ``factor`` and ``factor_value``, null being a value.
 
     ``cells`` holds the factors as text, a positive ``weight``, and ``excess``: the weight times the
     value that the cell's effects should add up to. ``ridge`` pulls every effect towards 0.
 
     Spark sums up the normal equations, whose size depends on the number of values and not on the
-    number of rows. A small system is then solved directly, and a larger one by iterating.
+    number of rows. Conjugate gradients solve them, also where factors nearly coincide.
     """
     pairs = (
         {"a": F.lit(a), "a_value": a, "b": F.lit(b), "b_value": b}
         for a, b in combinations_with_replacement(factors, 2)
     )
+    keys = ["a", "a_value", "b", "b_value"]
     terms = (
         rows_from(cells, pairs, keep=["weight", "excess"])
-        .groupBy("a", "a_value", "b", "b_value")
+        .groupBy(*keys)
         .agg(_repeatable_sum("weight"), _repeatable_sum("excess"))
-        .take(MAX_TERMS + 1)
+        .limit(MAX_TERMS + 1)
+        .toArrow()
+        .sort_by([(key, "ascending") for key in keys])
     )
-    if len(terms) > MAX_TERMS or sum(term.a == term.b for term in terms) > max_unknowns:
-        return _backfit(cells, factors, ridge)
-    return cells.sparkSession.createDataFrame(_solve(terms, ridge))
+    if len(terms) > MAX_TERMS:
+        raise ValueError(f"the values of {', '.join(factors)} form over {MAX_TERMS} pairs")
+
+    place: dict[tuple[str, str | None], int] = {}
+
+    def places(side: str) -> np.ndarray:
+        values = zip(terms[side].to_pylist(), terms[f"{side}_value"].to_pylist())
+        return np.array([place.setdefault(value, len(place)) for value in values], np.int64)
+
+    a, b = places("a"), places("b")
+    effects = _solve(a, b, terms["weight"].to_numpy(), terms["excess"].to_numpy(), ridge)
+    solution = {
+        "factor": pa.array([factor for factor, _ in place], pa.string()),
+        "factor_value": pa.array([value for _, value in place], pa.string()),
+        "effect": effects,
+    }
+    return cells.sparkSession.createDataFrame(pa.table(solution))
 
 
 def _repeatable_sum(name: str) -> Column:
@@ -51,46 +64,28 @@ def _repeatable_sum(name: str) -> Column:
     return F.sum(F.col(name).cast("decimal(28,12)")).cast("double").alias(name)
 
 
-def _solve(terms: list[Row], ridge: float) -> pa.Table:
-    unknowns = sorted(((term.a, term.a_value) for term in terms if term.a == term.b), key=repr)
-    place = {unknown: n for n, unknown in enumerate(unknowns)}
-    matrix, excess = np.zeros((len(place), len(place))), np.zeros(len(place))
-    for term in terms:
-        a, b = place[term.a, term.a_value], place[term.b, term.b_value]
-        matrix[a, b] = matrix[b, a] = term.weight + (ridge if a == b else 0.0)
-        if a == b:
-            excess[a] = term.excess
-    # A unit diagonal keeps a value with one line as accurate as a value with billions.
-    scale = np.sqrt(np.diag(matrix))
-    effects = np.linalg.lstsq(matrix / np.outer(scale, scale), excess / scale, rcond=1e-13)[0]
-    return pa.table(
-        {
-            "factor": pa.array([factor for factor, _ in unknowns], pa.string()),
-            "factor_value": pa.array([value for _, value in unknowns], pa.string()),
-            "effect": effects / scale,
-        }
-    )
-
+def _solve(
+    a: np.ndarray, b: np.ndarray, weights: np.ndarray, excess: np.ndarray, ridge: float
+) -> np.ndarray:
+    """Conjugate gradients on one triangle of a symmetric matrix, preconditioned by its diagonal."""
+    is_own = a == b
+    diagonal = np.bincount(a[is_own], weights[is_own]) + ridge
+    residual = np.bincount(a[is_own], excess[is_own])
+    a, b, weights, size = a[~is_own], b[~is_own], weights[~is_own], len(diagonal)
+    # Shifting one factor up and another down changes no fit. A trace of ridge keeps the rounding
+    # errors of the sums from growing along that direction.
+    diagonal = diagonal * (1 + TOLERANCE)
 
-def _backfit(cells: DataFrame, factors: Sequence[str], ridge: float) -> DataFrame:
-    """Refit one factor at a time to what the others leave over, until no effect moves."""
-    effects = {factor: f"{factor}_effect" for factor in factors}
-    fitted = sum(F.col(effect) for effect in effects.values())
-    left_over = F.sum(F.col("excess") - F.col("weight") * fitted)
-    state = checkpoint(cells.withColumns(dict.fromkeys(effects.values(), F.lit(0.0))))
-    for _ in range(MAX_SWEEPS):
-        moved = 0.0
-        for factor, effect in effects.items():
-            step = (left_over - ridge * F.max(effect)) / (F.sum("weight") + ridge)
-            steps = checkpoint(state.groupBy(factor).agg(step.alias("step")))
-            moved = max(moved, steps.agg(F.max(F.abs("step"))).first()[0])
-            stepped = attach(state, steps, [factor])
-            state = stepped.withColumn(effect, F.col(effect) + F.col("step")).drop("step")
-        state = checkpoint(state)
-        if moved < TOLERANCE:
-            results = (
-                {"factor": F.lit(factor), "factor_value": factor, "effect": effect}
-                for factor, effect in effects.items()
-            )
-            return rows_from(state, results).distinct()
-    raise DataCheckError(f"the effects did not settle within {MAX_SWEEPS} sweeps")
+    effects, direction, before = np.zeros(size), np.zeros(size), 1.0
+    for _ in range(10 * size + 100):
+        scaled = residual / diagonal
+        if np.abs(scaled).max(initial=0) < TOLERANCE:
+            return effects
+        now = residual @ scaled
+        direction, before = scaled + now / before * direction, now
+        pull = diagonal * direction
+        pull += np.bincount(a, weights * direction[b], size)
+        pull += np.bincount(b, weights * direction[a], size)
+        step = now / (direction @ pull)
+        effects, residual = effects + step * direction, residual - step * pull
+    raise DataCheckError("the effects did not settle")
