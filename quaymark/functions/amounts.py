@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # The type of every operand: ten digits on either side of the point.
 OPERAND = "decimal(20,10)"
+# The numbers that become an operand without being rounded.
+OPERAND_SHAPE = r"\A-?[0-9]+(\.[0-9]{1,10})?\z"
 
 
 def amount_in_cents(

@@ -101,7 +101,10 @@ def malformed_values(raw: DataFrame) -> DataFrame:
 
 
 def numeric_ranges(raw: DataFrame) -> DataFrame:
-    """One row with the range of sales, quantity and price, and the mean and exact median sale."""
+    """One row with the range of sales, quantity and price, and the mean and exact median sale.
+
+    The mean is worked out in decimals, and is null if a sale has over twelve whole digits.
+    """
     numbers = raw.select(
         parse_number("sales", "double").alias("sales"),
         parse_number("sales", "decimal(22,10)").alias("exact_sales"),
@@ -109,12 +112,11 @@ def numeric_ranges(raw: DataFrame) -> DataFrame:
         parse_number("order_item_product_price", "double").alias("price"),
     )
     all_fit_decimals = F.count("exact_sales") == F.count("sales")
-    exact_mean = rounded_quotient(F.sum("exact_sales"), F.count("sales"))
-    rough_mean = F.avg("sales").try_cast(MONEY_TOTAL)
+    mean = rounded_quotient(F.sum("exact_sales"), F.count("sales"))
     ranges = numbers.agg(
         *(F.min(name).alias(f"min_{name}") for name in ("sales", "qty", "price")),
         *(F.max(name).alias(f"max_{name}") for name in ("sales", "qty", "price")),
-        F.when(all_fit_decimals, exact_mean).otherwise(rough_mean).alias("avg_sales"),
+        F.when(all_fit_decimals, mean).alias("avg_sales"),
     )
     return side_by_side(ranges, exact_median(numbers.select("sales"), "median_sale")).select(
         "min_sales",

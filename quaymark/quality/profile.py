@@ -3,13 +3,16 @@
 To add a check, add a ``Check`` to ``row_checks`` or ``value_checks``. It costs no further scan.
 """
 
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.functions import built_once
-from quaymark.functions.amounts import OPERAND, amount_in_cents
+from quaymark.functions.amounts import OPERAND, OPERAND_SHAPE, amount_in_cents
+from quaymark.functions.long_numbers import discounted_amount_differs
 from quaymark.functions.parsing import (
     DATE_SHAPE,
     DIGITS,
@@ -162,19 +165,17 @@ def _digits_exceed(first: str, second: str) -> Column:
 
 
 def _misses_discounted_price() -> Column:
-    """Compare exactly; only numbers that are too wide for a decimal are compared as doubles."""
-
-    def operands(sql_type: str) -> tuple[Column, Column, Column]:
-        return (
-            parse_number("order_item_product_price", sql_type),
-            parse_number("order_item_quantity", sql_type, DIGITS),
-            parse_number("order_item_discount_rate", sql_type),
-        )
-
-    exact = parse_number("sales", "decimal(38,2)") != amount_in_cents(*operands(OPERAND))
-    price, quantity, rate = operands("double")
-    rough = F.round(parse_number("sales", "double"), 2) != F.round(price * quantity * (1 - rate), 2)
-    return F.coalesce(exact, rough)
+    """Compare exactly: as decimals where those hold every digit, and else digit by digit."""
+    price, rate = "order_item_product_price", "order_item_discount_rate"
+    shapes = {"sales": NUMBER, price: NUMBER, "order_item_quantity": DIGITS, rate: NUMBER}
+    worked_out = amount_in_cents(
+        parse_number(price, OPERAND, OPERAND_SHAPE),
+        parse_number("order_item_quantity", OPERAND, DIGITS),
+        parse_number(rate, OPERAND, OPERAND_SHAPE),
+    )
+    well_formed = reduce(and_, (has_shape(name, shape) for name, shape in shapes.items()))
+    long_way = F.when(well_formed, discounted_amount_differs(*map(F.col, shapes)))
+    return F.coalesce(parse_number("sales", "decimal(38,2)") != worked_out, long_way)
 
 
 def _as_log(rows: DataFrame, checks: list[Check]) -> DataFrame:

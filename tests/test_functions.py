@@ -13,6 +13,8 @@ from quaymark.functions import arithmetic, parsing
 from quaymark.functions.amounts import OPERAND, amount_in_cents
 from quaymark.functions.dates import Calendar, key_of, key_to_date
 from quaymark.functions.labels import title_case, upper_case
+from quaymark.quality.profile import row_checks
+from quaymark.sources import schemas
 from tests.support import frame, rows_of
 
 CENT = Decimal("0.01")
@@ -178,3 +180,27 @@ def test_the_calendar_covers_exactly_the_keys_of_its_days(spark):
 def test_the_calendar_widens_by_whole_years():
     assert Calendar().widened(date(2013, 12, 31), None) == Calendar(2013, 2018)
     assert Calendar().widened(date(2016, 5, 5)) == Calendar()
+
+
+def test_the_formula_check_is_exact_for_numbers_of_any_length(spark):
+    generator = random.Random(6)
+
+    def number():
+        digits = ("".join(generator.choices("0459", k=generator.randint(1, 45))) for _ in range(2))
+        return generator.choice(["", "-"]) + ".".join(digits)
+
+    def cents(value):
+        return value.quantize(CENT, ROUND_HALF_UP)
+
+    operands = [("0.00499999999999", "1", "0"), ("-0.01", "1", "0.500000000000")]
+    operands += [(number(), str(generator.randrange(10**12)), number()) for _ in range(60)]
+    names = ("order_item_product_price", "order_item_quantity", "order_item_discount_rate")
+    rows = []
+    with localcontext(prec=300):
+        for price, quantity, rate in operands:
+            amount = cents(Decimal(price) * int(quantity) * (1 - Decimal(rate)))
+            for sales in (amount, amount + CENT, amount - Decimal("0.0049")):
+                rows.append(dict(zip(names, (price, quantity, rate)), sales=f"{sales:f}"))
+    (check,) = (check for check in row_checks() if check.name == "sales_formula_mismatch")
+    found = frame(spark, schemas.RAW, rows).select(check.finding).collect()
+    assert [differs for (differs,) in found] == [False, True, False] * len(operands)
