@@ -16,7 +16,7 @@ from quaymark.functions.parsing import (
     parse_number,
     parse_quantity,
 )
-from quaymark.operators.ranking import deduplicate, first_per_key
+from quaymark.operators.ranking import first_per_key
 from quaymark.sources.schemas import CLEAN, MONEY, OFFENCE, RATE, RAW
 
 parse_money = partial(parse_number, sql_type=MONEY)
@@ -108,16 +108,18 @@ def standardise(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.select(*map(cleaned, from_text), *keep).select(*from_text, *named(**derived), *keep)
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
+def latest_versions(raw: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
     """One unchanged raw row per readable line id: the one with the latest order time.
 
     A row whose day cannot be read has no time and ranks earliest. Equal times are settled by the
-    text of the whole row, so the order of the rows never matters.
+    text of the whole row, so the order of the rows never matters. Among exact copies, the one that
+    is lowest in the further columns ``then_by`` is taken.
     """
     standing = {"line_id": cleaned("order_item_id"), "order_time": parse_minute("order_date")}
     versions = raw.where(has_id()).withColumns(standing)
     latest_first = [F.desc_nulls_last(name) for name in ("order_time", *RAW)]
-    return deduplicate(versions, "line_id", latest_first).drop(*standing)
+    chosen = first_per_key(versions, ["line_id"], [*latest_first, *map(F.asc, then_by)])
+    return chosen.drop(*standing)
 
 
 def clean_versions(versions: DataFrame) -> DataFrame:

@@ -5,11 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaymark.operators.joins import is_small
-from quaymark.sources.storage import checkpoint
-
-# This many 64-bit keys take roughly 100 MB in a broadcast.
-MAX_REPEATED_KEYS = 2_000_000
 NUMBERING_BUCKETS = 1024
 
 
@@ -23,24 +18,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def deduplicate(
-    rows: DataFrame, key: str, order_by: Sequence[Column], max_repeated: int = MAX_REPEATED_KEYS
-) -> DataFrame:
-    """``first_per_key`` for wide rows whose key, a non-null number, is mostly unique.
-
-    The keys alone are counted first. If few of them repeat, only the rows of those are shuffled
-    and all others pass straight through. If too many do, every row is shuffled.
-    """
-    if not is_small(rows):
-        counts = rows.groupBy(key).count()
-        repeated = checkpoint(counts.where(counts["count"] > 1).select(key))
-        if repeated.count() <= max_repeated:
-            unique = rows.join(F.broadcast(repeated), key, "left_anti")
-            contested = rows.join(F.broadcast(repeated), key, "left_semi")
-            return unique.union(first_per_key(contested, [key], order_by)).select(*rows.columns)
-    return first_per_key(rows, [key], order_by)
-
-
 def number_above(rows: DataFrame, keys: Sequence[str], name: str, floor: int) -> DataFrame:
     """Add a unique number above ``floor`` to rows that are unique in ``keys``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quaymark.operators.joins import attach, lookup, replace_rows
 from quaymark.operators.least_squares import additive_effects
 from quaymark.operators.median import exact_median
-from quaymark.operators.ranking import deduplicate, first_per_key, number_above
+from quaymark.operators.ranking import first_per_key, number_above
 from quaymark.operators.subtotals import entity_subtotals, every_grouping
 from quaymark.session import session_settings
 from tests.support import assert_same_rows, frame, group, plan_of, rows_of
@@ -70,17 +70,6 @@ def test_first_per_key_drops_rows_before_its_shuffle(skewed):
     assert "WindowGroupLimit" in before_shuffle and "Partial" in before_shuffle
 
 
-@pytest.mark.parametrize(("max_repeated", "broadcasts"), [(1, True), (0, False)])
-def test_deduplicate_broadcasts_the_repeated_keys_only_within_its_limit(
-    skewed, nothing_is_small, max_repeated, broadcasts
-):
-    keyed = skewed.dropna()
-    kept = deduplicate(keyed, "key", [F.desc("id")], max_repeated)
-    highest = {row.key: row.id for row in sorted(keyed.collect())}
-    assert sorted(kept.collect()) == sorted((row, key) for key, row in highest.items())
-    assert ("BroadcastHashJoin" in plan_of(kept)) == broadcasts
-
-
 def test_numbers_are_unique_above_the_floor_and_independent_of_partitioning(spark):
     numbers = dict(number_above(spark.range(5000), ["id"], "key", 2**40).collect())
     assert len(set(numbers.values())) == 5000 and min(numbers.values()) > 2**40
@@ -148,8 +137,7 @@ def test_the_median_of_nothing_is_null(spark):
     assert exact_median(frame(spark, {"value": "double"}, [{}]), "median").first().median is None
 
 
-@pytest.mark.parametrize("max_unknowns", [100, 0], ids=["direct", "iterated"])
-def test_additive_effects_are_the_ridge_solution(spark, max_unknowns):
+def test_additive_effects_are_the_ridge_solution(spark):
     cells = [("x", "u", 3.0, 1.5), ("x", None, 1.0, -1.0), ("y", "u", 2.0, 0.5)]
     columns = {"a": "string", "b": "string", "weight": "double", "excess": "double"}
     unknowns = [("a", "x"), ("a", "y"), ("b", "u"), ("b", None)]
@@ -159,6 +147,22 @@ def test_additive_effects_are_the_ridge_solution(spark, max_unknowns):
     expected = np.linalg.solve(design.T * weight @ design + ridge * np.eye(4), design.T @ excess)
 
     rows = frame(spark, columns, (dict(zip(columns, cell)) for cell in cells))
-    effects = additive_effects(rows, ["a", "b"], ridge, max_unknowns).collect()
+    effects = additive_effects(rows, ["a", "b"], ridge).collect()
     found = {(row.factor, row.factor_value): row.effect for row in effects}
     assert found == pytest.approx(dict(zip(unknowns, expected)), abs=1e-9)
+
+
+def test_effects_are_found_for_thousands_of_values_that_nearly_coincide(spark):
+    """Two factors agree on 1,000 of every 1,001 lines."""
+    generator, values = random.Random(5), 1_500
+    cells = [
+        {"a": str(n), "b": str(b), "weight": weight, "excess": weight * (generator.random() - 0.5)}
+        for n in range(values)
+        for b, weight in ((n, 1000.0), ((n + 1) % values, 1.0))
+    ]
+    columns = {"a": "string", "b": "string", "weight": "double", "excess": "double"}
+    effects = additive_effects(frame(spark, columns, cells), ["a", "b"]).collect()
+    effect = {(row.factor, row.factor_value): row.effect for row in effects}
+    for alike in [*group(cells, "a").values(), *group(cells, "b").values()]:
+        fitted = sum(c["weight"] * (effect["a", c["a"]] + effect["b", c["b"]]) for c in alike)
+        assert abs(fitted - sum(one["excess"] for one in alike)) < 1e-6 * 1001
