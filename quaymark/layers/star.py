@@ -1,16 +1,17 @@
 """The star schema as reports see it: fact lines with whichever attributes they ask for."""
 
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass, replace
-from datetime import date
+from dataclasses import dataclass, field, replace
+from datetime import date, timedelta
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaymark.functions import ColumnOrName
 from quaymark.functions.dates import CALENDAR_ATTRIBUTES, Calendar, key_of, key_to_date, month_key
 from quaymark.layers.dimensions import DIMENSIONS, Dimension
-from quaymark.operators.joins import lookup
+from quaymark.operators.joins import hot_keys, is_small, lookup, salted_join
 from quaymark.sources import storage
 from quaymark.sources.schemas import FACT
 from quaymark.sources.warehouse import MONTH, Warehouse, read_table, table_path
@@ -33,6 +34,8 @@ class Star:
 
     table: Callable[[str], DataFrame]
     calendar: Calendar = Calendar()
+    # The hot values of each surrogate key, found once and shared with the stars made from this one.
+    hot: dict[str, list[int]] = field(default_factory=dict, compare=False)
 
     @classmethod
     def from_tables(
@@ -74,8 +77,17 @@ class Star:
 
     def ordered_in(self, months: Collection[int]) -> "Star":
         """The lines of some order months, given as YYYYMM. Other months' folders are not read."""
-        month = F.col(MONTH) if MONTH in self.fact.columns else month_key("order_date_key")
-        return self.with_fact(self.fact.where(month.isin(list(months))))
+        key = F.col("order_date_key")
+        month = F.col(MONTH) if MONTH in self.fact.columns else month_key(key)
+        in_range = key.between(100 * min(months, default=0), 100 * max(months, default=0) + 99)
+        return self.with_fact(self.fact.where(month.isin(list(months)) & in_range))
+
+    def ordered_around(self, day: date, days: int) -> "Star":
+        """The lines of so many days before a day and from it on, the latter marked ``is_after``."""
+        first, last = day - timedelta(days), day + timedelta(days - 1)
+        fact = self.ordered_between(first, last).fact
+        dated = fact.where(Calendar(first.year, last.year).covers("order_date_key"))
+        return self.with_fact(dated.withColumn("is_after", F.col("order_date_key") >= key_of(day)))
 
     def lines(
         self, *attributes: str, matched: bool = False, date_role: str = "order_date"
@@ -94,7 +106,7 @@ class Star:
             elif name in CALENDAR_ATTRIBUTES:
                 date_keys.add(DATE_KEYS[date_role])
                 dates[name] = CALENDAR_ATTRIBUTES[name](F.col(DATE_KEYS[date_role]))
-            elif name not in FACT:
+            elif name not in self.fact.columns:
                 labels.append(name)
 
         lines = self.fact
@@ -113,19 +125,42 @@ class Star:
         missing = set(attributes)
         for dimension in DIMENSIONS:
             if held := [name for name in dimension.attributes if name in missing]:
-                members = self.table(dimension.table).select(dimension.key, *held)
                 how = "inner" if matched else "left"
-                rows = lookup(rows, members, [dimension.key], how, spread_by)
+                rows = self.join(rows, dimension, held, how, spread_by)
                 missing -= set(held)
         if missing:
             raise ValueError(f"the star has no attribute {', '.join(sorted(missing))}")
         return rows
 
-    def under_natural_keys(self, dimensions: Collection[Dimension] = DIMENSIONS) -> DataFrame:
-        """The fact with its members' natural keys in place of surrogate keys, null if unmatched."""
+    def join(
+        self,
+        rows: DataFrame,
+        dimension: Dimension,
+        columns: Iterable[ColumnOrName],
+        how: str = "left",
+        spread_by: str | None = None,
+    ) -> DataFrame:
+        """Add columns of one dimension, as ``lookup`` does."""
+        keys = [dimension.key]
+        members = self.table(dimension.table).select(*keys, *columns)
+        if not spread_by or is_small(members):
+            return lookup(rows, members, keys, how)
+        if dimension.key not in self.hot:
+            large = {one.key for one in DIMENSIONS if not is_small(self.table(one.table))}
+            large = sorted(large.intersection(self.fact.columns).union(keys))
+            self.hot.update(zip(large, hot_keys(self.fact, *([key] for key in large))))
+        return salted_join(rows, members, keys, how, spread_by, self.hot[dimension.key])
+
+    def under_natural_keys(
+        self, dimensions: Collection[Dimension] = DIMENSIONS, details: Collection[str] = ()
+    ) -> DataFrame:
+        """The fact with its members' natural keys in place of surrogate keys, null if unmatched.
+
+        ``details`` names further attributes to add.
+        """
         natural = {dimension.key: dimension.natural_key for dimension in dimensions}
         columns = [name for column in FACT for name in natural.get(column, [column])]
-        return self.lines(*columns).select(*columns)
+        return self.lines(*columns, *details).select(*columns, *details)
 
     def _with_stored_calendar(self) -> "Star":
         years = self.table(CALENDAR_TABLE).agg(F.min("year"), F.max("year")).first()

@@ -12,7 +12,8 @@ from quaymark.functions.arithmetic import ratio
 from quaymark.layers.dimensions import GEOGRAPHY
 from quaymark.layers.star import Star
 from quaymark.measures import totals
-from quaymark.measures.selection import Selection
+from quaymark.measures.selection import RETURN_FLAG, Selection
+from quaymark.operators.joins import attach
 from quaymark.operators.ranking import first_per_key
 from quaymark.operators.reshape import stack
 
@@ -68,13 +69,27 @@ def top_segment(star: Star, selection: Selection) -> DataFrame:
     )
 
 
-def segment_shares(star: Star, selection: Selection) -> DataFrame:
-    """The share of customers that a group's selected segments hold together, and the largest."""
-    selected = selection.only([SEGMENT]).filter(segment_customers(star, selection))
-    everyone = F.max("total_customers")
-    return selected.groupBy(*selection.by).agg(
-        ratio(F.sum("segment_customers"), everyone).alias("segment_share"),
-        ratio(F.max("segment_customers"), everyone).alias("top_segment_share"),
+def with_segment_measures(groups: DataFrame, star: Star, selection: Selection) -> DataFrame:
+    """Add the ``top_segment`` of all, and the joint and the largest share of the selected ones."""
+    keys = selection.without(SEGMENT).by
+    segment = F.struct(F.col("segment_customers").alias("size"), F.col(SEGMENT).alias("name"))
+    lists = segment_customers(star, selection).groupBy(*keys)
+    figures = lists.agg(*named(segments=F.collect_list(segment), everyone=F.max("total_customers")))
+
+    def is_selected(one: Column) -> Column:
+        if SEGMENT in selection.by:
+            return one["name"].eqNullSafe(F.col(SEGMENT))
+        return selection.allows(SEGMENT, one["name"])
+
+    sizes = F.filter("segments", is_selected)["size"]
+    together = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
+    return attach(groups, figures, keys).select(
+        *groups.columns,
+        *named(
+            top_segment=F.array_max("segments")["name"],
+            segment_share=ratio(together, "everyone"),
+            top_segment_share=ratio(F.array_max(sizes), "everyone"),
+        ),
     )
 
 
@@ -86,12 +101,11 @@ def weakest_region(star: Star, selection: Selection) -> DataFrame:
     return weakest.withColumnRenamed(REGION, "weakest_region")
 
 
-def region_sales_rank(star: Star, selection: Selection) -> DataFrame:
-    """Where each group's sales would rank among the sales of all regions.
+def with_region_sales_rank(groups: DataFrame, star: Star, selection: Selection) -> DataFrame:
+    """Add where each group's ``total_sales`` would rank among the sales of all regions.
 
     Regions that sold nothing count as 0, so they outrank a negative total.
     """
-    groups = selection.totals(star, "total_sales", is_rival=F.lit(False))
     rivals = selection.across(REGION).totals(star, "total_sales", is_rival=F.lit(True))
     sales, is_rival = F.zeroifnull("total_sales"), F.col("is_rival")
     contest = Window.partitionBy(*selection.without(REGION).by)
@@ -100,15 +114,16 @@ def region_sales_rank(star: Star, selection: Selection) -> DataFrame:
     all_regions = star.table(GEOGRAPHY.table).agg(F.count_distinct(REGION)).scalar()
     idle = all_regions - F.count_if(is_rival & F.isnotnull(REGION)).over(contest)
     rank = 1 + ahead + F.when(sales < 0, idle).otherwise(0)
-    ranked = stack(groups, rivals).withColumn("region_sales_rank", rank.cast("int"))
-    return ranked.where(~is_rival).select(*selection.by, "region_sales_rank")
+    everyone = stack(groups.withColumn("is_rival", F.lit(False)), rivals)
+    ranked = everyone.withColumn("region_sales_rank", rank.cast("int"))
+    return ranked.where(~is_rival).select(*groups.columns, "region_sales_rank")
 
 
 def velocity_cards(star: Star, selection: Selection) -> DataFrame:
     """The mean velocity of the fastest categories, and the slowest category, as card texts."""
-    keys = selection.without(CATEGORY).by
+    keys = selection.without(CATEGORY, RETURN_FLAG).by
     units = totals.kept_units().cast("decimal(38,22)")
-    speeds = selection.across(CATEGORY).totals(
+    speeds = selection.without(RETURN_FLAG).across(CATEGORY).totals(
         star, speed=units / F.greatest(totals.active_days(), F.lit(1))
     )
     place = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("speed")))

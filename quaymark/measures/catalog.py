@@ -2,25 +2,30 @@
 
     evaluate(star, ["otif_rate", "sales_yoy_growth"], Selection(("year",), {"market": ["Europe"]}))
 
-Measures that need the same pass over the lines form a family, and only the families that are asked
-for are computed. Each gives a few rows per group, which are then joined on the grouping columns.
+Only what is asked for is computed, and all 54 measures together read the fact four times: for the
+totals of all periods, for the customers of each segment, for the orders of each region, and for
+daily sales, from which the remaining families of measures are derived.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaymark.functions import named
 from quaymark.functions.aggregates import distinct_values
-from quaymark.functions.arithmetic import growth
+from quaymark.functions.arithmetic import MONEY_TOTAL, growth
+from quaymark.functions.dates import CALENDAR_ATTRIBUTES
 from quaymark.layers.dimensions import GEOGRAPHY, PRODUCT, Dimension
-from quaymark.layers.star import Star
+from quaymark.layers.star import DATE_KEYS, Star
 from quaymark.measures import benchmarks, periods, totals
-from quaymark.measures.selection import Selection
+from quaymark.measures.periods import OWN, PRIOR, SHIPPED
+from quaymark.measures.selection import RETURN_FLAG, Selection
 from quaymark.operators.joins import attach
+from quaymark.operators.reshape import merge_rows, stack
+from quaymark.sources.storage import checkpoint
 
 # Distinct values in a dimension. Only filters on that dimension apply; the fact plays no part.
 MEMBER_COUNTS = {
@@ -47,8 +52,17 @@ GROWTH = {
     "orders_yoy_growth": "total_orders",
     **{f"{measure}_yoy_growth": measure for measure in BADGES},
 }
-# These are 0 for a group that has lines but no matching members or shipments.
-ZERO_WHEN_EMPTY = (*MEMBER_COUNTS[GEOGRAPHY], *MEMBER_COUNTS[PRODUCT], "late_rate_by_shipping_date")
+TO_DATE = ("sales_mtd", "sales_ytd")
+BY_SHIPPING_DATE, REGION_RANK = "late_rate_by_shipping_date", "region_sales_rank"
+SEGMENT_SHARES = ("segment_share", "top_segment_share")
+SEGMENT_MEASURES = ("top_segment", *SEGMENT_SHARES)
+# These are 0 for a group without matching members, shipments or customers.
+ZERO_WHEN_EMPTY = (
+    *MEMBER_COUNTS[GEOGRAPHY],
+    *MEMBER_COUNTS[PRODUCT],
+    BY_SHIPPING_DATE,
+    *SEGMENT_SHARES,
+)
 # The steps of the sales waterfall. They can be grouped and filtered by like an attribute.
 STEP = "waterfall_category"
 WATERFALL = {"Gross Sales": "total_gross_sales", "Discounts": "discount_impact"}
@@ -59,6 +73,7 @@ class Family(NamedTuple):
 
     measures: tuple[str, ...]
     compute: Callable[[Star, Selection], DataFrame]
+    from_daily_sales: bool = False
 
 
 def member_counts(star: Star, selection: Selection, dimension: Dimension) -> DataFrame:
@@ -68,11 +83,6 @@ def member_counts(star: Star, selection: Selection, dimension: Dimension) -> Dat
     return own.filter(star.table(dimension.table)).groupBy(*own.by).agg(*counts)
 
 
-def _late_rate_by_shipping_date(star: Star, selection: Selection) -> DataFrame:
-    shipped = replace(selection, date_role="shipping_date")
-    return shipped.totals(star, late_rate_by_shipping_date=totals.late_delivery_rate())
-
-
 def _weakest_region(star: Star, selection: Selection) -> DataFrame:
     weakest = benchmarks.weakest_region(star, selection)
     return weakest.withColumnRenamed("otif_rate", "weakest_region_otif")
@@ -81,16 +91,12 @@ def _weakest_region(star: Star, selection: Selection) -> DataFrame:
 FAMILIES = (
     Family(tuple(MEMBER_COUNTS[GEOGRAPHY]), partial(member_counts, dimension=GEOGRAPHY)),
     Family(tuple(MEMBER_COUNTS[PRODUCT]), partial(member_counts, dimension=PRODUCT)),
-    Family(("late_rate_by_shipping_date",), _late_rate_by_shipping_date),
-    Family(("sales_mtd", "sales_ytd"), periods.sales_to_date),
-    Family(("top_category", "top_category_share"), benchmarks.top_category),
-    Family(("top_segment",), benchmarks.top_segment),
-    Family(("segment_share", "top_segment_share"), benchmarks.segment_shares),
-    Family(("region_sales_rank",), benchmarks.region_sales_rank),
+    Family(("top_category", "top_category_share"), benchmarks.top_category, from_daily_sales=True),
     Family(("weakest_region", "weakest_region_otif"), _weakest_region),
     Family(
         ("avg_sales_velocity", "slowest_sales_velocity", "slowest_category"),
         benchmarks.velocity_cards,
+        from_daily_sales=True,
     ),
 )
 MEASURES = (
@@ -98,28 +104,67 @@ MEASURES = (
     *PRIOR_YEAR,
     *GROWTH,
     "waterfall_value",
+    BY_SHIPPING_DATE,
+    *TO_DATE,
+    REGION_RANK,
+    *SEGMENT_MEASURES,
     *(measure for family in FAMILIES for measure in family.measures),
 )
 
 
 def evaluate(star: Star, measures: Sequence[str], selection: Selection = Selection()) -> DataFrame:
-    """One row per selected group that has lines: the grouping columns, then the measures."""
+    """One row per selected group: the grouping columns, then the measures.
+
+    A group is listed if it has lines, or if a measure that is asked for finds some for it: a year
+    earlier, by shipping date, or earlier in the month or year.
+    """
     if unknown := [name for name in measures if name not in MEASURES]:
         raise ValueError(f"unknown measures: {', '.join(unknown)}")
-    on_star = selection.without(STEP)
-    compared = [base for name, base in (PRIOR_YEAR | GROWTH).items() if name in measures]
-    plain = [name for name in measures if name in totals.MEASURES]
-    result = on_star.totals(star, *plain, *compared, *WATERFALL.values())
-
-    if compared:
-        result = attach(result, periods.prior_year(star, on_star, *compared), on_star.by)
+    on_star, asked = selection.without(STEP).on_calendar(), set(measures)
+    additive = [TO_DATE, [REGION_RANK], *(one.measures for one in FAMILIES if one.from_daily_sales)]
+    is_shared = sum(bool(asked.intersection(names)) for names in additive) > 1
+    daily = _daily_sales(star, on_star) if is_shared else star
+
+    rows = _period_rows(star, on_star, asked)
+    if to_date := [name for name in TO_DATE if name in asked]:
+        rows = stack(rows, periods.sales_to_date(daily, on_star).dropna("all", subset=to_date))
+    result = totals.fill_empty_groups(merge_rows(rows, on_star.by), F.col("has_lines"))
+
+    if REGION_RANK in asked:
+        result = benchmarks.with_region_sales_rank(result, daily, on_star)
+        result = result.withColumn("total_sales", F.col("total_sales").cast(MONEY_TOTAL))
+    if asked.intersection(SEGMENT_MEASURES):
+        result = benchmarks.with_segment_measures(result, star, on_star)
     for family in FAMILIES:
-        if wanted := [name for name in family.measures if name in measures]:
-            figures = family.compute(star, on_star)
+        if wanted := [name for name in family.measures if name in asked]:
+            figures = family.compute(daily if family.from_daily_sales else star, on_star)
             keys = [name for name in on_star.by if name in figures.columns]
             result = attach(result, figures.select(*keys, *wanted), keys)
+    by = {name: "full_date" if name == selection.date_role else name for name in selection.by}
     columns = (_final_value(name).alias(name) for name in measures)
-    return _with_steps(result, selection).select(*selection.by, *columns)
+    return _with_steps(result, selection).select(*named(**by), *columns)
+
+
+def _period_rows(star: Star, selection: Selection, asked: Collection[str]) -> DataFrame:
+    """A row per group and period, which fills the columns that come from that period."""
+    compared = [base for name, base in (PRIOR_YEAR | GROWTH).items() if name in asked]
+    own = [name for name in totals.MEASURES if name in (*asked, *compared, *WATERFALL.values())]
+    sources = {name: (OWN, name) for name in own} | {f"prior_{n}": (PRIOR, n) for n in compared}
+    if BY_SHIPPING_DATE in asked:
+        sources[BY_SHIPPING_DATE] = (SHIPPED, "late_delivery_rate")
+    needed_periods, needed_measures = map(dict.fromkeys, zip(*sources.values()))
+    rows = periods.totals_by_period(star, selection, needed_periods, needed_measures)
+    columns = (F.when(rows.period == at, rows[of]).alias(n) for n, (at, of) in sources.items())
+    return rows.select(*selection.by, *columns, (rows.period == OWN).alias("has_lines"))
+
+
+def _daily_sales(star: Star, selection: Selection) -> Star:
+    """A star whose fact is stored sums per day, category, region and attribute of the selection."""
+    labels = [*selection.without(*CALENDAR_ATTRIBUTES).attributes, benchmarks.CATEGORY]
+    days = ("order_date_key", DATE_KEYS[selection.date_role])
+    keys = {*labels, benchmarks.REGION, RETURN_FLAG, *days}
+    sums = (F.sum(name).alias(name) for name in ("net_sales", "order_quantity"))
+    return star.with_fact(checkpoint(star.lines(*keys).groupBy(*sorted(keys)).agg(*sums)))
 
 
 def _final_value(measure: str) -> Column:

@@ -1,35 +1,63 @@
-"""Measures that look at other days than the selected ones: last year, and period to date."""
+"""Measures on other days than the selected ones: last year, by shipping date, period to date."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaymark.functions.arithmetic import MONEY_TOTAL
+from quaymark.functions.arithmetic import MONEY_TOTAL, ratio
 from quaymark.functions.dates import CALENDAR_ATTRIBUTES, month_key, year_of
 from quaymark.layers.star import DATE_KEYS, Star
-from quaymark.measures.selection import Selection
-from quaymark.operators.joins import attach
-from quaymark.operators.reshape import stack
-from quaymark.sources.warehouse import MONTH
+from quaymark.measures import totals
+from quaymark.measures.selection import LATE_FLAG, RETURN_FLAG, Selection
+from quaymark.operators.reshape import merge_rows, rows_from, stack
 
 ONE_YEAR = 10_000
 LEAP_DAY = 229
+# The ways in which a line can fall on the selected days.
+OWN, PRIOR, SHIPPED = "own", "prior", "shipped"
 
 
-def prior_year(star: Star, selection: Selection, *measures: str) -> DataFrame:
-    """Measures for the selected days of one calendar year earlier, named ``prior_<measure>``.
+def totals_by_period(
+    star: Star, selection: Selection, periods: Collection[str], measures: Collection[str]
+) -> DataFrame:
+    """Measures from ``totals`` for every group and ``period`` that has lines, from one scan.
 
-    Every line is moved on by a year, 29 February counting with the 28th, and then selected as
-    usual. A month without orders therefore shifts nothing, and any calendar column can be used.
+    A measure that names the return flag or the late flag keeps its own condition, whatever the
+    selection says about that flag. Selecting by a flag therefore takes a further scan without it.
     """
-    name = DATE_KEYS[selection.date_role]
-    key = F.col(name)
-    next_year = F.when(key % ONE_YEAR == LEAP_DAY, key - 1).otherwise(key) + ONE_YEAR
-    has_next_year = star.calendar.covers(key) & (key < star.calendar.last_year * ONE_YEAR)
-    moved = star.fact.drop(MONTH).where(has_next_year).withColumn(name, next_year)
-    totals = selection.totals(star.with_fact(moved), *measures)
-    return totals.withColumnsRenamed({measure: f"prior_{measure}" for measure in measures})
+
+    def summary(ignoring: Sequence[str], *names: str, **others: Column) -> DataFrame:
+        wider = selection.without(*ignoring)
+        lines = _lines_by_period(star, wider, periods)
+        rows = totals.summarise(lines, [*wider.by, "period"], *names, **others)
+        for flag in set(ignoring) & set(selection.by):
+            either_way = rows.withColumn(flag, F.explode(F.lit([False, True])))
+            rows = selection.only([flag]).filter(either_way)
+        return rows
+
+    if not {RETURN_FLAG, LATE_FLAG} & set(selection.attributes):
+        return summary([], *measures)
+
+    late_rate = ratio(F.zeroifnull("late"), "kept")
+    own_condition = {
+        "late_order_items": F.zeroifnull("late"),
+        "late_delivery_rate": late_rate,
+        "on_time_delivery_rate": 1 - late_rate,
+        "return_count": F.zeroifnull("returned"),
+        "return_rate": ratio("returned", "selected"),
+        "velocity": F.zeroifnull("speed"),
+    }
+    plain = [name for name in measures if name not in own_condition]
+    by_return_flag = {"kept": totals.kept_items(), "returned": totals.return_count()}
+    parts = stack(
+        summary([], *plain, selected=totals.total_order_items()),
+        summary([RETURN_FLAG], **by_return_flag, speed=totals.velocity()),
+        summary([RETURN_FLAG, LATE_FLAG], late=totals.late_order_items()),
+    )
+    keys = [*selection.by, "period"]
+    groups = totals.fill_empty_groups(merge_rows(parts, keys), F.isnotnull("selected"))
+    return groups.withColumns(own_condition).select(*keys, *measures)
 
 
 def running_sales(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -42,12 +70,37 @@ def running_sales(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def sales_to_date(star: Star, selection: Selection) -> DataFrame:
-    """Each group's sales from the start of the month and of the year to its last selected day."""
-    groups = selection.totals(star, "total_order_items")
+    """Each group's sales from the start of the month and of the year to its last selected day.
+
+    Groups come from the calendar, so a period without orders still shows the year so far.
+    """
     dated, undated = selection.only(CALENDAR_ATTRIBUTES), selection.without(*CALENDAR_ATTRIBUTES)
-    days = dated.filter(star.calendar.days(groups.sparkSession))
+    days = dated.filter(star.calendar.days(star.fact.sparkSession))
     last_days = days.groupBy(*dated.by).agg(F.max("date_key").alias("last_day"))
-    ends = attach(groups, last_days, dated.by).withColumn("date_key", F.col("last_day"))
+    if months := selection.months(star.calendar):
+        star = star.ordered_in({month - back for month in months for back in range(month % 100)})
     daily = undated.across("date_key").totals(star, "total_sales")
+    years = daily.select(*undated.by, year_of("date_key").alias("active_year")).distinct()
+    ends = years.join(F.broadcast(last_days), F.col("active_year") == year_of("last_day"))
+    ends = ends.withColumn("date_key", F.col("last_day"))
     running = running_sales(stack(daily, ends), undated.by)
     return running.where(F.isnotnull("last_day")).select(*selection.by, "sales_mtd", "sales_ytd")
+
+
+def _lines_by_period(star: Star, selection: Selection, periods: Collection[str]) -> DataFrame:
+    """The selected lines, once for each period in which they fall on a selected day.
+
+    For the prior year a line is moved on by a year, 29 February counting with the 28th. A month
+    without orders therefore shifts nothing, and any calendar column can be used.
+    """
+    dated, undated = selection.only(CALENDAR_ATTRIBUTES), selection.without(*CALENDAR_ATTRIBUTES)
+    calendar, key = star.calendar, F.col(DATE_KEYS[selection.date_role])
+    if SHIPPED not in periods and (months := selection.months(calendar)) is not None:
+        star = star.ordered_in([*months, *(month - 100 for month in months if PRIOR in periods)])
+    next_year = F.when(key % ONE_YEAR == LEAP_DAY, key - 1).otherwise(key) + ONE_YEAR
+    days = {OWN: key, PRIOR: F.when(calendar.covers(key), next_year), SHIPPED: "shipping_date_key"}
+    placings = ({"period": F.lit(period), "day": days[period]} for period in periods)
+    lines = rows_from(undated.lines(star), placings, keep=["*"])
+    needs_day = F.lit(True) if dated.attributes else F.col("period") == PRIOR
+    attributes = {name: CALENDAR_ATTRIBUTES[name](F.col("day")) for name in dated.attributes}
+    return dated.filter(lines.where(~needs_day | calendar.covers("day")).withColumns(attributes))

@@ -2,14 +2,16 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaymark.functions.dates import Calendar
 from quaymark.layers.star import DATE_KEYS, Star
 from quaymark.measures.totals import summarise
 
+RETURN_FLAG, LATE_FLAG = "is_return_or_cancellation", "is_late_delivery"
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -50,18 +52,46 @@ class Selection:
         others = self.without(attribute)
         return replace(others, by=(*others.by, attribute))
 
+    def allows(self, name: str, value: Column) -> Column:
+        """Whether a value passes the filter on an attribute, if there is one."""
+        if name not in self.filters:
+            return F.lit(True)
+        is_listed = value.isin([listed for listed in self.filters[name] if listed is not None])
+        return is_listed | value.isNull() if None in self.filters[name] else is_listed
+
     def filter(self, rows: DataFrame) -> DataFrame:
         """The rows that pass every filter."""
-        for name, values in self.filters.items():
-            is_listed = F.col(name).isin([value for value in values if value is not None])
-            rows = rows.where(is_listed | F.isnull(name) if None in values else is_listed)
+        for name in self.filters:
+            rows = rows.where(self.allows(name, F.col(name)))
         return rows
 
+    def on_calendar(self) -> "Selection":
+        """The same selection with the date that the calendar follows called ``full_date``."""
+        role, filters = self.date_role, dict(self.filters)
+        if role in filters:
+            days = filters.pop(role)
+            also_chosen = set(map(str, filters.get("full_date", days)))
+            filters["full_date"] = [day for day in days if str(day) in also_chosen]
+        by = dict.fromkeys("full_date" if name == role else name for name in self.by)
+        return replace(self, by=tuple(by), filters=filters)
+
+    def months(self, calendar: Calendar) -> list[int] | None:
+        """The order months, as YYYYMM, that filters on year, quarter and month leave, if any do."""
+        limits = self.only(("year", "quarter", "month_num")).filters
+        is_plain = all(isinstance(value, int) for values in limits.values() for value in values)
+        if not (limits and is_plain and self.date_role == "order_date"):
+            return None
+        return [
+            year * 100 + month
+            for year in limits.get("year", calendar.years)
+            for month in limits.get("month_num", range(1, 13))
+            if (month + 2) // 3 in limits.get("quarter", range(1, 5))
+        ]
+
     def lines(self, star: Star, matched: bool = False) -> DataFrame:
-        """The selected fact lines. A filter on the order year limits what is read."""
-        years = self.filters.get("year", ())
-        if years and self.date_role == "order_date" and set(years) <= set(star.calendar.years):
-            star = star.ordered_between(date(min(years), 1, 1), date(max(years), 12, 31))
+        """The selected fact lines. The folders of order months that are filtered out go unread."""
+        if (months := self.months(star.calendar)) is not None:
+            star = star.ordered_in(months)
         return self.filter(star.lines(*self.attributes, matched=matched, date_role=self.date_role))
 
     def totals(self, star: Star, *measures: str, **others: Column) -> DataFrame:

@@ -21,6 +21,13 @@ from quaymark.layers.star import is_kept
 FAILS_OTIF = "(is_return_or_cancellation OR shipping_delay_days > 0) IS TRUE"
 
 MEASURES: dict[str, Callable[[], Column]] = {}
+# What counts and ratios are for a group without lines. Sums and means are null.
+WITHOUT_LINES = {
+    **dict.fromkeys(("total_order_items", "total_orders", "total_customers", "otif_orders"), 0),
+    **dict.fromkeys(("late_order_items", "return_count", "late_delivery_rate", "return_rate"), 0),
+    **dict.fromkeys(("profit_margin", "avg_revenue_per_unit", "otif_rate", "velocity"), 0),
+    "on_time_delivery_rate": 1,
+}
 
 
 def measure(definition: Callable[[], Column]) -> Callable[[], Column]:
@@ -35,6 +42,14 @@ def summarise(lines: DataFrame, by: Sequence[str], *measures: str, **others: Col
     return lines.groupBy(*by).agg(*(column.alias(name) for name, column in aggregates.items()))
 
 
+def fill_empty_groups(groups: DataFrame, has_lines: Column) -> DataFrame:
+    """Give the counts and ratios of groups without lines their values."""
+    present = (name for name in WITHOUT_LINES if name in groups.columns)
+    return groups.withColumns(
+        {name: F.when(has_lines, F.col(name)).otherwise(WITHOUT_LINES[name]) for name in present}
+    )
+
+
 def kept_items() -> Column:
     """The lines that were neither returned nor cancelled."""
     return F.count_if(is_kept())

@@ -52,9 +52,9 @@ def salted_join(
 ) -> DataFrame:
     """A lookup that spreads the rows of hot keys, and copies only their members to every salt.
 
-    ``hot`` is the result of ``hot_keys``, for callers that join the same rows more than once.
+    ``hot`` comes from ``hot_keys``, for callers that join the same rows more than once.
     """
-    hot = hot_keys(rows, keys) if hot is None else hot
+    hot = hot_keys(rows, keys)[0] if hot is None else hot
     if not hot:
         return rows.join(members, list(keys), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -64,14 +64,17 @@ def salted_join(
     return salted_rows.join(salted_members, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the most frequent keys.
+def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
+    """For each key, given by its columns, the hashes of its most frequent values, from one pass.
 
     They affect the balance of a join and never its result, so a sample finds them.
     """
-    sample = rows.select(F.xxhash64(*keys).alias("value")).sample(HOT_KEY_SAMPLE, seed=0)
-    repeated = sample.groupBy("value").count().where(F.col("count") > 1)
-    return [row.value for row in repeated.orderBy(F.desc("count")).take(HOT_KEYS)]
+    hashes = F.array(*(F.xxhash64(*columns) for columns in keys))
+    sample = rows.select(hashes.alias("hashes")).sample(HOT_KEY_SAMPLE, seed=0)
+    values = sample.select(F.posexplode("hashes").alias("key", "value"))
+    counts = values.groupBy("key", "value").count()
+    frequent = counts.where(F.col("count") > 1).orderBy(F.desc("count")).take(HOT_KEYS * len(keys))
+    return [[row.value for row in frequent if row.key == number] for number in range(len(keys))]
 
 
 def attach(groups: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -29,10 +29,15 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def merge_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key from rows that each fill different columns: an outer join without a join."""
+    others = (name for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in others))
+
+
 def side_by_side(*summaries: DataFrame) -> DataFrame:
-    """Combine one-row frames that have different columns into one row, without a join."""
-    rows = stack(*summaries)
-    return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
+    """Combine one-row frames that have different columns into one row."""
+    return merge_rows(stack(*summaries), [])
 
 
 def value_counts(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Build small tables and compare results."""
 
 import re
+import uuid
 from collections import defaultdict
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -128,6 +130,35 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result, scan="Scan parquet"):
+    """The rows that one kind of scan delivered when a result was collected."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith(scan):
+            return node.metrics().apply("numOutputRows").value()
+        children = node.children()
+        return sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def jobs_started(spark):
+    """A list that holds, after the block, the Spark jobs which the block started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def read_rows(folder, name):
     """The rows of an input table, read without Spark."""
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()

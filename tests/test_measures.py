@@ -3,20 +3,37 @@
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
 from quaymark.functions.dates import Calendar
+from quaymark.layers.star import Star
 from quaymark.measures import catalog
-from quaymark.measures.selection import Selection
-from quaymark.queries.dashboard import measures_on_demand
-from tests.support import assert_same_rows, described_lines, group, read_rows, rows_of
+from quaymark.measures.selection import LATE_FLAG, RETURN_FLAG, Selection
+from quaymark.queries import dashboard
+from tests.support import (
+    assert_same_rows,
+    described_lines,
+    fact_row,
+    group,
+    read_rows,
+    rows_of,
+    small_star,
+)
 
 CALENDAR = {
     "year": lambda day: day.year,
     "quarter": lambda day: (day.month + 2) // 3,
     "month_num": lambda day: day.month,
 }
+CATEGORY_CARDS = (
+    "top_category",
+    "top_category_share",
+    "avg_sales_velocity",
+    "slowest_sales_velocity",
+    "slowest_category",
+)
 FIRST_DAY, LAST_DAY = Calendar().first_day.toordinal(), Calendar().last_day.toordinal()
 DAYS = {int(f"{day:%Y%m%d}"): day for day in map(date.fromordinal, range(FIRST_DAY, LAST_DAY + 1))}
 
@@ -137,16 +154,27 @@ class Cell:
             "active_categories": distinct(products, "category_id"),
         }
 
-    def periods(self, own):
+    def a_year_earlier(self):
         def a_year_before(day):
             return day and day.year < 2018 and self.allows_day(date(day.year + 1, day.month, 1))
 
-        earlier = self.lines(on=a_year_before)
+        return self.lines(on=a_year_before)
+
+    def shows_anything(self):
+        if self.lines() or self.a_year_earlier() or self.lines(role="shipping_date"):
+            return True
+        return self.to_date()["sales_ytd"] is not None
+
+    def periods(self, own):
+        earlier = self.a_year_earlier()
         prior = base_measures(earlier) if earlier else dict.fromkeys(own)
         figures = {name: prior[base] for name, base in catalog.PRIOR_YEAR.items()}
         for name, base in catalog.GROWTH.items():
             figures[name] = divide((own[base] or 0) - (prior[base] or 0), prior[base])
-        end = max(filter(self.allows_day, DAYS.values()))
+        return figures | self.to_date()
+
+    def to_date(self):
+        figures, end = {}, next(filter(self.allows_day, reversed(DAYS.values())))
         starts = {"sales_mtd": end.replace(day=1), "sales_ytd": date(end.year, 1, 1)}
         for name, start in starts.items():
             figures[name] = total(self.lines(on=lambda d: d and start <= d <= end), "net_sales")
@@ -160,6 +188,8 @@ class Cell:
         all_sales = total(self.tables["lines"], "net_sales")
         speeds = {name: velocity(rows) for name, rows in lines.items()}
         fastest = [own for own in speeds.values() if sum(v > own for v in speeds.values()) < 5]
+        if not lines:
+            return dict.fromkeys(CATEGORY_CARDS)
         return {
             "top_category": top,
             "top_category_share": divide(sales[top], all_sales) if selling else None,
@@ -172,10 +202,11 @@ class Cell:
         lines = self.across("customer_segment")
         sizes = {name: distinct(rows, "customer_key") for name, rows in lines.items()}
         chosen = [sizes[name] for name in sizes if self.allows({"customer_segment": name})]
+        top = max(sizes, key=lambda name: (sizes[name], null_lowest(name)), default=None)
         return {
-            "top_segment": max(sizes, key=lambda name: (sizes[name], null_lowest(name))),
-            "segment_share": sum(chosen) / sum(sizes.values()),
-            "top_segment_share": max(chosen) / sum(sizes.values()),
+            "top_segment": top,
+            "segment_share": divide(sum(chosen), sum(sizes.values())),
+            "top_segment_share": divide(max(chosen, default=0), sum(sizes.values())),
         }
 
     def regions(self, own):
@@ -183,9 +214,10 @@ class Cell:
         rates = {name: region["otif_rate"] for name, region in figures.items()}
         sales = dict.fromkeys(known(self.tables["dim_geography"], "order_region"), 0)
         sales |= {name: region["total_sales"] or 0 for name, region in figures.items()}
+        weakest = min(rates, key=lambda name: (rates[name], name is None, name or ""), default=None)
         return {
-            "weakest_region": min(rates, key=lambda name: (rates[name], name is None, name or "")),
-            "weakest_region_otif": min(rates.values()),
+            "weakest_region": weakest,
+            "weakest_region_otif": min(rates.values(), default=None),
             "region_sales_rank": 1 + sum(v > (own["total_sales"] or 0) for v in sales.values()),
         }
 
@@ -193,19 +225,18 @@ class Cell:
 def brute_force(folder, selection):
     tables = {name: read_rows(folder, name) for name in ("dim_geography", "dim_product")}
     tables["lines"] = described_lines(folder)
-    groups = set()
-    for line in Cell(tables, selection.filters, selection.date_role).lines():
-        day = DAYS.get(line[f"{selection.date_role}_key"])
-        row = line | {name: rule(day) for name, rule in CALENDAR.items() if day}
-        for step in catalog.WATERFALL:
-            if set(selection.by) <= {*row, catalog.STEP}:
-                groups.add(tuple(row.get(name, step) for name in selection.by))
+    domains = {name: set(map(rule, DAYS.values())) for name, rule in CALENDAR.items()}
+    domains |= {catalog.STEP: catalog.WATERFALL} | selection.filters
+    lines = tables["lines"]
+    choices = (domains.get(name) or {line[name] for line in lines} for name in selection.by)
 
     expected = []
-    for values in groups:
+    for values in product(*choices):
         keys = dict(zip(selection.by, values))
         context = selection.filters | {name: [value] for name, value in keys.items()}
-        expected.append(keys | Cell(tables, context, selection.date_role).measures())
+        cell = Cell(tables, context, selection.date_role)
+        if cell.shows_anything():
+            expected.append(keys | cell.measures())
     return expected
 
 
@@ -217,7 +248,7 @@ def test_the_ready_made_query(spark, awkward_dir):
     selection = Selection(
         ("year", "order_region", "customer_segment"), {catalog.STEP: ["Gross Sales"]}
     )
-    result = measures_on_demand(spark, awkward_dir)
+    result = dashboard.measures_on_demand(spark, awkward_dir)
     assert_same_rows(rows_of(result), brute_force(awkward_dir, selection))
 
 
@@ -242,6 +273,56 @@ def test_any_grouping_filter_and_date_role(awkward_star, awkward_dir, selection)
     assert_same_rows(rows_of(result), brute_force(awkward_dir, selection))
 
 
+@pytest.mark.parametrize(
+    ("query", "by", "measures"),
+    [
+        (dashboard.late_rate_by_date_role, ("year", "month_num"), ["late_rate_by_shipping_date"]),
+        (
+            dashboard.sales_orders_yoy,
+            ("year", "month_num"),
+            ["sales_py", "sales_yoy_growth", "orders_py", "orders_yoy_growth"],
+        ),
+        (dashboard.sales_to_date, ("full_date",), ["sales_mtd", "sales_ytd"]),
+    ],
+)
+def test_periods_without_orders_show_what_the_fixed_reports_show(
+    spark, sample_dir, query, by, measures
+):
+    fixed = query(spark, sample_dir).select(*by, *measures).dropna("all", subset=measures)
+    result = catalog.evaluate(Star.from_folder(spark, sample_dir), measures, Selection(by))
+    assert_same_rows(rows_of(result), rows_of(fixed))
+
+
+def test_the_date_that_the_calendar_follows_is_a_calendar_column(awkward_star):
+    def by_day(name):
+        selection = Selection((name,), {"year": [2017]})
+        result = catalog.evaluate(awkward_star, [*catalog.TO_DATE, "sales_py"], selection)
+        return sorted(result.collect())
+
+    assert by_day("order_date") == by_day("full_date") != []
+
+
+@pytest.mark.parametrize(
+    ("flag", "if_false", "if_true"),
+    [
+        (RETURN_FLAG, (4, 1, 0.25, 2, 0.5, 4.0), (2, 1, 0.25, 2, 1.0, 4.0)),
+        (LATE_FLAG, (4, 1, 1 / 3, 1, 0.25, 3.0), (2, 1, 1.0, 1, 0.5, 1.0)),
+    ],
+)
+def test_a_measure_keeps_its_own_condition_on_a_flag(spark, flag, if_false, if_true):
+    """Of four kept lines one is late, and so is one of two returned lines."""
+    states = [(False, False)] * 3 + [(False, True), (True, False), (True, True)]
+    lines = [fact_row(n, **dict(zip((RETURN_FLAG, LATE_FLAG), on))) for n, on in enumerate(states)]
+    measures = ["total_order_items", "late_order_items", "late_delivery_rate"]
+    measures += ["return_count", "return_rate", "velocity"]
+
+    def evaluated(selection):
+        return sorted(catalog.evaluate(small_star(spark, lines), measures, selection).collect())
+
+    assert evaluated(Selection((flag,))) == [(False, *if_false), (True, *if_true)]
+    assert evaluated(Selection(filters={flag: [False]})) == [if_false]
+
+
 def test_mistakes_in_a_request_are_named(awkward_star):
     with pytest.raises(ValueError, match="unknown measures: turnover"):
         catalog.evaluate(awkward_star, ["turnover"])

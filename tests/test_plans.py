@@ -2,15 +2,18 @@
 
 import re
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
+from quaymark.layers import star as star_module
+from quaymark.measures import catalog
 from quaymark.plans import publish, stages
 from quaymark.queries.registry import QUERIES
 from quaymark.reports.views import FLAT_EXPORT
 from quaymark.session import session_settings
 from quaymark.sources import storage
-from tests.support import fact_row, plan_of, small_star
+from tests.support import fact_row, jobs_started, plan_of, small_star
 
 
 def fact_scans(spark, name, folder):
@@ -35,7 +38,7 @@ def test_a_view_reads_only_its_columns_and_filters_in_the_scan(spark, sample_dir
 
 
 @pytest.mark.parametrize(
-    ("name", "first_key"), [("order_drill_through", 20170101), ("change_impact_review", 20180402)]
+    ("name", "first_key"), [("order_drill_through", 20170100), ("change_impact_review", 20180402)]
 )
 def test_a_chosen_period_reaches_the_scan(spark, sample_dir, name, first_key):
     (scan,) = fact_scans(spark, name, sample_dir)
@@ -61,6 +64,22 @@ def test_number_of_shuffles(spark, sample_dir, name, shuffles):
     assert plan_of(QUERIES[name](spark, sample_dir)).count("- Exchange ") == shuffles
 
 
+def test_deduplication_is_one_lazy_plan_at_any_size(spark, sample_dir, nothing_is_small):
+    with jobs_started(spark) as jobs:
+        plan = plan_of(QUERIES["silver_dedup"](spark, sample_dir))
+    assert jobs == [] and plan.count("- Exchange ") == 1
+
+
+def test_all_measures_take_four_scans_and_seek_hot_keys_once(spark, sample_dir, nothing_is_small):
+    with (
+        patch.object(star_module, "hot_keys", wraps=star_module.hot_keys) as searches,
+        patch.object(catalog, "checkpoint", wraps=catalog.checkpoint) as stored_scans,
+    ):
+        scans = fact_scans(spark, "measures_on_demand", sample_dir)
+    assert len(scans) + stored_scans.call_count == 4
+    assert searches.call_count == 1
+
+
 def test_a_published_view_shares_a_hot_customer_among_tasks(spark, warehouse, nothing_is_small):
     keys = range(30_000)
     lines = [fact_row(n, customer_key=n if n % 3 else 0, shipping_mode_key=n) for n in keys]
