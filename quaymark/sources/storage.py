@@ -51,6 +51,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def last_number_in(spark: SparkSession, folder: str) -> int:
+    """The highest number that names something in a folder, 0 if there is none."""
+    return max((int(name) for name in names_in(spark, folder) if name.isdigit()), default=0)
+
+
 def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes in a folder and below it."""
     file_system, location = _locate(spark, folder)
@@ -86,6 +91,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller wrote in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster shares. Only a local session may lack one; it gets its own."""
     context = spark.sparkContext

@@ -23,7 +23,7 @@ class BronzeIngest(StreamJob):
         return csv_export.read_lines(reader, landing)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with csv_export.data_records(batch) as records:
+        with csv_export.data_records(batch) as (records, _):
             self.rejected.write(csv_export.rejected_records(records), batch_id)
             self.rows.write(csv_export.accepted_rows(records), batch_id)
 
@@ -40,10 +40,11 @@ class SilverUpsert(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.lines = UpsertTable(
-            spark, f"{folder}/orders_clean", CLEAN_FEED, silver.newest_per_line
+            spark, f"{folder}/orders_clean", CLEAN_FEED, ["order_item_id"], silver.newest_per_line
         )
+        unusable = {**CLEAN_FEED, **OFFENCE}
         self.excluded = UpsertTable(
-            spark, f"{folder}/feed_excluded", {**CLEAN_FEED, **OFFENCE}, silver.without_repeats
+            spark, f"{folder}/feed_excluded", unusable, ["feed_id"], silver.without_repeats
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from quaymark.functions import named
 from quaymark.layers import silver
 from quaymark.layers.star import is_kept
-from quaymark.operators.joins import broadcast_if_small
 from quaymark.operators.reshape import rows_from, stack
 from quaymark.quality.profile import row_checks
 from quaymark.session import cached, run_together
@@ -116,7 +115,9 @@ class OrderTracker(StreamJob):
         super().__init__(spark, folder)
         line = typed("bigint", "order_item_id", "feed_id", "order_id", *ORDER_COUNTERS)
         order = typed("bigint", "order_id")
-        self.lines = UpsertTable(spark, f"{folder}/lines", line, silver.newest_per_line)
+        self.lines = UpsertTable(
+            spark, f"{folder}/lines", line, ["order_item_id"], silver.newest_per_line
+        )
         self.orders = counter_table(spark, f"{folder}/orders", order, ORDER_COUNTERS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -149,10 +150,9 @@ class OrderTracker(StreamJob):
 
     def _corrections(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """What the arrived lines add to the counters of their orders, and what they take back."""
-        line_ids = broadcast_if_small(arrived.select("order_item_id"))
-        stored = self.lines.unmerged_before(batch_id).join(line_ids, "order_item_id", "left_semi")
+        stored = self.lines.rows_before(batch_id, arrived)
         new = arrived.select("order_item_id", F.struct("*").alias("new"))
-        old = silver.newest_per_line(stored).select("order_item_id", F.struct("*").alias("old"))
+        old = stored.select("order_item_id", F.struct("*").alias("old"))
         is_newer = F.isnull("old") | (F.col("new.feed_id") > F.col("old.feed_id"))
         entries = rows_from(
             new.join(old, "order_item_id", "left").where(is_newer),

@@ -6,20 +6,24 @@ its own output.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaymark.operators.joins import broadcast_if_small, is_small
 from quaymark.operators.reshape import stack
 from quaymark.sources import schemas, storage
 from quaymark.sources.warehouse import marked_writer
 
-# A table is written out in full while it is this small, or once the changes that wait on top of it
-# reach this share of its size or this number of batches.
-SMALL_TABLE_BYTES = 1024**2
+# A table is written out in full once the changes that wait on top of it reach this share of it.
 MAX_CHANGE_SHARE = 0.5
-MAX_CHANGE_BATCHES = 200
+# Until then, the changes of this many batches are merged with each other.
+MAX_CHANGE_BATCHES = 50
+# The wanted keys of a read are enclosed in this many ranges, by which Parquet skips the rest.
+KEY_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -29,10 +33,18 @@ class AppendTable:
     spark: SparkSession
     folder: str
     columns: schemas.Columns
+    _made_here: set[int] = field(default_factory=set, init=False)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch, in place of those of an earlier attempt at it."""
         marked_writer(rows).mode("overwrite").parquet(self._path(batch_id))
+        self._made_here.add(batch_id)
+
+    def retire(self, before: int) -> None:
+        """Remove earlier batches, as far as this run wrote them. Those of other runs stay."""
+        for batch_id in [made for made in self._made_here if made < before]:
+            storage.remove_own_folder(self.spark, self._path(batch_id))
+            self._made_here.remove(batch_id)
 
     def batches(self, before: int | None = None) -> list[int]:
         """The finished batches. They run one after another, so unfinished ones come last."""
@@ -57,13 +69,14 @@ class AppendTable:
 
 
 class UpsertTable:
-    """One row per key: the latest snapshot, and the changes of later batches on top of it.
+    """One row per key: a snapshot, a digest of the changes since, and the latest batches' changes.
 
     ``merge`` reduces rows to one per key, say by keeping the newest or by adding them up. Its
     result must not depend on their order or on whether some of them were merged before.
 
-    A batch adds only its own rows to a large table. The table is rewritten when the changes have
-    grown in proportion, so over time the cost of writing follows the feed and not the table.
+    A batch adds only its own rows. The snapshot is rewritten when the changes have grown in
+    proportion, so over time the cost of writing follows the feed and not the table. What a new
+    snapshot or digest replaces stays for running readers until the one after it, and then goes.
     """
 
     def __init__(
@@ -71,44 +84,78 @@ class UpsertTable:
         spark: SparkSession,
         folder: str,
         columns: schemas.Columns,
+        keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
     ) -> None:
-        self.merge = merge
-        self.snapshots = AppendTable(spark, f"{folder}/snapshots", columns)
-        self.changes = AppendTable(spark, f"{folder}/changes", columns)
+        self.keys, self.merge = list(keys), merge
+        self.levels = self.snapshots, self.digests, self.changes = [
+            AppendTable(spark, f"{folder}/{level}", columns)
+            for level in ("snapshots", "digests", "changes")
+        ]
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge the rows of a batch into the table."""
-        snapshot, pending = self._parts(before=batch_id)
-        snapshot_bytes = self.snapshots.size(snapshot)
-        if (
-            snapshot_bytes <= SMALL_TABLE_BYTES
-            or len(pending) >= MAX_CHANGE_BATCHES
-            or self.changes.size(pending) >= MAX_CHANGE_SHARE * snapshot_bytes
-        ):
-            self.snapshots.write(self.merge(stack(self._rows(snapshot, pending), rows)), batch_id)
+        snapshot, digest, pending = parts = self._parts(before=batch_id)
+        change_bytes = self.digests.size(digest) + self.changes.size(pending)
+        if change_bytes >= MAX_CHANGE_SHARE * self.snapshots.size(snapshot):
+            level = self.levels.index(self.snapshots)
+        elif len(pending) >= MAX_CHANGE_BATCHES:
+            level = self.levels.index(self.digests)
         else:
-            self.changes.write(self.merge(rows), batch_id)
+            self.changes.write(self.merge(rows).sortWithinPartitions(self.keys), batch_id)
+            return
+        merged = self.merge(stack(*self._read(parts)[level:], rows))
+        in_key_order = merged.repartitionByRange(*self.keys).sortWithinPartitions(self.keys)
+        self.levels[level].write(in_key_order, batch_id)
+        for table in self.levels[level:]:
+            table.retire(before=max(snapshot + parts[level], default=0))
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot, pending = self._parts()
-        rows = self._rows(snapshot, pending)
-        return self.merge(rows) if pending else rows
-
-    def unmerged_before(self, batch_id: int) -> DataFrame:
-        """What earlier batches stored, so that a caller can pick keys before it merges."""
-        return self._rows(*self._parts(before=batch_id))
-
-    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the batches of changes after it."""
-        snapshot = self.snapshots.batches(before)[-1:]
-        taken_at = max(snapshot, default=-1)
-        return snapshot, [batch for batch in self.changes.batches(before) if batch > taken_at]
-
-    def _rows(self, snapshot: list[int], pending: list[int]) -> DataFrame:
-        rows = self.snapshots.read(snapshot)
-        return rows.union(self.changes.read(pending)) if pending else rows
+        """The current rows. While the changes are small, only their keys are merged."""
+        _, digest, pending = parts = self._parts()
+        snapshot, *later = self._read(parts)
+        if not (digest or pending):
+            return snapshot
+        changes = stack(*later)
+        changed = changes.select(F.struct(*self.keys).alias("changed_key"))
+        if not is_small(changed):
+            return self.merge(stack(snapshot, changes))
+        untouched, touched = (
+            snapshot.join(F.broadcast(changed), F.struct(*self.keys) == changed.changed_key, how)
+            for how in ("left_anti", "left_semi")
+        )
+        return stack(untouched, self.merge(stack(touched, changes)))
+
+    def rows_before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
+        """What earlier batches left for some keys, given as one column of whole numbers.
+
+        Snapshots lie in key order, so files that hold none of the keys' ranges are not read.
+        """
+        (key,) = self.keys
+        ranges = (F.col(key).between(*bounds) for bounds in _enclosing_ranges(wanted, key))
+        stored = stack(*self._read(self._parts(before=batch_id)))
+        nearby = stored.where(reduce(or_, ranges, F.lit(False)))
+        return self.merge(nearby.join(broadcast_if_small(wanted.select(key)), key, "left_semi"))
+
+    def _parts(self, before: int | None = None) -> list[list[int]]:
+        """Per level the batches that count: the newest snapshot and digest, and later changes."""
+        parts, covered = [], -1
+        for table in self.levels:
+            later = [batch for batch in table.batches(before) if batch > covered]
+            parts.append(later if table is self.changes else later[-1:])
+            covered = max(later, default=covered)
+        return parts
+
+    def _read(self, parts: list[list[int]]) -> list[DataFrame]:
+        return [table.read(batches) for table, batches in zip(self.levels, parts)]
+
+
+def _enclosing_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """Ranges that hold all keys, about equally many each."""
+    edges = rows.agg(F.percentile_approx(key, [n / KEY_RANGES for n in range(KEY_RANGES)])).scalar()
+    part = F.size(F.filter("edges", lambda edge: edge <= F.col(key)))
+    parts = rows.select(key, edges.alias("edges")).groupBy(part.alias("part"))
+    return parts.agg(F.min(key), F.max(key)).drop("part").collect()
 
 
 def counter_table(
@@ -119,4 +166,5 @@ def counter_table(
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counters))
 
-    return UpsertTable(spark, folder, {**keys, **schemas.typed("bigint", *counters)}, add_up)
+    columns = {**keys, **schemas.typed("bigint", *counters)}
+    return UpsertTable(spark, folder, columns, list(keys), add_up)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quaymark.queries import sql
+from quaymark.session import session_settings
 from quaymark.sources import schemas
 from quaymark.sources.warehouse import read_table
 from quaymark.streaming import tables
@@ -21,6 +22,7 @@ from tests.support import (
     raw_row,
     read_rows,
     rows_of,
+    rows_scanned,
     run_sql,
     write_csv,
 )
@@ -34,10 +36,9 @@ def landing(tmp_path):
 
 @pytest.fixture
 def large_tables(monkeypatch):
-    """Make upserted tables behave like large ones, which take two batches as changes."""
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+    """Make upserted tables behave like large ones, whose second batch of changes is digested."""
     monkeypatch.setattr(tables, "MAX_CHANGE_SHARE", 1000)
-    monkeypatch.setattr(tables, "MAX_CHANGE_BATCHES", 2)
+    monkeypatch.setattr(tables, "MAX_CHANGE_BATCHES", 1)
 
 
 def deliver(landing, messages):
@@ -122,18 +123,44 @@ def test_a_replay_takes_several_batches_and_quarantines_each_message_once(
     """
     quarantined = rows_of(job.excluded.read().select("feed_id"))
     assert_same_rows(quarantined, run_sql(sample_dir, unusable).to_pylist())
-    assert len(job.lines.snapshots.batches()) == DELIVERIES
+    assert sum(len(level.batches()) for level in job.lines.levels) == DELIVERIES
 
 
-def test_a_large_table_takes_changes_until_a_snapshot_is_due(spark, tmp_path, large_tables):
+def stored_batches(table):
+    return [level.batches() for level in table.levels]
+
+
+@pytest.fixture
+def hits(spark):
+    return frame(spark, {"key": "string", "hits": "bigint"}, [{"hits": 1}, {"hits": 2}])
+
+
+def test_a_large_table_digests_changes_and_is_not_rewritten(spark, tmp_path, hits, large_tables):
     table = tables.counter_table(spark, str(tmp_path), {"key": "string"}, ["hits"])
-    hits = frame(spark, {"key": "string", "hits": "bigint"}, [{"hits": 1}, {"hits": 2}])
     assert table.read().collect() == []
-    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+    for batch_id in (0, 1, 1, 2, 3, 4, 4, 5, 6):
         table.upsert(hits, batch_id)
         assert table.read().collect() == [(None, 3 * (batch_id + 1))]
-    assert (table.snapshots.batches(), table.changes.batches()) == ([0, 3], [1, 2, 4])
+    assert stored_batches(table) == [[0], [4, 6], [5]]
 
-    for unfinished in ("batch=5", "batch=6"):
+    for unfinished in ("batch=7", "batch=8"):
         Path(table.snapshots.folder, unfinished).mkdir()
-    assert table.read().collect() == [(None, 15)]
+    assert table.read().collect() == [(None, 21)]
+
+
+def test_old_snapshots_are_retired_unless_another_run_wrote_them(spark, tmp_path, hits):
+    for run in ([0], range(1, 7)):
+        table = tables.counter_table(spark, str(tmp_path), {"key": "string"}, ["hits"])
+        for batch_id in run:
+            table.upsert(hits, batch_id)
+    assert stored_batches(table) == [[0, 4, 6], [], [5]]
+    assert table.read().collect() == [(None, 21)]
+
+
+def test_a_few_keys_are_read_from_their_part_of_the_stored_state(spark, tmp_path):
+    table = tables.counter_table(spark, str(tmp_path), {"id": "bigint"}, ["hits"])
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
+        table.upsert(spark.range(20_000).selectExpr("id", "2 * id AS hits"), 0)
+    found = table.rows_before(1, spark.range(7, 20_000, 19_000))
+    assert sorted(found.collect()) == [(7, 14), (19_007, 38_014)]
+    assert rows_scanned(found) <= 2_000
