@@ -5,18 +5,23 @@ to a single task, and it passes over empty records without a trace. So the files
 in ordinary splits instead:
 
 1. ``read_lines`` reads the lines, noting the split that each is in.
-2. ``data_records`` works out which lines start inside a quoted field and joins them to the line
-   before. A record that crosses the end of a split goes to the split in which it began.
+2. ``data_records`` takes a line that is a whole record where it is read. Only the other lines, the
+   fragments, are shuffled and joined into records by their quoting.
 3. ``accepted_rows`` binds the fields with ``from_csv``, and ``rejected_records`` keeps the rest.
+
+A stray quote never swallows good records. If a later quote closes it, each line in between is
+judged by itself. If the file ends inside it, the load stops and names the file.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from quaymark.errors import DataCheckError
 from quaymark.functions import named
 from quaymark.operators.joins import lookup
 from quaymark.session import cached, session_settings
@@ -25,54 +30,67 @@ from quaymark.sources import schemas
 ENCODING = "ISO-8859-1"
 # Files below a folder ``export=<name>`` are volumes of the one export with that name.
 EXPORT_FOLDER = "export"
-# A quote that stays open for this many bytes is a damaged file and not a long value.
-MAX_RECORD_BYTES = 1024**3
 
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?>{_QUOTED_TEXT}"|[^",\n][^,\n]*+|)'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 ANY_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
-FULL_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(schemas.RAW) - 1}}}\z"
+_ALL_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{{len(schemas.RAW) - 1}}}"
+FULL_RECORD, _FULL_LINE = rf"{_ALL_FIELDS}\z", rf"{_ALL_FIELDS}\r?\z"
 
 # Unquoted empty fields are null and quoted ones empty text. Spark tells them apart only if the
 # null marker is something else, so it is a character that Latin-1 cannot hold.
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "␀", "emptyValue": ""}
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Every text line below a folder, with the file (``path``) and the ``split`` that it is in.
+class Export(NamedTuple):
+    """The data records as ``file_name``, ``record`` and ``is_full``, and how many there are."""
+
+    records: DataFrame
+    size: int
+
+
+def read_lines(reader: DataFrameReader | DataStreamReader, source: str | list[str]) -> DataFrame:
+    """Every text line of a source, with the file (``path``) and the ``split`` that it is in.
 
     The lines are not decoded yet; quotes and commas are the same bytes in Latin-1 and UTF-8.
     """
+    lines = reader.text(source, lineSep="\n", recursiveFileLookup=True)
     file = F.col("_metadata")
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        *named(
-            path=file.file_path,
-            split=file.file_block_start,
-            has_other_splits=file.file_block_length < file.file_size,
-            line="value",
-        )
-    )
+    return lines.select(*named(path=file.file_path, split=file.file_block_start, line="value"))
 
 
 @contextmanager
-def data_records(lines: DataFrame) -> Iterator[DataFrame]:
-    """The records after each file's header, cached, as ``file_name``, ``record`` and ``is_full``.
+def data_records(lines: DataFrame) -> Iterator[Export]:
+    """The records after each file's header, to be written inside the block.
 
-    The lines are scanned twice and both scans must cut the files alike, so the number of splits
-    is kept from following the number of executors for the length of the block.
+    One scan finds the fragments and another delivers the whole lines. Both must cut the files
+    alike, so the number of splits is kept from following the number of executors meanwhile.
     """
     spark = lines.sparkSession
     fixed_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
     lines = lines.withColumn("position", F.monotonically_increasing_id())
-    with session_settings(spark, fixed_splits), cached(_continued_splits(lines)) as continued:
-        owner = F.col("split")
-        if continued.count():
-            lines = lookup(lines, continued, ["path", "split"])
+    with session_settings(spark, fixed_splits), ExitStack() as caches:
+        is_whole, outline, overview = _find_fragments(lines, caches)
+        if overview.unclosed:
+            raise DataCheckError(f"a quote is never closed in {overview.unclosed}")
+
+        fragments, owner = outline.where(F.isnotnull("position")), F.col("split")
+        if overview.continued:
+            continued = _split_states(outline).where("starts_inside")
+            keys = ["path", "split"]
+            fragments = lookup(fragments, continued.select(*keys, "opened_in", "closed_at"), keys)
             began_here = F.isnull("opened_in") | (F.col("position") > F.col("closed_at"))
             owner = F.when(began_here, owner).otherwise(F.col("opened_in"))
-        with cached(classify(_join_lines(lines.withColumn("owner", owner)))) as records:
-            yield records
+        joined = _join_lines(fragments.withColumn("owner", owner))
+
+        # A file's header is either its first whole line or the first of its joined records.
+        headers = dict(overview.whole_headers)
+        whole = lines.where(is_whole & ~F.col("position").isin(list(headers.values())))
+        joined = joined.where(~F.col("is_first") | F.xxhash64("path").isin(list(headers)))
+        joined = caches.enter_context(cached(_as_records(joined)))
+        records = _as_records(whole).withColumn("is_full", F.lit(True)).union(joined)
+        yield Export(records, overview.whole_lines - len(headers) + joined.count())
 
 
 def classify(records: DataFrame) -> DataFrame:
@@ -88,10 +106,10 @@ def is_null_field(column: str) -> Column:
     return F.col("record").rlike(rf"\A(?:{_FIELD},){{{fields_before}}}(?:,|\z)")
 
 
-def accepted_rows(records: DataFrame) -> DataFrame:
-    """The full records with their ``file_name``, their fields bound by position to raw columns."""
+def accepted_rows(records: DataFrame, keep: Sequence[str] = ("file_name",)) -> DataFrame:
+    """The full records, their fields bound by position to raw columns, beside the kept columns."""
     fields = F.from_csv("record", schemas.ddl(schemas.RAW), _CSV_OPTIONS)
-    return records.where("is_full").withColumn("fields", fields).select("file_name", "fields.*")
+    return records.where("is_full").select(*keep, F.inline(F.array(fields)))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -99,6 +117,39 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where(~F.col("is_full")).select(*schemas.REJECTED)
 
 
+def _find_fragments(lines: DataFrame, caches: ExitStack) -> tuple[Column, DataFrame, Row]:
+    """The test for a whole line, the cached outline of the files, and a summary of their splits.
+
+    Inside a quoted field a line may only look whole. Where one is found, all lines of its split
+    count as fragments, and the files are looked at again. The summary's lists have at most one
+    number per split, which is less than Spark itself keeps to plan the scan.
+    """
+    split_id, suspects = F.xxhash64("path", "split"), []
+    while True:
+        is_whole = F.col("line").rlike(_FULL_LINE) & ~split_id.isin(suspects)
+        outline = caches.enter_context(cached(_outline(lines, is_whole)))
+        header = F.when(F.col("has_whole_header"), F.struct(F.xxhash64("path"), "first"))
+        summary = named(
+            suspects=F.collect_list(F.when(F.col("hides_lines"), split_id)),
+            unclosed=F.min(F.when(F.col("ends_file_inside"), F.col("path"))),
+            continued=F.count_if("starts_inside"),
+            whole_lines=F.zeroifnull(F.sum("whole_lines")),
+            whole_headers=F.collect_list(header),
+        )
+        overview = _split_states(outline).agg(*summary).first()
+        if not overview.suspects:
+            return is_whole, outline, overview
+        suspects += overview.suspects
+
+
+def _outline(lines: DataFrame, is_whole: Column) -> DataFrame:
+    """A row per fragment, and one without ``position`` for all the whole lines of a split."""
+    fragment = F.when(~is_whole, F.struct("position", "line")).alias("fragment")
+    extent = named(first=F.min("position"), last=F.max("position"), lines=F.count("*"))
+    rows = lines.groupBy("path", "split", fragment).agg(*extent)
+    return _mark_quoting(rows.select("*", "fragment.*").drop("fragment"))
+
+
 def _mark_quoting(lines: DataFrame) -> DataFrame:
     """Whether a line ends inside quotes if it starts outside (``opens``) or inside (``stays``)."""
     line = F.col("line")
@@ -125,57 +176,79 @@ def _with_quote_state(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
     return pieces.withColumn("flipped", flips % 2 == 1).withColumn("starts_inside", starts_inside)
 
 
-def _continued_splits(lines: DataFrame) -> DataFrame:
-    """The splits that begin in the middle of a record: where it opened and where it closes."""
-    opens, stays, split = F.col("opens"), F.col("stays"), F.col("split")
-    turn = F.when(opens | ~stays, F.struct("position", "opens", "stays"))
+def _split_states(outline: DataFrame) -> DataFrame:
+    """Per split, whether it begins inside a record, and where that one opened and closes."""
+    split, position, starts_inside = F.col("split"), F.col("position"), F.col("starts_inside")
 
-    def ends_inside(starts_inside: bool) -> Column:
-        return F.aggregate(
-            "turns",
-            F.lit(starts_inside),
-            lambda inside, line: F.when(inside, line.stays).otherwise(line.opens),
-        )
+    def walk(inside: bool) -> Column:
+        """Follow the fragments from one state, noting any whole line that is passed in quotes."""
+
+        def step(state: Column, line: Column) -> Column:
+            hides = state.hides | state.inside & (line.position > state.next)
+            inside = F.when(state.inside, line.stays).otherwise(line.opens)
+            return F.struct(*named(inside=inside, next=line.position + 1, hides=hides))
+
+        start = F.struct(*named(inside=F.lit(inside), next="first", hides=F.lit(False)))
+        end = F.struct(*named(position=F.col("last") + 1, opens=F.lit(False), stays=F.lit(True)))
+        return F.aggregate(F.concat("turns", F.array(end)), start, step)
 
+    turn = F.when(position.isNotNull(), F.struct("position", "opens", "stays"))
     splits = (
-        _mark_quoting(lines.where("has_other_splits"))
-        .groupBy("path", "split")
+        outline.groupBy("path", "split")
         .agg(
+            *named(first=F.min("first"), last=F.max("last")),
             F.sort_array(F.collect_list(turn)).alias("turns"),
-            F.min(F.when(~stays, F.col("position"))).alias("closed_at"),
+            F.min(F.when(~F.col("stays"), position)).alias("closed_at"),
+            F.sum(F.when(position.isNull(), F.col("lines"))).alias("whole_lines"),
+            ((split == 0) & ~F.min("first").eqNullSafe(F.min(position))).alias("has_whole_header"),
         )
-        .withColumns({"opens": ends_inside(False), "stays": ends_inside(True)})
+        .withColumns({"outer": walk(False), "inner": walk(True)})
+        .withColumns({"opens": F.col("outer.inside"), "stays": F.col("inner.inside")})
         .drop("turns")
     )
     in_file = Window.partitionBy("path").orderBy("split")
-    can_begin_record = ~F.col("starts_inside") | F.isnotnull("closed_at")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    opened_in = F.max(F.when(can_begin_record, split)).over(earlier)
-    is_runaway = (split - opened_in > MAX_RECORD_BYTES) & F.isnull("closed_at")
-    failure = F.raise_error(F.concat(F.lit("a quote is never closed in "), "path"))
-    return (
-        _with_quote_state(splits, in_file)
-        .withColumn("opened_in", F.when(is_runaway, failure).otherwise(opened_in))
-        .where("starts_inside")
-        .select("path", "split", "opened_in", "closed_at")
+    taken = F.when(starts_inside, F.col("inner")).otherwise(F.col("outer"))
+    can_begin_record = ~starts_inside | F.isnotnull("closed_at")
+    return _with_quote_state(splits, in_file).withColumns(
+        {
+            "opened_in": F.max(F.when(can_begin_record, split)).over(earlier),
+            "hides_lines": taken.hides,
+            "ends_file_inside": taken.inside & F.lead(split).over(in_file).isNull(),
+        }
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join lines into data records. One shuffle by owning split serves the windows and grouping."""
+def _join_lines(fragments: DataFrame) -> DataFrame:
+    """Join fragments into records. One shuffle by owning split serves the windows and grouping.
+
+    Where the quoting of a record is broken, its lines stay apart.
+    """
     in_split = Window.partitionBy("owner", "path").orderBy("split", "position")
     so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ordered_lines = F.sort_array(F.collect_list(F.struct("split", "position", "line"))).line
+    starts_inside, place = F.col("starts_inside"), F.col("place")
+    ends_inside = F.when(starts_inside, F.col("stays")).otherwise(F.col("opens"))
+    completed = F.concat_ws("", F.when(starts_inside, '"'), "line", F.when(ends_inside, '"'))
+    same_record = Window.partitionBy("owner", "path", "record_no")
+    ordered_lines = F.sort_array(F.collect_list(F.struct("place", "line"))).line
+    numbers = {"record_no": F.count_if(~starts_inside), "place": F.count("*")}
     return (
-        _with_quote_state(_mark_quoting(lines), in_split)
-        .withColumn("record_no", F.count_if(~F.col("starts_inside")).over(so_far))
-        .where((F.col("owner") > 0) | (F.col("record_no") > 1))
-        .groupBy("owner", "path", "record_no")
-        .agg(F.decode(F.array_join(ordered_lines, "\n").cast("binary"), ENCODING).alias("record"))
-        .select(_export_name(F.col("path")).alias("file_name"), "record")
+        _with_quote_state(fragments, in_split)
+        .withColumns({name: count.over(so_far) for name, count in numbers.items()})
+        .withColumn("is_sound", F.bool_and(completed.rlike(ANY_RECORD)).over(same_record))
+        .groupBy("owner", "path", "record_no", F.when(~F.col("is_sound"), place))
+        .agg(
+            F.array_join(ordered_lines, "\n").alias("line"),
+            ((F.col("owner") == 0) & (F.min(place) == 1)).alias("is_first"),
+        )
     )
 
 
+def _as_records(lines: DataFrame) -> DataFrame:
+    record = F.decode(F.col("line").cast("binary"), ENCODING)
+    return classify(lines.select(*named(file_name=_export_name(F.col("path")), record=record)))
+
+
 def _export_name(path: Column) -> Column:
     """The name of the export folder in a file's URI, or else the file's own name.
 

@@ -6,18 +6,35 @@ from pathlib import Path
 
 import pytest
 
+from quaymark.errors import DataCheckError
 from quaymark.session import session_settings
 from quaymark.sources import csv_export, export_archive, schemas
-from tests.support import assert_same_rows, csv_record, frame, raw_row, rows_of, write_csv
+from tests.support import (
+    assert_same_rows,
+    csv_record,
+    frame,
+    plan_of,
+    raw_row,
+    rows_of,
+    rows_scanned,
+    write_csv,
+)
 
 NO_VALUES = dict.fromkeys(schemas.RAW)
 
 
 def load(spark, folder):
     """The accepted rows and the rejected records of the files below a folder."""
-    with csv_export.data_records(csv_export.read_lines(spark.read, str(folder))) as records:
+    with csv_export.data_records(csv_export.read_lines(spark.read, str(folder))) as (records, size):
         rejected = [row.record for row in csv_export.rejected_records(records).collect()]
-        return rows_of(csv_export.accepted_rows(records)), sorted(rejected)
+        accepted = rows_of(csv_export.accepted_rows(records))
+    assert len(accepted) + len(rejected) == size
+    return accepted, sorted(rejected)
+
+
+def write_records(path, records):
+    content = "".join(f"{record}\n" for record in ["header", *records]).encode("latin-1")
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
 
 
 def tricky_rows(count):
@@ -67,16 +84,36 @@ def test_windows_line_ends_and_compressed_files_are_read(spark, tmp_path):
     assert (row["order_city"], row["shipping_mode"]) == ("São Paulo", "Standard Class")
 
 
-def test_a_quote_that_is_never_closed_stops_the_load(spark, tmp_path, monkeypatch):
-    (tmp_path / "a.csv").write_text('header\n"open' + f"\n{csv_record(raw_row(1))}" * 50)
-    monkeypatch.setattr(csv_export, "MAX_RECORD_BYTES", 2000)
+@pytest.mark.parametrize("name", ["a.csv", "a.csv.gz"])
+def test_a_quote_that_is_never_closed_stops_the_load(spark, tmp_path, name):
+    records = [csv_record(raw_row(n)) for n in range(1000)]
+    write_records(tmp_path / name, [*records[:9], f'"{records[9]}', *records[10:]])
     with (
-        session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}),
-        pytest.raises(Exception, match="a quote is never closed"),
+        session_settings(spark, {"spark.sql.files.maxPartitionBytes": "30000"}),
+        pytest.raises(DataCheckError, match=f"a quote is never closed in .*{name}"),
     ):
         load(spark, tmp_path)
 
 
+@pytest.mark.parametrize("name", ["a.csv", "a.csv.gz"])
+def test_a_stray_quote_that_a_later_field_closes_costs_only_its_own_record(spark, tmp_path, name):
+    records = [csv_record(raw_row(n, market="a, b" if n == 900 else "c")) for n in range(1000)]
+    write_records(tmp_path / name, [*records[:9], f'"{records[9]}', *records[10:]])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
+        loaded, rejected = load(spark, tmp_path)
+    assert (len(loaded), rejected) == (999, [f'"{records[9]}'])
+
+
+def test_records_of_one_line_are_neither_shuffled_nor_cached(spark, tmp_path):
+    rows = [raw_row(n, market="two\nlines" if n < 3 else 'a "b", c') for n in range(500)]
+    folder = write_csv(tmp_path / "a.csv", rows)
+    with csv_export.data_records(csv_export.read_lines(spark.read, folder)) as (records, size):
+        assert len(records.collect()) == size == 500
+        from_files, _, from_cache = plan_of(records).partition("InMemoryTableScan")
+        assert "FileScan text" in from_files and "Exchange" not in from_files and from_cache
+        assert rows_scanned(records, "InMemoryTableScan") == 3
+
+
 def test_a_large_export_is_restored_in_volumes_that_load_as_one(spark, tmp_path):
     rows = tricky_rows(25)
     records = ['"a\nheader"', *map(csv_record, rows), '"never closed', csv_record(rows[0])]
