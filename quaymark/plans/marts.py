@@ -14,7 +14,7 @@ from quaymark.models import lateness
 from quaymark.operators.joins import replace_rows
 from quaymark.reports import markets, slicers
 from quaymark.reports.views import FLAT_EXPORT, OTIF
-from quaymark.session import cached, run_together
+from quaymark.session import run_together
 from quaymark.sources.warehouse import MONTH, Warehouse
 
 log = logging.getLogger(__name__)
@@ -58,8 +58,7 @@ def restate_otif(warehouse: Warehouse, star: Star, months: Collection[int]) -> N
 
     A month that no longer has lines disappears.
     """
-    with cached(_otif_by_month(star.ordered_in(months))) as restated:
-        warehouse.replace_months("otif_monthly", restated, months)
+    warehouse.replace("otif_monthly", _otif_by_month(star.ordered_in(months)), months)
 
 
 def refresh_otif(warehouse: Warehouse, star: Star, lines: DataFrame) -> list[int]:

@@ -23,14 +23,16 @@ log = logging.getLogger(__name__)
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> list[int]:
     """Merge the newest usable version of every line into the fact; return the rewritten months.
 
-    Unusable messages go to ``feed_excluded``.
+    Unusable messages are added to ``feed_excluded``, each once.
     """
     newest = _not_superseded(warehouse, "line_versions", silver.newest_messages(feed))
     unusable = silver.without_repeats(silver.unusable_messages(feed))
+    if warehouse.has("feed_excluded"):
+        unusable = unusable.join(warehouse.read("feed_excluded"), "feed_id", "left_anti")
     lines, _ = run_together(
         warehouse.spark,
         lambda: warehouse.store("feed_lines", newest),
-        lambda: warehouse.write("feed_excluded", unusable),
+        lambda: warehouse.append("feed_excluded", unusable),
     )
     _remember(warehouse, "line_versions", lines)
     return merge_lines(warehouse, lines)
@@ -43,6 +45,7 @@ def merge_lines(warehouse: Warehouse, lines: DataFrame) -> list[int]:
     refers to a member that is not stored yet.
     """
     _restore_customers(warehouse)
+    warehouse.recover(FACT_TABLE)
     star = Star.from_warehouse(warehouse)
     line_changes = changes.line_changes(star.fact, lines)
     months, incoming = run_together(
@@ -52,7 +55,7 @@ def merge_lines(warehouse: Warehouse, lines: DataFrame) -> list[int]:
     )
     stored = star.ordered_in(months).fact.drop(MONTH)
     merged = gold.clustered(replace_rows(stored, incoming, "order_item_id"))
-    warehouse.replace_months(FACT_TABLE, merged, months)
+    warehouse.replace(FACT_TABLE, merged, months)
     log.info("merged lines into the months %s", months)
     return months
 
@@ -97,6 +100,7 @@ def _restore_customers(warehouse: Warehouse) -> None:
 
 def _not_superseded(warehouse: Warehouse, versions: str, messages: DataFrame) -> DataFrame:
     """The messages for whose line or customer no earlier merge has taken a newer one."""
+    warehouse.recover(versions)
     if not warehouse.has(versions):
         return messages
     taken = warehouse.read(versions)
@@ -106,11 +110,12 @@ def _not_superseded(warehouse: Warehouse, versions: str, messages: DataFrame) ->
 
 
 def _remember(warehouse: Warehouse, versions: str, messages: DataFrame) -> None:
-    """Add the messages to the table of those taken, unless they are in it."""
+    """Note the messages as the newest taken, so that the table has one row per line or customer."""
     taken = messages.select(*TABLES[versions].columns)
     if warehouse.has(versions):
-        taken = taken.join(warehouse.read(versions), taken.columns, "left_anti")
-    warehouse.append(versions, taken)
+        warehouse.replace(versions, replace_rows(warehouse.read(versions), taken, taken.columns[0]))
+    else:
+        warehouse.write(versions, taken)
 
 
 def _as_fact_rows(warehouse: Warehouse, star: Star, lines: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parquet tables by name: in a plain folder, or in the layers of a warehouse."""
 
+import json
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from quaymark.sources import schemas, storage
 
 # The partition column of tables that are stored by month, as YYYYMM.
 MONTH = "order_month"
+# The markers of a staged replacement: it is whole and lists its months; it has been carried out.
+STAGED, APPLIED = "_staged", "_applied"
 
 
 @dataclass(frozen=True)
@@ -22,6 +25,10 @@ class Table:
     columns: schemas.Columns | None = None
     by_month: bool = False
 
+    @property
+    def stored_columns(self) -> schemas.Columns | None:
+        return {**self.columns, MONTH: "int"} if self.by_month else self.columns
+
 
 TABLES = {
     "export_records": Table("landing", schemas.ARCHIVE),
@@ -29,6 +36,7 @@ TABLES = {
     "orders_raw": Table("bronze", schemas.RAW),
     "orders_rejected": Table("bronze", schemas.REJECTED),
     "data_profiling_log": Table("bronze", schemas.PROFILE_LOG),
+    "record_lineage": Table("bronze"),
     "orders_dedup": Table("silver", schemas.RAW),
     "orders_clean": Table("silver", schemas.CLEAN),
     "orders_excluded_no_id": Table("silver", {**schemas.OFFENCE, **schemas.CLEAN}),
@@ -45,6 +53,7 @@ TABLES = {
     "customer_versions": Table("silver", schemas.typed("bigint", "customer_id", "feed_id")),
     "fact_order_items": Table("gold", schemas.FACT, by_month=True),
     "dim_customer": Table("gold", schemas.DIM_CUSTOMER),
+    "customer_history": Table("gold"),
     "dim_product": Table("gold", schemas.DIM_PRODUCT),
     "dim_geography": Table("gold", schemas.DIM_GEOGRAPHY),
     "dim_shipping_mode": Table("gold", schemas.DIM_SHIPPING_MODE),
@@ -107,21 +116,19 @@ class Warehouse:
 
     def finished_path(self, name: str) -> str:
         """The folder of a table that must have been written to its end."""
-        if not self.has(name):
+        if not self.has(name) or self._is_being_replaced(name):
             raise IncompleteTableError(f"{self.path(name)} is missing or half written")
         return self.path(name)
 
     def read(self, name: str) -> DataFrame:
         """Read a table, refusing one that is half written."""
-        table = TABLES[name]
-        columns = {**table.columns, MONTH: "int"} if table.by_month else table.columns
-        return _read(self.spark, self.finished_path(name), columns)
+        return _read(self.spark, self.finished_path(name), TABLES[name].stored_columns)
 
     def write(self, name: str, frame: DataFrame) -> None:
-        """Replace a table."""
-        self._writer(name, frame).save(mode="overwrite", partitionOverwriteMode="static")
-        if TABLES[name].by_month and not self.months(name):
-            self._write_empty_month(name, frame, 0)
+        """Replace a table by a frame that does not read it."""
+        self._overwrite(name, frame)
+        if self._is_being_replaced(name):
+            storage.touch(self.spark, f"{self._staging(name)}/{APPLIED}")
 
     def store(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace a table and return the stored copy, which no longer depends on its inputs."""
@@ -132,15 +139,33 @@ class Warehouse:
         """Add rows to a table."""
         self._writer(name, frame).save(mode="append")
 
-    def replace_months(self, name: str, frame: DataFrame, months: Collection[int]) -> None:
-        """Make ``frame`` the content of the given months and leave the other months' files alone.
+    def replace(self, name: str, frame: DataFrame, months: Collection[int] | None = None) -> None:
+        """Replace a table, or only some of its months, by a frame that may read it.
 
-        Spark swaps the months in only after every task has succeeded, so ``frame`` may read them.
+        The rows are staged first. If the job dies while they are copied into place, the table is
+        refused to readers until ``recover`` has copied them again, so no row is ever lost.
         """
-        filled = {row[MONTH] for row in frame.select(MONTH).distinct().collect()}
-        self._writer(name, frame).save(mode="overwrite", partitionOverwriteMode="dynamic")
-        for emptied in set(months) - filled:
-            self._write_empty_month(name, frame, emptied)
+        self.recover(name)
+        staging = self._staging(name)
+        marked_writer(frame).parquet(staging, mode="overwrite")
+        listed = json.dumps(None if months is None else sorted(months))
+        storage.write_bytes(self.spark, f"{staging}/{STAGED}", listed.encode())
+        self.recover(name)
+
+    def recover(self, *names: str) -> None:
+        """Finish the replacements of these tables that were staged and not carried out."""
+        for name in filter(self._is_being_replaced, names):
+            staging = self._staging(name)
+            rows = _read(self.spark, staging, TABLES[name].stored_columns)
+            months = json.loads(storage.read_bytes(self.spark, f"{staging}/{STAGED}"))
+            if months is None:
+                self._overwrite(name, rows)
+            else:
+                filled = {row[MONTH] for row in rows.select(MONTH).distinct().collect()}
+                self._writer(name, rows).save(mode="overwrite", partitionOverwriteMode="dynamic")
+                for emptied in set(months) - filled:
+                    self._write_empty_month(name, rows, emptied)
+            storage.touch(self.spark, f"{staging}/{APPLIED}")
 
     def months(self, name: str) -> list[int]:
         """The months for which a table that is stored by month has a folder."""
@@ -160,6 +185,18 @@ class Warehouse:
         )
         return rows_from(rows, counts)
 
+    def _staging(self, name: str) -> str:
+        return table_path(self.folder("staging"), name)
+
+    def _is_being_replaced(self, name: str) -> bool:
+        staged, applied = (f"{self._staging(name)}/{marker}" for marker in (STAGED, APPLIED))
+        return storage.exists(self.spark, staged) and not storage.exists(self.spark, applied)
+
+    def _overwrite(self, name: str, frame: DataFrame) -> None:
+        self._writer(name, frame).save(mode="overwrite", partitionOverwriteMode="static")
+        if TABLES[name].by_month and not self.months(name):
+            self._write_empty_month(name, frame, 0)
+
     def _write_empty_month(self, name: str, frame: DataFrame, month: int) -> None:
         """A file without rows displaces a month's old ones, and still tells readers the columns."""
         no_rows = frame.drop(MONTH).where(F.lit(False))

@@ -1,7 +1,10 @@
 """Applying a made-up feed to a stored star."""
 
+import shutil
+
 import pytest
 
+from quaymark.errors import IncompleteTableError
 from quaymark.layers import silver
 from quaymark.layers.star import FACT_TABLE, STAR_TABLES, Star
 from quaymark.plans import marts, merge, stages
@@ -82,6 +85,35 @@ def test_an_older_message_in_a_later_feed_changes_nothing(spark, warehouse, star
     assert state_after(5) == [(5, "5")]
     assert state_after(4) == [(5, "5")]
     assert state_after(6) == [(6, "6")]
+    assert warehouse.read("line_versions").collect() == [(1, 6)]
+
+
+def test_the_quarantine_keeps_the_messages_of_every_portion_once(spark, warehouse, star):
+    stages.import_star(warehouse, star)
+    for feed_ids in ([1, 2, 2], [2, 3]):
+        portion = [raw_row(None, feed_id=feed_id) for feed_id in feed_ids]
+        merge.merge_feed(warehouse, frame(spark, schemas.FEED, portion))
+    assert sorted(row.feed_id for row in warehouse.read("feed_excluded").collect()) == [1, 2, 3]
+
+
+def test_a_crash_while_months_are_swapped_loses_no_line(warehouse, star, feed, monkeypatch):
+    stages.import_star(warehouse, star)
+    writer = Warehouse._writer
+
+    def dying_between_delete_and_rename(self, name, rows):
+        if name == FACT_TABLE:
+            shutil.rmtree(f"{self.path(name)}/{MONTH}=201703")
+            raise ConnectionError("gone")
+        return writer(self, name, rows)
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(Warehouse, "_writer", dying_between_delete_and_rename)
+        merge.merge_feed(warehouse, feed)
+    with pytest.raises(IncompleteTableError):
+        warehouse.read(FACT_TABLE)
+
+    merge.merge_feed(warehouse, feed)
+    assert [line for line, _ in order_days(warehouse)] == [1, 2, 3, 4, 5]
 
 
 def test_a_merge_that_left_a_line_in_two_months_is_completed_by_the_next(spark, warehouse, feed):
