@@ -13,7 +13,7 @@ from quaymark.errors import DataCheckError, IncompleteTableError
 from quaymark.layers.star import DATE_KEYS, Star
 from quaymark.measures import catalog
 from quaymark.measures.selection import Selection
-from quaymark.plans import marts, merge, publish, rebuild, stages
+from quaymark.plans import deliveries, marts, merge, publish, rebuild, stages
 from quaymark.queries.registry import QUERIES
 from quaymark.session import build_session
 from quaymark.sources import schemas
@@ -73,6 +73,13 @@ def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     return rebuild.rebuild(spark, args.source, args.warehouse, args.resume, args.database)
 
 
+def _add(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the CSV files that are not loaded yet to all layers, without a rebuild."""
+    warehouse = Warehouse(spark, args.warehouse)
+    deliveries.add_delivery(warehouse, args.source)
+    return warehouse.row_counts(*rebuild.CHECKLIST)
+
+
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply a feed to the star and its customers, and restate the stored OTIF months."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -160,6 +167,9 @@ def _parser() -> ArgumentParser:
     rebuilding.add_argument("--source", required=True, help="a CSV file, or a folder of them")
     rebuilding.add_argument("--resume", action="store_true", help="skip the finished stages")
 
+    adding = command("add", _add, warehouse)
+    adding.add_argument("--source", required=True, help="a CSV file, or a folder of them")
+
     merging = command("merge", _merge, warehouse)
     merging.add_argument("--feed", required=True, help="Parquet files of feed messages")
 

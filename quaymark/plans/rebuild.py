@@ -2,7 +2,8 @@
 
 Each rebuild has a numbered folder under ``<warehouse>/runs``, and every stage leaves a marker there
 once its tables are written and checked. A stage replaces its tables entirely, so running it again
-after an interruption is safe, and a marker of an earlier rebuild never counts for a later one.
+after an interruption is safe, and a marker of an earlier rebuild never counts for a later one. The
+folder also lists the files that the rebuild loads, so it cannot be resumed with others.
 """
 
 import logging
@@ -11,13 +12,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quaymark.errors import DataCheckError
 from quaymark.layers.star import STAR_TABLES
 from quaymark.plans import stages
 from quaymark.plans.publish import DATABASE, publish
 from quaymark.session import run_together
 from quaymark.sources import storage
+from quaymark.sources.manifest import Manifest
 from quaymark.sources.warehouse import Warehouse
 
+RUNS = "runs"
 # The stages in order. Those in one group do not depend on each other and run at the same time.
 STAGE_GROUPS = (("bronze",), ("profile", "silver"), ("dimensions", "fact"), ("validation",))
 STAGES = tuple(stage for group in STAGE_GROUPS for stage in group)
@@ -38,8 +42,8 @@ def rebuild(
 ) -> DataFrame:
     """Build every layer at ``location`` from the CSV files below ``source`` and publish the views.
 
-    With ``resume``, the stages that the latest rebuild has finished are not run again.
-    Returns the row count of every table.
+    With ``resume``, the stages that the latest rebuild has finished are not run again; the job
+    stops if the source or its files have changed since. Returns the row count of every table.
     """
     warehouse = Warehouse(spark, location)
     run_stages(warehouse, source, resume)
@@ -52,7 +56,7 @@ def run_stages(
 ) -> list[str]:
     """Run the stages up to and including ``until``, and return the names of those that ran."""
     spark = warehouse.spark
-    markers = _run_folder(warehouse, resume)
+    markers = _run_folder(warehouse, source, resume)
     finished = storage.names_in(spark, markers)
     due = [stage for stage in STAGES[: STAGES.index(until) + 1] if stage not in finished]
     jobs = _stage_jobs(warehouse, source)
@@ -79,9 +83,12 @@ def _stage_jobs(warehouse: Warehouse, source: str) -> dict[str, Callable[[], Non
     }
 
 
-def _run_folder(warehouse: Warehouse, resume: bool) -> str:
-    runs = warehouse.folder("runs")
-    numbers = [int(name) for name in storage.names_in(warehouse.spark, runs) if name.isdigit()]
-    number = max(numbers) if resume and numbers else max(numbers, default=0) + 1
-    storage.touch(warehouse.spark, f"{runs}/{number}/started")
-    return f"{runs}/{number}"
+def _run_folder(warehouse: Warehouse, source: str, resume: bool) -> str:
+    spark, runs = warehouse.spark, warehouse.folder(RUNS)
+    latest, files = storage.last_number_in(spark, runs), Manifest.of_folder(spark, source)
+    if resume and (recorded := Manifest.load(spark, f"{runs}/{latest}")):
+        if recorded != files:
+            raise DataCheckError(f"the rebuild to resume began with other files: {recorded.source}")
+        return f"{runs}/{latest}"
+    files.save(spark, f"{runs}/{latest + 1}")
+    return f"{runs}/{latest + 1}"

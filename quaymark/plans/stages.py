@@ -11,30 +11,31 @@ from pyspark.sql import functions as F
 
 from quaymark.errors import DataCheckError
 from quaymark.functions import named
-from quaymark.layers import gold, silver
+from quaymark.layers import gold, history, silver
 from quaymark.layers.dimensions import DIMENSIONS, Dimension
 from quaymark.layers.star import CALENDAR_TABLE, FACT_TABLE, Star
 from quaymark.operators.reshape import side_by_side
-from quaymark.quality import cleaning, integrity
+from quaymark.quality import cleaning, integrity, lineage
 from quaymark.quality.profile import profile
 from quaymark.session import run_together
-from quaymark.sources import csv_export
+from quaymark.sources import csv_export, export_archive
 from quaymark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def load_bronze(warehouse: Warehouse, source: str, expected_records: int | None = None) -> None:
-    """Load the CSV files below ``source`` as they are, and keep the records that do not fit aside.
+def load_bronze(
+    warehouse: Warehouse, source: str | list[str], expected_records: int | None = None
+) -> None:
+    """Load CSV files, or a folder of them, as they are, and keep the records that do not fit aside.
 
     Stops unless both tables together hold ``expected_records``, by default all that the files do.
     ``spot_check`` shows a few of the loaded rows.
     """
     spark = warehouse.spark
-    with csv_export.data_records(csv_export.read_lines(spark.read, source)) as records:
-        rows = csv_export.accepted_rows(records).drop("file_name")
+    with csv_export.data_records(csv_export.read_lines(spark.read, source)) as (records, found):
+        rows = csv_export.accepted_rows(records, keep=[])
         rest = csv_export.rejected_records(records)
-        found = records.count()
         loaded, rejected = run_together(
             spark,
             lambda: warehouse.store("orders_raw", rows).count(),
@@ -73,8 +74,13 @@ def build_silver(warehouse: Warehouse, raw: DataFrame) -> None:
         lambda: warehouse.store("orders_clean", silver.clean_versions(versions)),
         lambda: warehouse.write("orders_excluded_no_dates", silver.undated_versions(versions)),
     )
+    check_silver(warehouse, raw, lines)
+
+
+def check_silver(warehouse: Warehouse, raw: DataFrame, lines: DataFrame) -> None:
+    """Reconcile the stored silver tables with bronze, and list the labels of the clean lines."""
     run_together(
-        spark,
+        warehouse.spark,
         lambda: reconcile_silver(warehouse, raw),
         lambda: warehouse.write("clean_labels", cleaning.remaining_labels(lines)),
     )
@@ -99,6 +105,24 @@ def reconcile_silver(warehouse: Warehouse, raw: DataFrame) -> None:
     log.info("silver: %s", found.asDict())
 
 
+def trace_records(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
+    """Replace the lineage of the archived records, check that each has one fate, and return it."""
+    records = export_archive.archived_records(archive)
+    traced = warehouse.store("record_lineage", lineage.record_fates(records))
+    counts = traced.agg(F.count("fate"), F.count_distinct("record_id"))
+    found, expected = run_together(warehouse.spark, counts.first, records.count)
+    if set(found) != {expected}:
+        raise DataCheckError(f"{found[0]} fates were given to {found[1]} of {expected} records")
+    return traced
+
+
+def build_customer_history(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Replace the versions of all customers, check that their periods fit, and return them."""
+    versions = warehouse.store("customer_history", history.customer_versions(lines))
+    integrity.require_seamless_history(versions, "customer_id")
+    return versions
+
+
 def build_dimension(warehouse: Warehouse, lines: DataFrame, dimension: Dimension) -> DataFrame:
     """Write one dimension from clean lines and return it."""
     return warehouse.store(dimension.table, dimension.build(lines))
@@ -125,11 +149,11 @@ def validate_gold(warehouse: Warehouse, lines: DataFrame) -> None:
     The table ``validation`` keeps the figures, including the lines that lack a dimension key.
     """
     star = Star.from_warehouse(warehouse)
-    parity = integrity.parity(lines, star.fact)
+    parity = integrity.parity(lines, star)
     figures, *_ = run_together(
         warehouse.spark,
         lambda: warehouse.store("validation", parity).first(),
-        lambda: integrity.require_constraints(star),
+        lambda: integrity.require_keys(star),
         lambda: integrity.require_whole_calendar(star),
     )
     integrity.require_parity(figures)

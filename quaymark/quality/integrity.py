@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quaymark.errors import DataCheckError
@@ -44,12 +44,12 @@ def constraint_violations(star: Star) -> DataFrame:
     return stack(_repeats(star), _orphans(star), _line_level(star))
 
 
-def require_constraints(star: Star) -> None:
-    """Stop if a key is repeated or dangling, or a line has no date. Other keys may be null."""
+def require_keys(star: Star) -> None:
+    """Stop if a key is repeated or dangling. A line's dimension keys may be null."""
     broken = [
         f"{row.table_name}.{row.column_name} ({row.rule_name}: {row.violations})"
-        for row in constraint_violations(star).collect()
-        if row.violations and (row.rule_name != "null_key" or row.column_name not in DIMENSION_KEYS)
+        for row in stack(_repeats(star), _orphans(star)).collect()
+        if row.violations
     ]
     if broken:
         raise DataCheckError(f"the star breaks its constraints: {', '.join(broken)}")
@@ -71,24 +71,37 @@ def require_unique(table: DataFrame, *columns: str) -> None:
         raise DataCheckError(f"{repeat.column_name} {repeat.value} is not unique")
 
 
-def parity(lines: DataFrame, fact: DataFrame) -> DataFrame:
-    """One row that sets clean lines against the fact, and counts the fact's missing keys."""
+def require_seamless_history(versions: DataFrame, key: str) -> None:
+    """Stop unless each version ends the day before the next, and only the last is current."""
+    next_start = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    fits = F.equal_null("valid_to", next_start - 1) & (F.col("is_current") == next_start.isNull())
+    is_reversed = (F.col("valid_to") < F.col("valid_from")).eqNullSafe(True)
+    if broken := versions.withColumn("fits", fits & ~is_reversed).where("NOT fits").first():
+        raise DataCheckError(f"the versions of {key} {broken[key]} overlap or leave a gap")
+
+
+def parity(lines: DataFrame, star: Star) -> DataFrame:
+    """One row that sets clean lines against the fact, and counts what a fact line lacks."""
     rows, sales = F.count("*"), F.sum("net_sales")
     missing = {
         f"null_{key}s": F.count_if(F.isnull(key)) for key in (*DIMENSION_KEYS, "order_date_key")
     }
+    ordered, shipped = (star.calendar.covers(key) for key in DATE_KEYS.values())
+    missing["undated_rows"] = rows - F.count_if(ordered & shipped)
     return side_by_side(
         lines.agg(*named(silver_rows=rows, silver_net_sales=sales)),
-        fact.agg(*named(fact_rows=rows, fact_net_sales=sales, **missing)),
+        star.fact.agg(*named(fact_rows=rows, fact_net_sales=sales, **missing)),
     ).select("silver_rows", "fact_rows", "silver_net_sales", "fact_net_sales", *missing)
 
 
 def require_parity(figures: Row) -> None:
-    """Stop unless a row from ``parity`` shows the same lines and revenue on both sides."""
+    """Stop unless a row from ``parity`` shows the same lines and revenue, all on calendar days."""
     same_lines = figures.silver_rows == figures.fact_rows
     same_revenue = figures.silver_net_sales == figures.fact_net_sales
     if not (same_lines and same_revenue):
         raise DataCheckError(f"the fact does not match silver: {figures.asDict()}")
+    if figures.undated_rows:
+        raise DataCheckError(f"{figures.undated_rows} fact lines have a date outside the calendar")
 
 
 def _repeats(star: Star) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaymark.sources import csv_export, schemas
+from quaymark.operators.joins import lookup
+from quaymark.sources import csv_export, schemas, storage
 from quaymark.sources.csv_export import ENCODING, EXPORT_FOLDER
 
 HEADER_NO = 1
@@ -13,11 +14,22 @@ RECORDS_PER_VOLUME = 100_000
 
 
 def archived_records(archive: DataFrame) -> DataFrame:
-    """The data records, in the form in which the CSV reader delivers them."""
+    """The data records as the CSV reader delivers them, with their ids and numbers."""
     records = archive.where(F.col("record_no") != HEADER_NO)
-    return csv_export.classify(
-        records.select("file_name", F.decode("record_bytes", ENCODING).alias("record"))
-    )
+    decoded = records.withColumn("record", F.decode("record_bytes", ENCODING))
+    return csv_export.classify(decoded.drop("record_bytes"))
+
+
+def restore_deliveries(archive: DataFrame, folder: str, count: int) -> list[str]:
+    """Restore the exports, in the order of their names, into folders of about equally many each."""
+    delivery = F.ntile(count).over(Window.orderBy("file_name"))
+    names = archive.select("file_name").distinct().withColumn("delivery", delivery)
+    dealt = lookup(archive, names, ["file_name"], spread_by="record_id")
+    restore_files(dealt, folder, subfolders=["delivery"])
+    folders = [f"{folder}/delivery={number}" for number in range(1, count + 1)]
+    for each in folders:
+        storage.touch(archive.sparkSession, f"{each}/_delivered")
+    return folders
 
 
 def restore_files(
