@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymark.functions import named
+from quaymark.functions.arithmetic import MONEY_TOTAL
 from quaymark.functions.dates import CALENDAR_ATTRIBUTES, Calendar
 from quaymark.layers.dimensions import DIMENSIONS
 from quaymark.layers.star import CALENDAR_TABLE, DATE_KEYS, FACT_TABLE, STAR_TABLES
@@ -21,10 +22,16 @@ from quaymark.operators.reshape import stack
 from quaymark.reports.views import VIEWS, View
 from quaymark.session import run_together
 from quaymark.sources import storage
-from quaymark.sources.warehouse import TABLES, Warehouse, table_path
+from quaymark.sources.warehouse import MONTH, TABLES, Warehouse, table_path
 
 DATABASE = "quaymark_gold"
+# Where ready-made queries publish, so that they never displace the views that BI tools read.
+TRIAL_DATABASE = "quaymark_trial"
 PREVIEW_ROWS = 20
+# Calendar columns that follow from a line's month folder, so that a filter on them skips folders.
+OF_MONTH = {"year": f"int({MONTH} DIV 100)", "month_num": f"{MONTH} % 100"}
+MONTH_LABELS = ("market", "order_region", "shipping_mode", "category_name", "department_name")
+MONTH_RANK = "category_rank_by_sales"
 
 log = logging.getLogger(__name__)
 
@@ -32,19 +39,39 @@ log = logging.getLogger(__name__)
 def publish(warehouse: Warehouse, database: str = DATABASE) -> None:
     """Make a warehouse's star and the six views queryable by name, replacing older definitions."""
     paths = {name: warehouse.finished_path(name) for name in STAR_TABLES}
-    _create_views(warehouse, paths, database)
+    tables = {name: _table_query(warehouse.spark, name, path) for name, path in paths.items()}
+    _create_views(warehouse, tables, database)
 
 
 def publish_folder(warehouse: Warehouse, folder: str, database: str = DATABASE) -> None:
     """Publish a star that lies in another folder, without copying it.
 
-    If it comes without a calendar, the default one is stored in the warehouse.
+    If it comes without a calendar, the default one is published as a view that needs no files.
     """
-    paths = {name: table_path(folder, name) for name in STAR_TABLES}
-    if not storage.exists(warehouse.spark, paths[CALENDAR_TABLE]):
-        warehouse.write(CALENDAR_TABLE, Calendar().days(warehouse.spark))
-        paths[CALENDAR_TABLE] = warehouse.path(CALENDAR_TABLE)
-    _create_views(warehouse, paths, database)
+    spark, tables = warehouse.spark, {}
+    for name in STAR_TABLES:
+        path = table_path(folder, name)
+        is_stored = name != CALENDAR_TABLE or storage.exists(spark, path)
+        tables[name] = _table_query(spark, name, path) if is_stored else _calendar_query(Calendar())
+    _create_views(warehouse, tables, database)
+
+
+def month_of_views(
+    spark: SparkSession, year: int, month: int, database: str = DATABASE
+) -> DataFrame:
+    """The rows that the four monthly views hold for one month, read as a BI tool reads them."""
+
+    def month_of(view: View) -> DataFrame:
+        rows = spark.table(f"{database}.{view.name}")
+        volume, kpi = view.headline
+        return rows.where((rows.year == year) & (rows.month_num == month)).select(
+            F.lit(view.name).alias("view_name"),
+            *named(volume=volume, kpi_value=rows[kpi].cast(MONEY_TOTAL)),
+            *(name for name in (*MONTH_LABELS, MONTH_RANK) if name in rows.columns),
+        )
+
+    rows = stack(*(month_of(view) for view in VIEWS if view.headline))
+    return rows.select("view_name", *MONTH_LABELS, "volume", "kpi_value", MONTH_RANK)
 
 
 def checklist(spark: SparkSession, database: str = DATABASE) -> DataFrame:
@@ -64,7 +91,7 @@ def checklist(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     return stack(*run_together(spark, *(partial(check, name) for name in kinds)))
 
 
-def _create_views(warehouse: Warehouse, paths: Mapping[str, str], database: str) -> None:
+def _create_views(warehouse: Warehouse, tables: Mapping[str, str], database: str) -> None:
     if not re.fullmatch(r"\w+", database):
         raise ValueError(f"{database!r} is not a plain database name")
     spark = warehouse.spark
@@ -74,14 +101,32 @@ def _create_views(warehouse: Warehouse, paths: Mapping[str, str], database: str)
 
     home = re.sub(r"['\\]", r"\\\g<0>", storage.qualified(spark, warehouse.folder("catalog")))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{home}'")
-    tables = {name: _table_query(name, storage.qualified(spark, paths[name])) for name in paths}
     reports = {view.name: view.sql(_lines_query(view, database)) for view in VIEWS}
     for queries in (tables, reports):
         run_together(spark, *(partial(create, name, query) for name, query in queries.items()))
 
 
-def _table_query(name: str, path: str) -> str:
-    return f"SELECT {', '.join(TABLES[name].columns)} FROM parquet.`{path.replace('`', '``')}`"
+def _table_query(spark: SparkSession, name: str, path: str) -> str:
+    """A table's declared columns. The fact also shows its month, even if it is not filed by it."""
+    columns = list(TABLES[name].columns)
+    if name == FACT_TABLE:
+        is_filed = any(entry.startswith(f"{MONTH}=") for entry in storage.names_in(spark, path))
+        columns.append(MONTH if is_filed else f"int(order_date_key DIV 100) AS {MONTH}")
+    quoted = storage.qualified(spark, path).replace("`", "``")
+    return f"SELECT {', '.join(columns)} FROM parquet.`{quoted}`"
+
+
+def _calendar_query(calendar: Calendar) -> str:
+    """The SQL form of ``Calendar.days``."""
+    return f"""
+    SELECT year(day) * 10000 + month(day) * 100 + day(day) AS date_key, day AS full_date,
+           weekday(day) + 1 AS day_of_week, date_format(day, 'EEEE') AS day_name,
+           day(day) AS day_of_month, weekofyear(day) AS week_of_year, month(day) AS month_num,
+           date_format(day, 'MMMM') AS month_name, quarter(day) AS quarter, year(day) AS year,
+           weekday(day) >= 5 AS is_weekend
+    FROM (SELECT DATE '{calendar.first_day}' + int(id) AS day
+          FROM range(0, {calendar.length}, 1, 1))
+    """
 
 
 def _lines_query(view: View, database: str) -> str:
@@ -90,7 +135,8 @@ def _lines_query(view: View, database: str) -> str:
     for role, key in DATE_KEYS.items():
         wanted = [f"{role}s.full_date AS {role}"] if role in view.attributes else []
         if role == "order_date":
-            wanted += [f"{role}s.{name}" for name in view.attributes if name in CALENDAR_ATTRIBUTES]
+            dated = (name for name in view.attributes if name in CALENDAR_ATTRIBUTES)
+            wanted += [f"{OF_MONTH.get(name, f'{role}s.{name}')} AS {name}" for name in dated]
         if wanted:
             columns += wanted
             joins.append(f"JOIN {database}.{CALENDAR_TABLE} {role}s ON {role}s.date_key = {key}")

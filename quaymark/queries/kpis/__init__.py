@@ -1,5 +1,7 @@
 """The KPI views, and the reports and diagnostics on top of the stored star."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymark.layers.star import FACT_TABLE, Star
@@ -14,8 +16,19 @@ def kpi_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the last check before BI tools connect: an object that is missing or empty shows here.
     """
-    publish.publish_folder(Warehouse.fresh(spark, "publish"), data_dir)
-    return publish.checklist(spark)
+    publish.publish_folder(Warehouse.fresh(spark, "publish"), data_dir, publish.TRIAL_DATABASE)
+    return publish.checklist(spark, publish.TRIAL_DATABASE)
+
+
+def kpi_views_month_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and publish the star, then read March 2017 from the four monthly views by name.
+
+    This is what a BI filter does. It opens no other month's files, and needs no new publishing.
+    """
+    warehouse, database = Warehouse.fresh(spark, "views"), f"{publish.TRIAL_DATABASE}_{uuid4().hex}"
+    stages.import_star(warehouse, Star.from_folder(spark, data_dir))
+    publish.publish(warehouse, database)
+    return publish.month_of_views(spark, 2017, 3, database)
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:

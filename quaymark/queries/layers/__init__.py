@@ -6,15 +6,16 @@ from quaymark.layers import dimensions, gold, silver
 from quaymark.layers.dimensions import CUSTOMER, GEOGRAPHY, PRODUCT, SHIPPING_MODE, Dimension
 from quaymark.layers.star import Star
 from quaymark.operators.reshape import stack
-from quaymark.plans import rebuild, stages
+from quaymark.plans import deliveries, rebuild, stages
+from quaymark.plans.publish import TRIAL_DATABASE
 from quaymark.quality import cleaning, integrity
 from quaymark.reports.views import OTIF
 from quaymark.session import run_together
 from quaymark.sources import export_archive, schemas
 from quaymark.sources.warehouse import Warehouse, read_table
 
-# These queries build in a fresh folder, so their views must not displace those that BI tools read.
-TRIAL_DATABASE = "quaymark_trial"
+DELIVERIES = 3
+MEMBER_DETAILS = ("customer_segment", "customer_city", "product_name", "product_price")
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,29 @@ def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return OTIF.over(Star.from_warehouse(warehouse))
 
 
+def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse from a third of the archived exports, add the rest, and return its fact.
+
+    One delivery is offered twice. The fact and its members are those of one rebuild from all files.
+    """
+    warehouse = Warehouse.fresh(spark, "deliveries")
+    archive, landing = read_table(spark, data_dir, "export_records"), warehouse.folder("landing")
+    first, second, third = export_archive.restore_deliveries(archive, landing, DELIVERIES)
+    rebuild.rebuild(spark, first, warehouse.root, database=TRIAL_DATABASE)
+    for source in (second, third, second):
+        deliveries.add_delivery(warehouse, source)
+    return Star.from_warehouse(warehouse).under_natural_keys(details=MEMBER_DETAILS)
+
+
+def export_record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what became of every archived record, and which record stands for each line.
+
+    It leads from a doubtful fact line back to the file and position that it came from.
+    """
+    archive = read_table(spark, data_dir, "export_records")
+    return stages.trace_records(Warehouse.fresh(spark, "lineage"), archive)
+
+
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived exports, as CSV files, into the all-text bronze table.
 
@@ -144,6 +168,15 @@ def dim_customer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return _checked_dimension(spark, data_dir, CUSTOMER)
 
 
+def customer_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each customer with its period of validity and its sales.
+
+    The dimension only knows the present; this keeps past sales with the segment of their time.
+    """
+    warehouse = Warehouse.fresh(spark, "history")
+    return stages.build_customer_history(warehouse, _clean_lines(spark, data_dir))
+
+
 def dim_product_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """One member per product, described by its lowest-priced line.
 
@@ -189,7 +222,7 @@ def gold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines without a key stay in the fact but drop out of the KPI views, so their number matters.
     """
-    return _built_gold(spark, data_dir).read("validation")
+    return _built_gold(spark, data_dir).read("validation").drop("undated_rows")
 
 
 def _restore_exports(warehouse: Warehouse, data_dir: str) -> str:

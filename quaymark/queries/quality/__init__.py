@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaymark.layers.star import Star
 from quaymark.plans import stages
-from quaymark.quality import audits, estimates, integrity
+from quaymark.quality import audits, estimates, exclusions, integrity
 from quaymark.sources.warehouse import Warehouse, read_table, table_path
 
 
@@ -138,6 +138,14 @@ def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.quantiles(read_table(spark, data_dir, "orders_raw"))
 
 
+def view_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and sales that each published view leaves out, by reason.
+
+    It explains why two views, or a view and the fact, show different totals.
+    """
+    return exclusions.view_exclusions(Star.from_folder(spark, data_dir))
+
+
 def star_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the stored star's primary, unique and foreign keys.
 

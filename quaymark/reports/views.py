@@ -17,17 +17,21 @@ from quaymark.measures.totals import FAILS_OTIF
 class View:
     """A query over ``lines``: the fact lines that match the dimensions of ``attributes``.
 
-    ``listed_by`` is the order in which people read a KPI view. The export has none.
+    ``listed_by`` is the order in which people read a KPI view; the export has none. ``headline``
+    names the volume and the KPI of a monthly view.
     """
 
     name: str
     attributes: tuple[str, ...]
     query: str
     listed_by: str | None = None
+    headline: tuple[str, str] | None = None
+    with_returns: bool = False
 
     def sql(self, lines: str) -> str:
         """The whole statement, given a query for the lines."""
-        return f"WITH lines AS ({lines}) {self.query}"
+        condition = "" if self.with_returns else "WHERE NOT is_return_or_cancellation"
+        return f"WITH lines AS ({lines} {condition}) {self.query}"
 
     def over(self, star: Star) -> DataFrame:
         """The rows of the view for a star."""
@@ -49,9 +53,10 @@ DELIVERY_PERFORMANCE = View(
     FROM (SELECT year, month_num, market, order_region, shipping_mode,
                  count(*) AS items, count_if(is_late_delivery) AS late,
                  sum(shipping_delay_days) AS delay_days, count(shipping_delay_days) AS delays
-          FROM lines WHERE NOT is_return_or_cancellation GROUP BY ALL)
+          FROM lines GROUP BY ALL)
     """,
     listed_by="year, month_num, market, order_region, shipping_mode",
+    headline=("total_order_items", "late_delivery_rate_pct"),
 )
 
 OTIF = View(
@@ -64,6 +69,8 @@ OTIF = View(
     GROUP BY ALL
     """,
     listed_by="year, month_num",
+    headline=("total_orders", "otif_rate_pct"),
+    with_returns=True,
 )
 
 SHIPPING_COST_EFFICIENCY = View(
@@ -78,9 +85,10 @@ SHIPPING_COST_EFFICIENCY = View(
                  sum(net_sales) AS total_sales, sum(profit_per_order) AS total_profit,
                  sum(discount_rate) AS rates, count(discount_rate) AS rated_items,
                  sum(order_quantity) AS units
-          FROM lines WHERE NOT is_return_or_cancellation GROUP BY ALL)
+          FROM lines GROUP BY ALL)
     """,
     listed_by="year, month_num, shipping_mode, market",
+    headline=("total_order_items", "profit_margin_pct"),
 )
 
 # The selling days of a month fit into one bit mask, which saves a distinct count its own shuffle.
@@ -97,9 +105,10 @@ PRODUCT_VELOCITY = View(
     FROM (SELECT category_name, department_name, year, month_num,
                  bigint(bit_count(bit_or(shiftleft(1L, day_of_month)))) AS active_days,
                  sum(order_quantity) AS total_units_sold, sum(net_sales) AS total_sales
-          FROM lines WHERE NOT is_return_or_cancellation GROUP BY ALL)
+          FROM lines GROUP BY ALL)
     """,
     listed_by="year, month_num, category_rank_by_sales",
+    headline=("total_units_sold", "sales_velocity_unit_per_day"),
 )
 
 REGIONAL_PERFORMANCE = View(
@@ -114,7 +123,7 @@ REGIONAL_PERFORMANCE = View(
                  sum(net_sales) AS total_sales, sum(profit_per_order) AS total_profit,
                  sum(days_shipping_actual) AS lead_days, count(days_shipping_actual) AS timed_items,
                  count_if(is_late_delivery) AS late
-          FROM lines WHERE NOT is_return_or_cancellation GROUP BY ALL)
+          FROM lines GROUP BY ALL)
     """,
     listed_by="total_sales DESC",
 )
@@ -141,6 +150,7 @@ FLAT_EXPORT = View(
            is_late_delivery, is_return_or_cancellation, delivery_status, order_status
     FROM lines
     """,
+    with_returns=True,
 )
 
 VIEWS = (

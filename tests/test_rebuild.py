@@ -1,5 +1,6 @@
 """Rebuilding, resuming, checking and publishing a warehouse."""
 
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,16 +11,20 @@ from quaymark.errors import DataCheckError, IncompleteTableError
 from quaymark.functions.dates import Calendar
 from quaymark.layers import silver
 from quaymark.layers.star import FACT_TABLE, STAR_TABLES, Star
+from quaymark.measures.catalog import evaluate
+from quaymark.measures.selection import Selection
 from quaymark.plans import publish, rebuild, stages
 from quaymark.quality import cleaning
+from quaymark.queries import kpis
 from quaymark.reports import orders, views
 from quaymark.sources import schemas
-from quaymark.sources.warehouse import read_table
+from quaymark.sources.warehouse import MONTH, read_table
 from tests.support import (
     assert_same_rows,
     fact_row,
     files_in,
     frame,
+    plan_of,
     raw_row,
     rows_of,
     small_star,
@@ -99,6 +104,15 @@ def test_a_rebuild_that_fails_in_every_stage_resumes_to_the_same_result(
     assert sorted(views.OTIF.over(Star.from_warehouse(warehouse)).collect()) == OTIF_ROWS
 
 
+def test_a_rebuild_is_not_resumed_with_other_files(tmp_path, source, warehouse):
+    rebuild.run_stages(warehouse, source, until="bronze")
+    elsewhere = write_csv(tmp_path / "elsewhere" / "orders.csv", ROWS)
+    write_csv(Path(source) / "more.csv", ROWS)
+    for changed in (elsewhere, source):
+        with pytest.raises(DataCheckError, match="began with other files"):
+            rebuild.run_stages(warehouse, changed, resume=True)
+
+
 def test_a_table_whose_write_failed_is_never_read(spark, warehouse):
     warehouse.write("validation", spark.range(10))
     with pytest.raises(Exception, match="lost"):
@@ -147,6 +161,20 @@ def test_published_views_hold_the_rows_of_the_reports(spark, warehouse, awkward_
     for view in views.VIEWS:
         by_name = rows_of(spark.table(f"shared.{view.name}"))
         assert_same_rows(by_name, rows_of(view.over(awkward_star)))
+    assert spark.table("shared.dim_date").collect() == Calendar().days(spark).collect()
+    assert not files_in(warehouse.root)
+
+
+def test_trial_views_are_previewed_and_leave_the_real_ones_alone(spark, sample_dir, caplog):
+    was_published = spark.catalog.databaseExists(publish.DATABASE)
+    with caplog.at_level("INFO", publish.log.name):
+        kpis.kpi_views_publish(spark, sample_dir)
+    previews = {message.split()[0]: message.splitlines()[1:] for message in caplog.messages}
+    assert set(previews) == {view.name for view in views.VIEWS if view.listed_by}
+    assert all(len(rows) == publish.PREVIEW_ROWS for rows in previews.values())
+    assert previews["vw_otif"][0].startswith("Row(year=2015, month_num=1,")
+    assert spark.catalog.databaseExists(publish.DATABASE) == was_published
+    assert sample_dir in spark.table(f"{publish.TRIAL_DATABASE}.{FACT_TABLE}").inputFiles()[0]
 
 
 def test_only_a_plain_name_is_accepted_for_the_database(warehouse, awkward_dir):
@@ -171,3 +199,21 @@ def test_reading_one_month_opens_no_other_months_files(spark, warehouse):
     march = orders.month_by_day_and_place(star, 2017, 3)
     assert sorted(row.order_date_key for row in march.collect()) == days[1:3]
     assert len(star.ordered_in([201703]).fact.collect()) == 2
+    only_march = Selection(filters={"year": [2017], "month_num": [3]})
+    assert evaluate(star, ["total_order_items"], only_march).collect() == [(2,)]
+
+
+def test_the_monthly_views_read_only_the_month_that_is_asked_for(spark, warehouse):
+    days = [20160301, 20170228, 20170301, 20170331, 20170401]
+    lines = [fact_row(n, order_date_key=day) for n, day in enumerate(days)]
+    stages.import_star(warehouse, small_star(spark, lines))
+    publish.publish(warehouse, "monthly")
+    # Spark takes a view's columns from the first file, so that one has to stay readable.
+    for path in sorted(files_in(warehouse.path(FACT_TABLE)))[1:]:
+        if "201703" not in path.parent.name:
+            path.write_bytes(b"unreadable on purpose")
+
+    march = publish.month_of_views(spark, 2017, 3, "monthly")
+    assert [row.volume for row in march.collect()] == [2] * 4
+    assert len(re.findall(rf"PartitionFilters: \[[^\]]*{MONTH}", plan_of(march))) >= 4
+    assert publish.month_of_views(spark, 2017, 10, "monthly").collect() == []
