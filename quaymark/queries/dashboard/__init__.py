@@ -8,10 +8,12 @@ from quaymark.layers.star import Star
 from quaymark.measures import benchmarks, catalog
 from quaymark.measures.selection import Selection
 from quaymark.plans import marts
-from quaymark.reports import delivery, executive, markets, modes, orders, products
+from quaymark.reports import backlog, delivery, executive, markets, modes, orders, products, reviews
 from quaymark.reports.executive import YEARLY
 from quaymark.sources.warehouse import Warehouse
 
+CHANGE_DAY = date(2018, 7, 1)
+
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the headline measures for every combination of year, market, segment and mode.
@@ -190,7 +192,39 @@ def change_impact_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A process change has worked if the delay fell and the margin did not.
     """
-    return modes.change_impact(Star.from_folder(spark, data_dir), date(2018, 7, 1))
+    return modes.change_impact(Star.from_folder(spark, data_dir), CHANGE_DAY)
+
+
+def region_intervention_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's late rate and lead time in the 90 days before and from 1 July 2018.
+
+    A region's fix worked if it improved by more than the other regions did.
+    """
+    return reviews.region_intervention(Star.from_folder(spark, data_dir), CHANGE_DAY)
+
+
+def discount_policy_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's discount and margin in the 90 days before and from 1 July 2018.
+
+    A new discount policy worked if both moved towards those of the other categories.
+    """
+    return reviews.discount_policy(Star.from_folder(spark, data_dir), CHANGE_DAY)
+
+
+def shipping_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day and mode, what is ordered but not shipped, and how much of it is overdue.
+
+    A backlog that keeps growing shows a bottleneck before the late rate does.
+    """
+    return backlog.daily_backlog(Star.from_folder(spark, data_dir))
+
+
+def category_strategy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category's velocity, margin, profit per unit and order value by month.
+
+    A volume category must hold its margin and a value category its order value, year on year.
+    """
+    return products.strategy_trend(Star.from_folder(spark, data_dir))
 
 
 def category_discount_margin(spark: SparkSession, data_dir: str) -> DataFrame:

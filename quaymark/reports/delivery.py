@@ -1,6 +1,7 @@
 """Delivery performance: where and when lines and orders run late."""
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from quaymark.reports.modes import MAIN_MODES
 
 # The share of orders that the industry expects to be on time and in full.
 OTIF_TARGET = 0.85
+# A variance below this is what rounding leaves when all orders fared alike.
+NO_VARIANCE = 1e-14
 
 
 def late_rate_by_region(star: Star, modes: Sequence[str]) -> DataFrame:
@@ -140,25 +143,48 @@ def late_rate_change(star: Star, attribute: str = "shipping_mode") -> DataFrame:
 def late_rate_spread(star: Star, attribute: str = "customer_segment") -> DataFrame:
     """For each quarter, how far the late rates of an attribute's values lie apart.
 
-    ``spread`` is the highest rate less the lowest. Small groups stray by chance, so Pearson's
-    ``chi_square`` is given too: it stays near ``compared_groups - 1`` while lines of all values are
-    equally likely to be late, and is null if all lines of the quarter fared alike.
+    An order's lines mostly share one outcome, so each order is one observation: the late share of
+    its kept lines. ``spread`` is the highest rate less the lowest. ``chi_square`` sets the scatter
+    between the values against that between orders, and ``differs`` is true if chance alone gives
+    that much in under 5% of quarters. Orders with an unknown value are counted apart.
     """
-    items, late = F.col("items"), F.col("late")
-    rate, overall = late / items, F.sum(late) / F.sum(items)
-    squared_deviations = F.greatest(F.sum(late * rate) - F.sum(late) * overall, F.lit(0.0))
-    return (
-        _late_counts(star, "year", "quarter", attribute)
-        .groupBy("year", "quarter")
-        .agg(
-            F.count("*").alias("compared_groups"),
-            overall.alias("late_delivery_rate"),
-            F.min(rate).alias("lowest_rate"),
-            F.max(rate).alias("highest_rate"),
-            (F.max(rate) - F.min(rate)).alias("spread"),
-            F.try_divide(squared_deviations, overall * (1 - overall)).alias("chi_square"),
+    lines = star.kept().lines("year", "quarter", attribute)
+    lone_line = F.when(F.isnull("order_id"), F.col("order_item_id"))
+    orders = lines.groupBy("year", "quarter", attribute, "order_id", lone_line).agg(
+        F.avg(F.col("is_late_delivery").cast("int")).alias("share")
+    )
+    share = F.col("share")
+    values = orders.groupBy("year", "quarter", attribute).agg(
+        *named(orders=F.count("*"), late=F.sum(share), squares=F.sum(share * share))
+    )
+
+    def known(figure: Column) -> Column:
+        return F.when(F.isnotnull(attribute), figure)
+
+    rate, count, late = values.late / values.orders, F.sum(known(values.orders)), known(values.late)
+    overall = F.sum(late) / count
+    between = F.greatest(F.sum(late * rate) - F.sum(late) * overall, F.lit(0.0))
+    variance = F.sum(known(values.squares)) / count - overall * overall
+    quarters = values.groupBy("year", "quarter").agg(
+        *named(
+            compared_groups=F.count(attribute),
+            late_delivery_rate=overall,
+            lowest_rate=F.min(known(rate)),
+            highest_rate=F.max(known(rate)),
+            spread=F.max(known(rate)) - F.min(known(rate)),
+            chi_square=F.when(variance > NO_VARIANCE, between / variance),
+            unknown_orders=F.sum(values.orders) - F.zeroifnull(count),
+            unknown_rate=F.max(F.when(F.isnull(attribute), rate)),
         )
     )
+    is_unusual = quarters.chi_square > _chi_square_limit(quarters.compared_groups - 1)
+    return quarters.withColumn("differs", is_unusual.eqNullSafe(True))
+
+
+def _chi_square_limit(freedom: Column) -> Column:
+    """The value that a chi-square variable exceeds 5% of the time, after Wilson and Hilferty."""
+    scatter = F.try_divide(F.lit(2 / 9), freedom)
+    return freedom * (1 - scatter + NormalDist().inv_cdf(0.95) * F.sqrt(scatter)) ** 3
 
 
 def _late_counts(star: Star, *by: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Shipping modes: what each promises, what it delivers, and what it earns."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from quaymark.functions import named
 from quaymark.functions.aggregates import rounded_mean
 from quaymark.functions.arithmetic import percentage, ratio
-from quaymark.functions.dates import Calendar, key_of
 from quaymark.layers.star import Star, is_kept
 from quaymark.measures import totals
 from quaymark.measures.selection import Selection
@@ -131,14 +130,8 @@ def achievable_promises(star: Star, service_level: float) -> DataFrame:
 
 def change_impact(star: Star, change_day: date, days: int = 90) -> DataFrame:
     """Each mode's reliability and margin in the days before a change and in those from it on."""
-    first, last = change_day - timedelta(days), change_day + timedelta(days - 1)
-    phase = F.when(F.col("order_date_key") < key_of(change_day), "before").otherwise("after")
-    lines = (
-        star.ordered_between(first, last)
-        .lines("shipping_mode")
-        .where(Calendar(first.year, last.year).covers("order_date_key"))
-        .withColumn("phase", phase)
-    )
+    phase = F.when(F.col("is_after"), "after").otherwise("before")
+    lines = star.ordered_around(change_day, days).lines("shipping_mode").withColumn("phase", phase)
     return totals.summarise(lines, ["shipping_mode", "phase"], *IMPACT_MEASURES)
 
 

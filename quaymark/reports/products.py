@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quaymark.functions import named
 from quaymark.functions.arithmetic import MONEY_TOTAL, ratio
+from quaymark.functions.dates import month_of, year_of
 from quaymark.layers.silver import CANCELED, SUSPECTED_FRAUD
 from quaymark.layers.star import Star
 from quaymark.measures import totals
@@ -41,6 +42,44 @@ def category_ranking(star: Star) -> DataFrame:
     )
 
 
+def strategy_trend(star: Star) -> DataFrame:
+    """Each category's velocity, margin, profit per unit and order value in every calendar month.
+
+    The two changes compare a month with the same month a year earlier, if both have lines.
+    """
+    key, months = F.col("order_date_key"), {"year": year_of, "month_num": month_of}
+    # Lines outside the calendar belong to no month, but still make their category appear.
+    lines = star.lines("category_name").withColumns(
+        {name: F.when(star.calendar.covers(key), rule(key)) for name, rule in months.items()}
+    )
+    by = ["category_name", *months]
+    figures = {
+        "velocity": totals.velocity(),
+        "total_sales": totals.total_sales(),
+        "total_orders": totals.total_orders(),
+        "profit_margin": totals.profit_margin(),
+        "profit_per_unit": ratio(totals.total_profit(), totals.total_units_sold()),
+        "avg_order_value": ratio(totals.total_sales(), totals.total_orders()),
+    }
+    entry = F.when(F.isnotnull("year"), F.struct(F.struct(*months), F.struct(*figures)))
+    categories = (
+        totals.summarise(lines, by, **figures)
+        .groupBy("category_name")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("sold"))
+    )
+
+    def sold(years_back: int) -> Column:
+        return F.col("sold")[F.struct((F.col("year") - years_back).alias("year"), "month_num")]
+
+    changes = {"margin_change": "profit_margin", "order_value_change": "avg_order_value"}
+    now = {name: F.when(sold(0).isNull(), 0).otherwise(sold(0)[name]) for name in figures}
+    return star.calendar.in_every_month(categories).select(
+        *by,
+        *named(**now | {"total_sales": sold(0)["total_sales"]}),
+        *((sold(0)[measure] - sold(1)[measure]).alias(name) for name, measure in changes.items()),
+    )
+
+
 def velocity_trend(star: Star, top: int = 5) -> DataFrame:
     """The velocity of the best-selling categories in every month of the calendar. Ties all stay."""
     leaders = (
