@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of near copies; repeated rows are such a group."""
+    """Keep the row with the least id of each group of near copies, and one of repeated rows."""
     return drop_near_duplicates(docs, shingle_words=3, distance=3)
 
 

@@ -28,6 +28,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> DataFrame:
+def trusted_documents(
+    docs: DataFrame, labels: DataFrame, limit: int = TRUSTED_DOCUMENTS
+) -> DataFrame:
     """A sample of the documents that are labelled as good."""
     return labelled_sample(docs, labels.where(F.col("quality") == 1), "quality", limit)

@@ -45,7 +45,7 @@ def decontaminate(
     block_bytes: int = 2 << 20,
     text: str = "text",
 ) -> DataFrame:
-    """Cut out each match of ``min_words`` words, or of ``item_coverage`` of an item if that is less.
+    """Cut out each match of ``min_words`` words, or of ``item_coverage`` of an item if less.
 
     ``items`` has the columns ``item_id`` and ``text``. Adds to every document:
 
@@ -90,7 +90,9 @@ def decontaminate(
     )
 
 
-def _build_indexes(items: DataFrame, min_words: int, coverage: float, block_bytes: int) -> DataFrame:
+def _build_indexes(
+    items: DataFrame, min_words: int, coverage: float, block_bytes: int
+) -> DataFrame:
     """Store one pickled ``index`` per ``block`` of items. Even no items make one block."""
 
     def build(batches: tasks.Batches) -> Iterator[tasks.ColumnValues]:
@@ -131,7 +133,7 @@ class _ItemIndex:
             items.append(Item(name, tokens, min(min_words, math.ceil(coverage * len(tokens)))))
         self.automaton = SuffixAutomaton(items)
         self.words = pa.array(list(numbers), pa.large_binary())
-        pairs = {(first << 32) + second for item in items for first, second in pairwise(item.tokens)}
+        pairs = {(one << 32) + other for item in items for one, other in pairwise(item.tokens)}
         self.pairs = pa.array(list(pairs), pa.int64())
         self.lone_words = np.array([n for item in items if item.window == 1 for n in item.tokens])
 
@@ -141,7 +143,8 @@ class _ItemIndex:
         content = np.frombuffer(content.tobytes().translate(NORMALISED), np.uint8)
         content = np.insert(content, offsets[1:], 0)
         starts, ends = arrays.true_runs(content != 0)
-        edges, letters = np.append(0, np.cumsum(ends - starts)), content.tobytes().replace(b"\0", b"")
+        edges = np.append(0, np.cumsum(ends - starts))
+        letters = content.tobytes().replace(b"\0", b"")
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(letters)]
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
         tokens = pc.index_in(words, self.words).fill_null(UNKNOWN).to_numpy().astype(np.int64)

@@ -77,7 +77,8 @@ class Decoder:
         probabilities = np.full(SYMBOLS, 1 / SYMBOLS)
         for counts in (bigrams.sum(axis=0), bigrams, trigrams):
             kinds = np.count_nonzero(counts, axis=-1, keepdims=True) + 1
-            probabilities = (counts + kinds * probabilities) / (counts.sum(-1, keepdims=True) + kinds)
+            seen = counts.sum(axis=-1, keepdims=True)
+            probabilities = (counts + kinds * probabilities) / (seen + kinds)
         probabilities[0, 0, 0] = 1
         self.costs = -np.log(probabilities).reshape(-1, SYMBOLS)
         self.rarely_doubled = bigrams.diagonal() < RARE_DOUBLING * bigrams.sum(axis=1)
@@ -132,7 +133,7 @@ class Decoder:
         return {"costs": self.costs, "rarely_doubled": self.rarely_doubled}
 
     def _suspects(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The spans of the words with signs among letters, spaced-out letters or odd repetitions."""
+        """The spans of words with signs among letters, spaced-out letters or odd repetitions."""
         classes = _class_table().take(codes)
         letter, sign, filled = classes == LETTER, classes & SIGN != 0, classes != 0
         solid = classes & (LETTER | MAY_END_WORD) != 0
@@ -150,7 +151,7 @@ class Decoder:
 
 
 def lattice(word: str) -> Iterator[list[tuple[str, list[int], float]]]:
-    """For each run of one character its readings, as (text, symbols, cost); last, the word's end."""
+    """The readings (text, symbols, cost) of each run of one character, and of the word's end."""
     for character, run in groupby(word):
         yield _readings(character, len(list(run)))
     yield [("", [0], 0.0)]

@@ -1,8 +1,8 @@
 """Interpolated Kneser-Ney character models: counted and estimated in Spark, kept as sorted arrays.
 
 The formulas are those of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
-Modeling" (1998). A text is read as its lower-cased letters, with one blank for whatever lies between
-words. An n-gram is a 64-bit number of 16 bits per character, the last character being lowest.
+Modeling" (1998). A text is read as its lower-cased letters, with one blank for whatever lies
+between words. An n-gram is a 64-bit number of 16 bits per character, the last being lowest.
 """
 
 from collections.abc import Iterator
@@ -67,7 +67,8 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     def count(batches: tasks.Batches) -> Iterator[tasks.ColumnValues]:
         parts = []
         for batch in tasks.slices(batches, "text"):
-            for language, fold in set(zip(batch["language"].to_pylist(), batch["fold"].to_pylist())):
+            groups = set(zip(batch["language"].to_pylist(), batch["fold"].to_pylist()))
+            for language, fold in groups:
                 own = pc.and_(pc.equal(batch["language"], language), pc.equal(batch["fold"], fold))
                 distinct, indices, _ = ngrams_of(batch["text"].filter(own))
                 labels = [pa.repeat(label, len(distinct)) for label in (language, fold)]
@@ -79,8 +80,8 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
         if parts:
             yield merged(parts)
 
-    partial = tasks.map_batches(texts, count, "language string, fold boolean, gram bigint, n bigint")
-    return partial.groupBy(*keys).agg(F.sum("n").alias("n"))
+    columns = "language string, fold boolean, gram bigint, n bigint"
+    return tasks.map_batches(texts, count, columns).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
@@ -136,8 +137,8 @@ def estimate(counts: DataFrame, max_ngrams: int) -> CharacterModels:
     """Estimate the models from (language, gram, n), and fetch at most ``max_ngrams`` entries.
 
     Every language and order gets an equal part of that, for its most frequent n-grams. Totals and
-    discounts come from all counts, and the mass of the n-grams left out goes to the shorter context,
-    so each distribution still adds up to one.
+    discounts come from all counts, and the mass of the n-grams left out goes to the shorter
+    context, so each distribution still adds up to one.
     """
     full = counts.groupBy("language", "gram").agg(F.sum("n").alias("n"))
     # Below the full order, an n-gram counts the distinct characters that were seen before it.

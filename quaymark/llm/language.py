@@ -62,9 +62,11 @@ def fit_identifier(
     )
     # A language's overall limit comes first, and stays for the bands that have too few texts.
     for row in sorted(quantiles.collect(), key=lambda row: row.band is not None):
-        limits[languages.index(row.language), slice(None) if row.band is None else row.band] = row.limit
+        bands = slice(None) if row.band is None else row.band
+        limits[languages.index(row.language), bands] = row.limit
     losses = scored.agg(*(F.sum(_log_loss(sharpness)) for sharpness in SHARPNESSES)).first()
-    return LanguageIdentifier(models, limits, SHARPNESSES[np.argmin([loss or 0 for loss in losses])])
+    sharpness = SHARPNESSES[np.argmin([loss or 0 for loss in losses])]
+    return LanguageIdentifier(models, limits, sharpness)
 
 
 def identify_language(
@@ -72,10 +74,10 @@ def identify_language(
 ) -> DataFrame:
     """Add the likeliest ``language``, its ``cross_entropy``, a ``confidence`` and ``rejected``.
 
-    ``confidence`` is the language's probability among those learned. ``rejected`` says that the text
-    fits even that language too badly, as junk and unlearned languages do. A tie goes to the name
-    that sorts first. A text without a letter, a null one too, is ``und``: rejected, with confidence
-    0 and no entropy. So is every text if nothing was learned.
+    ``confidence`` is the language's probability among those learned. ``rejected`` says that the
+    text fits even that language too badly, as unlearned languages do. A tie goes to the name that
+    sorts first. A text without a letter, a null one too, is ``und``: rejected, with confidence 0
+    and no entropy. So is every text if nothing was learned.
     """
     shared = docs.sparkSession.sparkContext.broadcast(identifier)
 

@@ -18,7 +18,7 @@ Plan = Counter[tuple[int, ...]]
 
 
 def plan_sequences(histogram: np.ndarray) -> Plan:
-    """A plan with exactly ``histogram[n]`` places of each length n; the last index is the window."""
+    """A plan with ``histogram[n]`` places of each length n. The last index is the window."""
     window = len(histogram) - 1
     left = histogram.tolist()
     # Whole windows combine with nothing, and would dwarf the other counts.

@@ -64,7 +64,8 @@ def group_bits(together: np.ndarray, count: int, partitions: int) -> list[np.nda
     """
     shares = together.diagonal() / max(count, 1)
     spread = np.sqrt(shares * (1 - shares)) + 1e-9
-    affinity = np.abs(together / max(count, 1) - np.outer(shares, shares)) / np.outer(spread, spread)
+    covariance = together / max(count, 1) - np.outer(shares, shares)
+    affinity = np.abs(covariance) / np.outer(spread, spread)
     free, groups = list(range(BITS)), []
     for width in _widths(partitions):
         group = []

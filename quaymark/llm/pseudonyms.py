@@ -11,7 +11,6 @@ operator is one expression of Spark's built-in functions.
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -219,12 +218,12 @@ IBAN = Format(
     rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[0-9][A-Z0-9]{{0,2}})?{AFTER}",
     lambda value: _decimal_numerals(_iban_account(value)),
     _with_iban_check,
-    lambda value: value.substr(3, 2) == _iban_check_digits(value.substr(1, 2), _iban_account(value)),
+    lambda iban: iban.substr(3, 2) == _iban_check_digits(iban.substr(1, 2), _iban_account(iban)),
     context=lambda value: value.substr(1, 2),
 )
 CARD = Format(
     "card",
-    rf"(?:[0-9]{{13,19}}|[0-9]{{4}}(?:(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{5}})){AFTER}",
+    r"(?:[0-9]{13,19}|[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5}))" + AFTER,
     lambda value: _decimal_numerals(value.substr(F.lit(2), F.length(value) - 2)),
     _with_luhn_digit,
     lambda value: value.substr(-1, 1) == _luhn_digit(F.left(value, F.length(value) - 1)),
@@ -276,11 +275,12 @@ def pseudonymize(
     any_value = f"{BEFORE}(?:{'|'.join(one.pattern for one in formats)})"
 
     def by_format(number: Column, result: Callable[[Format], Column]) -> Column:
-        return reduce(lambda case, n: case.when(number == n, result(formats[n])), range(len(formats)), F)
+        return F.coalesce(*(F.when(number == n, result(one)) for n, one in enumerate(formats)))
 
     def converted(value: Column, number: Column) -> Column:
         kind = F.lit([one.kind for one in formats])[number]
-        secret = F.concat_ws("\0", F.lit(key), kind, by_format(number, lambda one: one.context(value)))
+        context = by_format(number, lambda one: one.context(value))
+        secret = F.concat_ws("\0", F.lit(key), kind, context)
         numerals = by_format(number, lambda one: one.read(value))
         numbers = let(secret, lambda bound: _feistel(numerals, bound, undo))
         written = let(numbers, lambda new: by_format(number, lambda one: one.write(value, new)))

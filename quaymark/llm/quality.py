@@ -136,10 +136,9 @@ def _repeated_words(words: Column) -> Column:
     window_hashes = _hashes(words)
     for doubling in range(REPEAT_WINDOW.bit_length() - 1):
         window_hashes = _paired(window_hashes, 1 << doubling)
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)),
-        lambda at: F.struct(*named(words=F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)), at=at)),
-    )
+
+    def window_at(at: Column) -> Column:
+        return F.struct(*named(words=F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)), at=at))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, rank: Column) -> Column:
@@ -154,5 +153,6 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)), window_at)
     exact = let(let(F.sort_array(windows), repeated_starts), covered)
     return F.when(let(window_hashes, _surplus_copies) > 0, exact).otherwise(0)

@@ -34,7 +34,7 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the words that lie in passages of benchmark items, and which items those are."""
+    """Per document, the words that lie in passages of benchmark items, and of which items."""
     docs, items = (corpus.read(spark, folder, name) for name in ("documents", "benchmark"))
     return decontaminate(docs, items).select(
         "doc_id",

@@ -124,7 +124,7 @@ def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # A running sum of letters hashed with their places gives the hash of any beginning of a word.
     word_starts = np.repeat(np.append(0, starts), np.diff(starts, prepend=0, append=len(codes)))
     places = (np.arange(len(codes)) - word_starts).view(np.uint64)
-    sums = np.cumulative_sum(arrays.mixed(places << 32 | codes).view(np.int64), include_initial=True)
+    sums = np.append(0, np.cumsum(arrays.mixed(places << 32 | codes).view(np.int64)))
     all_rows, hashes = [rows], [~(sums[ends] - sums[starts])]
     for length in STEM_LENGTHS:
         long = np.flatnonzero(ends - starts >= length)
@@ -134,7 +134,7 @@ def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _signals(times: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """A feature tells by occurring, as a slur does, or by being dense, as a merely rude word does."""
+    """A feature tells by occurring, as a slur does, or by being dense, as a rude word does."""
     return np.stack([np.log1p(times), np.sqrt(times * SHORT_TEXT / (words + SHORT_TEXT))])
 
 

@@ -93,7 +93,8 @@ def repeated_runs(texts, window):
 
 def fixed_secrets(text):
     """The matches of the three fixed patterns as (kind, start, end)."""
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
         ("assign", re.compile(assignment, re.IGNORECASE | re.ASCII), 2, 8),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16),

@@ -31,14 +31,16 @@ def plain_kneser_ney(normalised_texts):
         followers = [count for other, count in known.items() if other[:-1] == gram[:-1]]
         if not followers:
             return shorter
-        return (max(known[gram] - discount, 0) + discount * len(followers) * shorter) / sum(followers)
+        leftover = discount * len(followers)
+        return (max(known[gram] - discount, 0) + leftover * shorter) / sum(followers)
 
     return probability
 
 
 @pytest.fixture(scope="module")
 def counts(spark):
-    return count_ngrams(documents(spark, TRAINING).na.fill("").selectExpr("'x' language", "true fold", "text"))
+    texts = documents(spark, TRAINING).fillna("")
+    return count_ngrams(texts.selectExpr("'x' AS language", "true AS fold", "text"))
 
 
 def test_probabilities_are_those_of_the_textbook(counts):

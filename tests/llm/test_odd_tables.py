@@ -19,7 +19,9 @@ from tests.llm.support import documents
 OPERATORS = {
     "safe_text": lambda docs: pseudonymize(docs, "a test key"),
     "n_hit": lambda docs: decontaminate(docs, docs.withColumnRenamed("doc_id", "item_id")),
-    "toxicity": lambda docs: score_toxicity(docs, fit_toxicity(docs, fit_decoder(docs), label="doc_id")),
+    "toxicity": lambda docs: score_toxicity(
+        docs, fit_toxicity(docs, fit_decoder(docs), label="doc_id")
+    ),
     "secrets": lambda docs: scan_secrets(docs, ranked_words(docs)),
     "component_id": near_duplicates,
     "language": lambda docs: identify_language(docs, fit_identifier(docs, language="doc_id")),

@@ -26,7 +26,7 @@ def ids_of(text):
 
 def test_ids_are_those_of_the_tokenizers_library():
     generator, vocabulary = random.Random(1), Vocabulary((FOLDER / DEFAULT_FILE).read_text())
-    pieces = ["'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", " ", "<|endoftext|>", "word", "42"]
+    pieces = ["'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "\u00a0", "<|endoftext|>", "word", "42"]
 
     def piece():
         code = generator.randrange(generator.choice([0x250, 0xD800, 0x32400]))

@@ -1,4 +1,4 @@
-"""The corpus pipeline and the ready-made queries. The planted credential is made up for the test."""
+"""The corpus pipeline and the ready-made queries. The planted credential is made up."""
 
 import hashlib
 import zlib
@@ -77,7 +77,8 @@ def smallest(sample_dir):
 
 @pytest.fixture(scope="module")
 def texts(smallest):
-    return [row["text"] for row in sorted(read_rows(smallest, "documents"), key=lambda r: r["doc_id"])]
+    texts_by_id = {row["doc_id"]: row["text"] for row in read_rows(smallest, "documents")}
+    return [text for _, text in sorted(texts_by_id.items())]
 
 
 def test_benchmark_overlap(spark, smallest, texts):
@@ -91,7 +92,8 @@ def test_benchmark_overlap(spark, smallest, texts):
 def test_secret_findings(spark, smallest, texts):
     for row, text in zip(by_id(queries.secret_findings(spark, smallest)), texts, strict=True):
         spans = [":".join(map(str, secret)) for secret in brute_force.fixed_secrets(text)]
-        assert row.base_sha256 == sha256(",".join(spans)) and set(spans) <= set(row.spans.split(","))
+        assert row.base_sha256 == sha256(",".join(spans))
+        assert set(spans) <= set(row.spans.split(","))
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
 
 

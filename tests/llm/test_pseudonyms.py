@@ -84,14 +84,16 @@ def test_a_whole_domain_is_permuted(spark):
     addresses = [f"{n // 1000}.{n // 100 % 10}.{n // 10 % 10}.{n % 10}" for n in range(10_000)]
     days = [str(date(1999, 1, 1) + timedelta(n)) for n in range(800)]
     texts = [" ".join(addresses[::2]), " ".join(addresses[1::2]), " ".join(days)]
-    even, odd, moved = (row.safe_text.split() for row in by_id(pseudonymize(documents(spark, texts), KEY)))
+    rows = by_id(pseudonymize(documents(spark, texts), KEY))
+    even, odd, moved = (row.safe_text.split() for row in rows)
     assert sorted(even + odd) == addresses
     assert len(set(map(date.fromisoformat, moved))) == len(days)
 
 
 def test_look_alikes_and_clean_texts_stay(spark):
     invalid = "4111111111111112 2023-02-30 DE00370400440532013000"
-    texts = [invalid, "1.2.3.4.5 300.1.1.1 666-12-3456 v2.0 a4111111111111111", None, "", prose(1, 50_000)]
+    unlike = "1.2.3.4.5 300.1.1.1 666-12-3456 v2.0 a4111111111111111"
+    texts = [invalid, unlike, None, "", prose(1, 50_000)]
     rows = by_id(pseudonymize(documents(spark, [*texts, "born March 5, 1987"]), KEY))
     assert [(row.safe_text, row.pseudonyms) for row in rows[:-1]] == [(text, []) for text in texts]
     assert [row.n_invalid for row in rows] == [3, 0, 0, 0, 0, 0]

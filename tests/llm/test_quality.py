@@ -17,7 +17,7 @@ FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 def test_figures_equal_a_plain_count(spark):
     generator = random.Random(1)
-    pieces = ["a", "b", "é😀", "<#>", " ", " ", "\n", "\t", "\r\n", "\x0b", " ", " ", "\x1c"]
+    pieces = ["a", "b", "é😀", "<#>", "\r\n", *"  \n\t\x0b  \x1c"]
     texts = ["".join(generator.choices(pieces, k=generator.randrange(90))) for _ in range(150)]
     texts += [" ".join(generator.choices("ab", k=generator.randrange(60))) for _ in range(150)]
     texts += [None, "", "x " * 8, "x " * 9, f"{prose(1, 30_000)}\n{prose(1, 50)}"]

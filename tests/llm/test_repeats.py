@@ -54,4 +54,5 @@ def test_no_repeat_is_lost_between_shards_or_under_hot_anchors(spark, window, sh
 def test_rows_are_told_apart_whatever_their_ids_are(spark):
     texts = ["ü the same", "ü the same", "different", "first ä shared", "other ¤ shared"]
     rows = remove_repeats(documents(spark, texts, [1, 1, 1, None, None]), 6).collect()
-    assert sorted(row.kept_text for row in rows) == ["", "", "different", "first �", "other �"]
+    expected = ["", "", "different", "first �", "other �"]
+    assert sorted(row.kept_text for row in rows) == expected

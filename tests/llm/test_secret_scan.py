@@ -31,19 +31,19 @@ def test_a_value_is_cut_into_its_patterns(value, kinds):
 def test_the_segmentation_is_the_cheapest_of_all():
     generator, guesser = random.Random(1), Guesser(["as", "ask", "sword"])
 
-    def cheapest(candidates, at, end):
-        steps = (one.bits + cheapest(candidates, one.end, end) for one in candidates if one.start == at)
-        return 0 if at == end else min(steps)
+    def cheapest(candidates, at):
+        steps = (one for one in candidates if one.start == at)
+        return min((one.bits + cheapest(candidates, one.end) for one in steps), default=0)
 
     for _ in range(100):
         value = "".join(generator.choices(["pas", "sword", "sdf", "19", "99", "k", "11"], k=4))
-        expected = cheapest(list(guesser.candidates(value)), 0, len(value))
+        expected = cheapest(list(guesser.candidates(value)), 0)
         assert guesser.bits(value) == pytest.approx(expected)
 
 
 def test_matches_of_the_fixed_patterns_always_stay(spark):
     generator = random.Random(2)
-    pieces = ["Token", "API_KEY", "apikey", "paſſword", "toKen", "=", ": ", '"', "'", " ", "😀"]
+    pieces = ["Token", "API_KEY", "apikey", "paſſword", "toKen", ": ", *"=\"' 😀"]
     pieces += ["AKIA", "QWERTY", "deadbeef" * 2, "0" * 16, "aaaa", "\n"]
     texts = ["".join(generator.choices(pieces, k=30)) for _ in range(300)]
     texts += [None, "", f"{prose(1, 50_000)} secret={'Zx9' * 5000}"]

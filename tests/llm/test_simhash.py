@@ -15,7 +15,7 @@ from tests.support import frame
 
 
 def test_groups_equal_those_of_comparing_all_pairs(spark):
-    texts = [None, "", " \t\n", "One", "one", "two words", "Émile a b\x1cc", prose(0, 70_000)]
+    texts = [None, "", " \t\n", "One", "one", "two words", "Émile\u00a0a b\x1cc", prose(0, 70_000)]
     texts += [f"{prose(n % 5, 400)} {prose(n, n % 7)}" for n in range(60)]
     rows = by_id(near_duplicates(documents(spark, texts)))
     fingerprints = [brute_force.simhash(text) for text in texts]
@@ -23,7 +23,9 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     assert [row.component_id for row in rows] == brute_force.hamming_components(fingerprints, 3)
 
 
-@pytest.mark.parametrize(("distance", "partitions", "tile_rows"), [(3, None, 16), (3, 2, 1024), (0, None, 4)])
+@pytest.mark.parametrize(
+    ("distance", "partitions", "tile_rows"), [(3, None, 16), (3, 2, 1024), (0, None, 4)]
+)
 def test_the_search_finds_every_link_in_crowds_and_chains(spark, distance, partitions, tile_rows):
     generator = random.Random(2)
 
@@ -37,7 +39,8 @@ def test_the_search_finds_every_link_in_crowds_and_chains(spark, distance, parti
     values = sorted({value - 2**63 for value in values})
 
     points = frame(spark, {"fingerprint": "bigint"}, ({"fingerprint": value} for value in values))
-    roots = dict(connected_components(near_links(points, distance, partitions, tile_rows)).collect())
+    links = near_links(points, distance, partitions, tile_rows)
+    roots = dict(connected_components(links).collect())
     expected = [values[first] for first in brute_force.hamming_components(values, distance)]
     assert [roots.get(value, value) for value in values] == expected
 
@@ -76,7 +79,8 @@ def test_components_are_found_when_no_task_sees_a_whole_one(spark):
 
 def test_exactly_one_row_of_a_group_stays_whatever_the_ids_are(spark):
     texts = [prose(1), prose(1), prose(1).upper(), prose(2), prose(3), prose(3), None, ""]
-    kept = drop_near_duplicates(documents(spark, texts, [4, 4, None, 4, None, None, 8, 7])).collect()
+    docs = documents(spark, texts, [4, 4, None, 4, None, None, 8, 7])
+    kept = drop_near_duplicates(docs).collect()
     assert sorted(kept, key=lambda row: row.text) == sorted(
         [(4, prose(1)), (4, prose(2)), (None, prose(3)), (7, "")], key=lambda row: row[1]
     )

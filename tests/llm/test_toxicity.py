@@ -1,4 +1,4 @@
-"""Deobfuscation and toxicity. The texts, their insults and the disguises are made up for the test."""
+"""Deobfuscation and toxicity. The texts, insults and disguises are made up for the test."""
 
 import random
 from itertools import product
@@ -25,7 +25,7 @@ DISGUISES = {
     "looooser": "loser",
     "stuupid": "stupid",
     "worthlesssss": "worthless",
-    "idi​ot": "idiot",
+    "idi\u200bot": "idiot",
 }
 
 
@@ -34,7 +34,7 @@ def examples(spark):
     generator = random.Random(1)
     insults = [generator.choice(INSULTS) if n % 5 == 0 else "" for n in range(500)]
     rows = [
-        {"text": f"{prose(n, 10 * 3 ** (n % 4))} {insult} {prose(-n, 10)}", "toxic": int(bool(insult))}
+        {"text": f"{prose(n, 10 * 3 ** (n % 4))} {insult} {prose(-n, 10)}", "toxic": int(n % 5 < 1)}
         for n, insult in enumerate(insults)
     ]
     odd = [{"toxic": 0}, {"text": "idiot"}, *[rows[0]] * 300]
