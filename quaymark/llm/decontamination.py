@@ -2,7 +2,7 @@
 
 Executors build a suffix automaton for each block of items. A block has a bounded size, so its
 automaton is broadcast and the corpus streams through it without being shuffled. A benchmark of
-several blocks takes one pass per block, each handing its findings to the next.
+several blocks takes one pass per block, and one join that hands their findings to the last.
 
 Items and documents are normalised alike: A to Z are lower-cased, and a word is a run of digits,
 small ASCII letters and characters beyond ASCII.
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from quaymark.functions import named
 from quaymark.llm import arrays, tasks
 from quaymark.llm.suffix_automaton import Item, SuffixAutomaton
+from quaymark.operators.reshape import stack
 
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xFF]+")
 WORD_OF_TEXT = re.compile("[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -33,6 +34,8 @@ WORD_OF_TEXT = re.compile("[0-9A-Za-z\x80-\U0010FFFF]+")
 NORMALISED = bytes(bytes([n]).lower()[0] if WORD.match(bytes([n])) else 0 for n in range(256))
 UNKNOWN = -1
 FINDINGS = "n_words bigint, longest_match int, hit_words array<int>, item_ids array<string>"
+# The findings to which each block adds.
+CARRIED = ("longest_match", "hit_words", "item_ids")
 SPANS = "spans array<struct<start: int, end: int>>"
 
 
@@ -44,6 +47,7 @@ def decontaminate(
     max_hit_share: float = 0.5,
     block_bytes: int = 2 << 20,
     text: str = "text",
+    doc_id: str = "doc_id",
 ) -> DataFrame:
     """Cut out each match of ``min_words`` words, or of ``item_coverage`` of an item if less.
 
@@ -63,27 +67,27 @@ def decontaminate(
         raise ValueError("min_words must be positive, and item_coverage above 0 and at most 1")
     spark = docs.sparkSession
     indexes = _build_indexes(items, min_words, item_coverage, block_bytes)
-    blocks = [row.block for row in indexes.select("block").collect()]
-    found = docs.withColumns(
-        {
-            "longest_match": F.lit(0),
-            "hit_words": F.array().cast("array<int>"),
-            "item_ids": F.array().cast("array<string>"),
-        }
-    )
-    cut_text = tasks.free_name(docs, "cut_text")
-    for block in blocks:
-        index = indexes.where(F.col("block") == block).first()["index"]
-        is_last = block == blocks[-1]
-        scan = partial(_scan, spark.sparkContext.broadcast(pickle.loads(index)), is_last)
-        columns = f"{FINDINGS}, {SPANS}, {cut_text} string" if is_last else FINDINGS
-        result = tasks.text_function(spark, scan, columns)(
-            tasks.text_of(text), "longest_match", "hit_words", "item_ids"
-        )
-        found = tasks.with_fields(found, result)
-        found = found if is_last else tasks.stored(found, "findings")
+    *earlier, last = (row.block for row in indexes.select("block").collect())
+    key, cut_text = tasks.free_name(docs, "key"), tasks.free_name(docs, "cut_text")
+
+    def scanned(rows: DataFrame, block: int) -> DataFrame:
+        index = pickle.loads(indexes.where(F.col("block") == block).first()["index"])
+        scan = partial(_scan, spark.sparkContext.broadcast(index), block == last)
+        columns = f"{FINDINGS}, {SPANS}, {cut_text} string" if block == last else FINDINGS
+        compute = tasks.text_function(spark, scan, columns)
+        return tasks.with_fields(rows, compute(tasks.text_of(text), *CARRIED))
+
+    nothing = F.lit(0), F.array().cast("array<int>"), F.array().cast("array<string>")
+    found = docs.withColumns(dict(zip(CARRIED, nothing)))
+    if earlier:
+        keyed = found.withColumn(key, tasks.document_key(doc_id, text))
+        passes = (tasks.stored(scanned(keyed, n).select(key, *CARRIED), "matches") for n in earlier)
+        lists = (F.sort_array(F.array_distinct(F.flatten(F.collect_set(n)))) for n in CARRIED[1:])
+        so_far = stack(*passes).groupBy(key).agg(F.max("longest_match"), *lists).toDF(key, *CARRIED)
+        found = keyed.drop(*CARRIED).join(so_far.hint("shuffle_hash"), key).drop(key)
     return (
-        found.withColumn("n_hit", F.size("hit_words").cast("bigint"))
+        scanned(found, last)
+        .withColumn("n_hit", F.size("hit_words").cast("bigint"))
         .withColumn("clean_text", F.coalesce(cut_text, text))
         .withColumn("kept", F.col("n_hit") <= max_hit_share * F.col("n_words"))
         .drop(cut_text)

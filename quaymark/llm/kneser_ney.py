@@ -174,7 +174,7 @@ def _most_frequent(grams: DataFrame, allowed: int) -> DataFrame:
     counts_of_counts = grams.groupBy(*keys, "n").count().withColumn("as_frequent", as_frequent)
     fitting = counts_of_counts.where(F.col("as_frequent") <= allowed)
     cutoffs = fitting.groupBy(*keys).agg(F.min("n").alias("cutoff"))
-    return grams.join(cutoffs, keys).where(F.col("n") >= F.col("cutoff"))
+    return grams.join(cutoffs, keys).where(F.col("n") >= F.col("cutoff")).drop("cutoff")
 
 
 def _mask(characters: int) -> np.uint64:

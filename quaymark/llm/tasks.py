@@ -5,6 +5,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from zipfile import ZipFile
 
 import numpy as np
@@ -29,6 +30,8 @@ Batches = Iterable[pa.RecordBatch]
 # The values of one column after the other, each as a list, a NumPy array or an Arrow array.
 ColumnValues = Sequence[Sequence]
 
+_shipping = Lock()
+
 
 def text_of(column: ColumnOrName) -> Column:
     """A column as valid UTF-8 text that is never null."""
@@ -40,6 +43,16 @@ def array_literal(numbers: Sequence[int]) -> Column:
     return F.from_json(F.lit(json.dumps(list(numbers))), "array<int>")
 
 
+def digest(content: Column) -> Column:
+    """128 bits of SHA-256, which stand for a text where its length would burden a shuffle."""
+    return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
+
+
+def document_key(doc_id: str, text: str) -> Column:
+    """A key that only rows with the same text share. The id spreads copies over different keys."""
+    return digest(F.concat_ws(":", F.hash(doc_id), text_of(text)))
+
+
 def free_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that no column of the frame has."""
     taken = {column.lower() for column in frame.columns}
@@ -140,15 +153,17 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
 def _ship_package(spark: SparkSession) -> None:
     """Let executors import this package without having it installed."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
-    if not package.is_dir() or any(path.endswith(PACKAGE_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = f"{storage.new_workspace(spark, 'code')}/{PACKAGE_ARCHIVE}"
-    storage.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(storage.qualified(spark, path))
+    with _shipping:
+        is_shipped = any(path.endswith(PACKAGE_ARCHIVE) for path in context.listFiles)
+        if is_shipped or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        path = f"{storage.new_workspace(spark, 'code')}/{PACKAGE_ARCHIVE}"
+        storage.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(storage.qualified(spark, path))
 
 
 def _batch(values: ColumnValues, schema: pa.Schema) -> pa.RecordBatch:
