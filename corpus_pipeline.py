@@ -3,17 +3,26 @@
 Every stage takes the documents that the one before it kept, and the corpus folder for its side
 tables. All but the last return the columns that they were given; a stage that changes a text brings
 ``n_chars`` up to date. An empty table passes through every stage and gives no pieces.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymark.llm import corpus, tasks
 from quaymark.llm.decontamination import decontaminate
+from quaymark.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
 from quaymark.llm.quality import fit_log_ratios, judge_quality
 from quaymark.llm.queries import packing_manifest
 from quaymark.llm.secret_scan import ranked_words, scan_secrets
 from quaymark.llm.simhash import drop_near_duplicates
+from quaymark.session import build_session
+from quaymark.sources import storage
+from quaymark.sources.warehouse import marked_writer, table_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +70,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return result
 
 
+def write_training_set(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Keep the documents after each stage in ``output``, and end with the token ``sequences``.
+
+    A table that an earlier attempt finished is not computed again.
+    """
+
+    def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        return assemble_sequences(place_pieces(cut_into_pieces(docs)))
+
+    result = corpus.read(spark, sf_dir, "documents")
+    for name, stage in [*STAGES[:-1], ("sequences", sequences)]:
+        folder = table_path(output, name)
+        if not storage.is_complete(spark, folder):
+            # A table gets its name only once it is whole, so nothing is ever overwritten.
+            draft = f"{output}/_{name}-{uuid4().hex}"
+            marked_writer(stage(spark, result, sf_dir)).parquet(draft)
+            storage.move(spark, draft, folder)
+        result = spark.read.parquet(folder)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, whose columns are thus safe from those an operator adds."""
     return docs.select("text", F.struct("*").alias("document"))
@@ -73,3 +102,11 @@ def _with_text(wrapped: DataFrame, text: Column) -> DataFrame:
         changed = changed.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
     row = F.when(text != F.col("text"), changed).otherwise(document)
     return wrapped.select(F.inline(F.array(row)))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, or that of an attempt to resume")
+    arguments = parser.parse_args()
+    write_training_set(build_session(), arguments.corpus, arguments.output)

@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from quaymark.llm import corpus, queries, tasks
+from quaymark.llm import corpus, queries
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENT, by_id, prose
 from tests.llm.test_packing import ids_of
-from tests.support import arrow_table, read_rows
+from tests.support import arrow_table, files_in, read_rows
 
 COLUMNS = DOCUMENT | {"n_chars": "bigint"} | dict.fromkeys(("kept", "document", "key"), "string")
 ITEM = prose(500, 15)
@@ -47,9 +47,10 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
         54: f"{prose(54)} password=Zk29xQ7pLm4v",
     }
     folder = write_corpus(tmp_path, [*clean.items(), *planted.items(), (2, prose(2))])
-    docs, texts_after = corpus.read(spark, folder, "documents"), {}
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = tasks.stored(stage(spark, docs, folder), name)
+    output, texts_after = str(tmp_path / "output"), {}
+    corpus_pipeline.write_training_set(spark, folder, output)
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        docs = corpus.read(spark, output, name)
         rows = docs.collect()
         assert docs.columns == list(COLUMNS)
         assert all(row[2:] == (len(row.text), "own", "own", None) for row in rows)
@@ -64,6 +65,12 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
+    sequences = read_rows(output, "sequences")
+    assert sum(row["n_tokens"] for row in sequences) == sum(map(len, ids.values()))
+
+    written = files_in(output)
+    corpus_pipeline.write_training_set(spark, folder, output)
+    assert files_in(output) == written
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
