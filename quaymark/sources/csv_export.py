@@ -13,7 +13,7 @@ A stray quote never swallows good records. If a later quote closes it, each line
 judged by itself. If the file ends inside it, the load stops and names the file.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
@@ -86,8 +86,8 @@ def data_records(lines: DataFrame) -> Iterator[Export]:
 
         # A file's header is either its first whole line or the first of its joined records.
         headers = dict(overview.whole_headers)
-        whole = lines.where(is_whole & ~F.col("position").isin(list(headers.values())))
-        joined = joined.where(~F.col("is_first") | F.xxhash64("path").isin(list(headers)))
+        whole = lines.where(is_whole & ~_is_among("position", headers.values()))
+        joined = joined.where(~F.col("is_first") | _is_among("xxhash64(path)", headers))
         joined = caches.enter_context(cached(_as_records(joined)))
         records = _as_records(whole).withColumn("is_full", F.lit(True)).union(joined)
         yield Export(records, overview.whole_lines - len(headers) + joined.count())
@@ -124,13 +124,13 @@ def _find_fragments(lines: DataFrame, caches: ExitStack) -> tuple[Column, DataFr
     count as fragments, and the files are looked at again. The summary's lists have at most one
     number per split, which is less than Spark itself keeps to plan the scan.
     """
-    split_id, suspects = F.xxhash64("path", "split"), []
+    split_id, suspects = "xxhash64(path, split)", []
     while True:
-        is_whole = F.col("line").rlike(_FULL_LINE) & ~split_id.isin(suspects)
+        is_whole = F.col("line").rlike(_FULL_LINE) & ~_is_among(split_id, suspects)
         outline = caches.enter_context(cached(_outline(lines, is_whole)))
         header = F.when(F.col("has_whole_header"), F.struct(F.xxhash64("path"), "first"))
         summary = named(
-            suspects=F.collect_list(F.when(F.col("hides_lines"), split_id)),
+            suspects=F.collect_list(F.when(F.col("hides_lines"), F.expr(split_id))),
             unclosed=F.min(F.when(F.col("ends_file_inside"), F.col("path"))),
             continued=F.count_if("starts_inside"),
             whole_lines=F.zeroifnull(F.sum("whole_lines")),
@@ -142,6 +142,11 @@ def _find_fragments(lines: DataFrame, caches: ExitStack) -> tuple[Column, DataFr
         suspects += overview.suspects
 
 
+def _is_among(expression: str, numbers: Collection[int]) -> Column:
+    """``isin`` written as SQL, which takes one call into the JVM and not one per number."""
+    return F.expr(f"{expression} IN ({', '.join(map(str, numbers))})" if numbers else "false")
+
+
 def _outline(lines: DataFrame, is_whole: Column) -> DataFrame:
     """A row per fragment, and one without ``position`` for all the whole lines of a split."""
     fragment = F.when(~is_whole, F.struct("position", "line")).alias("fragment")

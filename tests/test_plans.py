@@ -10,7 +10,7 @@ from quaymark.layers import star as star_module
 from quaymark.measures import catalog
 from quaymark.plans import publish, stages
 from quaymark.queries.registry import QUERIES
-from quaymark.reports.views import FLAT_EXPORT
+from quaymark.reports.views import FLAT_EXPORT, REGIONAL_PERFORMANCE
 from quaymark.session import session_settings
 from quaymark.sources import storage
 from tests.support import fact_row, jobs_started, plan_of, small_star
@@ -80,12 +80,15 @@ def test_all_measures_take_four_scans_and_seek_hot_keys_once(spark, sample_dir,
     assert searches.call_count == 1
 
 
-def test_a_published_view_shares_a_hot_customer_among_tasks(spark, warehouse, nothing_is_small):
+def test_published_views_share_a_hot_customer_among_tasks(spark, warehouse, nothing_is_small):
     keys = range(30_000)
-    lines = [fact_row(n, customer_key=n if n % 3 else 0, shipping_mode_key=n) for n in keys]
-    modes = [{"shipping_mode_key": key} for key in keys]
-    customers = [{"customer_key": key} for key in keys]
-    stages.import_star(warehouse, small_star(spark, lines, customer=customers, shipping_mode=modes))
+    lines = [
+        fact_row(n, customer_key=n if n % 3 else 0, shipping_mode_key=n, geography_key=n)
+        for n in keys
+    ]
+    entities = ("customer", "shipping_mode", "geography")
+    members = {entity: [{f"{entity}_key": key} for key in keys] for entity in entities}
+    stages.import_star(warehouse, small_star(spark, lines, **members))
     publish.publish(warehouse, "skewed")
     as_if_large = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -94,9 +97,10 @@ def test_a_published_view_shares_a_hot_customer_among_tasks(spark, warehouse, no
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with session_settings(spark, as_if_large):
-        exported = spark.table(f"skewed.{FLAT_EXPORT.name}")
-        assert len(exported.collect()) == len(keys)
-    assert re.search(r"SortMergeJoin\(skew=true\) \[customer_key", plan_of(exported))
+        for view, rows in ((FLAT_EXPORT, len(keys)), (REGIONAL_PERFORMANCE, 1)):
+            result = spark.table(f"skewed.{view.name}")
+            assert len(result.collect()) == rows
+            assert re.search(r"SortMergeJoin\(skew=true\) \[customer_key", plan_of(result))
 
 
 def cluster_session(shared_folder):
