@@ -1,4 +1,4 @@
-"""Connected components of a graph whose edges fit neither the driver nor one task."""
+"""Connected components of a graph whose edges do not fit one machine."""
 
 import math
 from collections.abc import Iterable, Iterator

@@ -46,6 +46,8 @@ INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 SUBSTITUTION, SPACING, REPETITION, LITERAL_SIGN = 2.0, 1.0, 3.0, 4.0
 # A doubled letter is suspect if it makes up less than this share of the letter's occurrences.
 RARE_DOUBLING = 0.001
+# Words up to this length recur often enough for their decodings to be worth keeping.
+REMEMBERED_LENGTH = 40
 
 # The model's symbols: 0 between words, 1 to 26 for a to z, and the rest shared by other letters.
 SYMBOLS = 64
@@ -96,7 +98,8 @@ class Decoder:
         for (done, text_end), (first, last) in bounds:
             parts = []
             for start, end in suspects[first:last]:
-                parts += [whole[done:start], self._remembered(whole[start:end])]
+                decode = self._remembered if end - start <= REMEMBERED_LENGTH else self.decode
+                parts += [whole[done:start], decode(whole[start:end])]
                 done = end
             restored.append("".join([*parts, whole[done : text_end - 1]]))
         return restored

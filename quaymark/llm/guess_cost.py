@@ -6,10 +6,12 @@ Costs are in bits, so they add up, and the search is linear in the length of the
 """
 
 import re
-from collections import defaultdict
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from heapq import merge
+from itertools import pairwise
 from math import inf, log2
+from operator import attrgetter
 from typing import NamedTuple
 
 # Weak passwords and the words of placeholders, commonest first.
@@ -43,6 +45,8 @@ DATES = {
 REPEAT = re.compile(r"(.{1,16}?)\1+", re.DOTALL)
 # What it costs to guess that a pattern, and which kind, comes next.
 PATTERN_BITS = 2.0
+BRUTE_FORCE = "brute"
+BY_START = attrgetter("start")
 
 
 class Segment(NamedTuple):
@@ -67,27 +71,31 @@ class Guesser:
 
     def segments(self, value: str) -> list[Segment]:
         """The cheapest segmentation, found as a shortest path over the value's offsets."""
-        starting = defaultdict(list)
+        least, last_pattern = array("d", [0]) + array("d", [inf]) * len(value), {}
         for segment in self.candidates(value):
-            starting[segment.start].append(segment)
-        least, last = [0.0] + [inf] * len(value), {}
-        for start in range(len(value)):
-            for segment in starting[start]:
-                if least[start] + segment.bits < least[segment.end]:
-                    least[segment.end], last[segment.end] = least[start] + segment.bits, segment
+            if least[segment.start] + segment.bits < least[segment.end]:
+                least[segment.end] = least[segment.start] + segment.bits
+                last_pattern[segment.end] = segment
+                if segment.kind == BRUTE_FORCE:
+                    del last_pattern[segment.end]
         path, end = [], len(value)
         while end:
-            path.append(last[end])
-            end = last[end].start
-        return list(_joined(reversed(path)))
+            start = next((at for at in range(end, 0, -1) if at in last_pattern), 0)
+            brute_force = Segment(BRUTE_FORCE, start, end, least[end] - least[start])
+            path.append(last_pattern.get(end, brute_force))
+            end = path[-1].start
+        return path[::-1]
 
     def candidates(self, value: str) -> Iterator[Segment]:
-        """Every pattern in the value, and every single character as brute force."""
-        for at, character in enumerate(value):
-            yield Segment("brute", at, at + 1, log2(_alphabet_size(character)))
-        for finder in (self._words, self._repeats, _dates, _walks):
-            for segment in finder(value):
-                yield segment._replace(bits=segment.bits + PATTERN_BITS)
+        """Every pattern in the value, and every single character as brute force, by their start."""
+        characters = (
+            Segment(BRUTE_FORCE, at, at + 1, log2(_alphabet_size(character)))
+            for at, character in enumerate(value)
+        )
+        dates = (_dates(value, pattern) for pattern in DATES)
+        found = merge(self._words(value), self._repeats(value), _walks(value), *dates, key=BY_START)
+        patterns = (segment._replace(bits=segment.bits + PATTERN_BITS) for segment in found)
+        return merge(characters, patterns, key=BY_START)
 
     def _words(self, value: str) -> Iterator[Segment]:
         plain = [LOOK_ALIKES.get(character) or character.lower() for character in value]
@@ -109,10 +117,9 @@ class Guesser:
             yield Segment("repeat", *match.span(), self.bits(match[1]) + log2(times))
 
 
-def _dates(value: str) -> Iterator[Segment]:
-    for pattern, values in DATES.items():
-        for match in pattern.finditer(value):
-            yield Segment("date", *match.span(1), log2(values))
+def _dates(value: str, pattern: re.Pattern) -> Iterator[Segment]:
+    for match in pattern.finditer(value):
+        yield Segment("date", *match.span(1), log2(DATES[pattern]))
 
 
 def _walks(value: str) -> Iterator[Segment]:
@@ -133,12 +140,3 @@ def _alphabet_size(character: str) -> int:
     if character in " _-.":
         return 4
     return 10 if character.isdigit() else 26 if character.islower() else 52
-
-
-def _joined(path: Iterable[Segment]) -> Iterator[Segment]:
-    for is_brute, group in groupby(path, lambda segment: segment.kind == "brute"):
-        run = list(group)
-        if is_brute:
-            yield Segment("brute", run[0].start, run[-1].end, sum(one.bits for one in run))
-        else:
-            yield from run

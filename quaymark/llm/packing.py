@@ -1,7 +1,7 @@
 """Pack documents into training sequences of a fixed window, with little padding.
 
 ``cut_into_pieces`` tokenizes, ``place_pieces`` gives every piece its sequence, and
-``assemble_sequences`` writes the sequences out. Only the histogram of lengths reaches the driver.
+``assemble_sequences`` writes the sequences out. Only the histogram of lengths is collected.
 The plan made from it is broadcast, and a piece finds its place by its rank among equally long ones.
 """
 
