@@ -39,6 +39,7 @@ def test_from_an_export_to_restated_figures(run, tmp_path, warehouse, feed):
     otif = f"measures otif_rate --by year --where year=2017 --data {warehouse.folder('gold')}"
 
     assert len(run(f"rebuild --source {source} {at} --database daily")) == 11
+    assert run(f"add --source {source} {at}")[0]["row_count"] == 2
     assert {row["table_name"]: row["row_count"] for row in run(f"marts {at}")} == {
         "flat_export": 2,
         "dashboard": 16,

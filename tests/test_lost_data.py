@@ -30,10 +30,13 @@ def lost_blocks(spark, monkeypatch):
     return losses
 
 
-@pytest.mark.parametrize(
-    "name", ["bronze_load", "stream_bronze_ingest", "stream_order_otif", "otif_incremental_refresh"]
-)
+@pytest.mark.parametrize("name", ["bronze_load", "stream_bronze_ingest", "stream_order_otif"])
 def test_a_job_recomputes_what_it_had_cached(spark, sample_dir, lost_blocks, name):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "60000"}):
         check_query(spark, name, sample_dir)
     assert max(lost_blocks) > 0
+
+
+def test_a_refresh_keeps_its_months_in_files_and_so_loses_nothing(spark, sample_dir, lost_blocks):
+    check_query(spark, "otif_incremental_refresh", sample_dir)
+    assert set(lost_blocks) == {0}

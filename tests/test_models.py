@@ -164,3 +164,8 @@ def test_without_history_every_line_gets_an_even_chance(spark, warehouse):
     star = small_star(spark, [fact_row(1, order_date_key=20180305, shipping_mode_key=None)])
     (scored,) = rows_of(marts.forecast_lateness(warehouse, star, 2018))
     assert scored["late_probability"] == 0.5
+
+
+def test_a_line_whose_date_key_names_no_day_is_scored(spark, warehouse):
+    star = small_star(spark, [fact_row(1), fact_row(2, order_date_key=20180231)])
+    assert list(chances_of(marts.forecast_lateness(warehouse, star, 2018))) == [2]
