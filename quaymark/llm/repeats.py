@@ -9,27 +9,28 @@ miss the repeats between them. So shards are chosen by content:
    ones are counted instead of copied, and those of one anchor go to the same shard.
 3. In a shard's suffix array equal windows are neighbours, and common-prefix lengths find them.
 
-The segments of an anchor too frequent for a shard are treated as a corpus of their own, with
-longer anchors. The longest is the window itself, so no group stays large and no repeat is lost.
+An anchor too frequent for one shard is spread over several. Each finds the repeats within it and
+passes on one instance of every window, and those are searched as a corpus of their own with longer
+anchors. The longest is the window itself, so no group stays large and no repeat is lost.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymark.functions import let, named
 from quaymark.llm import arrays, tasks
 from quaymark.llm.suffix_array import permuted_common_prefixes, suffix_array
-from quaymark.operators.joins import broadcast_if_small
+from quaymark.operators.joins import HOT_KEY_SAMPLE, broadcast_if_small
 
 # Only periodic text keeps one anchor for longer than this many windows; it is cut there.
 SEGMENT_WINDOWS = 512
 ANCHORING_BYTES = 1 << 17
-REMEMBERED_ANCHORS = 1 << 20
+COMMON_ANCHORS = 2_000
 # One anchor may fill this part of a shard.
 ANCHORS_PER_SHARD = 8
 # A byte that UTF-8 never uses.
@@ -56,13 +57,13 @@ def remove_repeats(
         raise ValueError("the window must have at least one byte")
     content = tasks.text_of(text).cast("binary")
     key, spans = tasks.free_name(docs, "key"), tasks.free_name(docs, "spans")
-    keyed = docs.withColumn(key, _digest(F.concat_ws(":", F.hash(doc_id), tasks.text_of(text))))
+    keyed = docs.withColumn(key, tasks.document_key(doc_id, text))
     texts = keyed.select(*named(key=key, content=content, copies=F.lit(1).cast("bigint")))
     anchor_lengths = sorted({max(window * quarters // 4, 1) for quarters in (1, 3, 4)})
     found = (
         _repeated_spans(texts, window, anchor_lengths, shard_bytes)
         .groupBy(F.col("key").alias(key))
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(spans))
+        .agg(F.collect_set(F.struct("start", "end")).alias(spans))
     )
 
     def outcome(removed: Column) -> Column:
@@ -85,36 +86,51 @@ def _repeated_spans(
     segments = tasks.stored(
         occurrences.groupBy("anchor", "content")
         .agg(F.sum("copies").alias("copies"))
-        .withColumns({"key": _digest(F.col("content")), "size": F.length("content")}),
+        .withColumns({"key": tasks.digest(F.col("content")), "size": F.length("content")}),
         "segments",
     )
-    loads = segments.groupBy("anchor").agg(F.sum("size").alias("load"))
-    hot = loads.where(F.col("load") > shard_bytes // ANCHORS_PER_SHARD).select("anchor")
-    hot = tasks.stored(hot, "hot-anchors")
-    if longer and not hot.isEmpty():
-        hot = broadcast_if_small(hot)
-        crowded = segments.join(hot, "anchor", "left_semi").select("key", "content", "copies")
-        inside = _search_shards(segments.join(hot, "anchor", "left_anti"), window, shard_bytes)
-        inside = inside.union(_repeated_spans(crowded, window, longer, shard_bytes))
-    else:
-        inside = _search_shards(segments, window, shard_bytes)
-    return occurrences.join(inside.withColumnRenamed("key", "segment"), "segment").select(
-        "key", *named(start=F.col("at") + F.col("start"), end=F.col("at") + F.col("end"))
-    )
+    parts = F.ceil(F.sum("size") * ANCHORS_PER_SHARD / shard_bytes).alias("parts")
+    hot = segments.groupBy("anchor").agg(parts).where((F.col("parts") > 1) & F.lit(bool(longer)))
+    segments = segments.join(broadcast_if_small(tasks.stored(hot, "hot-anchors")), "anchor", "left")
+    found = tasks.stored(_search_shards(segments, window, shard_bytes), "spans")
+
+    inside = found.where(F.isnull("content")).select("segment", "start", "end")
+    passed_on = found.where(F.isnotnull("content"))
+    if not passed_on.isEmpty():
+        place = F.struct("segment", F.col("start").alias("at"))
+        rest = passed_on.select("content", *named(key=place, copies=F.lit(1).cast("bigint")))
+        later = _repeated_spans(rest, window, longer, shard_bytes)
+        inside = inside.union(later.select("key.segment", *_shifted(F.col("key.at"))))
+    return occurrences.join(inside, "segment").select("key", *_shifted(F.col("at")))
+
+
+def _shifted(offset: Column) -> list[Column]:
+    return named(start=offset + F.col("start"), end=offset + F.col("end"))
 
 
 def _candidate_segments(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
     """Cut out the segments whose anchor occurs more than once."""
-    anchored = tasks.map_batches(
-        texts,
-        partial(_anchor_rows, window=window, anchor_length=anchor_length),
-        "key binary, anchor bigint, at int, size int, shared boolean, echo boolean",
-    )
-    # An echo repeats an anchor that its task has sent already, so it need not meet the others.
-    meeting = Window.partitionBy("anchor", F.when(F.col("echo"), F.hash("key", "at")))
+    key_type = texts.schema["key"].dataType.simpleString()
+
+    def anchored(some: DataFrame, common: pa.ChunkedArray) -> DataFrame:
+        def rows(batches: tasks.Batches) -> Iterator[tasks.ColumnValues]:
+            for batch in tasks.slices(batches, "content", ANCHORING_BYTES):
+                row, anchors, *place, periodic = _segments(batch["content"], window, anchor_length)
+                shared = periodic | (batch["copies"].to_numpy()[row] > 1)
+                yield batch["key"].take(row), anchors, *place, shared, pc.is_in(anchors, common)
+
+        columns = "anchor bigint, at int, size int, shared boolean, is_common boolean"
+        return tasks.map_batches(some, rows, f"key {key_type}, {columns}")
+
+    # An anchor that a sample shows twice is known to repeat, so its rows need not meet in one task.
+    sampled = anchored(texts.sample(HOT_KEY_SAMPLE, seed=0), pa.chunked_array([], pa.int64()))
+    counts = sampled.groupBy("anchor").count().where(F.col("count") > 1)
+    common = counts.orderBy(F.desc("count")).limit(COMMON_ANCHORS).toArrow()["anchor"]
+    meeting = Window.partitionBy("anchor", F.when(F.col("is_common"), F.hash("key", "at")))
     places = (
-        anchored.withColumn("met", F.count("*").over(meeting))
-        .where(F.col("shared") | (F.col("met") > 1))
+        anchored(texts, common)
+        .withColumn("met", F.count("*").over(meeting))
+        .where(F.col("shared") | F.col("is_common") | (F.col("met") > 1))
         .groupBy("key")
         .agg(F.collect_set(F.struct("anchor", "at", "size")).alias("places"))
     )
@@ -128,28 +144,10 @@ def _candidate_segments(texts: DataFrame, window: int, anchor_length: int) -> Da
     return (
         texts.join(places.hint("shuffle_hash"), "key")
         .select("key", "copies", F.inline(let(F.col("content"), cut)))
-        .withColumn("segment", _digest(F.col("content")))
+        .withColumn("segment", tasks.digest(F.col("content")))
     )
 
 
-def _anchor_rows(
-    batches: tasks.Batches, window: int, anchor_length: int
-) -> Iterator[tasks.ColumnValues]:
-    """One row per segment. From its third time in a task on, an anchor is marked as an echo."""
-    seen_once, seen_twice = np.zeros((2, REMEMBERED_ANCHORS), np.int64)
-    for batch in tasks.slices(batches, "content", ANCHORING_BYTES):
-        rows, anchors, at, sizes, periodic = _segments(batch["content"], window, anchor_length)
-        slots = anchors % REMEMBERED_ANCHORS
-        order = np.argsort(anchors, kind="stable")
-        earlier = np.where(seen_twice[slots] == anchors, 2, seen_once[slots] == anchors)
-        earlier[order] += np.arange(len(order)) - np.searchsorted(anchors[order], anchors[order])
-        seen_once[slots] = anchors
-        seen_twice[slots[earlier > 0]] = anchors[earlier > 0]
-        echo = (earlier > 1) & (anchors != 0)
-        shared = echo | periodic | (batch["copies"].to_numpy()[rows] > 1)
-        yield batch["key"].take(rows), anchors, at, sizes, shared, echo
-
-
 def _segments(texts: pa.Array, window: int, anchor_length: int) -> tuple[np.ndarray, ...]:
     """Each segment's row, anchor, offset and size, and whether it holds its anchor twice."""
     content, offsets = arrays.flat_bytes(texts)
@@ -184,47 +182,58 @@ def _substring_hashes(content: np.ndarray, length: int) -> np.ndarray:
 
 
 def _search_shards(segments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    def search(batches: tasks.Batches) -> Iterator[tasks.ColumnValues]:
-        for shard in tasks.whole_groups(tasks.slices(batches, "content", shard_bytes), "anchor"):
-            yield _repeats_in_shard(shard, window)
+    """The runs of repeated windows, and with their ``content`` the runs that are passed on."""
 
-    shards = segments.select("anchor", "key", "content", "copies").repartition("anchor")
-    columns = "key binary, start int, end int"
-    return tasks.map_batches(shards.sortWithinPartitions("anchor"), search, columns)
+    def search(batches: tasks.Batches) -> Iterator[tasks.ColumnValues]:
+        for shard in tasks.whole_groups(tasks.slices(batches, "content", shard_bytes), "group"):
+            yield from _search_shard(shard, window)
+
+    group = F.xxhash64("anchor", F.pmod(F.hash("key"), "parts"))
+    shards = (
+        segments.select("key", "content", "copies", *named(group=group, split=F.isnotnull("parts")))
+        .repartition("group")
+        .sortWithinPartitions("group")
+    )
+    return tasks.map_batches(shards, search, "segment binary, start int, end int, content binary")
 
 
-def _repeats_in_shard(shard: pa.RecordBatch, window: int) -> tasks.ColumnValues:
+def _search_shard(shard: pa.RecordBatch, window: int) -> Iterator[tasks.ColumnValues]:
     """A window repeats if the suffixes that begin with it stand for two occurrences or more."""
     content, offsets = arrays.flat_bytes(shard["content"])
     windows = np.diff(offsets) - window + 1
     content = np.insert(content, offsets[1:], SEPARATOR)
     offsets = offsets + np.arange(len(offsets))
-    copies = np.zeros(len(content), np.uint8)
-    copies[arrays.ranges(offsets[:-1], windows)] = np.repeat(np.minimum(shard["copies"], 2), windows)
-
     order = suffix_array(content)
-    opens_class = (permuted_common_prefixes(content, order) < window)[order]
-    classes = np.cumsum(opens_class)
-    repeated = np.empty(len(content), bool)
-    repeated[order] = (np.bincount(classes, copies[order]) > 1)[classes]
-    starts, ends = arrays.true_runs(repeated & (copies > 0))
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    return shard["key"].take(rows), starts - offsets[rows], ends - offsets[rows] + window - 1
+    classes = np.empty(len(content), np.int64)
+    classes[order] = np.cumsum((permuted_common_prefixes(content, order) < window)[order])
+    places = arrays.ranges(offsets[:-1], windows)
+    classes = classes[places]
 
+    def runs(chosen: np.ndarray, with_content: bool) -> tasks.ColumnValues:
+        starts, ends = arrays.true_runs(np.bincount(chosen) > 0)
+        rows, ends = np.searchsorted(offsets, starts, "right") - 1, ends + window - 1
+        cut = [content[a:b].tobytes() if with_content else None for a, b in zip(starts, ends)]
+        return shard["key"].take(rows), starts - offsets[rows], ends - offsets[rows], cut
 
-def _digest(content: Column) -> Column:
-    return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
+    occurrences = np.bincount(classes, np.repeat(shard["copies"].to_numpy(), windows))
+    yield runs(places[occurrences[classes] > 1], with_content=False)
+    split = np.repeat(shard["split"].to_numpy(zero_copy_only=False), windows)
+    yield runs(places[split][np.unique(classes[split], return_index=True)[1]], with_content=True)
 
 
 def _merged(spans: Column) -> Column:
-    """Join sorted spans that touch or overlap. Their ends rise with their starts."""
+    """Join spans that touch or overlap. A gap lies where as many have ended as have begun."""
+
+    def joined(starts: Column, ends: Column) -> Column:
+        def gap_before(at: Column) -> Column:
+            return F.coalesce(F.get(ends, at - 1) < F.get(starts, at), F.lit(True))
 
-    def apart(before: Column, after: Column) -> Column:
-        return F.coalesce(before["end"] < after["start"], F.lit(True))
+        opening = F.filter(starts, lambda _, at: gap_before(at))
+        closing = F.filter(ends, lambda _, at: gap_before(at + 1))
+        return F.zip_with(opening, closing, lambda a, b: F.struct(*named(start=a, end=b)))
 
-    opening = F.filter(spans, lambda span, at: apart(F.get(spans, at - 1), span))
-    closing = F.filter(spans, lambda span, at: apart(span, F.get(spans, at + 1)))
-    return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
+    starts, ends = (F.sort_array(spans[side]) for side in ("start", "end"))
+    return let(starts, lambda first: let(ends, lambda last: joined(first, last)))
 
 
 def _outside(content: Column, spans: Column) -> Column:
