@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymark.llm import tasks
@@ -63,7 +63,12 @@ def ranked_words(docs: DataFrame, size: int = 30_000, text: str = "text") -> lis
     """The ``size`` commonest lower-case words of all documents; ties go in alphabetical order."""
     texts = docs.select(tasks.text_of(text).alias("text"))
     counts = tasks.map_batches(texts, _word_counts, "word string, n bigint")
-    ranking = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word")
+    counts = tasks.stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    # Dropping what cannot make the list first keeps every partition from offering a full one.
+    ahead = F.sum("count").over(Window.orderBy(F.desc("n"))) - F.col("count")
+    frequencies = counts.groupBy("n").count().withColumn("ahead", ahead)
+    least = frequencies.where(F.col("ahead") < size).agg(F.min("n")).first()[0]
+    ranking = counts.where(F.col("n") >= F.lit(least)).orderBy(F.desc("n"), "word")
     return [row.word for row in ranking.take(size)]
 
 
@@ -130,7 +135,8 @@ def _word_counts(batches: tasks.Batches) -> Iterator[tasks.ColumnValues]:
     def merged(parts: list[pa.StructArray]) -> tasks.ColumnValues:
         tokens, counts = pa.concat_arrays(parts).flatten()
         words = pc.utf8_lower(pc.ascii_trim(tokens, """.,;:!?"'()"""))
-        is_word = pc.and_(pc.utf8_is_alpha(words), pc.less_equal(pc.utf8_length(words), LONGEST_WORD))
+        is_short = pc.less_equal(pc.utf8_length(words), LONGEST_WORD)
+        is_word = pc.and_(pc.utf8_is_alpha(words), is_short)
         coded = words.filter(is_word).dictionary_encode()
         totals = np.bincount(coded.indices, counts.filter(is_word), len(coded.dictionary))
         return coded.dictionary, totals.astype(np.int64)
