@@ -27,8 +27,8 @@ from quaymark.sources.warehouse import marked_writer, table_path
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, repetitive, or unlike the documents labelled good; null texts too."""
-    trusted = corpus.trusted_documents(docs, corpus.read(spark, sf_dir, "labels"))
-    judged = judge_quality(_wrapped(docs), fit_log_ratios(docs, trusted))
+    texts = corpus.with_trust(docs, corpus.read(spark, sf_dir, "labels"))
+    judged = judge_quality(_wrapped(docs), fit_log_ratios(texts, texts.trusted))
     return judged.where("kept").select("document.*")
 
 

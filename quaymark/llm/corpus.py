@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaymark.operators.joins import lookup
 from quaymark.sources.warehouse import table_path
 
-TRUSTED_DOCUMENTS = 50_000
-
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark`` and ``conversations``."""
@@ -28,8 +27,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-def trusted_documents(
-    docs: DataFrame, labels: DataFrame, limit: int = TRUSTED_DOCUMENTS
-) -> DataFrame:
-    """A sample of the documents that are labelled as good."""
-    return labelled_sample(docs, labels.where(F.col("quality") == 1), "quality", limit)
+def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every text, with ``trusted`` true if its document is labelled as good."""
+    good = labels.where(F.col("quality") == 1).select("doc_id", F.lit(True).alias("trusted"))
+    return lookup(docs.select("doc_id", "text"), good.distinct(), ["doc_id"])

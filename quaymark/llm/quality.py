@@ -7,7 +7,7 @@ Importance Resampling", 2023). Only bucket counts are shuffled; scoring is a map
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,25 +27,28 @@ UNITS_PER_NAT = 1000
 
 def fit_log_ratios(
     docs: DataFrame,
-    trusted: DataFrame,
+    trusted: DataFrame | Column,
     buckets: int = 1 << 15,
     prior: float = 5.0,
     text: str = "text",
 ) -> list[int]:
     """Per bucket, how much likelier its n-grams are in ``trusted`` than in all of ``docs``.
 
-    The trusted count is compared with the count that the raw corpus would lead one to expect, with
-    ``prior`` added to both. So rare buckets say little, and without trusted text all ratios are 0.
+    ``trusted`` is a table of texts, or a condition that picks them among the documents. Their count
+    is compared with the count that the raw corpus would lead one to expect, with ``prior`` added to
+    both. So rare buckets say little, and without trusted text all ratios are 0.
     """
-    texts = docs.select(*named(text=text_of(text), trusted=F.lit(False))).union(
-        trusted.select(text_of(text), F.lit(True))
-    )
+    is_condition = isinstance(trusted, Column)
+    among_docs = trusted if is_condition else F.lit(False)
+    texts = docs.select(*named(text=text_of(text), raw=F.lit(True), trusted=among_docs))
+    if not is_condition:
+        texts = texts.union(trusted.select(text_of(text), F.lit(False), F.lit(True)))
     counts = (
-        texts.select("trusted", _ngram_hashes(F.col("text")).alias("hashes"))
+        texts.select("raw", "trusted", _ngram_hashes(F.col("text")).alias("hashes"))
         # An inner explode would have Spark compute the hashes again to skip the empty arrays.
-        .select("trusted", F.explode_outer("hashes").alias("hash"))
+        .select("raw", "trusted", F.explode_outer("hashes").alias("hash"))
         .groupBy(F.pmod("hash", F.lit(buckets)).alias("bucket"))
-        .agg(*named(target=F.count_if("trusted"), raw=F.count_if(~F.col("trusted"))))
+        .agg(*named(target=F.count_if("trusted"), raw=F.count_if("raw")))
         .where(F.col("bucket").isNotNull())
         .collect()
     )
@@ -108,44 +111,39 @@ def judge_quality(
 
 
 def _ngram_hashes(text: Column) -> Column:
-    tokens = F.regexp_extract_all(text, F.lit(WORD_OR_PUNCTUATION), 0)
-    return let(_hashes(tokens), lambda single: F.concat(single, _paired(single, 1)))
+    def with_bigrams(hashes: Column) -> Column:
+        seconds = F.slice(hashes, 2, F.size(hashes))
+        return F.concat(hashes, F.transform(seconds, lambda one, at: F.xxhash64(hashes[at], one)))
 
+    tokens = F.regexp_extract_all(text, F.lit(WORD_OR_PUNCTUATION), 0)
+    return let(F.transform(tokens, lambda token: F.xxhash64(token)), with_bigrams)
 
-def _hashes(values: Column) -> Column:
-    return F.transform(values, lambda value: F.xxhash64(value))
 
+def _surplus_copies(values: Column) -> Column:
+    return F.size(values) - F.size(F.array_distinct(values))
 
-def _paired(hashes: Column, distance: int) -> Column:
-    """Hash each element together with the one ``distance`` places after it."""
 
-    def pair(bound: Column) -> Column:
-        pairs = F.greatest(F.size(bound) - distance, F.lit(0))
-        later = F.slice(bound, distance + 1, pairs)
-        return F.transform(later, lambda second, at: F.xxhash64(bound[at], second))
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another one. They must sort by that key first."""
 
-    return let(hashes, pair)
+    def beside_an_equal(ordered: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, rank - 1)), key(F.get(ordered, rank + 1)))
 
+        return F.filter(ordered, has_twin)
 
-def _surplus_copies(values: Column) -> Column:
-    return F.size(values) - F.size(F.array_distinct(values))
+    return let(F.sort_array(values), beside_an_equal)
 
 
 def _repeated_words(words: Column) -> Column:
-    """Count the words in repeated windows. Hashes rule most texts out; the rest are compared."""
-    window_hashes = _hashes(words)
-    for doubling in range(REPEAT_WINDOW.bit_length() - 1):
-        window_hashes = _paired(window_hashes, 1 << doubling)
+    """Count the words in repeated windows.
 
-    def window_at(at: Column) -> Column:
-        return F.struct(*named(words=F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)), at=at))
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
-            return (window["words"] == before["words"]) | (window["words"] == after["words"])
+    A hash of four of its words rules almost every window out; the rest are compared in full.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
+    def window_at(at: Column) -> Column:
+        own = F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW))
+        return F.struct(*named(words=own, at=at))
 
     def covered(starts: Column) -> Column:
         steps = F.transform(
@@ -153,6 +151,15 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    windows = F.transform(F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)), window_at)
-    exact = let(let(F.sort_array(windows), repeated_starts), covered)
-    return F.when(let(window_hashes, _surplus_copies) > 0, exact).otherwise(0)
+    def count(hashes: Column) -> Column:
+        # The upper half of each number holds the hash, and the lower half the window's position.
+        tagged = F.transform(hashes, lambda one, at: F.shiftleft(one, 32) + at)
+        suspects = _with_twins(tagged, lambda one: F.shiftright(one, 32))
+        windows = F.transform(suspects, lambda one: window_at(F.pmod(one, 1 << 32).cast("int")))
+        starts = F.sort_array(_with_twins(windows, lambda window: window["words"])["at"])
+        return F.when(_surplus_copies(hashes) > 0, let(starts, covered)).otherwise(0)
+
+    def partial_hash(last: Column, at: Column) -> Column:
+        return F.xxhash64(words[at], words[at + 2], words[at + 4], last)
+
+    return let(F.transform(F.slice(words, REPEAT_WINDOW, F.size(words)), partial_hash), count)

@@ -108,7 +108,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text statistics, its likeness to the good ones, and whether to keep it."""
     docs, labels = (corpus.read(spark, folder, name) for name in ("documents", "labels"))
-    judged = judge_quality(docs, fit_log_ratios(docs, corpus.trusted_documents(docs, labels)))
+    judged = judge_quality(docs, fit_log_ratios(corpus.with_trust(docs, labels), F.col("trusted")))
     figures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *figures, "base_failed", "kept", "quality_score")
 

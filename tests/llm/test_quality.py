@@ -54,7 +54,7 @@ def test_junk_goes_and_unlabelled_prose_stays(spark):
     texts += [prose(n).upper().replace(" ", "!! ") for n in range(200, 220)]
     texts += [prose(n).replace(" ", " | ") for n in range(220, 240)]
     docs = documents(spark, texts)
-    judged = judge_quality(docs, fit_log_ratios(docs, docs.where("doc_id < 60")))
+    judged = judge_quality(docs, fit_log_ratios(docs, docs.doc_id < 60))
     assert [row.kept for row in by_id(judged)] == [True] * 200 + [False] * 40
 
 
