@@ -22,6 +22,7 @@ from quaymark.session import session_settings
 from quaymark.sources import storage
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 PACKAGE_ARCHIVE = "quaymark-code.zip"
 # Nothing reads the shuffles behind a table once it is written, so their disk space is released.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -73,26 +74,29 @@ def with_fields(frame: DataFrame, result: Column) -> DataFrame:
 
 
 def text_function(
-    spark: SparkSession, compute: Callable[..., ColumnValues], columns: str
+    spark: SparkSession,
+    compute: Callable[..., ColumnValues],
+    columns: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Callable[..., Column]:
     """Make a function of Arrow arrays, the first being texts, a column function giving a struct."""
-    _ship_package(spark)
+    _prepare_session(spark)
     struct = StructType.fromDDL(columns)
     schema = to_arrow_schema(struct)
 
-    def by_slice(*inputs: pa.Array) -> pa.Array:
-        batch = pa.record_batch(list(inputs), names=[str(n) for n in range(len(inputs))])
-        results = [_batch(compute(*part.columns), schema) for part in slices([batch], "0")]
-        return pa.concat_batches(results).to_struct_array()
+    @F.arrow_udf(struct)
+    def by_slice(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in slices(map(pa.RecordBatch.from_struct_array, inputs), "text", slice_bytes):
+            yield _batch(compute(*part.columns), schema).to_struct_array()
 
-    return F.arrow_udf(by_slice, struct)
+    return lambda text, *others: by_slice(F.struct(as_column(text).alias("text"), *others))
 
 
 def map_batches(
     frame: DataFrame, compute: Callable[[Batches], Iterable[ColumnValues]], columns: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns."""
-    _ship_package(frame.sparkSession)
+    _prepare_session(frame.sparkSession)
     struct = StructType.fromDDL(columns)
     schema = to_arrow_schema(struct)
 
@@ -124,6 +128,7 @@ def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Iterator[p
         weights = pc.binary_length(batch[column]).to_numpy() + 1
         for start, end in pairwise(cuts_by_weight(weights, size)):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
@@ -150,6 +155,13 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def _prepare_session(spark: SparkSession) -> None:
+    """Ship the code, and keep Arrow batches of long texts small unless the session has a limit."""
+    _ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Let executors import this package without having it installed."""
     context, package = spark.sparkContext, Path(__file__).parents[1]

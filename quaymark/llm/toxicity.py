@@ -27,6 +27,8 @@ FITTING_STEPS = 400
 LASSO, RIDGE = 0.3, 0.1
 # A feature's density is measured as if the text had this many more words.
 SHORT_TEXT = 100
+# Restoring and hashing take about a hundred bytes per character, so slices are smaller than usual.
+SLICE_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -68,9 +70,9 @@ def fit_toxicity(
     labelled = tasks.stored(labelled.withColumn("key", F.xxhash64("text", "toxic")), "examples")
     chosen = labelled.select("key").distinct().orderBy("key").limit(max_examples)
     sample = labelled.join(F.broadcast(chosen), "key", "left_semi").dropDuplicates(["key"])
-    columns = "words bigint, feature array<bigint>, times array<bigint>"
-    sample = tasks.with_fields(sample, tasks.text_function(spark, extract, columns)("text"))
-    sample = tasks.stored(sample.drop("text"), "features")
+    columns = "words bigint, feature array<bigint>, times array<int>"
+    counted = tasks.text_function(spark, extract, columns, SLICE_BYTES)("text")
+    sample = tasks.stored(tasks.with_fields(sample, counted).drop("text"), "features")
     rows = sample.select("key", "toxic", "words").toArrow().sort_by("key")
     keys, toxic, words = (column.to_numpy() for column in rows.columns)
     if toxic.all() or not toxic.any():
@@ -111,8 +113,8 @@ def score_toxicity(
         return [scores, restored] if keep_restored else [scores]
 
     columns = "toxicity double, restored_text string" if keep_restored else "toxicity double"
-    result = tasks.text_function(docs.sparkSession, score, columns)(tasks.text_of(text))
-    return tasks.with_fields(docs, result)
+    compute = tasks.text_function(docs.sparkSession, score, columns, SLICE_BYTES)
+    return tasks.with_fields(docs, compute(tasks.text_of(text)))
 
 
 def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
