@@ -58,13 +58,14 @@ def drop_near_duplicates(
     """
     _, groups = _grouped(docs, shingle_words, distance, text, doc_id)
     key, rank = tasks.free_name(docs, "key"), tasks.free_name(docs, "rank")
-    keepers = groups.where(F.col("own") == F.col("keeper")).select(F.col("keeper").alias(key))
+    # As text the two keys have the very same type, so the window's shuffle also serves the join.
+    keepers = groups.where(F.col("own") == F.col("keeper")).select(F.to_json("keeper").alias(key))
     identity = F.struct(
         *named(unnamed=F.isnull(doc_id), id=doc_id, text_hash=F.xxhash64(tasks.text_of(text)))
     )
     tie_break = F.xxhash64(F.to_json(F.struct("*")))
     return (
-        docs.withColumns({key: identity, rank: tie_break})
+        docs.withColumns({key: F.to_json(identity), rank: tie_break})
         .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
         .where(F.col(rank) == 1)
         .join(keepers, key, "left_semi")

@@ -11,7 +11,7 @@ from quaymark.llm.pigeonhole import allocate_radii, group_bits, near_links
 from quaymark.llm.simhash import drop_near_duplicates, near_duplicates
 from tests.llm import brute_force
 from tests.llm.support import by_id, documents, prose
-from tests.support import frame
+from tests.support import frame, plan_of
 
 
 def test_groups_equal_those_of_comparing_all_pairs(spark):
@@ -77,10 +77,13 @@ def test_components_are_found_when_no_task_sees_a_whole_one(spark):
     assert sorted(found.collect()) == sorted(expected.items())
 
 
-def test_exactly_one_row_of_a_group_stays_whatever_the_ids_are(spark):
+def test_exactly_one_row_of_a_group_stays_whatever_the_ids_are(spark, nothing_is_small):
     texts = [prose(1), prose(1), prose(1).upper(), prose(2), prose(3), prose(3), None, ""]
     docs = documents(spark, texts, [4, 4, None, 4, None, None, 8, 7])
-    kept = drop_near_duplicates(docs).collect()
+    result = drop_near_duplicates(docs)
+    assert plan_of(result).count("Exchange hashpartitioning(key") == 2
+    assert "cast(key" not in plan_of(result)
+    kept = result.collect()
     assert sorted(kept, key=lambda row: row.text) == sorted(
         [(4, prose(1)), (4, prose(2)), (None, prose(3)), (7, "")], key=lambda row: row[1]
     )
