@@ -8,16 +8,16 @@ strings inside a turn stay ordinary text, so content cannot forge a turn among t
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain, count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymark.functions import named
 from quaymark.llm import tasks
 from quaymark.llm.tokenization import Vocabulary, shared_vocabulary
-from quaymark.operators.joins import broadcast_if_small, salted_join
+from quaymark.operators.joins import broadcast_if_small
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN = "system", "unknown"
@@ -31,6 +31,7 @@ EXAMPLE = (
 def rotate_perspectives(
     turns: DataFrame,
     segment_turns: int = 512,
+    segment_bytes: int = 1 << 20,
     tokenizer_file: str | None = None,
     conversation: str = "conv_id",
     order: str = "turn",
@@ -43,13 +44,19 @@ def rotate_perspectives(
     ``input_ids`` with their ``loss_mask``. The loss covers the content and the end marker of the
     participant's turns. The speaker ``system`` is no participant and keeps that role.
 
-    No task gathers a whole long conversation: it is cut into segments of ``segment_turns`` turn
-    numbers, which sort in the conversation's order, and a segment that repeated numbers overfill is
-    cut further. Turns with equal numbers, repeated rows too, are all kept, and within a segment go
-    by speaker and text; those with a null number come last. A null speaker is ``unknown``, a null
-    text is empty, and rows with a null id form one conversation. A segment in which only the system
-    speaks gives one row, with a null participant and no loss. Other columns are not carried.
+    No task gathers a whole long conversation. Each turn takes its bytes, but at least one part in
+    ``segment_turns``, of a segment's ``segment_bytes``, and lies whole in the segment in which it
+    begins. Segments count from 0, and a conversation that fits one is never cut, whatever its turn
+    numbers are.
+
+    Turns with equal numbers, repeated rows too, are all kept, and within a segment go by speaker
+    and text; those with a null number come last. A null speaker is ``unknown``, a null text is
+    empty, and rows with a null id form one conversation. A segment in which only the system speaks
+    gives one row, with a null participant and no loss. An empty table gives no rows, and other
+    columns are not carried.
     """
+    if min(segment_turns, segment_bytes) < 1:
+        raise ValueError("a segment must hold at least one turn and one byte")
     vocabulary = shared_vocabulary(turns.sparkSession, tokenizer_file)
     rows = turns.select(
         *named(
@@ -61,7 +68,7 @@ def rotate_perspectives(
     )
     turn = F.struct("number", "speaker", "content")
     dialogues = (
-        _with_segments(rows, segment_turns)
+        _with_segments(rows, segment_turns, segment_bytes)
         .groupBy("id", "segment")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select("id", "segment", *named(speakers="turns.speaker", contents="turns.content"))
@@ -86,25 +93,37 @@ def rotate_perspectives(
     return examples.withColumnRenamed("id", conversation)
 
 
-def _with_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
-    """Add ``segment``: the first turn number that it may hold, and a part among equal numbers."""
-    first = F.col("number") - F.pmod("number", F.lit(segment_turns))
-    rows = rows.withColumn("block", F.struct("id", first.alias("first")))
-    overfull = rows.groupBy("block").count().where(F.col("count") > 2 * segment_turns)
-    overfull = broadcast_if_small(tasks.stored(overfull.select("block"), "overfull-segments"))
+def _with_segments(rows: DataFrame, segment_turns: int, segment_bytes: int) -> DataFrame:
+    """Add ``segment``. Only the conversations that overflow segment 0 need to be put in order."""
+    room = segment_turns * segment_bytes
+    size = (F.octet_length("content").cast("bigint") + F.octet_length("speaker")) * segment_turns
+    weight = F.least(F.greatest(size, F.lit(segment_bytes)), F.lit(room))
+    # Inside a struct, a null id joins like any other.
+    weighed = rows.withColumns({"key": F.struct("id"), "weight": weight})
+    long = weighed.groupBy("key").agg(F.sum("weight").alias("total")).where(F.col("total") > room)
+    long = broadcast_if_small(tasks.stored(long.select("key"), "long-conversations"))
+
+    whole = weighed.join(long, "key", "left_anti").select(*rows.columns, F.lit(0).alias("segment"))
+    cut = _with_weight_before(weighed.join(long, "key", "left_semi"))
+    return whole.union(cut.select(*rows.columns, F.expr(f"before DIV {room}")))
 
-    # Repeated rows differ in nothing but a row number, which storing them makes stable.
-    crowded = rows.join(overfull, "block").withColumn("row", F.monotonically_increasing_id())
-    crowded = tasks.stored(crowded, "crowded-turns")
-    parts = crowded.groupBy("block", "number").agg(F.ceil(F.count("*") / segment_turns).alias("n"))
-    crowded = salted_join(crowded, parts, ["block", "number"], "inner", spread_by="row")
 
-    def segmented(some: DataFrame, first_turn: str, part: Column) -> DataFrame:
-        segment = F.struct(*named(first_turn=first_turn, part=part.cast("bigint")))
-        return some.select("id", segment.alias("segment"), "number", "speaker", "content")
+def _with_weight_before(turns: DataFrame) -> DataFrame:
+    """Add ``before``, the weight of a conversation's earlier turns, summed range by range."""
+    order = ("number", "speaker", "text_hash", "row")
+    tie_breaks = {"text_hash": F.xxhash64("content"), "row": F.monotonically_increasing_id()}
+    # Row numbers spread repeated rows. Storing keeps them, and then the ranges, from changing.
+    turns = tasks.stored(turns.withColumns(tie_breaks), "long-turns")
+    ranged = turns.repartitionByRange("key", *order).withColumn("range", F.spark_partition_id())
+    ranged = tasks.stored(ranged, "turn-ranges")
 
-    usual = segmented(rows.join(overfull, "block", "left_anti"), "block.first", F.lit(0))
-    return usual.union(segmented(crowded, "number", F.pmod(F.xxhash64("row"), "n")))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    of_ranges = F.sum("weight").over(earlier.partitionBy("key").orderBy("range"))
+    in_range = F.sum("weight").over(earlier.partitionBy("key", "range").orderBy(*order))
+    totals = ranged.groupBy("key", "range").agg(F.sum("weight").alias("weight"))
+    starts = totals.select("key", "range", F.zeroifnull(of_ranges).alias("start"))
+    before = F.col("start") + F.zeroifnull(in_range)
+    return ranged.join(starts, ["key", "range"]).withColumn("before", before)
 
 
 class _Template:
@@ -117,10 +136,12 @@ class _Template:
 
     def examples(self, speakers: list[str], contents: list[str]) -> Iterator[tuple]:
         content_ids = [np.append(self._ids(content), self.end_id) for content in contents]
-        for participant in sorted(set(speakers) - {SYSTEM}) or [None]:
+        users = _user_roles(sorted(set(speakers) - {SYSTEM}))
+        for participant in users or [None]:
+            roles = {**users, SYSTEM: SYSTEM, participant: "assistant"}
             texts, ids, learned = [], [], []
             for speaker, content, own_ids in zip(speakers, contents, content_ids):
-                heading = f"{_role(speaker, participant)}\n"
+                heading = f"{roles[speaker]}\n"
                 texts += [TURN_START, heading, content + TURN_END, "\n"]
                 ids += [self.start_id, self.heading_ids(heading), own_ids, self.heading_ids("\n")]
                 learned += [False, False, speaker == participant, False]
@@ -134,7 +155,11 @@ class _Template:
         return self.vocabulary.encode(text, read_special=False)
 
 
-def _role(speaker: str, participant: str | None) -> str:
-    if speaker == participant:
-        return "assistant"
-    return SYSTEM if speaker == SYSTEM else f"user name={'_'.join(speaker.split())}"
+def _user_roles(speakers: list[str]) -> dict[str, str]:
+    """Each speaker's heading as a user. Names lose their blanks, and are numbered if they clash."""
+    speaker_of = {}
+    for speaker in speakers:
+        name = "_".join(speaker.split()) or UNKNOWN
+        candidates = chain([name], (f"{name}_{number}" for number in count(2)))
+        speaker_of[next(one for one in candidates if one not in speaker_of)] = speaker
+    return {speaker: f"user name={name}" for name, speaker in speaker_of.items()}

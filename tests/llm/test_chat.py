@@ -1,6 +1,7 @@
 """Perspective rotation. The chat turns are made up for the test."""
 
 import os
+import re
 from itertools import compress
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from tokenizers import Tokenizer
 
 from quaymark.llm.chat import TURN_END, TURN_START, rotate_perspectives
 from quaymark.llm.tokenization import DEFAULT_FILE
+from quaymark.session import session_settings
 from tests.llm.support import prose
 from tests.support import frame
 
@@ -59,8 +61,7 @@ def test_nulls_ties_and_repeated_rows(spark):
     examples = sorted(rotated(spark, turns), key=lambda row: (row.conv_id or 0, row.segment))
     assert [(row.conv_id, row.participant, learned(row)) for row in examples] == [
         (None, "unknown", [""]),
-        (1, "a", ["x", "x", "y"]),
-        (1, "a", ["last"]),
+        (1, "a", ["x", "x", "y", "last"]),
         (2, None, []),
     ]
     assert rotated(spark, []) == []
@@ -70,4 +71,31 @@ def test_a_huge_conversation_is_cut_into_bounded_segments_and_loses_no_turn(spar
     turns = [(1, n, "a", f"{n:03}") for n in range(40)] + [(1, 17, "a", "017")] * 200
     examples = sorted(rotated(spark, turns, segment_turns=8), key=lambda row: row.segment)
     assert sum(map(learned, examples), []) == sorted(text for *_, text in turns)
-    assert max(row.n_turns for row in examples) <= 24
+    assert [(row.segment, row.n_turns) for row in examples] == [(n, 8) for n in range(30)]
+
+
+def test_a_short_conversation_stays_whole_whatever_its_turn_numbers(spark):
+    numbers = {1: [0, 1000, 1_700_000_000_000], 2: [511, 512, 513], 3: [-(2**63), -1, 0]}
+    turns = [(key, n, "a", str(n)) for key, own in numbers.items() for n in reversed(own)]
+    examples = sorted((row.conv_id, row.segment, learned(row)) for row in rotated(spark, turns))
+    assert examples == [(key, 0, list(map(str, own))) for key, own in numbers.items()]
+
+
+def test_segments_are_bounded_by_bytes_and_do_not_depend_on_the_ranges(spark):
+    texts = [f"{n:03}" + "x" * (n * 37 % 500) for n in range(60)]
+    expected, before = {}, 0
+    for text in texts:
+        expected.setdefault(before // 400, []).append(text)
+        before += min(max(len(text) + len("a"), 100), 400)
+    turns = [(key, n * n, "a", text) for key in (None, 1) for n, text in enumerate(texts)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        examples = rotated(spark, turns, segment_turns=4, segment_bytes=400)
+    for key in (None, 1):
+        assert {row.segment: learned(row) for row in examples if row.conv_id == key} == expected
+
+
+def test_different_speakers_never_share_a_name(spark):
+    speakers = ["a b", "a_b", "a\nb", "a_b_2", "", None, "host"]
+    examples = rotated(spark, [(1, n, speaker, "hi") for n, speaker in enumerate(speakers)])
+    (text,) = (row.text for row in examples if row.participant == "host")
+    assert len(set(re.findall(r"user name=(\S+)\nhi", text))) == 6
