@@ -9,19 +9,47 @@ operator is one expression of Spark's built-in functions.
 """
 
 import re
+from calendar import monthrange
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.functions import let, named
-from quaymark.llm.tasks import text_of, with_fields
+from quaymark.llm.tasks import array_literal, text_of, with_fields
 
 FEISTEL_PASSES = 10
 DIGIT, ALPHANUMERIC = "[0-9]", "[0-9A-Za-z]"
 # A value is not part of a word, nor of a longer number with points.
 BEFORE, AFTER = r"(?<![0-9A-Za-z])(?<![0-9]\.)", r"(?![0-9A-Za-z]|\.[0-9])"
+YEAR = "(?:19|20)[0-9]{2}"
+MONTHS = """
+    January February March April May June July August September October November December
+""".split()
+# The countries whose IBANs have each length, by ISO 13616.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+# How the numbers of the payment card networks begin.
+CARD_NETWORK = "(?:2[2-7]|[3-6])"
 
 
 @dataclass(frozen=True)
@@ -79,7 +107,7 @@ def _luhn_digit(payload: Column) -> Column:
 
 
 def _with_luhn_digit(value: Column, numbers: Column) -> Column:
-    payload = F.concat(value.substr(1, 1), _joined(numbers))
+    payload = F.concat(value.substr(1, 2), _joined(numbers))
     return _refill(value, F.concat(payload, _luhn_digit(payload)))
 
 
@@ -165,16 +193,22 @@ def _write_mailbox(value: Column, numbers: Column) -> Column:
     return _interleave(F.split(value, ALPHANUMERIC), symbols)
 
 
+def _written_like(value: Column, day: Column, layout: str) -> Column:
+    padded = re.sub(r"\b[Md]\b", r"\g<0>\g<0>", layout)
+    is_padded = F.length(_digits(value)) == 8
+    return F.when(is_padded, F.date_format(day, padded)).otherwise(F.date_format(day, layout))
+
+
 def date_format(layout: str) -> Format:
     """Real days of 1900 to 2099, permuted within their century, in a layout such as ``d.M.yyyy``.
 
     A day has the same pseudonym in every layout. It is written with leading zeros if the original's
     day and month both had two digits.
     """
-    number, name = "[0-9]{1,2}", "[A-Z][a-z]{2,8}"
-    fields = {"yyyy": "(?:19|20)[0-9]{2}", "MMMM": name, "M": number, "d": number}
-    pattern = re.sub("|".join(fields), lambda field: fields[field[0]], re.escape(layout))
-    padded = re.sub(r"\b[Md]\b", r"\g<0>\g<0>", layout)
+    number = "[0-9]{1,2}"
+    names, short_names = ("|".join(month[:letters] for month in MONTHS) for letters in (None, 3))
+    fields = {"yyyy": YEAR, "MMMM": names, "MMM": short_names, "M": number, "d": number}
+    pattern = re.sub("|".join(fields), lambda field: f"(?:{fields[field[0]]})", re.escape(layout))
 
     def day(value: Column) -> Column:
         return F.try_to_date(value, layout)
@@ -192,8 +226,7 @@ def date_format(layout: str) -> Format:
 
     def write(value: Column, numbers: Column) -> Column:
         new = F.date_add(century(value), numbers[0] * radices(value)[1] + numbers[1])
-        is_padded = F.length(_digits(value)) == 8
-        return F.when(is_padded, F.date_format(new, padded)).otherwise(F.date_format(new, layout))
+        return _written_like(value, new, layout)
 
     return Format(
         "date",
@@ -205,6 +238,43 @@ def date_format(layout: str) -> Format:
     )
 
 
+def _day_first_format() -> Format:
+    """Dates such as 25/12/1990, which cannot be read with the month first.
+
+    They are permuted among themselves, or their pseudonyms could be taken for month-first dates.
+    A leap day stays one.
+    """
+    layout = "d/M/yyyy"
+    lengths = {month: monthrange(1999, month)[1] for month in range(1, 13)}
+    days = [100 * month + day for month, last in lengths.items() for day in range(13, last + 1)]
+
+    def parts(value: Column) -> tuple[Column, Column, Column]:
+        """The year, the years that it may become, and the month and day as one number."""
+        day = F.try_to_date(value, layout)
+        year, month_day = F.year(day), 100 * F.month(day) + F.day(day)
+        first = year - year % 100
+        leap_years = F.sequence(F.greatest(first, F.lit(1904)), first + 99, F.lit(4))
+        years = F.when(month_day == 229, leap_years).otherwise(F.sequence(first, first + 99))
+        return year, years, month_day
+
+    def choices(month_day: Column) -> Column:
+        return F.when(month_day == 229, F.array(month_day)).otherwise(array_literal(days))
+
+    def read(value: Column) -> Column:
+        year, years, month_day = parts(value)
+        picks = ((year, years), (month_day, choices(month_day)))
+        return F.array(*(_numeral(F.array_position(of, one) - 1, F.size(of)) for one, of in picks))
+
+    def write(value: Column, numbers: Column) -> Column:
+        _, years, month_day = parts(value)
+        new = choices(month_day)[numbers[1]]
+        day = F.make_date(years[numbers[0]], (new / 100).cast("int"), new % 100)
+        return _written_like(value, day, layout)
+
+    pattern = rf"(?:1[3-9]|2[0-9]|3[01])/[0-9]{{1,2}}/{YEAR}(?![0-9])"
+    return replace(date_format(layout), pattern=pattern, read=read, write=write)
+
+
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 MAILBOX = Format(
     "email",
@@ -213,9 +283,14 @@ MAILBOX = Format(
     _write_mailbox,
     context=lambda value: F.lower(F.substring_index(value, "@", -1)),
 )
+# A known country's length keeps the next word out of its IBAN. Any other ends with its groups.
+IBAN_SHAPES = [
+    *(f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_COUNTRIES.items()),
+    "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9][A-Z0-9]{0,2})?",
+]
 IBAN = Format(
     "iban",
-    rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[0-9][A-Z0-9]{{0,2}})?{AFTER}",
+    f"(?=[A-Z]{{2}}[0-9])(?:{'|'.join(IBAN_SHAPES)}){AFTER}",
     lambda value: _decimal_numerals(_iban_account(value)),
     _with_iban_check,
     lambda iban: iban.substr(3, 2) == _iban_check_digits(iban.substr(1, 2), _iban_account(iban)),
@@ -223,11 +298,13 @@ IBAN = Format(
 )
 CARD = Format(
     "card",
+    # The first of five groups is passed over if no network's numbers begin so, as with a year.
+    f"(?!(?!{CARD_NETWORK})[0-9]{{4}}(?:[ -][0-9]{{4}}){{4}}{AFTER})"
     r"(?:[0-9]{13,19}|[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5}))" + AFTER,
-    lambda value: _decimal_numerals(value.substr(F.lit(2), F.length(value) - 2)),
+    lambda value: _decimal_numerals(value.substr(F.lit(3), F.length(value) - 3)),
     _with_luhn_digit,
     lambda value: value.substr(-1, 1) == _luhn_digit(F.left(value, F.length(value) - 1)),
-    context=lambda value: value.substr(1, 1),
+    context=lambda value: value.substr(1, 2),
 )
 AMERICAN_PHONE = Format(
     "phone",
@@ -250,7 +327,9 @@ SOCIAL_SECURITY = Format(
     _write_social_security,
 )
 IP_ADDRESS = Format("ip", rf"{OCTET}(?:\.{OCTET}){{3}}{AFTER}", _read_address, _write_address)
-DATES = [date_format(one) for one in ("yyyy-M-d", "M/d/yyyy", "d.M.yyyy", "MMMM d, yyyy")]
+NUMERIC_LAYOUTS = ("yyyy-M-d", "yyyy/M/d", "M/d/yyyy", "d.M.yyyy")
+NAMED_LAYOUTS = ("MMMM d, yyyy", "d MMMM yyyy", "MMM d, yyyy", "d MMM yyyy")
+DATES = [_day_first_format(), *map(date_format, NUMERIC_LAYOUTS + NAMED_LAYOUTS)]
 FORMATS = (MAILBOX, IBAN, CARD, AMERICAN_PHONE, INTERNATIONAL_PHONE, SOCIAL_SECURITY, IP_ADDRESS)
 
 
@@ -264,9 +343,11 @@ def pseudonymize(
     """Add ``safe_text``, the ``pseudonyms`` in it as (kind, value), and ``n_invalid``.
 
     ``n_invalid`` counts look-alikes that stay, such as a number that fails the Luhn check or the
-    30th of February. A card keeps its first digit, a phone number its country, an IBAN its letters,
-    and a mail address its domain and any character beyond ASCII. With ``undo`` and the same key,
-    pseudonyms turn back into the values. A null text stays null, and an empty one empty.
+    30th of February. A card keeps its first two digits, a phone number its country, an IBAN its
+    letters, and a mail address its domain and any character beyond ASCII. With ``undo`` and the
+    same key, pseudonyms turn back into the values; a date turns back into its day, which may be
+    padded or abbreviated otherwise. A null text stays null, and an empty one empty. Each row is
+    treated by itself, and columns with the added names are replaced.
 
     The key is part of the query plan, so whoever can read plans and event logs can read it.
     """
@@ -302,12 +383,12 @@ def pseudonymize(
             )
         )
 
-    def replace(values: Column) -> Column:
+    def replaced(values: Column) -> Column:
         return let(F.transform(values, pseudonym), lambda new: outcome(values, new))
 
     # Every value has a digit or an at sign, and looking for those is far cheaper than the patterns.
     searched = F.when(text_of(text).rlike("[0-9@]"), text_of(text)).otherwise("")
-    return with_fields(docs, let(_symbols(searched, any_value), replace))
+    return with_fields(docs, let(_symbols(searched, any_value), replaced))
 
 
 def _feistel(numerals: Column, secret: Column, undo: bool) -> Column:

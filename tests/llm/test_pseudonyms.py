@@ -25,6 +25,9 @@ VALUES = {
     "1987-03-21": "date",
     "03/21/1987": "date",
     "21.03.1987": "date",
+    "1987/03/21": "date",
+    "21/03/1987": "date",
+    "MU17 BOMM 0101 1010 3030 0200 000M UR": "iban",
 }
 
 
@@ -90,11 +93,44 @@ def test_a_whole_domain_is_permuted(spark):
     assert len(set(map(date.fromisoformat, moved))) == len(days)
 
 
+def test_a_neighbouring_word_or_year_does_not_hide_a_value(spark):
+    frames = {
+        "BE68 5390 0754 7034": ["{} BANK", "{} 20 EUR"],
+        "4111 1111 1111 1111": ["in 2024 {}", "{} 2024", "1999 2000 {} 1226"],
+        "2221 0000 0000 0009": ["2024 {}", "{} 1226"],
+    }
+    texts = [one.format(value) for value, own in frames.items() for one in ["{}", *own]]
+    safe = {row.text: row.safe_text for row in by_id(pseudonymize(documents(spark, texts), KEY))}
+    for value, own in frames.items():
+        assert safe[value] != value
+        assert [safe[one.format(value)] for one in own] == [one.format(safe[value]) for one in own]
+
+
+def test_a_day_has_one_pseudonym_in_all_layouts_that_name_the_month(spark, pseudonyms):
+    def spellings(day):
+        layouts = (f"%B {day.day}, %Y", f"%b {day.day}, %Y", f"{day.day} %B %Y", f"{day.day} %b %Y")
+        return "; ".join(map(day.strftime, layouts))
+
+    row = pseudonymize(documents(spark, [spellings(date(1987, 3, 21))]), KEY).first()
+    assert row.safe_text == spellings(date.fromisoformat(pseudonyms["1987-03-21"]))
+
+
+def test_day_first_dates_are_permuted_among_themselves(spark):
+    days = [date(1900, 1, 1) + timedelta(n) for n in range(73_049)]
+    days = [day for day in days if day.year < 2000 and day.day > 12 or f"{day:%m%d}" == "0229"]
+    values = [f"{day:%d/%m/%Y}" for day in days]
+    texts = [" ".join(values[part::12]) for part in range(12)]
+    rows = pseudonymize(documents(spark, texts), KEY).collect()
+    moved = {old: new for row in rows for old, new in zip(row.text.split(), row.safe_text.split())}
+    assert sorted(moved.values()) == sorted(values)
+    assert sum(old == new for old, new in moved.items()) < 100
+
+
 def test_look_alikes_and_clean_texts_stay(spark):
-    invalid = "4111111111111112 2023-02-30 DE00370400440532013000"
-    unlike = "1.2.3.4.5 300.1.1.1 666-12-3456 v2.0 a4111111111111111"
+    invalid = "4111111111111112 2023-02-30 DE00370400440532013000 29/02/1900 31 Apr 1999"
+    unlike = "1.2.3.4.5 300.1.1.1 666-12-3456 v2.0 a4111111111111111 Page 4, 1985"
     texts = [invalid, unlike, None, "", prose(1, 50_000)]
     rows = by_id(pseudonymize(documents(spark, [*texts, "born March 5, 1987"]), KEY))
     assert [(row.safe_text, row.pseudonyms) for row in rows[:-1]] == [(text, []) for text in texts]
-    assert [row.n_invalid for row in rows] == [3, 0, 0, 0, 0, 0]
+    assert [row.n_invalid for row in rows] == [5, 0, 0, 0, 0, 0]
     assert re.fullmatch(r"born (?!March 5, 1987)[A-Z][a-z]+ \d\d?, 19\d\d", rows[-1].safe_text)
