@@ -1,9 +1,9 @@
 """Restore words disguised by leetspeak, spacing or repetition, through a noisy-channel model.
 
 A disguised word becomes a lattice of what each of its characters may have been. The Viterbi
-algorithm finds the path that is likeliest under the costs of the disguises and a character trigram
-model of the corpus. The model starts afresh at each word, so words are decoded one by one, and only
-those that show some sign of disguise need decoding at all.
+algorithm finds the path that is likeliest under the costs of the disguises and a character model of
+the corpus. The model starts afresh at each word, so words are decoded one by one, and only those
+that show some sign of disguise need decoding at all.
 """
 
 import sys
@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quaymark.llm import arrays, tasks
+from quaymark.llm import arrays, spelling
+from quaymark.llm.spelling import BOUNDARY, WORD_START, Spelling, followed_by, symbol_table
 
 # The letters that a digit or sign may stand for.
 LEETSPEAK = {
@@ -37,60 +38,50 @@ LEETSPEAK = {
     "+": "t",
     "*": "aeiou",
 }
+# Cyrillic and Greek letters, and the Latin ones that they look like.
+HOMOGLYPHS = dict(zip("асеіјкорѕхуαεικνορτυ", "aceijkopsxyaeikvoptu", strict=True))
+# The signs that are put between the letters of a word.
 SPACERS = "._-*"
+# What may fill the gaps of a word that is spelled out letter by letter, and how wide they get.
+GAP_FILLERS, WIDEST_GAP = " \t\u00a0._-,/~", 3
+# The full-width forms of the printable ASCII characters.
+FULL_WIDTH = range(0xFF01, 0xFF5F)
 # At the end of a word these are punctuation, and no sign of disguise.
 PUNCTUATION = "!|+._-*"
 # The soft hyphen and the characters of zero width.
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # What the channel charges, in nats.
-SUBSTITUTION, SPACING, REPETITION, LITERAL_SIGN = 2.0, 1.0, 3.0, 4.0
+SUBSTITUTION, SPACING, REPETITION, LITERAL_SIGN = 2.0, 0.25, 3.0, 4.0
 # A doubled letter is suspect if it makes up less than this share of the letter's occurrences.
 RARE_DOUBLING = 0.001
 # Words up to this length recur often enough for their decodings to be worth keeping.
 REMEMBERED_LENGTH = 40
 
-# The model's symbols: 0 between words, 1 to 26 for a to z, and the rest shared by other letters.
-SYMBOLS = 64
-LETTER, SIGN, MAY_END_WORD, UNSEEN = 1, 2, 4, 8
+LETTER, SIGN, MAY_END_WORD, UNSEEN, FILLER, HOMOGLYPH = 1, 2, 4, 8, 16, 32
+# What a part of a word may have been: its text, the symbols of that, and the channel's cost.
+Reading = tuple[str, list[int], float]
 
 
-def fit_decoder(docs: DataFrame, text: str = "text") -> "Decoder":
-    """Count the character trigrams of all documents. Without any, all letters are alike."""
-
-    def count(batches: tasks.Batches) -> Iterator[np.ndarray]:
-        for batch in tasks.slices(batches, "text"):
-            codes, _ = arrays.lower_code_points(batch["text"])
-            symbols = np.append(np.zeros(2, np.int32), _symbol_table().take(codes))
-            trigrams = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
-            yield np.bincount(trigrams, minlength=SYMBOLS**3)
-
-    counts = tasks.summed(docs.select(tasks.text_of(text).alias("text")), count, SYMBOLS**3)
-    return Decoder(counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS))
+def fit_decoder(
+    docs: DataFrame, text: str = "text", max_ngrams: int = spelling.MAX_NGRAMS
+) -> "Decoder":
+    """A decoder for the spelling of all documents, as ``fit_spelling`` learns it."""
+    return Decoder(spelling.fit_spelling(docs, max_ngrams, text))
 
 
 class Decoder:
-    """A Witten-Bell smoothed trigram model of fixed size, and the search for the likeliest word."""
-
-    def __init__(self, trigrams: np.ndarray):
-        trigrams = trigrams.astype(np.float64)
-        trigrams[0, 0] = trigrams[:, 0].sum(axis=0)
-        trigrams[1:, 0] = trigrams[0, 0, 0] = 0
-        bigrams = trigrams.sum(axis=0)
-        probabilities = np.full(SYMBOLS, 1 / SYMBOLS)
-        for counts in (bigrams.sum(axis=0), bigrams, trigrams):
-            kinds = np.count_nonzero(counts, axis=-1, keepdims=True) + 1
-            seen = counts.sum(axis=-1, keepdims=True)
-            probabilities = (counts + kinds * probabilities) / (seen + kinds)
-        probabilities[0, 0, 0] = 1
-        self.costs = -np.log(probabilities).reshape(-1, SYMBOLS)
-        self.rarely_doubled = bigrams.diagonal() < RARE_DOUBLING * bigrams.sum(axis=1)
-        self.rarely_doubled[0] = False
+    """Finds the words that may be disguised, and the likeliest reading of each."""
+
+    def __init__(self, model: Spelling):
+        self.model = model
+        self.rarely_doubled = model.bigrams.diagonal() < RARE_DOUBLING * model.bigrams.sum(axis=1)
 
     def restore(self, texts: pa.Array) -> list[str]:
         """The texts in lower case, without invisible characters, and with disguises undone."""
         codes, offsets = arrays.lower_code_points(texts)
         unseen = np.flatnonzero(_class_table().take(codes) == UNSEEN)
         codes, offsets = np.delete(codes, unseen), offsets - np.searchsorted(unseen, offsets)
+        codes[(codes >= FULL_WIDTH.start) & (codes < FULL_WIDTH.stop)] -= FULL_WIDTH[0] - ord("!")
         starts, ends = self._suspects(codes)
         suspects = list(zip(starts.tolist(), ends.tolist()))
         whole, restored = codes.tobytes().decode("utf-32-le"), []
@@ -105,79 +96,92 @@ class Decoder:
         return restored
 
     def decode(self, word: str) -> str:
-        """The cheapest path through a word's lattice. A state is the last two symbols emitted."""
-        costs, paths = self._cost_lists, {0: (0.0, None)}
+        """The cheapest path through a word's lattice. A state is a context of the model."""
+        predict, paths = self._predict, {WORD_START: (0.0, None)}
         for arcs in lattice(word):
             extended = {}
             for context, (so_far, path) in paths.items():
                 for emitted, symbols, channel in arcs:
                     state, cost = context, so_far + channel
                     for symbol in symbols:
-                        cost += costs[state][symbol]
-                        state = state % SYMBOLS * SYMBOLS + symbol if symbol else 0
+                        known, costs = predict(state)
+                        state, cost = followed_by(known, symbol), cost + costs[symbol]
                     if state not in extended or cost < extended[state][0]:
                         extended[state] = cost, (path, emitted)
             paths = extended
-        path, backwards = paths[0][1], []
+        path, backwards = paths[WORD_START][1], []
         while path:
             path, emitted = path
             backwards.append(emitted)
         return "".join(reversed(backwards))
 
     @cached_property
-    def _cost_lists(self) -> list[list[float]]:
-        return self.costs.tolist()
+    def _predict(self):
+        return lru_cache(1 << 15)(self.model.predict)
 
     @cached_property
     def _remembered(self):
         return lru_cache(1 << 16)(self.decode)
 
     def __getstate__(self) -> dict:
-        return {"costs": self.costs, "rarely_doubled": self.rarely_doubled}
+        return {"model": self.model, "rarely_doubled": self.rarely_doubled}
 
     def _suspects(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The spans of words with signs among letters, spaced-out letters or odd repetitions."""
+        """The spans of words with signs among letters, odd repeats, mixed scripts or gaps."""
         classes = _class_table().take(codes)
-        letter, sign, filled = classes == LETTER, classes & SIGN != 0, classes != 0
+        letter, sign = classes & LETTER != 0, classes & SIGN != 0
         solid = classes & (LETTER | MAY_END_WORD) != 0
-        alone = filled & ~np.roll(solid, 1) & ~np.roll(solid, -1)
-        gap = (codes == ord(" ")) & np.roll(alone, 1) & np.roll(alone, -1)
-        gap &= np.roll(gap, 2) | np.roll(gap, -2)
-        doubled = letter & (codes == np.roll(codes, 1))
+        suspect = sign & np.roll(letter, -1) | sign & solid & np.roll(letter, 1)
 
-        suspect = gap | sign & np.roll(letter, -1) | sign & solid & np.roll(letter, 1)
+        doubled = letter & (codes == np.roll(codes, 1))
         twice = np.flatnonzero(doubled)
-        suspect[twice] |= doubled[twice - 1] | self.rarely_doubled[_symbol_table()[codes[twice]]]
-        starts, ends = arrays.true_runs(filled | gap)
+        suspect[twice] |= doubled[twice - 1] | doubled[twice - 2]
+        suspect[twice] |= self.rarely_doubled[symbol_table()[codes[twice]]]
+        foreign, latin = np.flatnonzero(classes & HOMOGLYPH), letter & (codes <= ord("z"))
+        suspect[foreign] |= latin[foreign - 1] | latin[foreign + 1]
+        gaps, filled = _gaps(classes, solid), letter | sign
+        suspect[gaps] |= letter[gaps - 1] | letter[gaps + 1]
+        filled[gaps] = True
+
+        starts, ends = arrays.true_runs(filled)
         words = np.unique(np.searchsorted(starts, np.flatnonzero(suspect), "right") - 1)
         return starts[words], ends[words]
 
 
-def lattice(word: str) -> Iterator[list[tuple[str, list[int], float]]]:
-    """The readings (text, symbols, cost) of each run of one character, and of the word's end."""
-    for character, run in groupby(word):
-        yield _readings(character, len(list(run)))
-    yield [("", [0], 0.0)]
+def lattice(word: str) -> Iterator[list[Reading]]:
+    """The readings of each gap, of each run of one character, and of the word's end."""
+    body = word.rstrip(GAP_FILLERS)
+    for _, run in groupby(body, lambda character: character in GAP_FILLERS or character):
+        yield _readings("".join(run))
+    yield [(word[len(body) :], [BOUNDARY], 0.0)]
 
 
 @lru_cache(1 << 12)
-def _readings(character: str, times: int) -> list[tuple[str, list[int], float]]:
-    is_letter = character.isalpha()
-    costs = {character * times: 0.0 if is_letter or character == " " else LITERAL_SIGN}
-    for letter in character if is_letter else LEETSPEAK.get(character, ""):
+def _readings(run: str) -> list[Reading]:
+    character, times = run[0], len(run)
+    costs = {run: 0.0 if run.isalpha() or run.isspace() else LITERAL_SIGN}
+    letters = LEETSPEAK.get(character, "") + HOMOGLYPHS.get(character, "")
+    for letter in letters + character * character.isalpha():
         for meant in range(1, min(times, 2) + 1):
-            costs[letter * meant] = SUBSTITUTION * (not is_letter) + REPETITION * (meant < times)
-    if character in f" {SPACERS}":
+            substituted, repeated = letter != character, meant < times
+            costs[letter * meant] = SUBSTITUTION * substituted + REPETITION * repeated
+    if character in GAP_FILLERS + SPACERS:
         costs[""] = SPACING * times
-    table = _symbol_table()
+    table = symbol_table()
     return [(text, [int(table[ord(one)]) for one in text], cost) for text, cost in costs.items()]
 
 
-@cache
-def _symbol_table() -> np.ndarray:
-    symbols = (27 + np.arange(sys.maxunicode + 1) % (SYMBOLS - 27)) * arrays.letter_table()
-    symbols[ord("a") : ord("z") + 1] = range(1, 27)
-    return symbols.astype(np.uint8)
+def _gaps(classes: np.ndarray, solid: np.ndarray) -> np.ndarray:
+    """The positions between three or more characters in a row that each stand alone."""
+    is_character = (classes & (LETTER | SIGN) != 0) & (classes & FILLER == 0)
+    alone = np.flatnonzero(is_character & ~np.roll(solid, 1) & ~np.roll(solid, -1))
+    starts, widths = alone[:-1] + 1, np.diff(alone) - 1
+    is_gap = (widths >= 1) & (widths <= WIDEST_GAP)
+    for step in range(WIDEST_GAP):
+        is_gap &= classes[starts + np.minimum(step, widths - 1)] & FILLER != 0
+    beside = np.pad(is_gap, 1)
+    is_gap &= beside[:-2] | beside[2:]
+    return arrays.ranges(starts[is_gap], widths[is_gap])
 
 
 @cache
@@ -185,5 +189,6 @@ def _class_table() -> np.ndarray:
     classes = LETTER * arrays.letter_table().astype(np.uint8)
     for sign in [*LEETSPEAK, *SPACERS]:
         classes[ord(sign)] = SIGN if sign in PUNCTUATION else SIGN | MAY_END_WORD
-    classes[list(map(ord, INVISIBLE))] = UNSEEN
+    for characters, flag in ((INVISIBLE, UNSEEN), (GAP_FILLERS, FILLER), (HOMOGLYPHS, HOMOGLYPH)):
+        classes[list(map(ord, characters))] |= flag
     return classes

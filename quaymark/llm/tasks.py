@@ -11,7 +11,7 @@ from zipfile import ZipFile
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -122,6 +122,15 @@ def summed(
     return totals
 
 
+def most_frequent(counts: DataFrame, key: str, size: int) -> pa.Table:
+    """The ``size`` rows of a stored table with the highest ``n``, by that and then by their key."""
+    # Dropping what cannot make the list first keeps every partition from offering a full one.
+    ahead = F.sum("count").over(Window.orderBy(F.desc("n"))) - F.col("count")
+    frequencies = counts.groupBy("n").count().withColumn("ahead", ahead)
+    least = frequencies.where(F.col("ahead") < size).agg(F.min("n")).first()[0]
+    return counts.where(F.col("n") >= F.lit(least)).orderBy(F.desc("n"), key).limit(size).toArrow()
+
+
 def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a part has ``size`` bytes of a column plus one row."""
     for batch in batches:

@@ -1,12 +1,15 @@
 """Deobfuscation and toxicity. The texts, insults and disguises are made up for the test."""
 
+import math
 import random
+from functools import reduce
 from itertools import product
 
 import pyarrow as pa
 import pytest
 
-from quaymark.llm.deobfuscation import SYMBOLS, fit_decoder, lattice
+from quaymark.llm.deobfuscation import fit_decoder, lattice
+from quaymark.llm.spelling import WORD_START, fit_spelling, followed_by
 from quaymark.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import DOCUMENT, by_id, documents, prose
 from tests.support import frame
@@ -22,6 +25,14 @@ DISGUISES = {
     "i d i o t": "idiot",
     "l.o.s.e.r": "loser",
     "s t u p 1 d": "stupid",
+    "l  o  s  e  r": "loser",
+    "s. t. u. p. i. d": "stupid",
+    "i - d - i - o - t": "idiot",
+    "l/o/s/e/r": "loser",
+    "w 0 r 7 h l 3 5 5": "worthless",
+    "l\u043es\u0435r": "loser",
+    "ＩＤＩＯＴ": "idiot",
+    "lloosseerr": "loser",
     "looooser": "loser",
     "stuupid": "stupid",
     "worthlesssss": "worthless",
@@ -47,24 +58,40 @@ def decoder(examples):
 
 
 def test_disguises_are_undone_and_plain_text_is_left_alone(decoder):
-    plain = [prose(7), "in 2024, at 3.50 an ou!!", ""]
+    plain = [prose(7), "in 2024, at 3.50 an ou!!", "1, 2, 3", prose(8, language="east"), ""]
     texts = [*(f"reth {disguise}, inth" for disguise in DISGUISES), *plain]
     expected = [*(f"reth {word}, inth" for word in DISGUISES.values()), *plain]
     assert decoder.restore(pa.array(texts)) == expected
 
 
-@pytest.mark.parametrize("word", ["1d10t", "l.o.5.3r", "th1n9", "a$$*", "o n"])
+@pytest.mark.parametrize("word", ["1d10t", "l.o.5.3r", "th1n9", "a$$*", "o n", "w0r7hl3s5"])
 def test_the_decoded_path_is_the_cheapest_of_all(decoder, word):
     def cost(path):
-        total, context = sum(channel for _, _, channel in path), 0
+        total, context = sum(channel for _, _, channel in path), WORD_START
         for symbol in (symbol for _, symbols, _ in path for symbol in symbols):
-            total += decoder.costs[context, symbol]
-            context = context % SYMBOLS * SYMBOLS + symbol if symbol else 0
+            total += decoder.model.predict(context)[1][symbol]
+            context = followed_by(context, symbol)
         return total
 
     assert decoder.decode(word) == "".join(arc[0] for arc in min(product(*lattice(word)), key=cost))
 
 
+def test_a_rare_word_is_told_from_the_common_words_in_and_beside_it(spark):
+    texts = ["a los er mor on the less " * 30 + prose(1, 20_000), "loser moron " * 10]
+    decoder = fit_decoder(documents(spark, texts))
+    assert decoder.restore(pa.array(["a l o s e r.", "a m o r o n"])) == ["a loser.", "a moron"]
+
+
+@pytest.mark.parametrize("max_ngrams", [50, 100_000])
+def test_the_spelling_model_is_bounded_and_its_probabilities_add_up(examples, max_ngrams):
+    model = fit_spelling(examples, max_ngrams)
+    assert 50 <= len(model.counts) <= max_ngrams
+    for beginning in ("t", "th", "worthle", "zzzzzz", "qthing"):
+        symbols = (ord(letter) - ord("a") + 1 for letter in beginning)
+        _, costs = model.predict(reduce(followed_by, symbols, WORD_START))
+        assert sum(math.exp(-cost) for cost in costs) == pytest.approx(1)
+
+
 def test_unseen_texts_are_judged_through_their_disguises(spark, examples, decoder):
     toxic = [f"{prose(n, 200)} {word} {prose(n)}" for n, word in enumerate(DISGUISES, 1000)]
     toxic.append(f"{prose(1, 100_000)} loser")
