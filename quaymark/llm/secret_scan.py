@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymark.llm import tasks
@@ -32,16 +32,19 @@ KINDS = [*FIXED_PATTERNS, "guess"]
 # The names of credentials, in English, German, French and Spanish.
 NAMES = (
     "pass(?:word|wd|phrase|code|wort)|pwd|secret|token|credentials?|kennwort|mot de passe"
-    "|contraseña|(?:api|access|auth|private|secret|signing)[_ -]?key"
+    "|contraseña|(?:api|access|auth|private|secret|signing)[_ -]?key|_pass"
 )
 VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"',;.)]))"""
-# An assignment, a sentence, a command's option, an authorisation header and a URL.
+# An assignment, a sentence, a command's option, an authorisation header, a URL and an XML element.
 CONTEXTS = re.compile(
-    rf"""(?:(?:{NAMES})(?:["']?[ \t]*(?:=>|:=|[:=])[ \t]*| (?:is|ist|est|es):? )"""
-    rf"|--(?:{NAMES}) +|\bbearer +|authorization: *basic +){VALUE}"
-    r"|://[^\s:/@]*:([^\s/@]+)@",
+    rf"""(?:(?:{NAMES})(?:_base|_hash|_value|_?[0-9])?["']?[ \t]*(?:=>|:=|[:=])[ \t]*"""
+    rf"|(?P<prose>(?:{NAMES}) (?:is|ist|est|es):? |\bbearer +)"
+    rf"|--(?:{NAMES}) +|authorization: *basic +){VALUE}"
+    rf"|://[^\s:/@]*:([^\s/@]+)@|(?:{NAMES})>([^\s<>]+)</",
     re.IGNORECASE,
 )
+# Code that fetches a credential: a call, a subscript or an environment variable.
+LOOKUP = re.compile(r"[a-z_][A-Za-z_.]*[(\[][A-Za-z_]*\]?|\$[A-Z_]+|\$\{[A-Za-z_.]+\}")
 # No pattern above can match in a text without one of these.
 HINTS = rf"(?i:{NAMES}|bearer |basic )|://|AKIA|[0-9a-f]{{32}}"
 LONGEST_WORD = 24
@@ -64,12 +67,7 @@ def ranked_words(docs: DataFrame, size: int = 30_000, text: str = "text") -> lis
     texts = docs.select(tasks.text_of(text).alias("text"))
     counts = tasks.map_batches(texts, _word_counts, "word string, n bigint")
     counts = tasks.stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    # Dropping what cannot make the list first keeps every partition from offering a full one.
-    ahead = F.sum("count").over(Window.orderBy(F.desc("n"))) - F.col("count")
-    frequencies = counts.groupBy("n").count().withColumn("ahead", ahead)
-    least = frequencies.where(F.col("ahead") < size).agg(F.min("n")).first()[0]
-    ranking = counts.where(F.col("n") >= F.lit(least)).orderBy(F.desc("n"), "word")
-    return [row.word for row in ranking.take(size)]
+    return tasks.most_frequent(counts, "word", size)["word"].to_pylist()
 
 
 def scan_secrets(
@@ -83,8 +81,10 @@ def scan_secrets(
 
     Matches of the fixed patterns are always findings. Another value in a credential's context is
     one, of the kind ``guess``, if it costs at least ``min_bits`` against the ranked ``words``.
-    Findings of different kinds may overlap; each run of them becomes one ``marker``. A null or
-    empty text has no findings and stays as it is.
+    A plain word in a sentence may just be missing from those, so it must cost twice as much, and
+    code that looks a credential up is none. Findings of different kinds may overlap; each run of
+    them becomes one ``marker``. A null or empty text has no findings and stays as it is. Each row
+    is scanned by itself, and columns with the added names are replaced.
     """
     guesser = docs.sparkSession.sparkContext.broadcast(Guesser(words))
 
@@ -114,9 +114,16 @@ def _findings(text: str, guesser: Guesser, min_bits: float) -> list[Finding]:
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= shortest
     ]
-    values = {match.span(match.lastindex) for match in CONTEXTS.finditer(text)}
-    others = (priced("guess", *span) for span in values - {(one.start, one.end) for one in found})
-    found += [finding for finding in others if finding.guess_bits >= min_bits]
+    fixed = {(finding.start, finding.end) for finding in found}
+    for match in CONTEXTS.finditer(text):
+        value, span = match[match.lastindex], match.span(match.lastindex)
+        is_bare = span[1] == match.end()
+        if span in fixed or is_bare and LOOKUP.fullmatch(value):
+            continue
+        is_word = match["prose"] and is_bare and value.isalpha() and value[1:].islower()
+        finding = priced("guess", *span)
+        if finding.guess_bits >= min_bits * (2 if is_word else 1):
+            found.append(finding)
     return sorted(found, key=lambda finding: (finding.start, KINDS.index(finding.kind)))
 
 

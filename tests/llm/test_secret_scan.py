@@ -63,6 +63,16 @@ def test_costly_values_are_redacted_and_prose_and_placeholders_are_not(spark):
     assert [row.redacted_text for row in rows] == harmless + redacted
 
 
+def test_unlisted_words_and_lookups_stay_while_settings_and_elements_are_redacted(spark):
+    harmless = ["the token is unavailable", "a bearer instrument", 'pwd = os.environ["DB_LOGIN"]']
+    harmless += ["pwd = vault.fetch(name)", "pwd=${DATABASE_LOGIN}", "bypass=x9$Kq2!mZp7"]
+    leaking = ["DB_PASS={}", "secret_key_base: {}", "<password>{}</password>", "my pwd is {}."]
+    texts = [*harmless, *(text.format(STRONG) for text in leaking), "my pwd is 'xkqzjwvbtm'"]
+    redacted = [text.format("<SECRET>") for text in (*leaking, "my pwd is '{}'")]
+    rows = by_id(scan_secrets(documents(spark, texts)))
+    assert [row.redacted_text for row in rows] == harmless + redacted
+
+
 def test_words_are_ranked_over_all_documents(spark):
     docs = documents(spark, ["Pear, pear fig.", "fig pear 42 apple", "zest x1", None])
     assert ranked_words(docs, size=3) == ["pear", "fig", "apple"]
