@@ -13,7 +13,7 @@ from quaymark.llm.packing import cut_into_pieces, place_pieces
 from quaymark.llm.pseudonyms import pseudonymize
 from quaymark.llm.quality import fit_log_ratios, judge_quality
 from quaymark.llm.repeats import remove_repeats
-from quaymark.llm.secret_scan import FIXED_PATTERNS, ranked_words, scan_secrets
+from quaymark.llm.secret_scan import FIXED_PATTERNS, KINDS, ranked_words, scan_secrets
 from quaymark.llm.simhash import near_duplicates
 from quaymark.llm.toxicity import MAX_EXAMPLES, fit_toxicity, score_toxicity
 
@@ -60,15 +60,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, where its secrets lie and how many of each kind, without their values."""
+    """Per document, where its secrets lie and how many of each kind, without their values.
+
+    The span of a fixed pattern is its whole match, so that of an assignment includes the name.
+    """
     docs = corpus.read(spark, folder, "documents")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def placed(one: Column) -> Column:
+        span = F.concat_ws(":", one.kind, one.match_start, one.end)
+        rank = F.array_position(F.lit(KINDS), one.kind)
+        return F.struct(*named(start=one.match_start, rank=rank, span=span))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
-        return F.concat_ws(",", spans)
+        return F.concat_ws(",", F.sort_array(F.transform(secrets, placed))["span"])
 
     return scan_secrets(docs, ranked_words(docs)).select(
         "doc_id",

@@ -49,17 +49,25 @@ LOOKUP = re.compile(r"[a-z_][A-Za-z_.]*[(\[][A-Za-z_]*\]?|\$[A-Z_]+|\$\{[A-Za-z_
 HINTS = rf"(?i:{NAMES}|bearer |basic )|://|AKIA|[0-9a-f]{{32}}"
 LONGEST_WORD = 24
 COUNTED_AT_ONCE = 1_000_000
-FINDING = "struct<kind: string, start: int, end: int, guess_bits: double, shape: string>"
+FINDING = (
+    "struct<kind: string, start: int, end: int, guess_bits: double, shape: string,"
+    " match_start: int>"
+)
 
 
 class Finding(NamedTuple):
-    """A secret's span in code points, its guess cost, and the kinds of its cheapest segments."""
+    """A secret's span in code points, its guess cost, and the kinds of its cheapest segments.
+
+    The match of an ``assign`` begins earlier, with the credential's name, at ``match_start``.
+    For the other kinds that equals ``start``.
+    """
 
     kind: str
     start: int
     end: int
     guess_bits: float
     shape: str
+    match_start: int
 
 
 def ranked_words(docs: DataFrame, size: int = 30_000, text: str = "text") -> list[str]:
@@ -103,13 +111,14 @@ def scan_secrets(
 
 
 def _findings(text: str, guesser: Guesser, min_bits: float) -> list[Finding]:
-    def priced(kind: str, start: int, end: int) -> Finding:
+    def priced(kind: str, start: int, end: int, match_start: int) -> Finding:
         segments = guesser.segments(text[start:end])
         shape = "+".join(segment.kind for segment in segments)
-        return Finding(kind, start, end, sum(segment.bits for segment in segments), shape)
+        bits = sum(segment.bits for segment in segments)
+        return Finding(kind, start, end, bits, shape, match_start)
 
     found = [
-        priced(kind, *match.span(1))
+        priced(kind, *match.span(1), match.start())
         for kind, (pattern, shortest) in FIXED_PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= shortest
@@ -121,7 +130,7 @@ def _findings(text: str, guesser: Guesser, min_bits: float) -> list[Finding]:
         if span in fixed or is_bare and LOOKUP.fullmatch(value):
             continue
         is_word = match["prose"] and is_bare and value.isalpha() and value[1:].islower()
-        finding = priced("guess", *span)
+        finding = priced("guess", *span, span[0])
         if finding.guess_bits >= min_bits * (2 if is_word else 1):
             found.append(finding)
     return sorted(found, key=lambda finding: (finding.start, KINDS.index(finding.kind)))

@@ -91,8 +91,8 @@ def repeated_runs(texts, window):
         yield runs(np.flatnonzero(covered)), np.frombuffer(content, np.uint8)[~covered].tobytes()
 
 
-def fixed_secrets(text):
-    """The matches of the three fixed patterns as (kind, start, end)."""
+def fixed_secrets(text, whole=False):
+    """The values, or the ``whole`` matches, of the three fixed patterns as (kind, start, end)."""
     names = "password|passwd|secret|token|api_?key"
     assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
@@ -101,7 +101,7 @@ def fixed_secrets(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 32),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, shortest in rules
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest

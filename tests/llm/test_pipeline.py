@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from quaymark.llm import corpus, queries
 from tests.llm import brute_force
-from tests.llm.support import DOCUMENT, by_id, prose
+from tests.llm.support import DOCUMENT, by_id, documents, prose
 from tests.llm.test_packing import ids_of
 from tests.support import arrow_table, files_in, read_rows
 
@@ -98,12 +98,29 @@ def test_benchmark_overlap(spark, smallest, texts):
 
 def test_secret_findings(spark, smallest, texts):
     for row, text in zip(by_id(queries.secret_findings(spark, smallest)), texts, strict=True):
-        spans = [":".join(map(str, secret)) for secret in brute_force.fixed_secrets(text)]
+        matches = brute_force.fixed_secrets(text, whole=True)
+        spans = [":".join(map(str, secret)) for secret in matches]
         assert row.base_sha256 == sha256(",".join(spans))
         assert set(spans) <= set(row.spans.split(","))
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
 
 
+def test_the_span_of_an_assignment_is_its_whole_match(spark, tmp_path):
+    # The credentials are made up for the test.
+    expected = {
+        f'😀 Token = "{"ab12" * 8}"': "assign:2:43,hex:11:43",
+        f"API_KEY:AKIA{'Z' * 12} secret=short": "assign:0:24,access:8:24",
+        f"AKIA{'Z' * 12}TOKEN=aaaaaaaa": "access:0:21,assign:16:30",
+        None: "",
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(queries.secret_findings(spark, str(tmp_path)))
+    assert [row.spans for row in rows] == list(expected.values())
+    assert [row.base_sha256 for row in rows] == list(map(sha256, expected.values()))
+    counts = [(row.n_assign, row.n_access, row.n_hex) for row in rows]
+    assert counts == [(1, 0, 1), (1, 1, 0), (1, 1, 0), (0, 0, 0)]
+
+
 def test_near_duplicate_groups(spark, smallest, texts):
     rows = by_id(queries.near_duplicate_groups(spark, smallest))
     assert [row.fingerprint for row in rows] == [f"{brute_force.simhash(t):016x}" for t in texts]
