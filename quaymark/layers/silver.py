@@ -16,7 +16,7 @@ from quaymark.functions.parsing import (
     parse_number,
     parse_quantity,
 )
-from quaymark.operators.ranking import first_per_key
+from quaymark.operators.ranking import first_per_key, in_portions
 from quaymark.sources.schemas import CLEAN, MONEY, OFFENCE, RATE, RAW
 
 parse_money = partial(parse_number, sql_type=MONEY)
@@ -116,7 +116,7 @@ def latest_versions(raw: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
     is lowest in the further columns ``then_by`` is taken.
     """
     standing = {"line_id": cleaned("order_item_id"), "order_time": parse_minute("order_date")}
-    versions = raw.where(has_id()).withColumns(standing)
+    versions = in_portions(raw, standing["line_id"]).where(has_id()).withColumns(standing)
     latest_first = [F.desc_nulls_last(name) for name in ("order_time", *RAW)]
     chosen = first_per_key(versions, ["line_id"], [*latest_first, *map(F.asc, then_by)])
     return chosen.drop(*standing)

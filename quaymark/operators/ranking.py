@@ -1,11 +1,16 @@
 """Choose and number rows without gathering a group in one task."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaymark.operators.reshape import stack
+
 NUMBERING_BUCKETS = 1024
+SORT_BYTES_SETTING = "spark.quaymark.sortBytes"
+SORT_BYTES = 32 * 1024 * 1024
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
@@ -18,6 +23,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def in_portions(rows: DataFrame, key: Column) -> DataFrame:
+    """The same rows, dealt by key so that a task keeps about ``SORT_BYTES`` of their files at most.
+
+    ``first_per_key`` sorts all that a task reads, and wide rows take some twenty times their
+    compressed size for that. So several tasks read a large split, each keeping its share of the
+    keys. That needs no shuffle and works however the files are cut into row groups.
+    """
+    limit = int(rows.sparkSession.conf.get(SORT_BYTES_SETTING, str(SORT_BYTES)))
+    portions = ceil(_largest_split(rows) / limit)
+    if portions <= 1:
+        return rows
+    portion = F.pmod(F.xxhash64(key), F.lit(portions))
+    return stack(*(rows.where(portion == number) for number in range(portions)))
+
+
 def number_above(rows: DataFrame, keys: Sequence[str], name: str, floor: int) -> DataFrame:
     """Add a unique number above ``floor`` to rows that are unique in ``keys``.
 
@@ -29,3 +49,10 @@ def number_above(rows: DataFrame, keys: Sequence[str], name: str, floor: int) ->
     place = F.row_number().over(Window.partitionBy(bucket).orderBy(*keys)).cast("bigint")
     number = F.try_add(F.lit(floor), (place - 1) * NUMBERING_BUCKETS + bucket + 1)
     return rows.withColumn(name, F.coalesce(number, F.raise_error(f"no {name} is left")))
+
+
+def _largest_split(rows: DataFrame) -> int:
+    """The most bytes of a frame's sources, as they are stored, that Spark gives to one task."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    stored = sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+    return min(stored, rows.sparkSession._jconf.filesMaxPartitionBytes())

@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
+from quaymark.layers import silver
 from quaymark.layers import star as star_module
 from quaymark.measures import catalog
 from quaymark.plans import publish, stages
@@ -13,7 +14,8 @@ from quaymark.queries.registry import QUERIES
 from quaymark.reports.views import FLAT_EXPORT, REGIONAL_PERFORMANCE
 from quaymark.session import session_settings
 from quaymark.sources import storage
-from tests.support import fact_row, jobs_started, plan_of, small_star
+from quaymark.sources.warehouse import read_table
+from tests.support import fact_row, jobs_started, plan_of, raw_row, small_star, write_table
 
 
 def fact_scans(spark, name, folder):
@@ -70,6 +72,24 @@ def test_deduplication_is_one_lazy_plan_at_any_size(spark, sample_dir, nothing_i
     assert jobs == [] and plan.count("- Exchange ") == 1
 
 
+def test_deduplication_shares_the_sort_of_a_large_split_among_tasks(spark, tmp_path):
+    older = [raw_row(f"0{n}", order_date="3/4/2017") for n in range(1000)]
+    flood = [raw_row(7)] * 1000
+    write_table(tmp_path, "orders_raw", [*older, *map(raw_row, range(1000)), *flood, raw_row(None)])
+    quarter = (tmp_path / "orders_raw.parquet").stat().st_size // 4 + 1
+    with session_settings(spark, {"spark.quaymark.sortBytes": str(quarter)}):
+        versions = silver.latest_versions(read_table(spark, str(tmp_path), "orders_raw"))
+    _, before_shuffle = plan_of(versions).split("- Exchange ")
+    assert "WindowGroupLimit" in before_shuffle
+
+    with jobs_started(spark) as jobs:
+        ids = [row.order_item_id for row in versions.collect()]
+    assert sorted(ids) == sorted(map(str, range(1000)))
+    tracker = spark.sparkContext.statusTracker()
+    (sorting,) = tracker.getJobInfo(min(jobs)).stageIds
+    assert tracker.getStageInfo(sorting).numTasks == 4
+
+
 def test_all_measures_take_four_scans_and_seek_hot_keys_once(spark, sample_dir, nothing_is_small):
     with (
         patch.object(star_module, "hot_keys", wraps=star_module.hot_keys) as searches,
