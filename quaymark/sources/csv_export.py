@@ -41,6 +41,10 @@ FULL_RECORD, _FULL_LINE = rf"{_ALL_FIELDS}\z", rf"{_ALL_FIELDS}\r?\z"
 # Unquoted empty fields are null and quoted ones empty text. Spark tells them apart only if the
 # null marker is something else, so it is a character that Latin-1 cannot hold.
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "␀", "emptyValue": ""}
+# Lets Spark size the partitions of cached fragments by their bytes. Otherwise each shuffle
+# partition becomes a tiny file. Those inflate the splits of every later scan, until a single task
+# reads all the large files.
+_SIZED_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 class Export(NamedTuple):
@@ -70,7 +74,7 @@ def data_records(lines: DataFrame) -> Iterator[Export]:
     spark = lines.sparkSession
     fixed_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
     lines = lines.withColumn("position", F.monotonically_increasing_id())
-    with session_settings(spark, fixed_splits), ExitStack() as caches:
+    with session_settings(spark, fixed_splits | _SIZED_CACHES), ExitStack() as caches:
         is_whole, outline, overview = _find_fragments(lines, caches)
         if overview.unclosed:
             raise DataCheckError(f"a quote is never closed in {overview.unclosed}")

@@ -51,6 +51,17 @@ def test_a_delivery_that_is_cut_short_and_offered_again_is_added_once(
         add_delivery(warehouse, write_csv(tmp_path / "later" / "first.csv", FIRST[:1]))
 
 
+def test_records_with_line_feeds_do_not_become_a_file_per_shuffle_partition(tmp_path, warehouse):
+    for n in range(30):
+        rows = [raw_row(n, product_description="two\nlines")]
+        source = write_csv(tmp_path / "exports" / f"{n}.csv", rows)
+    stages.load_bronze(warehouse, source)
+    stored = warehouse.read("orders_raw").select("product_description", "_metadata.file_name")
+    descriptions, files = zip(*stored.collect())
+    assert descriptions == ("two\nlines",) * 30
+    assert len(set(files)) == 1
+
+
 def test_files_are_added_only_to_a_finished_rebuild(tmp_path, warehouse):
     with pytest.raises(IncompleteTableError):
         add_delivery(warehouse, write_csv(tmp_path / "exports" / "first.csv", FIRST))
