@@ -13,8 +13,10 @@ from quaymark.sources import schemas, storage
 
 # The partition column of tables that are stored by month, as YYYYMM.
 MONTH = "order_month"
-# The markers of a staged replacement: it is whole and lists its months; it has been carried out.
-STAGED, APPLIED = "_staged", "_applied"
+# The markers of a staged replacement: it is whole and lists its months; its first file has
+# displaced the old table; it has been carried out.
+STAGED, DISPLACED, APPLIED = "_staged", "_displaced", "_applied"
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def marked_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer that leaves the marker of a finished job, whatever the cluster's default is."""
-    return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return frame.write.option(MARK_SUCCESS, "true")
 
 
 def _read(spark: SparkSession, path: str, columns: schemas.Columns | None) -> DataFrame:
@@ -142,8 +144,8 @@ class Warehouse:
     def replace(self, name: str, frame: DataFrame, months: Collection[int] | None = None) -> None:
         """Replace a table, or only some of its months, by a frame that may read it.
 
-        The rows are staged first. If the job dies while they are copied into place, the table is
-        refused to readers until ``recover`` has copied them again, so no row is ever lost.
+        The rows are staged first. If the job dies while they are put into place, the table is
+        refused to readers until ``recover`` has finished that, so no row is ever lost.
         """
         self.recover(name)
         staging = self._staging(name)
@@ -158,7 +160,9 @@ class Warehouse:
             staging = self._staging(name)
             rows = _read(self.spark, staging, TABLES[name].stored_columns)
             months = json.loads(storage.read_bytes(self.spark, f"{staging}/{STAGED}"))
-            if months is None:
+            if not TABLES[name].by_month:
+                self._move_in(name)
+            elif months is None:
                 self._overwrite(name, rows)
             else:
                 filled = {row[MONTH] for row in rows.select(MONTH).distinct().collect()}
@@ -197,6 +201,19 @@ class Warehouse:
         if TABLES[name].by_month and not self.months(name):
             self._write_empty_month(name, frame, 0)
 
+    def _move_in(self, name: str) -> None:
+        """Write one staged file over the table, and move the others in without rewriting them."""
+        spark, staging, table = self.spark, self._staging(name), self.path(name)
+        files = storage.names_in(spark, staging)
+        first, *others = (file for file in files if file.startswith("part-"))
+        if DISPLACED not in files:
+            rows = _read(spark, f"{staging}/{first}", TABLES[name].columns)
+            self._writer(name, rows).option(MARK_SUCCESS, "false").save(mode="overwrite")
+            storage.touch(spark, f"{staging}/{DISPLACED}")
+        for file in others:
+            storage.move(spark, f"{staging}/{file}", f"{table}/{file}")
+        storage.touch(spark, f"{table}/_SUCCESS")
+
     def _write_empty_month(self, name: str, frame: DataFrame, month: int) -> None:
         """A file without rows displaces a month's old ones, and still tells readers the columns."""
         no_rows = frame.drop(MONTH).where(F.lit(False))

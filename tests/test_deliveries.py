@@ -6,6 +6,7 @@ from quaymark.errors import DataCheckError, IncompleteTableError
 from quaymark.layers.star import FACT_TABLE, Star
 from quaymark.plans import rebuild, stages
 from quaymark.plans.deliveries import add_delivery
+from quaymark.sources import storage
 from quaymark.sources.warehouse import MONTH
 from tests.support import files_in, raw_row, write_csv
 
@@ -65,3 +66,32 @@ def test_records_with_line_feeds_do_not_become_a_file_per_shuffle_partition(tmp_
 def test_files_are_added_only_to_a_finished_rebuild(tmp_path, warehouse):
     with pytest.raises(IncompleteTableError):
         add_delivery(warehouse, write_csv(tmp_path / "exports" / "first.csv", FIRST))
+
+
+def test_staged_files_are_moved_into_a_table_even_after_an_interruption(
+    spark, warehouse, monkeypatch
+):
+    table, move, moved = "line_versions", storage.move, []
+
+    def versions(feed_id):
+        ids = spark.range(40, numPartitions=4)
+        return ids.selectExpr("id AS order_item_id", f"{feed_id}L AS feed_id")
+
+    def dying_at_the_second_file(spark, source, target):
+        if target.startswith(warehouse.path(table)):
+            moved.append(target)
+            if len(moved) == 2:
+                raise ConnectionError("gone")
+        move(spark, source, target)
+
+    warehouse.write(table, versions(1))
+    monkeypatch.setattr(storage, "move", dying_at_the_second_file)
+    with pytest.raises(ConnectionError):
+        warehouse.replace(table, versions(2))
+    assert not warehouse.has(table)
+
+    warehouse.recover(table)
+    assert sorted(warehouse.read(table).collect()) == [(n, 2) for n in range(40)]
+    assert len(set(moved)) == 3
+    warehouse.replace(table, warehouse.read(table).limit(0))
+    assert warehouse.read(table).isEmpty()
