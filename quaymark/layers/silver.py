@@ -16,7 +16,7 @@ from quaymark.functions.parsing import (
     parse_number,
     parse_quantity,
 )
-from quaymark.operators.ranking import first_per_key, in_portions
+from quaymark.operators.ranking import first_per_key, in_portions, size_shuffles_for
 from quaymark.sources.schemas import CLEAN, MONEY, OFFENCE, RATE, RAW
 
 parse_money = partial(parse_number, sql_type=MONEY)
@@ -115,6 +115,7 @@ def latest_versions(raw: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
     text of the whole row, so the order of the rows never matters. Among exact copies, the one that
     is lowest in the further columns ``then_by`` is taken.
     """
+    size_shuffles_for(raw)
     standing = {"line_id": cleaned("order_item_id"), "order_time": parse_minute("order_date")}
     versions = in_portions(raw, standing["line_id"]).where(has_id()).withColumns(standing)
     latest_first = [F.desc_nulls_last(name) for name in ("order_time", *RAW)]

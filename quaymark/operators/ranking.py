@@ -11,6 +11,11 @@ from quaymark.operators.reshape import stack
 NUMBERING_BUCKETS = 1024
 SORT_BYTES_SETTING = "spark.quaymark.sortBytes"
 SORT_BYTES = 32 * 1024 * 1024
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Adaptive execution merges small partitions of a sort but cannot split large ones, so shuffles
+# start finer than needed, up to a number whose bookkeeping Spark still handles well.
+PARTITIONS_PER_SORT = 4
+MOST_PARTITIONS = 20_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
@@ -30,14 +35,29 @@ def in_portions(rows: DataFrame, key: Column) -> DataFrame:
     compressed size for that. So several tasks read a large split, each keeping its share of the
     keys. That needs no shuffle and works however the files are cut into row groups.
     """
-    limit = int(rows.sparkSession.conf.get(SORT_BYTES_SETTING, str(SORT_BYTES)))
-    portions = ceil(_largest_split(rows) / limit)
+    portions = ceil(_largest_split(rows) / _sort_bytes(rows))
     if portions <= 1:
         return rows
     portion = F.pmod(F.xxhash64(key), F.lit(portions))
     return stack(*(rows.where(portion == number) for number in range(portions)))
 
 
+def size_shuffles_for(rows: DataFrame) -> None:
+    """Let shuffles start with so many partitions that no task gets much of these rows' files.
+
+    With a fixed number, the sort after a shuffle grows with the input. ``repartition`` would take
+    a number, but it would send a hot key's rows on before ``first_per_key`` has dropped them. So
+    the session's initial number for adaptive execution is raised. It is never lowered, because a
+    frame is planned only when it is used. Sources of unknown size do not count.
+    """
+    spark = rows.sparkSession
+    stored = sum(size for size in _source_sizes(rows) if size < spark._jconf.defaultSizeInBytes())
+    needed = min(ceil(PARTITIONS_PER_SORT * stored / _sort_bytes(rows)), MOST_PARTITIONS)
+    fixed = spark.conf.get("spark.sql.shuffle.partitions")
+    if needed > int(spark.conf.get(INITIAL_PARTITIONS_SETTING, fixed)):
+        spark.conf.set(INITIAL_PARTITIONS_SETTING, str(needed))
+
+
 def number_above(rows: DataFrame, keys: Sequence[str], name: str, floor: int) -> DataFrame:
     """Add a unique number above ``floor`` to rows that are unique in ``keys``.
 
@@ -53,6 +73,13 @@ def number_above(rows: DataFrame, keys: Sequence[str], name: str, floor: int) ->
 
 def _largest_split(rows: DataFrame) -> int:
     """The most bytes of a frame's sources, as they are stored, that Spark gives to one task."""
+    return min(sum(_source_sizes(rows)), rows.sparkSession._jconf.filesMaxPartitionBytes())
+
+
+def _source_sizes(rows: DataFrame) -> list[int]:
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    stored = sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
-    return min(stored, rows.sparkSession._jconf.filesMaxPartitionBytes())
+    return [int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size())]
+
+
+def _sort_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SORT_BYTES_SETTING, str(SORT_BYTES)))
