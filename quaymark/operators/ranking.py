@@ -77,8 +77,10 @@ def _largest_split(rows: DataFrame) -> int:
 
 
 def _source_sizes(rows: DataFrame) -> list[int]:
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return [int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size())]
+    """The stored bytes of each source of a frame, once however often the frame reads it."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = {scan.semanticHash(): scan for scan in map(scans.apply, range(scans.size()))}
+    return [int(source.stats().sizeInBytes()) for source in sources.values()]
 
 
 def _sort_bytes(rows: DataFrame) -> int:

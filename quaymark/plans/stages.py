@@ -14,6 +14,7 @@ from quaymark.functions import named
 from quaymark.layers import gold, history, silver
 from quaymark.layers.dimensions import DIMENSIONS, Dimension
 from quaymark.layers.star import CALENDAR_TABLE, FACT_TABLE, Star
+from quaymark.operators.ranking import size_shuffles_for
 from quaymark.operators.reshape import side_by_side
 from quaymark.quality import cleaning, integrity, lineage
 from quaymark.quality.profile import profile
@@ -125,6 +126,7 @@ def build_customer_history(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 def build_dimension(warehouse: Warehouse, lines: DataFrame, dimension: Dimension) -> DataFrame:
     """Write one dimension from clean lines and return it."""
+    size_shuffles_for(lines)
     return warehouse.store(dimension.table, dimension.build(lines))
 
 

@@ -1,14 +1,20 @@
 """A larger input gives the warehouse's sorts more tasks, whatever number the session asks for."""
 
 from collections import Counter
+from contextlib import contextmanager
+from math import ceil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from quaymark.layers import silver
+from quaymark.layers.dimensions import CUSTOMER
+from quaymark.operators.ranking import size_shuffles_for
+from quaymark.plans import stages
 from quaymark.queries.registry import QUERIES
 from quaymark.sources import schemas
+from quaymark.sources.warehouse import Warehouse, read_table
 from tests.support import jobs_started, plan_of, raw_row, write_table
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -23,11 +29,11 @@ def write_lines(folder, count):
     return str(folder)
 
 
-def narrow_session(spark, folder):
-    """A session with one shuffle partition, for which the files in a folder fill a whole sort."""
+def narrow_session(spark, folder, sorts=1):
+    """A session with one shuffle partition, in which the files of a folder fill so many sorts."""
     stored = sum(file.stat().st_size for file in Path(folder).glob("*.parquet"))
     session = spark.newSession()
-    session.conf.set("spark.quaymark.sortBytes", stored)
+    session.conf.set("spark.quaymark.sortBytes", ceil(stored / sorts))
     session.conf.set("spark.sql.shuffle.partitions", 1)
     session.conf.set("spark.sql.leafNodeDefaultParallelism", 1)
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1)
@@ -35,6 +41,16 @@ def narrow_session(spark, folder):
     return session
 
 
+@contextmanager
+def expecting_a_wide_shuffle(spark, folder):
+    """A narrow session in which the block must share the rows of a folder among sixteen tasks."""
+    with jobs_started(spark) as jobs:
+        yield narrow_session(spark, folder, sorts=4)
+    tracker = spark.sparkContext.statusTracker()
+    ran = (tracker.getStageInfo(n) for job in jobs for n in tracker.getJobInfo(job).stageIds)
+    assert max(stage.numCompletedTasks for stage in ran if stage) >= 16
+
+
 def test_a_task_deduplicates_no_more_lines_when_the_input_grows(spark, tmp_path):
     small, large = write_lines(tmp_path / "small", 4000), write_lines(tmp_path / "large", 16_000)
     session, largest = narrow_session(spark, small), []
@@ -65,3 +81,34 @@ def test_rows_of_unknown_size_ask_for_no_partitions(spark):
     raw = session.createDataFrame(spark.sparkContext.emptyRDD(), schemas.ddl(schemas.RAW))
     silver.latest_versions(raw)
     assert session.conf.get(INITIAL_PARTITIONS, None) is None
+
+
+def test_files_that_are_read_in_portions_count_once(spark, tmp_path):
+    folder = write_lines(tmp_path, 100)
+    session = narrow_session(spark, folder, sorts=4)
+    size_shuffles_for(QUERIES["silver_dedup"](session, folder))
+    assert session.conf.get(INITIAL_PARTITIONS) == "16"
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("dim_customer_build", 1000),
+    ],
+)
+def test_a_build_from_bronze_shares_its_sort_among_enough_tasks(spark, tmp_path, name, rows):
+    folder = write_lines(tmp_path, 1000)
+    with expecting_a_wide_shuffle(spark, folder) as session:
+        assert len(QUERIES[name](session, folder).collect()) == rows
+
+
+@pytest.fixture
+def stored_lines(spark, tmp_path, warehouse):
+    raw = read_table(spark, write_lines(tmp_path, 1000), "orders_raw")
+    return warehouse.store("orders_clean", silver.clean_lines(raw))
+
+
+def test_a_dimension_of_stored_lines_is_sorted_by_enough_tasks(spark, warehouse, stored_lines):
+    with expecting_a_wide_shuffle(spark, warehouse.path("orders_clean")) as session:
+        later = Warehouse(session, warehouse.root)
+        assert stages.build_dimension(later, later.read("orders_clean"), CUSTOMER).count() == 1000
