@@ -97,6 +97,7 @@ def test_files_that_are_read_in_portions_count_once(spark, tmp_path):
         ("dim_date_build", 1461),
         ("dim_geography_build", 1),
         ("dim_product_build", 1),
+        ("dim_shipping_mode_build", 1),
     ],
 )
 def test_a_build_from_bronze_shares_its_sort_among_enough_tasks(spark, tmp_path, name, rows):
