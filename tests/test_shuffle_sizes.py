@@ -98,6 +98,7 @@ def test_files_that_are_read_in_portions_count_once(spark, tmp_path):
         ("dim_geography_build", 1),
         ("dim_product_build", 1),
         ("dim_shipping_mode_build", 1),
+        ("dimension_conflicts", 0),
     ],
 )
 def test_a_build_from_bronze_shares_its_sort_among_enough_tasks(spark, tmp_path, name, rows):
