@@ -99,6 +99,7 @@ def test_files_that_are_read_in_portions_count_once(spark, tmp_path):
         ("dim_product_build", 1),
         ("dim_shipping_mode_build", 1),
         ("dimension_conflicts", 0),
+        ("gold_build", 1000),
     ],
 )
 def test_a_build_from_bronze_shares_its_sort_among_enough_tasks(spark, tmp_path, name, rows):
@@ -117,3 +118,10 @@ def test_a_dimension_of_stored_lines_is_sorted_by_enough_tasks(spark, warehouse,
     with expecting_a_wide_shuffle(spark, warehouse.path("orders_clean")) as session:
         later = Warehouse(session, warehouse.root)
         assert stages.build_dimension(later, later.read("orders_clean"), CUSTOMER).count() == 1000
+
+
+def test_a_fact_of_stored_lines_is_sorted_by_enough_tasks(spark, warehouse, stored_lines):
+    with expecting_a_wide_shuffle(spark, warehouse.path("orders_clean")) as session:
+        later = Warehouse(session, warehouse.root)
+        stages.build_fact(later, later.read("orders_clean"))
+    assert warehouse.read("fact_order_items").count() == 1000
