@@ -125,3 +125,11 @@ def test_a_fact_of_stored_lines_is_sorted_by_enough_tasks(spark, warehouse, stor
         later = Warehouse(session, warehouse.root)
         stages.build_fact(later, later.read("orders_clean"))
     assert warehouse.read("fact_order_items").count() == 1000
+
+
+def test_a_stored_star_is_validated_by_enough_tasks(spark, warehouse, stored_lines):
+    stages.build_dimensions(warehouse, stored_lines)
+    stages.build_fact(warehouse, stored_lines)
+    with expecting_a_wide_shuffle(spark, warehouse.path("orders_clean")) as session:
+        later = Warehouse(session, warehouse.root)
+        stages.validate_gold(later, later.read("orders_clean"))
