@@ -100,6 +100,7 @@ def test_files_that_are_read_in_portions_count_once(spark, tmp_path):
         ("dim_shipping_mode_build", 1),
         ("dimension_conflicts", 0),
         ("gold_build", 1000),
+        ("silver_build", 1000),
     ],
 )
 def test_a_build_from_bronze_shares_its_sort_among_enough_tasks(spark, tmp_path, name, rows):
