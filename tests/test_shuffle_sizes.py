@@ -104,6 +104,7 @@ def test_files_that_are_read_in_portions_count_once(spark, tmp_path):
         ("silver_quarantine", 1),
         ("silver_reconciliation", 1),
         ("silver_remaining_labels", 2),
+        ("silver_revenue_reconciliation", 1),
     ],
 )
 def test_a_build_from_bronze_shares_its_sort_among_enough_tasks(spark, tmp_path, name, rows):
