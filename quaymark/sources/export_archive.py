@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymark.operators.joins import lookup
+from quaymark.operators.ranking import size_shuffles_for
 from quaymark.sources import csv_export, schemas, storage
 from quaymark.sources.csv_export import ENCODING, EXPORT_FOLDER
 
@@ -45,6 +46,7 @@ def restore_files(
     one quoted field, which the load then rejects on its own. ``subfolders`` names further columns
     of ``archive`` by which the exports are filed.
     """
+    size_shuffles_for(archive)
     text, quote = F.decode("record_bytes", ENCODING), F.lit('"')
     one_field = F.encode(F.concat(quote, F.replace(text, quote, F.lit('""')), quote), ENCODING)
     is_sound = text.rlike(csv_export.ANY_RECORD)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from quaymark.layers import silver
 from quaymark.layers.dimensions import CUSTOMER
 from quaymark.operators.ranking import size_shuffles_for
-from quaymark.plans import stages
+from quaymark.plans import rebuild, stages
 from quaymark.queries.registry import QUERIES
-from quaymark.sources import schemas
+from quaymark.sources import export_archive, schemas
 from quaymark.sources.warehouse import Warehouse, read_table
-from tests.support import jobs_started, plan_of, raw_row, write_table
+from tests.support import jobs_started, plan_of, raw_row, write_csv, write_table
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -138,3 +138,23 @@ def test_a_stored_star_is_validated_by_enough_tasks(spark, warehouse, stored_lin
     with expecting_a_wide_shuffle(spark, warehouse.path("orders_clean")) as session:
         later = Warehouse(session, warehouse.root)
         stages.validate_gold(later, later.read("orders_clean"))
+
+
+def test_a_rebuild_that_is_resumed_in_a_new_session_uses_enough_tasks(spark, tmp_path, warehouse):
+    source = write_csv(tmp_path / "exports" / "lines.csv", map(raw_row, range(1000)))
+    rebuild.run_stages(warehouse, source, until="bronze")
+    with expecting_a_wide_shuffle(spark, warehouse.path("orders_raw")) as session:
+        later = Warehouse(session, warehouse.root)
+        assert rebuild.run_stages(later, source, resume=True, until="profile") == ["profile"]
+
+
+def test_an_archive_is_restored_by_enough_tasks(spark, tmp_path):
+    headers = [
+        {"record_id": n, "file_name": f"{n}.csv", "record_no": 1, "record_bytes": b"a,b"}
+        for n in range(100)
+    ]
+    write_table(tmp_path, "export_records", headers)
+    with expecting_a_wide_shuffle(spark, tmp_path) as session:
+        archive = read_table(session, str(tmp_path), "export_records")
+        export_archive.restore_files(archive, str(tmp_path / "landing"))
+    assert [file.read_text() for file in (tmp_path / "landing").rglob("part-*")] == ["a,b\n"] * 100
