@@ -11,7 +11,9 @@ from quaymark.operators.reshape import stack
 NUMBERING_BUCKETS = 1024
 SORT_BYTES_SETTING = "spark.quaymark.sortBytes"
 SORT_BYTES = 32 * 1024 * 1024
+FIXED_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 # Adaptive execution merges small partitions of a sort but cannot split large ones, so shuffles
 # start finer than needed, up to a number whose bookkeeping Spark still handles well.
 PARTITIONS_PER_SORT = 4
@@ -47,15 +49,17 @@ def size_shuffles_for(rows: DataFrame) -> None:
 
     With a fixed number, the sort after a shuffle grows with the input. ``repartition`` would take
     a number, but it would send a hot key's rows on before ``first_per_key`` has dropped them. So
-    the session's initial number for adaptive execution is raised. It is never lowered, because a
-    frame is planned only when it is used. Sources of unknown size do not count.
+    the session's initial number for adaptive execution is raised. A session that does not merge
+    partitions ignores that number, and has its fixed one raised instead. Neither is ever lowered,
+    because a frame is planned only when it is used. Sources of unknown size do not count.
     """
     spark = rows.sparkSession
     stored = sum(size for size in _source_sizes(rows) if size < spark._jconf.defaultSizeInBytes())
     needed = min(ceil(PARTITIONS_PER_SORT * stored / _sort_bytes(rows)), MOST_PARTITIONS)
-    fixed = spark.conf.get("spark.sql.shuffle.partitions")
-    if needed > int(spark.conf.get(INITIAL_PARTITIONS_SETTING, fixed)):
-        spark.conf.set(INITIAL_PARTITIONS_SETTING, str(needed))
+    merges = all(spark.conf.get(name).strip().lower() == "true" for name in MERGING_SETTINGS)
+    setting = INITIAL_PARTITIONS_SETTING if merges else FIXED_PARTITIONS_SETTING
+    if needed > int(spark.conf.get(setting, spark.conf.get(FIXED_PARTITIONS_SETTING))):
+        spark.conf.set(setting, str(needed))
 
 
 def number_above(rows: DataFrame, keys: Sequence[str], name: str, floor: int) -> DataFrame:

@@ -18,6 +18,8 @@ from quaymark.sources.warehouse import Warehouse, read_table
 from tests.support import jobs_started, plan_of, raw_row, write_csv, write_table
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+ADAPTIVE = "spark.sql.adaptive.enabled"
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 def write_lines(folder, count):
@@ -113,6 +115,33 @@ def test_a_build_from_bronze_shares_its_sort_among_enough_tasks(spark, tmp_path,
         assert len(QUERIES[name](session, folder).collect()) == rows
 
 
+@pytest.mark.parametrize("switch", [ADAPTIVE, COALESCING])
+@pytest.mark.parametrize(("fixed", "tasks"), [(1, 16), (20, 20)])
+def test_a_session_that_merges_no_partitions_gets_enough(spark, tmp_path, switch, fixed, tasks):
+    folder = write_lines(tmp_path, 1000)
+    session = narrow_session(spark, folder, sorts=4)
+    session.conf.set(switch, False)
+    session.conf.set(INITIAL_PARTITIONS, 50)
+    session.conf.set("spark.sql.shuffle.partitions", fixed)
+    versions = silver.latest_versions(read_table(session, folder, "orders_raw"))
+    customers, used = zip(*versions.select("order_customer_id", F.spark_partition_id()).collect())
+    assert sorted(map(int, customers)) == list(range(1000))
+    assert len(set(used)) == tasks
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("dim_date_build", 1461),
+    ],
+)
+def test_a_build_without_adaptive_coalescing_shares_its_sort(spark, tmp_path, name, rows):
+    folder = write_lines(tmp_path, 1000)
+    with expecting_a_wide_shuffle(spark, folder) as session:
+        session.conf.set(COALESCING, False)
+        assert len(QUERIES[name](session, folder).collect()) == rows
+
+
 @pytest.fixture
 def stored_lines(spark, tmp_path, warehouse):
     raw = read_table(spark, write_lines(tmp_path, 1000), "orders_raw")
