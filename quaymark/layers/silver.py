@@ -16,7 +16,8 @@ from quaymark.functions.parsing import (
     parse_number,
     parse_quantity,
 )
-from quaymark.operators.ranking import first_per_key, in_portions, size_shuffles_for
+from quaymark.operators.ranking import first_per_key, in_portions, sift_repeats, size_shuffles_for
+from quaymark.operators.reshape import stack
 from quaymark.sources.schemas import CLEAN, MONEY, OFFENCE, RATE, RAW
 
 parse_money = partial(parse_number, sql_type=MONEY)
@@ -108,13 +109,20 @@ def standardise(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.select(*map(cleaned, from_text), *keep).select(*from_text, *named(**derived), *keep)
 
 
-def latest_versions(raw: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
+def latest_versions(raw: DataFrame, then_by: Sequence[str] = (), sift: bool = False) -> DataFrame:
     """One unchanged raw row per readable line id: the one with the latest order time.
 
     A row whose day cannot be read has no time and ranks earliest. Equal times are settled by the
     text of the whole row, so the order of the rows never matters. Among exact copies, the one that
     is lowest in the further columns ``then_by`` is taken.
+
+    Comparing whole rows means sorting and shuffling every column, however few the caller reads.
+    With ``sift`` the ids are counted first, which spares lines with one version that sort. The
+    rows are the same, but such lines stay in the tasks that read them.
     """
+    if sift:
+        single, others = sift_repeats(raw, cleaned("order_item_id"))
+        return stack(single.where(has_id()), latest_versions(others, then_by))
     size_shuffles_for(raw)
     standing = {"line_id": cleaned("order_item_id"), "order_time": parse_minute("order_date")}
     versions = in_portions(raw, standing["line_id"]).where(has_id()).withColumns(standing)
@@ -128,9 +136,9 @@ def clean_versions(versions: DataFrame) -> DataFrame:
     return standardise(versions.where(has_dates()))
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def clean_lines(raw: DataFrame, sift: bool = False) -> DataFrame:
     """The silver table. A line whose latest version lacks a date is left to the quarantine."""
-    return clean_versions(latest_versions(raw))
+    return clean_versions(latest_versions(raw, sift=sift))
 
 
 def undated_versions(versions: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePa
 # start finer than needed, up to a number whose bookkeeping Spark still handles well.
 PARTITIONS_PER_SORT = 4
 MOST_PARTITIONS = 20_000
+# Repeated keys are marked in this many 64-bit words at most, so the marks can always be broadcast.
+MARK_WORDS = 2**19
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
@@ -30,6 +32,26 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def sift_repeats(rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    """Split rows into some whose key occurs only once, and all the others. Only keys are shuffled.
+
+    Each repeated key marks one bit, chosen by its hash. A single row whose key meets a marked bit
+    goes with the others, so the more keys repeat, the fewer rows are set apart. All rows of a key,
+    null included, stay together. The rows are read several times and must be the same each time.
+    """
+
+    def place(hashed: Column) -> tuple[Column, Column]:
+        return F.shiftrightunsigned(hashed, 6) % MARK_WORDS, hashed.bitwiseAND(63).cast("int")
+
+    repeated = rows.groupBy(F.xxhash64(key).alias("hash")).count().where(F.col("count") > 1)
+    word, bit = place(F.col("hash"))
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    marks = F.broadcast(repeated.groupBy(word.alias("_word")).agg(bits.alias("_bits")))
+    word, bit = place(F.xxhash64(key))
+    is_marked = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return rows.join(marks, is_marked, "left_anti"), rows.join(marks, is_marked, "left_semi")
+
+
 def in_portions(rows: DataFrame, key: Column) -> DataFrame:
     """The same rows, dealt by key so that a task keeps about ``SORT_BYTES`` of their files at most.
 

@@ -190,7 +190,7 @@ def dim_geography_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     City names repeat across states, so it takes all five place columns to identify one.
     """
-    return GEOGRAPHY.build(_clean_lines(spark, data_dir))
+    return GEOGRAPHY.build(_clean_lines(spark, data_dir, sift=True))
 
 
 def dim_shipping_mode_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,8 +231,8 @@ def _restore_exports(warehouse: Warehouse, data_dir: str) -> str:
     return folder
 
 
-def _clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.clean_lines(read_table(spark, data_dir, "orders_raw"))
+def _clean_lines(spark: SparkSession, data_dir: str, sift: bool = False) -> DataFrame:
+    return silver.clean_lines(read_table(spark, data_dir, "orders_raw"), sift)
 
 
 def _checked_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
