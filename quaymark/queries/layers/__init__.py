@@ -165,7 +165,7 @@ def dim_customer_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Customers move and change segment, and a second member would double their lines in a join.
     """
-    return _checked_dimension(spark, data_dir, CUSTOMER)
+    return _checked_dimension(_clean_lines(spark, data_dir), CUSTOMER)
 
 
 def customer_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def dim_product_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Prices and names change over time, so one version has to stand for the product.
     """
-    return _checked_dimension(spark, data_dir, PRODUCT)
+    return _checked_dimension(_clean_lines(spark, data_dir, sift=True), PRODUCT)
 
 
 def dim_geography_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,9 +235,9 @@ def _clean_lines(spark: SparkSession, data_dir: str, sift: bool = False) -> Data
     return silver.clean_lines(read_table(spark, data_dir, "orders_raw"), sift)
 
 
-def _checked_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    warehouse = Warehouse.fresh(spark, dimension.table)
-    members = stages.build_dimension(warehouse, _clean_lines(spark, data_dir), dimension)
+def _checked_dimension(lines: DataFrame, dimension: Dimension) -> DataFrame:
+    warehouse = Warehouse.fresh(lines.sparkSession, dimension.table)
+    members = stages.build_dimension(warehouse, lines, dimension)
     integrity.require_unique(members, dimension.key, *dimension.natural_key)
     return members
 

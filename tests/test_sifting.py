@@ -38,6 +38,7 @@ def test_sifting_is_lazy_and_chooses_the_same_versions(spark, data_dir, nothing_
     ("name", "column", "values"),
     [
         ("dim_geography_build", "order_city", ["A", "New"]),
+        ("dim_product_build", "product_price", [2]),
     ],
 )
 def test_a_build_sorts_only_the_rows_of_repeated_lines(spark, tmp_path, name, column, values):
