@@ -198,7 +198,7 @@ def dim_shipping_mode_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     There is no list of allowed modes, so a new one appears in the reports by itself.
     """
-    return SHIPPING_MODE.build(_clean_lines(spark, data_dir))
+    return SHIPPING_MODE.build(_clean_lines(spark, data_dir, sift=True))
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
