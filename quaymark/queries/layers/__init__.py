@@ -126,7 +126,7 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.fresh(spark, "quarantine")
     raw = read_table(spark, data_dir, "orders_raw")
-    undated = silver.undated_versions(silver.latest_versions(raw))
+    undated = silver.undated_versions(silver.latest_versions(raw, sift=True))
     stored = run_together(
         spark,
         lambda: warehouse.store("orders_excluded_no_dates", undated),
