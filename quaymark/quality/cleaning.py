@@ -22,7 +22,7 @@ def row_accounting(raw: DataFrame) -> DataFrame:
     rows = raw.agg(*named(bronze_rows=F.count("*"), no_id_rows=F.count_if(~has_id())))
     is_dated = F.col("is_dated")
     lines = (
-        latest_versions(raw)
+        latest_versions(raw, sift=True)
         .select(has_dates().alias("is_dated"), *map(cleaned, CRITICAL_COLUMNS))
         .agg(
             F.count_if(~is_dated).alias("excluded_rows"),

@@ -41,6 +41,7 @@ def test_sifting_is_lazy_and_chooses_the_same_versions(spark, data_dir, nothing_
         ("dim_product_build", "product_price", [2]),
         ("dim_shipping_mode_build", "shipping_mode", ["Same Day", "Standard Class"]),
         ("silver_quarantine", "reason", ["no_dates", "no_id"]),
+        ("silver_reconciliation", "silver_rows", [101]),
     ],
 )
 def test_a_build_sorts_only_the_rows_of_repeated_lines(spark, tmp_path, name, column, values):
