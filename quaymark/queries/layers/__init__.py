@@ -116,7 +116,7 @@ def silver_remaining_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A rare value here is a variant that standardising could not merge, or a new one at the source.
     """
-    return cleaning.remaining_labels(_clean_lines(spark, data_dir))
+    return cleaning.remaining_labels(_clean_lines(spark, data_dir, sift=True))
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,7 @@ def test_sifting_is_lazy_and_chooses_the_same_versions(spark, data_dir, nothing_
         ("dim_shipping_mode_build", "shipping_mode", ["Same Day", "Standard Class"]),
         ("silver_quarantine", "reason", ["no_dates", "no_id"]),
         ("silver_reconciliation", "silver_rows", [101]),
+        ("silver_remaining_labels", "row_count", [101, 100, 1]),
     ],
 )
 def test_a_build_sorts_only_the_rows_of_repeated_lines(spark, tmp_path, name, column, values):
