@@ -42,7 +42,7 @@ def revenue_accounting(raw: DataFrame) -> DataFrame:
     """
     month, sales = F.trunc(cleaned("order_date"), "month").alias("month"), cleaned("net_sales")
     rows = raw.select(month, *named(bronze=sales, no_id=F.when(~has_id(), sales)))
-    versions = latest_versions(raw)
+    versions = latest_versions(raw, sift=True)
     lines = versions.select(month, *named(latest=sales, silver=F.when(has_dates(), sales)))
     bronze, no_id, latest, clean = (
         F.zeroifnull(F.sum(name)) for name in ("bronze", "no_id", "latest", "silver")
