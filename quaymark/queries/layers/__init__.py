@@ -206,7 +206,7 @@ def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For these the dimension had to choose one version, which may not fit all of their lines.
     """
-    return dimensions.conflicts(_clean_lines(spark, data_dir))
+    return dimensions.conflicts(_clean_lines(spark, data_dir, sift=True))
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
