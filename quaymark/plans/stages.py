@@ -68,7 +68,7 @@ def build_silver(warehouse: Warehouse, raw: DataFrame) -> None:
     spark = warehouse.spark
     versions, _ = run_together(
         spark,
-        lambda: warehouse.store("orders_dedup", silver.latest_versions(raw)),
+        lambda: warehouse.store("orders_dedup", silver.latest_versions(raw, sift=True)),
         lambda: warehouse.write("orders_excluded_no_id", silver.rows_without_id(raw)),
     )
     lines, _ = run_together(

@@ -45,6 +45,7 @@ def test_sifting_is_lazy_and_chooses_the_same_versions(spark, data_dir, nothing_
         ("silver_remaining_labels", "row_count", [101, 100, 1]),
         ("silver_revenue_reconciliation", "silver_sales", [1010]),
         ("dimension_conflicts", "line_count", [101]),
+        ("silver_build", "order_item_id", range(101)),
     ],
 )
 def test_a_build_sorts_only_the_rows_of_repeated_lines(spark, tmp_path, name, column, values):
